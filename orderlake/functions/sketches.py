@@ -1,0 +1,20 @@
+"""Estimating distinct counts in one scan, with a fixed amount of memory and no shuffle of keys."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SKETCH_SIZE_LOG2 = 14
+STANDARD_ERROR = 2 ** (-SKETCH_SIZE_LOG2 / 2)
+
+
+def value_hash(value: Column) -> Column:
+    """A hash for which null is a value of its own. Spark's would skip it, and so confuse (1, null) with (null, 1)."""
+    return F.xxhash64(value, value.isNull())
+
+
+def estimate_combinations(*hashes: Column | str) -> Column:
+    """Aggregate: about how many distinct combinations there are of some `value_hash` columns.
+
+    A theta sketch keeps the smallest hashes, so neither the order of rows nor repeats affect the estimate.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*hashes), SKETCH_SIZE_LOG2))

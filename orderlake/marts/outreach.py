@@ -1,0 +1,62 @@
+"""The outreach metrics at other grains: for all customers, by geography and by month."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.operators.columns import select_as
+from orderlake.operators.joins import join_on_keys
+from orderlake.plans.bronze import CORE_ROLES
+from orderlake.plans.model import Model
+from orderlake.plans.outreach import METRICS, combined_totals, order_metrics, order_totals, running_totals, with_means
+from orderlake.quality import checks
+from orderlake.quality.gate import enforce
+from orderlake.sources.catalog import SourceLike
+from orderlake.sources.warehouse import Warehouse
+
+ALL_CUSTOMERS_TABLE = "outreach_all_customers"
+GEOGRAPHY = ["region_name", "nation_name", "mktsegment"]
+
+
+def outreach_all_customers(spark: SparkSession, source: SourceLike, warehouse_root: str | None = None) -> DataFrame:
+    """Check and store one row for every customer, including prospects who never ordered."""
+    model = Model(spark, source, "customer", "orders", "lineitem")
+    customers = select_as(model.bronze("customer"), "customer_key", customer_name="name")
+    table = join_on_keys(customers, model.customer_metrics, "customer_key", "left").select(
+        *customers.columns, F.coalesce("order_count", F.lit(0)).alias("order_count"), *METRICS
+    )
+    # Spark sees that the metrics can neither add nor drop a row, so these checks scan only the customer keys.
+    unique = checks.unique(table, "customer_key", ALL_CUSTOMERS_TABLE)
+    enforce(unique.unionByName(checks.not_null(table, ["customer_key"], ALL_CUSTOMERS_TABLE)))
+    return Warehouse(spark, warehouse_root).replace(ALL_CUSTOMERS_TABLE, table)
+
+
+def outreach_by_geography(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The outreach metrics by region, nation and market segment, with subtotals. Means are over orders.
+
+    Orders are reduced to one row per customer first. That removes the skew from the join with the dimension,
+    and turns the distinct count of customers into a plain count.
+    """
+    model = Model(spark, source, *CORE_ROLES)
+    per_customer = order_totals(model.counted_orders, "customer_key")
+    totals = combined_totals(per_customer)
+    placed = join_on_keys(per_customer, model.dim_customer.select("customer_key", *GEOGRAPHY), "customer_key", "left")
+    finest = placed.groupBy(*GEOGRAPHY).agg(F.count("customer_key").alias("customer_count"), *totals)
+    # A rollup of no rows has no grand total, so one row of zeros always takes part.
+    zeros = spark.range(1, numPartitions=1).select(F.lit(0).alias("order_count"), F.lit(0).alias("customer_count"))
+    level = (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("rollup_level")
+    rolled_up = (
+        finest.unionByName(zeros, allowMissingColumns=True)
+        .rollup(*GEOGRAPHY)
+        .agg(level, F.sum("customer_count").alias("customer_count"), *totals)
+        .where("order_count > 0 OR rollup_level = 0")
+    )
+    return with_means(rolled_up).select("rollup_level", *GEOGRAPHY, "order_count", "customer_count", *METRICS)
+
+
+def customer_monthly_metrics(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The outreach metrics per customer and month with an order, and the customer's mean order value to date."""
+    orders = Model(spark, source, "orders", "lineitem").counted_orders.dropna(subset=["customer_key", "orderdate"])
+    monthly = order_metrics(orders, "customer_key", F.trunc("orderdate", "month").alias("order_month"))
+    packed = monthly.withColumn("month", F.struct("order_count", *METRICS))
+    to_date = with_means(running_totals(packed, "customer_key", "order_month", ["price_sum", "priced_orders"]))
+    return to_date.select("customer_key", "order_month", "month.*", F.col("avg_order_value").alias("avg_order_value_to_date"))
