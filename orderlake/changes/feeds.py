@@ -26,8 +26,12 @@ def is_delete() -> Column:
     return F.col("change_type").eqNullSafe("D")
 
 
-def unchanged(rows: DataFrame) -> DataFrame:
-    """Rows of an extract in stored form. They have no version, so every change is newer."""
+def _version() -> Column:
+    return F.struct("changed_at", "feed_id")
+
+
+def unversioned(rows: DataFrame) -> DataFrame:
+    """Rows that no change has made, in stored form. Every change is newer than they are."""
     return rows.withColumns({name: F.lit(None).cast(CHANGE_HEADER[name].dataType) for name in VERSION_COLUMNS})
 
 
@@ -41,11 +45,11 @@ def winning_changes(changes: DataFrame, keys: Keys) -> DataFrame:
     return top_per_group(changes, keys, [F.desc("changed_at"), F.desc("feed_id")], 1, "_rank").drop("_rank")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Stored rows after a batch of changes. Rows that the batch does not name pass through without being sorted."""
-    named = changes.select(key).distinct()
-    contested = join_on_keys(stored, named, key, "semi").unionByName(changes.select(*stored.columns))
-    return join_on_keys(stored, named, key, "anti").unionByName(winning_changes(contested, key))
+def newer_changes(changes: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The last change of each key, if it is later than every version of that key in `seen`."""
+    seen_key, seen_version = F.col("_seen_key"), F.col("_seen_version")
+    versions = seen.select(F.col(key).alias("_seen_key"), _version().alias("_seen_version"))
+    return winning_changes(changes, key).join(versions, (F.col(key) == seen_key) & (_version() <= seen_version), "anti")
 
 
 def before_and_after(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, before_and_after, live_rows, winning_changes
-from orderlake.changes.tables import MergedTable, RangedTable
+from orderlake.changes.tables import KeyedTable
 from orderlake.operators.joins import balanced_join, join_on_keys
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import item_counts, named_mart, order_metrics, with_item_counts
@@ -14,26 +14,29 @@ from orderlake.quality.reconcile import means_differ, means_side_by_side
 from orderlake.session import run_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.scratch import stage
-from orderlake.sources.warehouse import Draft, Warehouse
+from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
 
 ORDER_VALUE_COLUMNS = ["order_key", "customer_key", "totalprice"]
 
 # The mart, and the few columns of its inputs that are needed to recompute a customer.
-MART = RangedTable("incremental_outreach", "customer_key")
-ORDERS = MergedTable("incremental_outreach_orders", "order_key")
-NAMES = MergedTable("incremental_outreach_names", "customer_key")
+MART = KeyedTable("incremental_outreach", "customer_key")
+ORDERS = KeyedTable("incremental_outreach_orders", "order_key")
+NAMES = KeyedTable("incremental_outreach_names", "customer_key")
 ITEM_COUNTS_TABLE = "incremental_outreach_item_counts"
 
 
-def touched_customers(orders: DataFrame, order_changes: DataFrame) -> DataFrame:
-    """The customers whom changed orders belong to before the batch, and those whom the changes name."""
-    former = join_on_keys(orders, order_changes.select("order_key").distinct(), "order_key", "semi")
-    return former.select("customer_key").union(live_rows(order_changes).select("customer_key")).distinct()
+def merge_orders(draft: Draft, orders: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Merge order changes, and return the customers whom a changed order belonged to before or belongs to now."""
+    before = draft.frozen()
+    applied = orders.merge(draft, changes)
+    former = orders.read(before, lambda rows: join_on_keys(rows, applied.select("order_key"), "order_key", "semi"))
+    return former.select("customer_key").union(live_rows(applied).select("customer_key"))
 
 
-def metrics_of_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Recompute some customers from all their orders, since a minimum or maximum cannot be taken back."""
-    return order_metrics(balanced_join(orders, customers, "customer_key", "semi", nulls_match=True), "customer_key")
+def recomputed_metrics(snapshot: Snapshot, orders: KeyedTable, customers: DataFrame) -> DataFrame:
+    """The metrics of some customers from all their orders, since a minimum or maximum cannot be taken back."""
+    theirs = orders.read(snapshot, lambda rows: balanced_join(rows, customers, "customer_key", "semi", nulls_match=True))
+    return order_metrics(theirs, "customer_key")
 
 
 def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
@@ -41,28 +44,25 @@ def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: Data
 
     def load_orders() -> None:
         counts = draft.replace(ITEM_COUNTS_TABLE, item_counts(lines).select("order_key", "num_lineitems"))
-        ORDERS.load(draft, join_on_keys(orders.select(*ORDER_VALUE_COLUMNS), counts, "order_key", "left"), keys=orders)
+        ORDERS.load(draft, join_on_keys(orders.select(*ORDER_VALUE_COLUMNS), counts, "order_key", "left"))
 
     run_concurrently(draft.spark, load_orders, lambda: NAMES.load(draft, customers.select("customer_key", "name")))
-    mart = named_mart(order_metrics(ORDERS.read(draft), "customer_key"), customers)
-    enforce(checks.unique(MART.write(draft, mart, keys=customers), "customer_key", MART.name))
+    MART.load(draft, named_mart(order_metrics(ORDERS.read(draft), "customer_key"), customers))
+    enforce(checks.unique(MART.read(draft), "customer_key", MART.name))
 
 
 def refresh_mart(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:
     """Apply one batch of both feeds, recompute the customers that it touches, and check their keys."""
-    winners = winning_changes(order_changes, "order_key")
     changed_orders = order_changes.select("order_key").distinct()
     counts = join_on_keys(draft.read(ITEM_COUNTS_TABLE), changed_orders, "order_key", "semi")
-    by_orders = touched_customers(ORDERS.read(draft), order_changes)
-    touched, *_ = run_concurrently(
-        draft.spark,
-        lambda: stage(by_orders.union(customer_changes.select("customer_key")).distinct()),
-        lambda: ORDERS.merge(draft, join_on_keys(winners, counts, "order_key", "left"), keys=order_changes),
-        lambda: NAMES.merge(draft, customer_changes),
+    counted_changes = join_on_keys(winning_changes(order_changes, "order_key"), counts, "order_key", "left")
+    by_orders, by_names = run_concurrently(
+        draft.spark, lambda: merge_orders(draft, ORDERS, counted_changes), lambda: NAMES.merge(draft, customer_changes)
     )
-    names = join_on_keys(NAMES.read(draft), touched, "customer_key", "semi")
-    rewritten = MART.replace_keys(draft, touched, named_mart(metrics_of_customers(ORDERS.read(draft), touched), names))
-    enforce(checks.unique(rewritten, "customer_key", MART.name))
+    touched = stage(by_orders.union(by_names.select("customer_key")).distinct())
+    names = NAMES.read(draft, lambda rows: join_on_keys(rows, touched, "customer_key", "semi"))
+    recomputed = MART.replace_keys(draft, touched, named_mart(recomputed_metrics(draft, ORDERS, touched), names))
+    enforce(checks.unique(recomputed, "customer_key", MART.name))
 
 
 def outreach_incremental_refresh(
@@ -72,11 +72,11 @@ def outreach_incremental_refresh(
     model = Model(spark, source, "customer", "orders", "lineitem", "order_feed", "customer_feed")
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.change() as draft:
-        if MART.name not in draft:
+        if not MART.exists(draft):
             load_mart(draft, model.fct_orders, model.fct_lineitem, model.bronze("customer"))
     feeds = [model.bronze("order_feed"), model.bronze("customer_feed")]
     apply_in_batches(warehouse, MART.name, feeds, refresh_mart, batches)
-    return warehouse.read(MART.name)
+    return MART.read(warehouse.snapshot())
 
 
 def outreach_version_diff(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -25,10 +25,15 @@ def monthly_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def store_summary(warehouse: Warehouse, summary: DataFrame) -> None:
+    """Store a first summary, with each month as a partition of its own."""
+    warehouse.replace(SUMMARY_TABLE, summary, _month_label())
+
+
 def restate(draft: Draft, orders: DataFrame) -> DataFrame:
     """Bring the stored summary in line with `orders`, and return the months that had to change.
 
-    Each month is a partition of its own, so the files of all other months stay as they are.
+    The files of all other months stay as they are.
     """
     old = select_as(draft.read(SUMMARY_TABLE), "order_month", old_orders="orders", old_total="total")
     new = select_as(monthly_summary(orders), "order_month", new_orders="orders", new_total="total")
@@ -46,6 +51,6 @@ def restate_order_months(spark: SparkSession, source: SourceLike, warehouse_root
     model = Model(spark, source, "orders", "order_feed")
     warehouse = Warehouse(spark, warehouse_root)
     if SUMMARY_TABLE not in warehouse.snapshot():
-        warehouse.replace(SUMMARY_TABLE, monthly_summary(model.fct_orders), _month_label())
+        store_summary(warehouse, monthly_summary(model.fct_orders))
     with warehouse.change() as draft:
         return restate(draft, before_and_after(model.fct_orders, model.bronze("order_feed"), "order_key").where("in_new"))

@@ -1,93 +1,115 @@
-"""Tables partitioned by ranges of an integer key, so that a batch rewrites only the ranges that it touches.
+"""Stored tables that take a batch of changes at the cost of the batch, not of the table.
 
-Keys grow over time and changes cluster on recent rows, so ranges keep a batch local where hash buckets
-would spread it over the whole table.
+Changes are scattered over all keys, so rewriting the partitions that they touch would mean rewriting nearly
+everything, every time. Instead a batch appends only the rows that it changes, as a patch that hides the older
+rows of its keys. Once the patches weigh on readers, they are folded into the base.
 """
 
-import math
-import statistics
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from orderlake.changes.feeds import apply_changes, live_rows, unchanged
-from orderlake.operators.frames import input_bytes
+from orderlake.changes.feeds import VERSION_COLUMNS, is_delete, live_rows, newer_changes, unversioned
+from orderlake.operators.frames import input_bytes, is_small
 from orderlake.operators.joins import join_on_keys
+from orderlake.operators.ordered import top_per_group
 from orderlake.sources.warehouse import Draft, Snapshot
 
-# The session setting for the size of one range. A smaller table is stored, and rewritten, in one piece.
-RANGE_BYTES_SETTING = "spark.orderlake.rangeBytes"
-_DEFAULT_RANGE_BYTES = 64 * 1024 * 1024
-_MAX_RANGES = 1024
-# Labels wrap around after this many times the first ranges, which leaves room to grow but bounds the partitions.
-_GROWTH = 4
-_QUANTILE_STEPS = 16
+# The session setting for how large the patches may grow, as a share of the base. Lower favours readers.
+PATCH_SHARE_SETTING = "spark.orderlake.maxPatchShare"
+_DEFAULT_PATCH_SHARE = 0.5
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
-class RangedTable:
-    """A warehouse table with at most one row per `key`."""
+class KeyedTable:
+    """A warehouse table with at most one row per `key`. Null is a key like any other."""
 
     name: str
     key: str
 
-    def _label(self, layout: dict) -> Column:
-        number = F.pmod(F.floor(F.col(self.key) / layout["width"]), F.lit(layout["labels"]))
-        return F.coalesce(number, F.lit(0))
-
-    def _choose_layout(self, keys: DataFrame) -> dict | None:
-        range_bytes = int(keys.sparkSession.conf.get(RANGE_BYTES_SETTING, str(_DEFAULT_RANGE_BYTES)))
-        ranges = min(math.ceil((input_bytes(keys) or 0) / range_bytes), _MAX_RANGES)
-        if ranges <= 1:
-            return None
-        steps = [step / _QUANTILE_STEPS for step in range(_QUANTILE_STEPS + 1)]
-        quantiles = keys.approxQuantile(self.key, steps, 0.001)
-        if not quantiles:
-            return None
-        # The median step ignores stray keys and gaps between blocks of keys.
-        span = statistics.median(upper - lower for lower, upper in pairwise(quantiles)) * _QUANTILE_STEPS
-        return {"width": max(span / ranges, 1.0), "labels": ranges * _GROWTH}
-
-    def write(self, draft: Draft, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Store `rows` as the whole table. `keys` is a plain table of like size and keys to choose the ranges from."""
-        layout = self._choose_layout(keys)
-        draft.set_note(f"{self.name}.layout", layout)
-        return draft.replace(self.name, rows, self._label(layout) if layout else None)
-
-    def update(self, draft: Draft, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the ranges that hold a key of `affected` by `change(their rows)`, and return what was written.
-
-        If that is the whole table anyway, the ranges are chosen anew for its present size.
-        """
-        if layout := draft.note(f"{self.name}.layout"):
-            label = self._label(layout)
-            touched = {str(number) for number, in affected.select(label).distinct().collect()}
-            if draft.partitions(self.name).keys() - touched:
-                return draft.replace_partitions(self.name, change(draft.read(self.name, touched)), label, touched)
-        stored = draft.read(self.name)
-        return self.write(draft, change(stored), stored.select(self.key).union(affected.select(self.key)))
+    @property
+    def base(self) -> str:
+        return f"{self.name}.base"
+
+    @property
+    def patches(self) -> str:
+        return f"{self.name}.patches"
+
+    def exists(self, snapshot: Snapshot) -> bool:
+        return self.base in snapshot
+
+    def read(self, snapshot: Snapshot, only: RowFilter = _all_rows) -> DataFrame:
+        """The current rows. `only` selects some of them early, so that the rest of the base is never shuffled."""
+        return live_rows(self.read_versions(snapshot, only))
+
+    def read_versions(self, snapshot: Snapshot, only: RowFilter = _all_rows) -> DataFrame:
+        """The current rows with the change that made each, and a tombstone for each deleted key."""
+        base = only(snapshot.read(self.base))
+        if not snapshot.partitions(self.patches):
+            return base
+        patches = snapshot.read(self.patches)
+        patched = top_per_group(patches, self.key, [F.desc("patch")], 1, "_rank").drop("patch", "_rank")
+        unpatched = join_on_keys(base, patches.select(self.key), self.key, "anti", nulls_match=True)
+        return unpatched.unionByName(only(patched))
+
+    def load(self, draft: Draft, rows: DataFrame) -> None:
+        """Start the table from rows that are older than any change, unless it exists already."""
+        if not self.exists(draft):
+            self._rebase(draft, unversioned(rows))
+
+    def create(self, draft: Draft, like: DataFrame) -> None:
+        """Start the table without rows and with the columns of `like`, unless it exists already."""
+        if not self.exists(draft):
+            draft.create(self.base, unversioned(like).schema)
+            self._clear_patches(draft)
+
+    def effective_changes(self, snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+        """Each key's last change in a batch, unless the table has seen that change or a later one."""
+        columns = [self.key, *VERSION_COLUMNS]
+        seen = snapshot.read(self.base).select(*columns).union(snapshot.read(self.patches).select(*columns))
+        return newer_changes(changes, seen.where(F.col("changed_at").isNotNull()), self.key)
+
+    def merge(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """Apply a batch of a change feed, and return the changes that took effect."""
+        return self.put(draft, self.effective_changes(draft, changes))
 
     def replace_keys(self, draft: Draft, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Swap the rows of the given keys for `rows`. A key without a new row disappears."""
-        return self.update(
-            draft, keys, lambda stored: join_on_keys(stored, keys, self.key, "anti", nulls_match=True).unionByName(rows)
-        )
-
-
-class MergedTable(RangedTable):
-    """A ranged table that follows a change feed. It holds versions and tombstones, so read it through `read`."""
-
-    def load(self, draft: Draft, extract: DataFrame, keys: DataFrame | None = None) -> None:
-        """Store the extract that the feed starts from, unless the table exists already."""
-        if self.name not in draft:
-            self.write(draft, unchanged(extract), extract if keys is None else keys)
-
-    def merge(self, draft: Draft, changes: DataFrame, keys: DataFrame | None = None) -> None:
-        """Apply a batch of changes. `keys` may name the same keys in a frame that is cheaper to compute."""
-        self.update(draft, changes if keys is None else keys, lambda stored: apply_changes(stored, changes, self.key))
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        return live_rows(snapshot.read(self.name))
+        """Swap the rows of some keys for `rows`, and return those as stored. A key without a new row disappears."""
+        present = unversioned(rows).withColumn("change_type", F.lit("U"))
+        with_tombstones = join_on_keys(keys, present, self.key, "left", nulls_match=True).fillna({"change_type": "D"})
+        return live_rows(self.put(draft, with_tombstones))
+
+    def put(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Make `rows`, in the form of `read_versions`, the current ones of their keys. Returns them as stored."""
+        number = draft.note(f"{self.name}.last_patch", 0) + 1
+        draft.set_note(f"{self.name}.last_patch", number)
+        numbered = rows.withColumn("patch", F.lit(number)).select(*draft.schema(self.patches).names)
+        written = draft.append(self.patches, numbered)
+        if self._is_due_for_folding(draft):
+            self.fold(draft)
+        return written.drop("patch")
+
+    def fold(self, draft: Draft) -> None:
+        """Rewrite the base with all patches applied. The tombstones of a feed stay, to hold off late changes."""
+        self._rebase(draft, self.read_versions(draft).where(~is_delete() | F.col("changed_at").isNotNull()))
+
+    def _is_due_for_folding(self, snapshot: Snapshot) -> bool:
+        patches = snapshot.read(self.patches)
+        share = float(snapshot.spark.conf.get(PATCH_SHARE_SETTING, str(_DEFAULT_PATCH_SHARE)))
+        return not is_small(patches) and input_bytes(patches) > share * input_bytes(snapshot.read(self.base))
+
+    def _rebase(self, draft: Draft, rows: DataFrame) -> None:
+        draft.replace(self.base, rows)
+        self._clear_patches(draft)
+
+    def _clear_patches(self, draft: Draft) -> None:
+        draft.create(self.patches, draft.schema(self.base).add("patch", IntegerType()))

@@ -1,22 +1,21 @@
 """Keeping the order fact, the customer dimension and the wide order table current without reloading them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.changes.feeds import DEFAULT_BATCHES, apply_changes, apply_in_batches
-from orderlake.changes.tables import MergedTable
-from orderlake.operators.joins import balanced_join, join_on_keys
-from orderlake.plans import gold, silver
+from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, winning_changes
+from orderlake.changes.tables import KeyedTable
+from orderlake.operators.joins import balanced_join, lookup
+from orderlake.plans import silver
 from orderlake.plans.model import Model
 from orderlake.session import run_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.warehouse import Draft, Warehouse
 
-FCT_ORDERS = MergedTable("merged_fct_orders", "order_key")
-DIM_CUSTOMER = MergedTable("merged_dim_customer", "customer_key")
-WIDE_ORDERS = MergedTable("merged_wide_orders", "order_key")
+FCT_ORDERS = KeyedTable("current_fct_orders", "order_key")
+DIM_CUSTOMER = KeyedTable("current_dim_customer", "customer_key")
+WIDE_ORDERS = KeyedTable("current_wide_orders", "order_key")
 # The wide table keeps its own dimension, so that the two always stand at the same batch.
-WIDE_CUSTOMERS = MergedTable("merged_wide_orders_customers", "customer_key")
+WIDE_CUSTOMERS = KeyedTable("current_wide_orders_customers", "customer_key")
 
 
 def fct_orders_upsert(
@@ -31,54 +30,39 @@ def fct_orders_upsert(
     return FCT_ORDERS.read(warehouse.snapshot())
 
 
-def _located(model: Model, customer_changes: DataFrame) -> DataFrame:
-    return silver.dim_customer(customer_changes, model.bronze("nation"), model.bronze("region"))
+def _merge_customers(draft: Draft, dimension: KeyedTable, changes: DataFrame, model: Model) -> DataFrame:
+    """Merge customer changes with nation and region looked up anew, and return those that took effect."""
+    effective = dimension.effective_changes(draft, changes)
+    return dimension.put(draft, silver.dim_customer(effective, model.bronze("nation"), model.bronze("region")))
 
 
 def dim_customer_upsert(
     spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Merge the customer feed into the stored dimension, looking up nation and region anew for each change."""
+    """Merge the customer feed into the stored dimension, which the first run loads from the extract."""
     model = Model(spark, source, "customer", "nation", "region", "customer_feed")
     warehouse = Warehouse(spark, warehouse_root)
-    with warehouse.change() as draft:
-        DIM_CUSTOMER.load(draft, model.dim_customer, keys=model.bronze("customer"))
+    with warehouse.change() as first:
+        DIM_CUSTOMER.load(first, model.dim_customer)
 
     def merge(draft: Draft, changes: DataFrame) -> None:
-        DIM_CUSTOMER.merge(draft, _located(model, changes))
+        _merge_customers(draft, DIM_CUSTOMER, changes, model)
 
     apply_in_batches(warehouse, DIM_CUSTOMER.name, [model.bronze("customer_feed")], merge, batches)
     return DIM_CUSTOMER.read(warehouse.snapshot())
 
 
-def _with_current_customers(wide: DataFrame, changed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Overwrite the customer columns in the orders of `changed` customers; with nulls if the customer is gone."""
-    wide_names = {
-        name: f"{name}_right" if f"{name}_right" in wide.columns else name
-        for name in customers.drop("customer_key").columns
-    }
-    current = join_on_keys(changed, customers, "customer_key", "left")
-    packed = current.select("customer_key", F.struct(*wide_names).alias("_customer"))
-    is_changed = F.col("_customer").isNotNull()
-    overwritten = {
-        wide_name: F.when(is_changed, F.col("_customer")[name]).otherwise(F.col(wide_name))
-        for name, wide_name in wide_names.items()
-    }
-    return balanced_join(wide, packed, "customer_key").withColumns(overwritten).drop("_customer")
-
-
-def merge_into_wide_orders(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:
-    """Apply one batch of both feeds. `customer_changes` already carry their nation and region."""
-    WIDE_CUSTOMERS.merge(draft, customer_changes)
-    customers = WIDE_CUSTOMERS.read(draft)
-    changed = customer_changes.select("customer_key").distinct()
-    their_orders = balanced_join(draft.read(WIDE_ORDERS.name), changed, "customer_key", "semi")
-    widened = gold.wide_orders(order_changes, customers)
-    WIDE_ORDERS.update(
-        draft,
-        their_orders.select("order_key").union(order_changes.select("order_key")),
-        lambda stored: apply_changes(_with_current_customers(stored, changed, customers), widened, "order_key"),
-    )
+def _rewiden_orders(draft: Draft, order_changes: DataFrame, changed_customers: DataFrame) -> None:
+    """Give the changed orders, and all orders of changed customers, their customer's current attributes.
+
+    Only the orders' own columns are read and shuffled; the many customer columns are added last.
+    """
+    changed_orders = WIDE_ORDERS.effective_changes(draft, order_changes).drop("landed_at")
+    customer_keys = changed_customers.select("customer_key")
+    reached = WIDE_ORDERS.read_versions(draft, lambda rows: balanced_join(rows, customer_keys, "customer_key", "semi"))
+    orders = winning_changes(reached.select(*changed_orders.columns).unionByName(changed_orders), "order_key")
+    probe = draft.read(WIDE_ORDERS.base).select("customer_key").union(order_changes.select("customer_key"))
+    WIDE_ORDERS.put(draft, lookup(orders, WIDE_CUSTOMERS.read(draft), "customer_key", probe=probe))
 
 
 def wide_orders_upsert(
@@ -92,13 +76,11 @@ def wide_orders_upsert(
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.change() as first:
         run_concurrently(
-            spark,
-            lambda: WIDE_CUSTOMERS.load(first, model.dim_customer, keys=model.bronze("customer")),
-            lambda: WIDE_ORDERS.load(first, model.wide_orders, keys=model.fct_orders),
+            spark, lambda: WIDE_CUSTOMERS.load(first, model.dim_customer), lambda: WIDE_ORDERS.load(first, model.wide_orders)
         )
 
     def merge(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:
-        merge_into_wide_orders(draft, order_changes, _located(model, customer_changes))
+        _rewiden_orders(draft, order_changes, _merge_customers(draft, WIDE_CUSTOMERS, customer_changes, model))
 
     feeds = [model.bronze("order_feed"), model.bronze("customer_feed")]
     apply_in_batches(warehouse, WIDE_ORDERS.name, feeds, merge, batches)

@@ -60,6 +60,15 @@ def run_id_at(moment: datetime | None = None) -> str:
     return _in_utc(moment or datetime.now(timezone.utc)).strftime(RUN_ID_FORMAT)
 
 
+def time_of_run(run_id: str) -> datetime | None:
+    """The time that one run id stands for, if it is a real time in exactly the run id format."""
+    try:
+        moment = datetime.strptime(run_id, RUN_ID_FORMAT)
+    except ValueError:
+        return None
+    return moment if run_id_at(moment) == run_id else None
+
+
 def format_run_id(moment: Column) -> Column:
     """The run id of each zoneless timestamp."""
     minute = F.substring_index(moment.cast("string"), ":", 2)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.plans.bronze import CORE_ROLES
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
 
@@ -37,3 +38,9 @@ def register_views(spark: SparkSession, source: SourceLike, *roles: str) -> dict
 def customer_outreach_sql(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The outreach metrics in one SQL statement: only known customers, only orders with lines, every line an item."""
     return spark.sql(_OUTREACH_QUERY.format(**register_views(spark, source, *_ANALYST_ROLES)))
+
+
+def ad_hoc_sql(spark: SparkSession, source: SourceLike, query: str, inputs: str = ",".join(CORE_ROLES)) -> DataFrame:
+    """Run any Spark SQL statement on the raw tables of the comma-separated `inputs`."""
+    register_views(spark, source, *inputs.split(","))
+    return spark.sql(query)

@@ -26,7 +26,7 @@ def customer_outreach_metrics(
     """
     # Staged, so that the rows that are returned are the very rows that were checked.
     mart = stage(Model(spark, source, *CORE_ROLES).outreach_mart)
-    history = read_history(Warehouse(spark, warehouse_root).snapshot())
+    history = read_history(Warehouse(spark, warehouse_root).snapshot()) if warehouse_root else None
     enforce(audit_mart(mart, history, threshold, UNIQUE_KEY_ONLY))
     return mart
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import run_id_at
+from orderlake.functions.times import run_id_at, time_of_run
 from orderlake.history import store
 from orderlake.history.metrics import DRIFT_THRESHOLD
 from orderlake.plans.bronze import CORE_ROLES
@@ -20,7 +20,9 @@ PUBLISHED_RUN = f"{PUBLISHED_TABLE}.run_id"
 
 
 def require_newest_run(snapshot: Snapshot, run_id: str) -> None:
-    """Refuse a run id that would not become the latest, since later runs would never be checked against it."""
+    """Refuse a run id that would not become the latest, or that is not a time and so might stay the latest for good."""
+    if time_of_run(run_id) is None:
+        raise store.RunRefused(f"run id {run_id} is not a time like {run_id_at()}")
     if not store.read_history(snapshot).where(F.col("run_id") >= run_id).isEmpty():
         raise store.RunRefused(f"run {run_id} is not newer than the latest published run")
 

@@ -22,6 +22,9 @@ from orderlake.sources.warehouse import Warehouse
 
 DRIFT_MODEL = "drift_model"
 
+# Normal noise reaches this many scatters about once in 150,000 runs.
+MAX_SCORE = 4.5
+
 _SECONDS_PER_YEAR = 365.25 * 24 * 3600
 _CYCLES_PER_YEAR = (1, 2)
 _FITS = 3
@@ -86,7 +89,7 @@ def train_drift_model(warehouse: Warehouse, observed: DataFrame) -> None:
         draft.set_note(DRIFT_MODEL, {metric: curve for metric, curve in zip(RUN_METRICS, curves) if curve})
 
 
-def score_runs(warehouse: Warehouse, observed: DataFrame, max_score: float) -> DataFrame:
+def score_runs(warehouse: Warehouse, observed: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
     """Judge `observations`, old or new, by the stored curves. `score` is the signed distance in normal scatters."""
     level = scatter = F.lit(None).cast("double")
     for metric, curve in warehouse.snapshot().note(DRIFT_MODEL).items():
@@ -105,7 +108,7 @@ def score_runs(warehouse: Warehouse, observed: DataFrame, max_score: float) -> D
 
 
 def learned_drift_alerts(
-    spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, max_score: float = 4.5
+    spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, max_score: float = MAX_SCORE
 ) -> DataFrame:
     """Learn the normal trend and season from the recorded runs, and flag the runs that are far from it."""
     observed = stage(observations(source_history(spark, source)))

@@ -26,7 +26,8 @@ def _with_features(customers: DataFrame) -> DataFrame:
 def train_segments(warehouse: Warehouse, customers: DataFrame, segments: int) -> None:
     """Learn and store the scaling of the metrics and the centres of the segments."""
     scaling = StandardScaler(inputCol="logs", outputCol="scaled", withMean=True)
-    clustering = KMeans(featuresCol="scaled", predictionCol="segment", k=segments, maxIter=30, tol=0.01, seed=1)
+    # The default solver fails if there are fewer distinct customers than segments.
+    clustering = KMeans(featuresCol="scaled", predictionCol="segment", k=segments, tol=0.01, seed=1, solver="row")
     save_model(warehouse, SEGMENT_MODEL, Pipeline(stages=[scaling, clustering]).fit(_with_features(customers)))
 
 

@@ -43,9 +43,17 @@ def _measure(mart: DataFrame, key_checks: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
 
+def _with_baselines(measured: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Add the latest run's value of each metric, and whether that run `is_readable`; nulls if there is no run."""
+    if history is None:
+        return measured.selectExpr("*", "double(NULL) AS baseline", "boolean(NULL) AS is_readable")
+    latest = store.comparable_metrics(store.latest_run(history))
+    return measured.join(latest.unpivot("is_readable", RUN_METRICS, "subject", "baseline"), "subject", "left")
+
+
 def audit_mart(
     mart: DataFrame,
-    history: DataFrame,
+    history: DataFrame | None,
     threshold: float | None = DRIFT_THRESHOLD,
     key_checks: Sequence[str] = ALL_KEY_CHECKS,
 ) -> DataFrame:
@@ -54,25 +62,18 @@ def audit_mart(
     A metric that the latest run lacks passes, but a corrupt latest run fails, so that damage to the history
     cannot switch the check off. A threshold of None lifts the drift check, for a change that is known and wanted.
     """
-    latest = store.comparable_metrics(store.latest_run(history))
-    baselines = latest.unpivot("is_readable", RUN_METRICS, "subject", "baseline")
-    is_drift = F.col("check_name") == "drift"
-    drift = percentage_difference(F.col("measured"), F.col("baseline"))
+    is_drift, measured, baseline = F.col("check_name") == "drift", F.col("measured"), F.col("baseline")
+    drift = percentage_difference(measured, baseline)
     drift_passed = F.lit(True)
     if threshold is not None:
-        nothing_to_compare = F.col("baseline").isNull() & F.coalesce("is_readable", F.lit(True))
-        drift_passed = nothing_to_compare | is_under(drift, threshold)
-    return (
-        _measure(mart, key_checks)
-        .join(baselines, "subject", "left")
-        .select(
-            "check_name",
-            "subject",
-            F.when(is_drift, drift).otherwise(F.col("measured")).alias("observed"),
-            F.when(is_drift, F.lit(threshold).cast("double")).otherwise(0.0).alias("threshold"),
-            F.when(is_drift, drift_passed).otherwise(F.col("measured") == 0).alias("passed"),
-            "measured",
-        )
+        drift_passed = is_under(drift, threshold) | (baseline.isNull() & F.coalesce("is_readable", F.lit(True)))
+    return _with_baselines(_measure(mart, key_checks), history).select(
+        "check_name",
+        "subject",
+        F.when(is_drift, drift).otherwise(measured).alias("observed"),
+        F.when(is_drift, threshold).otherwise(0.0).alias("threshold"),
+        F.when(is_drift, drift_passed).otherwise(measured == 0).alias("passed"),
+        measured,
     )
 
 

@@ -20,6 +20,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def uri(self) -> str:
+        """The path in full, the same however it was written."""
+        return self._fs.makeQualified(self._path_class(self.path)).toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path_class(self.path))
 

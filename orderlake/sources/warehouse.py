@@ -60,6 +60,9 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(name for name, entry in self.entries.items() if "partitions" in entry)
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
     def partitions(self, name: str) -> dict[str, list[str]]:
         """The folders that hold each partition of a table."""
         return self._entry(name)["partitions"]
@@ -68,7 +71,7 @@ class Snapshot:
         """Read a table, or only some of its partitions."""
         stored = self.partitions(name)
         wanted = stored.values() if partitions is None else [stored.get(label, []) for label in partitions]
-        return self._scan(StructType.fromJson(self._entry(name)["schema"]), wanted)
+        return self._scan(self.schema(name), wanted)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Read a table that the first run of a job has yet to create."""
@@ -90,6 +93,10 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.root, dict(base.entries))
         self.base = base
 
+    def frozen(self) -> Snapshot:
+        """The draft as it stands, unaffected by its later changes."""
+        return Snapshot(self.spark, self.root, dict(self.entries))
+
     def _write(self, name: str, df: DataFrame, partition: Column | None) -> dict[str, list[str]]:
         folder = f"{name}/{uuid.uuid4().hex}"
         if partition is None:
@@ -111,7 +118,7 @@ class Draft(Snapshot):
         self.entries[name] = {**self.entries[name], "partitions": partitions}
 
     def _require_same_columns(self, name: str, df: DataFrame) -> None:
-        stored = StructType.fromJson(self._entry(name)["schema"]).simpleString()
+        stored = self.schema(name).simpleString()
         if stored != df.schema.simpleString():
             raise ValueError(f"{name} holds {stored}, not {df.schema.simpleString()}")
 
@@ -205,3 +212,30 @@ class Warehouse:
         """Store `df` as the new version of one table and return it as stored."""
         with self.change() as draft:
             return draft.replace(name, df, partition)
+
+    def compact(self, max_folders: int = 1) -> list[str]:
+        """Rewrite each table that appends have spread over more than `max_folders` folders, and return their names."""
+        snapshot = self.snapshot()
+        spread = [name for name in snapshot.tables() if len(snapshot.partitions(name).get(_UNPARTITIONED, [])) > max_folders]
+        for name in spread:
+            with self.change() as draft:
+                draft.replace(name, draft.read(name))
+        return spread
+
+    def unused_folders(self) -> list[str]:
+        """The data folders of replaced versions and of failed runs.
+
+        The library never deletes them, since a slow reader or a running job may still need one. A retention
+        job can remove those that are older than the longest of either.
+        """
+        snapshot = self.snapshot()
+        folders = [entry["folder"] for entry in snapshot.entries.values() if "folder" in entry]
+        folders += [folder for name in snapshot.tables() for part in snapshot.partitions(name).values() for folder in part]
+        in_use = {tuple(folder.split("/")[:2]) for folder in folders}
+        data = f"{self.root}/data"
+        return sorted(
+            f"{data}/{name}/{version}"
+            for name in Folder(self.spark, data).names()
+            for version in Folder(self.spark, f"{data}/{name}").names()
+            if (name, version) not in in_use
+        )

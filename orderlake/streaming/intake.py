@@ -7,10 +7,11 @@ Nothing that these jobs read is ever too late, so no watermark could bound Spark
 their state in warehouse tables instead, which can grow to any size and be pruned when read.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.operators.incremental import in_periods, time_cuts
@@ -33,6 +34,16 @@ BATCH_BYTES_SETTING = "spark.orderlake.batchBytes"
 _DEFAULT_BATCH_BYTES = 1024**4
 
 
+def _arriving_rows(spark: SparkSession, folder: Folder, role: str) -> DataFrame:
+    reader = spark.readStream.schema(_ARRIVING[role][0]).options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)),
+        # By default Spark would ignore a late file that was written a week before the newest one.
+        maxFileAge="36500d",
+    )
+    return standard_names(reader.parquet(folder.path), role)
+
+
 def take_in(
     warehouse: Warehouse,
     job: str,
@@ -44,10 +55,14 @@ def take_in(
     """Pass the Parquet files under `<landing>/<role>` that the job has not seen to `apply`, then return.
 
     Only the bronze `columns` are read. Whatever `apply` writes to the draft is committed as one batch.
+    Progress is kept per landing folder, so a job can be backfilled from one and then follow another.
     """
     spark = warehouse.spark
-    stream_name = f"{job}-{role}"
-    last_batch = f"{stream_name}.last_batch"
+    folder, checkpoints = Folder(spark, f"{landing}/{role}"), Folder(spark, f"{warehouse.root}/streams")
+    stream = f"{job}-{role}-{hashlib.sha256(folder.uri().encode()).hexdigest()[:12]}"
+    last_batch = f"{stream}.last_batch"
+    if last_batch in warehouse.snapshot() and stream not in checkpoints:
+        raise RuntimeError(f"{checkpoints.path}/{stream} is gone, so it is unknown which files were taken in")
 
     def commit_batch(rows: DataFrame, batch_number: int) -> None:
         with warehouse.change() as draft:
@@ -55,19 +70,9 @@ def take_in(
                 apply(draft, rows)
                 draft.set_note(last_batch, batch_number)
 
-    folder = Folder(spark, f"{landing}/{role}")
     folder.create()
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
-    files = spark.readStream.schema(_ARRIVING[role][0]).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    (
-        standard_names(files.parquet(folder.path), role)
-        .select(*columns)
-        .writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{stream_name}")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = _arriving_rows(spark, folder, role).select(*columns).writeStream.foreachBatch(commit_batch)
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoints.path}/{stream}").awaitTermination()
 
 
 def backfill(
@@ -76,14 +81,17 @@ def backfill(
     """Bring a streaming job up to date from archived tables, the same way that it takes in live files.
 
     Each table is delivered in time order to a landing folder in the warehouse, and `run(landing)` is called
-    after each delivery. Deliveries that have landed are not made again, so a stopped backfill can be repeated.
+    after each delivery. A stopped backfill can be repeated: it keeps its cuts and makes no delivery twice.
     """
     spark = warehouse.spark
     landing = f"{warehouse.root}/landing/{job}"
 
     def plan(role: str) -> list[DataFrame]:
-        table, time = model.raw(role), _ARRIVING[role][1]
-        return [table.where(period) for period in in_periods(time, time_cuts(table, time, deliveries))]
+        table, time, cuts = model.raw(role), _ARRIVING[role][1], f"{job}-{role}.backfill_cuts"
+        with warehouse.change() as draft:
+            if cuts not in draft:
+                draft.set_note(cuts, time_cuts(table, time, deliveries))
+        return [table.where(period) for period in in_periods(time, draft.note(cuts))]
 
     def deliver(role: str, number: int) -> None:
         folder, name = Folder(spark, f"{landing}/{role}"), f"backfill-{number}"

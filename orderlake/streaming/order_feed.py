@@ -9,29 +9,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlake.changes.feeds import VERSION_COLUMNS, live_rows
-from orderlake.changes.mart import ORDER_VALUE_COLUMNS, metrics_of_customers, touched_customers
-from orderlake.changes.tables import MergedTable, RangedTable
+from orderlake.changes.feeds import VERSION_COLUMNS
+from orderlake.changes.mart import ORDER_VALUE_COLUMNS, merge_orders, recomputed_metrics
+from orderlake.changes.tables import KeyedTable
 from orderlake.functions.times import floor_to_seconds, seconds_between
 from orderlake.operators.incremental import unseen_rows
 from orderlake.operators.joins import lookup
 from orderlake.plans.model import Model
-from orderlake.plans.outreach import VALUE_METRICS, order_metrics
+from orderlake.plans.outreach import VALUE_METRICS
 from orderlake.quality.checks import MAX_AGE_HOURS
-from orderlake.session import run_concurrently
+from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.scratch import stage
-from orderlake.sources.warehouse import Draft, Warehouse
+from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
 from orderlake.streaming.intake import backfill, take_in
 
 BRONZE_TABLE = "bronze_order_feed"
 NEW_ORDERS_TABLE = "new_wide_orders"
 LATENESS_TABLE = "order_feed_lateness"
 _TIMED_CHANGES_TABLE = "order_feed_lateness_changes"
-ORDER_VALUES = RangedTable("live_order_values", "customer_key")
-_ORDER_STATES = MergedTable("live_order_values_orders", "order_key")
+ORDER_VALUES = KeyedTable("live_order_values", "customer_key")
+_ORDER_STATES = KeyedTable("live_order_values_orders", "order_key")
 
+_LATENESS_COLUMNS = "window_start timestamp_ntz, change_count long, late_count long, max_delay_seconds long"
 _WINDOW_SECONDS = 12 * 3600
 _DEFAULT_DELIVERIES = 3
 
@@ -89,35 +91,40 @@ def update_lateness(warehouse: Warehouse, landing: str) -> None:
 
 def update_order_values(warehouse: Warehouse, landing: str) -> None:
     """Keep each customer's order values current while orders are inserted, corrected, moved and deleted."""
-    columns = ["customer_key", "order_count", *VALUE_METRICS]
 
     def apply(draft: Draft, changes: DataFrame) -> None:
-        if ORDER_VALUES.name not in draft:
-            draft.create(_ORDER_STATES.name, changes.schema)
-            draft.create(ORDER_VALUES.name, order_metrics(live_rows(changes), "customer_key").select(*columns).schema)
-        before = _ORDER_STATES.read(draft)
-        touched, _ = run_concurrently(
-            draft.spark, lambda: stage(touched_customers(before, changes)), lambda: _ORDER_STATES.merge(draft, changes)
-        )
-        recomputed = metrics_of_customers(_ORDER_STATES.read(draft), touched)
-        ORDER_VALUES.replace_keys(draft, touched, recomputed.select(*columns))
+        _ORDER_STATES.create(draft, like=changes.select(*ORDER_VALUE_COLUMNS))
+        touched = stage(merge_orders(draft, _ORDER_STATES, changes).distinct())
+        recomputed = recomputed_metrics(draft, _ORDER_STATES, touched).select("customer_key", "order_count", *VALUE_METRICS)
+        ORDER_VALUES.create(draft, like=recomputed)
+        ORDER_VALUES.replace_keys(draft, touched, recomputed)
 
     take_in(warehouse, ORDER_VALUES.name, "order_feed", landing, apply, [*ORDER_VALUE_COLUMNS, *VERSION_COLUMNS])
 
 
+def follow_order_feed(spark: SparkSession, source: SourceLike, warehouse_root: str, landing: str) -> DataFrame:
+    """The entry point for a scheduler: update all four tables from `<landing>/order_feed`, and return the lateness."""
+    customers = Model(spark, source, "customer", "nation", "region").dim_customer
+    warehouse = Warehouse(spark, warehouse_root)
+    updates = [update_bronze_feed, partial(update_new_orders, dim_customer=customers), update_order_values, update_lateness]
+    map_concurrently(spark, lambda update: update(warehouse, landing), updates)
+    return warehouse.snapshot().read_or_empty(LATENESS_TABLE, StructType.fromDDL(_LATENESS_COLUMNS))
+
+
 def _backfilled(
-    model: Model, warehouse_root: str | None, table: str, update: Callable[[Warehouse, str], None], deliveries: int
-) -> DataFrame:
+    model: Model, warehouse_root: str | None, job: str, update: Callable[[Warehouse, str], None], deliveries: int
+) -> Snapshot:
     warehouse = Warehouse(model.spark, warehouse_root)
-    backfill(warehouse, table, model, ["order_feed"], partial(update, warehouse), deliveries)
-    return warehouse.read(table)
+    backfill(warehouse, job, model, ["order_feed"], partial(update, warehouse), deliveries)
+    return warehouse.snapshot()
 
 
 def stream_order_feed_bronze(
     spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, deliveries: int = _DEFAULT_DELIVERIES
 ) -> DataFrame:
     """The order feed in bronze, with each change exactly once."""
-    return _backfilled(Model(spark, source), warehouse_root, BRONZE_TABLE, update_bronze_feed, deliveries)
+    stored = _backfilled(Model(spark, source), warehouse_root, BRONZE_TABLE, update_bronze_feed, deliveries)
+    return stored.read(BRONZE_TABLE)
 
 
 def stream_wide_orders(
@@ -126,18 +133,21 @@ def stream_wide_orders(
     """New orders with their customer, nation and region, so that outreach can follow up at once."""
     model = Model(spark, source, "order_feed", "customer", "nation", "region")
     update = partial(update_new_orders, dim_customer=model.dim_customer)
-    return _backfilled(model, warehouse_root, NEW_ORDERS_TABLE, update, deliveries)
+    stored = _backfilled(model, warehouse_root, NEW_ORDERS_TABLE, update, deliveries)
+    return stored.read(NEW_ORDERS_TABLE)
 
 
 def stream_feed_lateness(
     spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, deliveries: int = _DEFAULT_DELIVERIES
 ) -> DataFrame:
     """The changes, the late changes and the longest delay of each half day."""
-    return _backfilled(Model(spark, source), warehouse_root, LATENESS_TABLE, update_lateness, deliveries)
+    stored = _backfilled(Model(spark, source), warehouse_root, LATENESS_TABLE, update_lateness, deliveries)
+    return stored.read(LATENESS_TABLE)
 
 
 def stream_customer_order_values(
     spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, deliveries: int = _DEFAULT_DELIVERIES
 ) -> DataFrame:
     """Each customer's order values over the orders that the feed leaves alive."""
-    return _backfilled(Model(spark, source), warehouse_root, ORDER_VALUES.name, update_order_values, deliveries)
+    stored = _backfilled(Model(spark, source), warehouse_root, ORDER_VALUES.name, update_order_values, deliveries)
+    return ORDER_VALUES.read(stored)

@@ -4,13 +4,13 @@ Orders and lines only ever arrive, so each batch adds to per-customer totals and
 lines again. Whichever of an order and its lines comes second adds the items to the customer.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.times import RUN_ID_FORMAT, run_id_at
+from orderlake.functions.times import run_id_at, time_of_run
 from orderlake.history.metrics import DRIFT_THRESHOLD
 from orderlake.jobs.publish import PUBLISHED_RUN, PUBLISHED_TABLE, publish_mart
 from orderlake.operators.incremental import within_key_span
@@ -76,7 +76,7 @@ def _next_run_id(snapshot: Snapshot) -> str:
     published = snapshot.note(PUBLISHED_RUN)
     if published is None:
         return run_id_at()
-    return max(run_id_at(), run_id_at(datetime.strptime(published, RUN_ID_FORMAT) + timedelta(minutes=1)))
+    return max(run_id_at(), run_id_at(time_of_run(published) + timedelta(minutes=1)))
 
 
 def refresh(
@@ -98,6 +98,14 @@ def refresh(
     return draft.read(PUBLISHED_TABLE)
 
 
+def scheduled_refresh(
+    spark: SparkSession, source: SourceLike, warehouse_root: str, landing: str, threshold: float | None = DRIFT_THRESHOLD
+) -> DataFrame:
+    """The entry point for a scheduler: one refresh from a landing folder, with the source's customers."""
+    customers = Model(spark, source, "customer", "nation", "region").dim_customer
+    return refresh(Warehouse(spark, warehouse_root), landing, customers, threshold)
+
+
 def refresh_outreach(
     spark: SparkSession,
     source: SourceLike,
