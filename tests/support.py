@@ -1,12 +1,16 @@
 """Helpers shared by the tests."""
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,7 +20,7 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 # Settings under which small tables take the paths meant for huge ones, in a session unlike the default.
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.orderlake.rangeBytes": "2000",
+    "spark.orderlake.maxPatchShare": "0.3",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
 }
@@ -37,8 +41,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
-    schema = StructType.fromDDL(columns)
+def frame(spark: SparkSession, columns: str | StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of literal rows. Columns that a row leaves off at its end are null."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
 
@@ -83,3 +88,36 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def query(folder: str | Path, sql: str) -> list[tuple]:
+    return duckdb_over(folder).execute(sql).fetchall()
+
+
+def started_together(actions: Mapping[str, Callable[[], Any]]) -> Iterator[dict[str, Future]]:
+    """For a fixture: run slow, independent actions at once. A test waits for its own with `result()`."""
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(action) for name, action in actions.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_on_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, when: Callable[..., bool]) -> None:
+    """Make `owner.name` do its work and then raise `Stop`, if `when` holds for its arguments."""
+    original = getattr(owner, name)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if when(*args, **kwargs):
+            raise Stop
+        return result
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def nth_call(number: int) -> Callable[..., bool]:
+    calls = itertools.count(1)
+    return lambda *args, **kwargs: next(calls) == number
