@@ -65,7 +65,7 @@ def before_and_after(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame
 
 
 def apply_in_batches(
-    warehouse: Warehouse, job: str, feeds: Sequence[DataFrame], apply: Callable[..., None], batches: int = DEFAULT_BATCHES
+    warehouse: Warehouse, job: str, feeds: Sequence[DataFrame], apply: Callable[..., object], batches: int
 ) -> None:
     """Cut feeds into periods of landing time and call `apply(draft, *batch_of_each_feed)` for each, oldest first.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, before_and_after, live_rows, winning_changes
 from orderlake.changes.tables import KeyedTable
+from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import balanced_join, join_on_keys
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import item_counts, named_mart, order_metrics, with_item_counts
@@ -35,8 +36,11 @@ def merge_orders(draft: Draft, orders: KeyedTable, changes: DataFrame) -> DataFr
 
 def recomputed_metrics(snapshot: Snapshot, orders: KeyedTable, customers: DataFrame) -> DataFrame:
     """The metrics of some customers from all their orders, since a minimum or maximum cannot be taken back."""
-    theirs = orders.read(snapshot, lambda rows: balanced_join(rows, customers, "customer_key", "semi", nulls_match=True))
-    return order_metrics(theirs, "customer_key")
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return balanced_join(rows, customers, "customer_key", "semi", nulls_match=True)
+
+    return order_metrics(orders.read(snapshot, only=theirs), "customer_key")
 
 
 def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
@@ -53,8 +57,7 @@ def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: Data
 
 def refresh_mart(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:
     """Apply one batch of both feeds, recompute the customers that it touches, and check their keys."""
-    changed_orders = order_changes.select("order_key").distinct()
-    counts = join_on_keys(draft.read(ITEM_COUNTS_TABLE), changed_orders, "order_key", "semi")
+    counts = narrowed_to_batch(draft.read(ITEM_COUNTS_TABLE), order_changes, "order_key")
     counted_changes = join_on_keys(winning_changes(order_changes, "order_key"), counts, "order_key", "left")
     by_orders, by_names = run_concurrently(
         draft.spark, lambda: merge_orders(draft, ORDERS, counted_changes), lambda: NAMES.merge(draft, customer_changes)

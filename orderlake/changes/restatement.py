@@ -39,11 +39,11 @@ def restate(draft: Draft, orders: DataFrame) -> DataFrame:
     new = select_as(monthly_summary(orders), "order_month", new_orders="orders", new_total="total")
     compared = join_on_keys(old, new, "order_month", "full", nulls_match=True).fillna(0)
     has_changed = (F.col("old_orders") != F.col("new_orders")) | (F.col("old_total") != F.col("new_total"))
-    changed = stage(compared.where(has_changed).select("order_month", "old_orders", "new_orders", "old_total", "new_total"))
+    changed = stage(compared.where(has_changed))
     if months := [month for month, in changed.select(_month_label()).collect()]:
         restated = select_as(changed.where("new_orders > 0"), "order_month", orders="new_orders", total="new_total")
         draft.replace_partitions(SUMMARY_TABLE, restated, _month_label(), months)
-    return changed
+    return changed.select("order_month", "old_orders", "new_orders", "old_total", "new_total")
 
 
 def restate_order_months(spark: SparkSession, source: SourceLike, warehouse_root: str | None = None) -> DataFrame:
@@ -52,5 +52,6 @@ def restate_order_months(spark: SparkSession, source: SourceLike, warehouse_root
     warehouse = Warehouse(spark, warehouse_root)
     if SUMMARY_TABLE not in warehouse.snapshot():
         store_summary(warehouse, monthly_summary(model.fct_orders))
+    current_orders = before_and_after(model.fct_orders, model.bronze("order_feed"), "order_key").where("in_new")
     with warehouse.change() as draft:
-        return restate(draft, before_and_after(model.fct_orders, model.bronze("order_feed"), "order_key").where("in_new"))
+        return restate(draft, current_orders)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from orderlake.changes.feeds import VERSION_COLUMNS, is_delete, live_rows, newer_changes, unversioned
-from orderlake.operators.frames import input_bytes, is_small
 from orderlake.operators.joins import join_on_keys
 from orderlake.operators.ordered import top_per_group
+from orderlake.operators.sizes import input_bytes, is_small
 from orderlake.sources.warehouse import Draft, Snapshot
 
 # The session setting for how large the patches may grow, as a share of the base. Lower favours readers.

@@ -76,7 +76,9 @@ def wide_orders_upsert(
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.change() as first:
         run_concurrently(
-            spark, lambda: WIDE_CUSTOMERS.load(first, model.dim_customer), lambda: WIDE_ORDERS.load(first, model.wide_orders)
+            spark,
+            lambda: WIDE_CUSTOMERS.load(first, model.dim_customer),
+            lambda: WIDE_ORDERS.load(first, model.wide_orders),
         )
 
     def merge(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:

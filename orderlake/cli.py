@@ -40,6 +40,9 @@ _JOB_MODULES = [
     *(segments, outlook, recommendations, drift_alerts),
 ]
 
+# How many failed rows are fetched to explain why a run was stopped.
+_MAX_FAILURES = 1000
+
 Job = Callable[..., DataFrame]
 
 
@@ -107,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in jobs().items():
         _add_job_command(commands, name, job)
-    maintain = commands.add_parser("maintain", help="Compact appended tables, and list the folders that are out of use.")
+    maintain = commands.add_parser("maintain", help="Compact appended tables and list unused folders.")
     maintain.set_defaults(run=_maintain)
     maintain.add_argument("--warehouse-root", required=True)
     maintain.add_argument("--max-folders", type=int, default=64, help="compact tables with more (default: 64)")
@@ -125,7 +128,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result = stage(result)
     result.show(arguments.show, truncate=40)
     if arguments.enforce and "passed" in result.columns:
-        enforce(result.where("NOT passed"))
+        enforce(result.where("NOT passed").limit(_MAX_FAILURES))
 
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:

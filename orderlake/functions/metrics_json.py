@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # The grammar of a JSON number.
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# What the parser makes of a plain number that is too large for a double.
+_OVERFLOWED = ['"Infinity"', '"-Infinity"']
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -44,7 +46,8 @@ def _members(text: Column) -> Column:
 def _numeric_members(members: Column) -> Column:
     def is_final_number(member: Column, position: Column) -> Column:
         later_names = F.slice(members["key"], position + 2, F.size(members))
-        return member["value"].rlike(_NUMBER) & ~F.array_contains(later_names, member["key"])
+        is_number = member["value"].rlike(_NUMBER) | member["value"].isin(_OVERFLOWED)
+        return is_number & ~F.array_contains(later_names, member["key"])
 
     numbers = F.map_from_entries(F.filter(members, is_final_number))
-    return F.transform_values(numbers, lambda _, value: value.cast("double"))
+    return F.transform_values(numbers, lambda _, value: F.btrim(value, F.lit('"')).cast("double"))

@@ -14,7 +14,8 @@ def percentage_difference(a: Column, b: Column) -> Column:
     """
     a, b = a.cast("double"), b.cast("double")
     zeros = (a == 0).cast("int") + (b == 0).cast("int")
-    return F.when(zeros == 0, F.abs(F.try_divide(a - b, (a + b) / 2)) * 100).when(zeros == 1, 100.0).when(zeros == 2, 0.0)
+    relative_gap = F.abs(F.try_divide(a - b, (a + b) / 2))
+    return F.when(zeros == 0, relative_gap * 100).when(zeros == 1, 100.0).when(zeros == 2, 0.0)
 
 
 def truncate_to_long(number: Column) -> Column:

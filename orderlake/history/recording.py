@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import run_id_at
 from orderlake.history import store
 from orderlake.history.metrics import DRIFT_THRESHOLD, RUN_METRICS, as_recorded, contributions, measure_run
+from orderlake.operators.frames import one_row
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import order_totals, running_totals, with_means
 from orderlake.quality.audit import audit_mart, measured_metrics
@@ -63,25 +64,25 @@ def month_end_metrics(counted_orders: DataFrame, first_month: date, last_month:
     A customer's contribution changes only in months in which they order. Those changes are added up per
     month and then accumulated, so no order or customer is repeated for every month.
     """
-    first, last = F.trunc(F.lit(first_month), "month"), F.trunc(F.lit(last_month), "month")
+    if first_month.replace(day=1) > last_month:
+        raise ValueError(f"the first month, {first_month}, is after the last, {last_month}")
+    first, last = F.lit(first_month.replace(day=1)), F.lit(last_month.replace(day=1))
     covered = counted_orders.where(F.col("orderdate") <= F.last_day(last))
     monthly = order_totals(covered, "customer_key", F.greatest(F.trunc("orderdate", "month"), first).alias("month"))
     shares = {"customer_count": F.lit(1), **contributions()}
     to_date = with_means(running_totals(monthly, "customer_key", "month")).withColumns(shares)
 
-    # Both windows see at most one row per calendar month.
     customer_months = Window.partitionBy("customer_key").orderBy("month")
     steps = to_date.select(
         "month", *[(F.col(name) - F.lag(name, default=0).over(customer_months)).alias(name) for name in shares]
     )
-    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    calendar = counted_orders.sparkSession.range(1, numPartitions=1).select(months.alias("month"))
-    per_month = steps.unionByName(calendar, allowMissingColumns=True).groupBy("month")
-    runs = per_month.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in shares]).select(
-        F.concat(F.last_day("month").cast("string"), F.lit("-23-59")).alias("run_id"),
-        *[F.sum(name).over(Window.orderBy("month")).alias(name) for name in shares],
-    )
-    return as_recorded(runs)
+    # An empty step in the first month reaches every run, so that months before any order get a row too.
+    opening = one_row(counted_orders.sparkSession, first.alias("month"))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in shares]
+    per_month = steps.unionByName(opening, allowMissingColumns=True).groupBy("month").agg(*sums)
+    reached = per_month.withColumn("run_month", F.explode(F.sequence("month", last, F.expr("INTERVAL 1 MONTH"))))
+    run_id = F.concat(F.last_day("run_month").cast("string"), F.lit("-23-59"))
+    return as_recorded(reached.groupBy(run_id.alias("run_id")).agg(*sums))
 
 
 def run_history_backfill(

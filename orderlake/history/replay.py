@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.history.metrics import DRIFT_THRESHOLD, RUN_METRICS
 from orderlake.history.store import comparable_metrics, source_history
-from orderlake.operators.frames import shuffle_partitions
+from orderlake.operators.sizes import shuffle_partitions
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.scratch import stage
 

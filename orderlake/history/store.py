@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.metrics_json import metrics_from_json, metrics_to_json
 from orderlake.functions.numbers import truncate
 from orderlake.history.metrics import RUN_METRICS, VALUE_METRIC
-from orderlake.operators.frames import empty_frame
+from orderlake.operators.frames import empty_frame, one_row
 from orderlake.sources.catalog import SourceLike, as_source
 from orderlake.sources.schemas import RUN_HISTORY
 from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
@@ -52,8 +52,7 @@ def record_run(draft: Draft, run_id: str, metrics: Mapping[str, float]) -> None:
     if not run_by_id(read_history(draft), run_id).isEmpty():
         raise RunRefused(f"run {run_id} is already recorded")
     metadata = metrics_to_json(*[F.lit(value).alias(name) for name, value in metrics.items()])
-    run = draft.spark.range(1, numPartitions=1).select(F.lit(run_id).alias("run_id"), metadata.alias("metadata"))
-    draft.append(HISTORY_TABLE, run)
+    draft.append(HISTORY_TABLE, one_row(draft.spark, F.lit(run_id).alias("run_id"), metadata.alias("metadata")))
 
 
 def record_missing_runs(draft: Draft, runs: DataFrame) -> None:

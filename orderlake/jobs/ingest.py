@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.text import parse_strictly
 from orderlake.operators.columns import conform, rename_columns, require_columns, strip_prefix
-from orderlake.operators.frames import union_all
+from orderlake.operators.frames import labelled, union_all
 from orderlake.operators.incremental import unseen_rows
 from orderlake.plans.bronze import CORE_ROLES, KEY_NAMES, LINE_SCHEMA, ORDER_SCHEMA
 from orderlake.plans.model import Model
@@ -26,21 +26,21 @@ def bronze_load(spark: SparkSession, source: SourceLike, warehouse_root: str | N
     tables = {role: model.bronze(role) for role in CORE_ROLES}
     with Warehouse(spark, warehouse_root).change() as draft:
         map_concurrently(spark, lambda role: draft.replace(role, tables[role]), tables)
-    return union_all(null_counts(draft.read(role)).select(F.lit(role).alias("table_name"), "*") for role in tables)
+    return union_all(labelled(null_counts(draft.read(role)), table_name=role) for role in tables)
 
 
 def conformed_orders(raw: DataFrame, source_table: str) -> DataFrame:
     """Orders of any source in the declared bronze schema. Only the order key must be there."""
     named = rename_columns(strip_prefix(raw), KEY_NAMES, missing_ok=True)
     require_columns(named, ["order_key"])
-    return conform(named, ORDER_SCHEMA).select(F.lit(source_table).alias("source_table"), "*")
+    return labelled(conform(named, ORDER_SCHEMA), source_table=source_table)
 
 
 def bronze_orders_conformed(spark: SparkSession, source: SourceLike, warehouse_root: str | None = None) -> DataFrame:
     """Store the orders of both order systems as one bronze table with standard names and types."""
     systems = [as_source(source), narrow_source(source)]
-    orders = union_all(conformed_orders(system.read(spark, "orders"), system.table_name("orders")) for system in systems)
-    return Warehouse(spark, warehouse_root).replace(CONFORMED_ORDERS_TABLE, orders)
+    orders = [conformed_orders(system.read(spark, "orders"), system.table_name("orders")) for system in systems]
+    return Warehouse(spark, warehouse_root).replace(CONFORMED_ORDERS_TABLE, union_all(orders))
 
 
 def parse_lines(records: DataFrame, schema: StructType = LINE_SCHEMA, required: str = "order_key") -> DataFrame:

@@ -37,7 +37,7 @@ _MIN_SCATTER = 1e-4
 
 
 def observations(history: DataFrame) -> DataFrame:
-    """One row per run and run metric that it holds, with the run's time in `years`. Runs without a time are left out."""
+    """One row per run and run metric, with the run's time in `years`. Runs whose id is not a time are left out."""
     years = epoch_seconds(parse_run_id(F.col("run_id"))) / _SECONDS_PER_YEAR
     runs = stored_metrics(history).withColumn("years", years)
     return runs.unpivot(["run_id", "years"], RUN_METRICS, "metric", "metric_value").dropna()
@@ -84,7 +84,8 @@ def _fit_curve(rows: DataFrame) -> dict | None:
 
 def train_drift_model(warehouse: Warehouse, observed: DataFrame) -> None:
     """Fit and store the normal course of each run metric. `observed` is read several times and should be stored."""
-    curves = map_concurrently(warehouse.spark, lambda metric: _fit_curve(observed.where(F.col("metric") == metric)), RUN_METRICS)
+    series = [observed.where(F.col("metric") == metric) for metric in RUN_METRICS]
+    curves = map_concurrently(warehouse.spark, _fit_curve, series)
     with warehouse.change() as draft:
         draft.set_note(DRIFT_MODEL, {metric: curve for metric, curve in zip(RUN_METRICS, curves) if curve})
 

@@ -89,7 +89,8 @@ def _examples(orders: DataFrame, cutoff: date, features: list[Column], label: Co
     """
     snapshots = customer_snapshots(orders.where(F.col("orderdate") <= cutoff), cutoff, range(1, _TRAINING_PERIODS + 1))
     observed = snapshots.select(_vector(features), label.cast("double").alias("label"), weight.alias("weight"))
-    prior = orders.sparkSession.range(2, numPartitions=1).select(_vector([F.lit(0.0)] * len(features)), "id", F.lit(_PRIOR_WEIGHT))
+    labels = orders.sparkSession.range(2, numPartitions=1)
+    prior = labels.select(_vector([F.lit(0.0)] * len(features)), "id", F.lit(_PRIOR_WEIGHT))
     return stage(observed.union(prior))
 
 

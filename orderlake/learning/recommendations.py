@@ -27,6 +27,8 @@ _FAVOURITES = 3
 _AFFINITY_UNITS = 1e12
 # Products with equally many buyers are ranked in this many separate slices.
 _TIE_SLICES = 256
+# Rankings are joined to their readers in pages of this many products.
+_PAGE_SIZE = 32
 
 
 def circles(bought: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def circles(bought: DataFrame) -> DataFrame:
     favourites = top_per_group(bought, "customer_key", most_ordered, _FAVOURITES, "position")
     listed = favourites.groupBy("customer_key").agg(F.collect_list("partkey").alias("favourites"))
     counted = listed.join(bought.groupBy("customer_key").agg(F.count("*").alias("products_bought")), "customer_key")
-    return counted.select("customer_key", "products_bought", F.explode(F.array_append("favourites", F.lit(None))).alias("circle"))
+    circle = F.explode(F.array_append("favourites", F.lit(None)))
+    return counted.select("customer_key", "products_bought", circle.alias("circle"))
 
 
 def learn_rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
@@ -61,8 +64,10 @@ def recommend(rankings: DataFrame, bought: DataFrame, members: DataFrame, offers
     Each ranking is read as deep as the customer's purchases plus the offers. The ranking of everyone holds all
     products, so that depth is sure to yield a full set of offers, or every product that is left to offer.
     """
-    positions = count_up(members, F.col("products_bought") + offers, "position")
-    seen = balanced_join(positions, rankings, ["circle", "position"], "inner", nulls_match=True)
+    depth = F.col("products_bought") + offers
+    wanted = count_up(members, F.ceil(depth / _PAGE_SIZE), "page")
+    paged = rankings.withColumn("page", F.ceil(F.col("position") / _PAGE_SIZE))
+    seen = balanced_join(wanted, paged, ["circle", "page"], "inner", nulls_match=True).where(F.col("position") <= depth)
     scores = seen.groupBy("customer_key", "partkey").agg(F.sum("affinity").alias("score"))
     new = scores.join(bought, ["customer_key", "partkey"], "anti")
     best = top_per_group(new, "customer_key", [F.desc("score"), "partkey"], offers, "offer_rank")

@@ -22,9 +22,9 @@ def best_reachable_customers(customers: DataFrame, orders: DataFrame, per_nation
     whole_cents = F.expr("cast(price_sum * 100 AS decimal(30,0)) div priced_orders")
     fraction = (F.col("price_sum") * 100 % F.col("priced_orders")).cast("double") / F.col("priced_orders")
     best_first = [whole_cents.desc(), fraction.desc(), "customer_key"]
-    return top_per_group(candidates, "nationkey", best_first, per_nation, "call_rank").select(
-        "nationkey", "call_rank", "customer_key", F.col("name").alias("customer_name"), "phone", "address", "avg_order_value"
-    )
+    best = top_per_group(candidates, "nationkey", best_first, per_nation, "call_rank")
+    contact = [F.col("name").alias("customer_name"), "phone", "address"]
+    return best.select("nationkey", "call_rank", "customer_key", *contact, "avg_order_value")
 
 
 def outreach_call_lists(

@@ -18,8 +18,8 @@ def account_links(customers: DataFrame) -> DataFrame:
         comparable_address(F.col("address")).alias("address"),
     )
     contacts = details.unpivot("customer_key", ["phone", "address"], "kind", "contact").dropna()
-    shared = contacts.groupBy("kind", "contact").agg(F.min("customer_key").alias("first"), F.count("*").alias("accounts"))
-    linked = balanced_join(contacts, shared.where("accounts > 1"), ["kind", "contact"], "inner")
+    shared = contacts.groupBy("kind", "contact").agg(F.min("customer_key").alias("first"), F.count("*").alias("uses"))
+    linked = balanced_join(contacts, shared.where("uses > 1"), ["kind", "contact"], "inner")
     return linked.select("customer_key", "first")
 
 
@@ -27,7 +27,8 @@ def account_groups(customers: DataFrame) -> DataFrame:
     """Each account with the least key and the size of the group that shared contact details connect it to."""
     members = connected_components(account_links(customers)).toDF("customer_key", "group_key")
     sizes = members.groupBy("group_key").agg((F.count("*") + 1).alias("group_size"))
-    grouped = balanced_join(members, sizes, "group_key").unionByName(sizes.withColumn("customer_key", F.col("group_key")))
+    first_members = sizes.withColumn("customer_key", F.col("group_key"))
+    grouped = balanced_join(members, sizes, "group_key").unionByName(first_members)
     return join_on_keys(customers.select("customer_key"), grouped, "customer_key", "left").select(
         "customer_key",
         F.coalesce("group_key", "customer_key").alias("group_key"),

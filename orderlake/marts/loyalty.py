@@ -37,7 +37,7 @@ def customer_rfm_scores(spark: SparkSession, source: SourceLike, as_of: date = E
 def _median_gap(days: Column) -> Column:
     """The exact median of the steps in a sorted array of at least two dates."""
     steps = F.size(days) - 1
-    gaps = F.sort_array(F.zip_with(F.slice(days, 2, steps), F.slice(days, 1, steps), lambda end, start: F.datediff(end, start)))
+    gaps = F.sort_array(F.zip_with(F.slice(days, 2, steps), F.slice(days, 1, steps), F.datediff))
     return (F.get(gaps, F.shiftright(steps - 1, 1)) + F.get(gaps, F.shiftright(steps, 1))) / 2
 
 

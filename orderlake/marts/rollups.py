@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.columns import select_as
+from orderlake.operators.frames import one_row
 from orderlake.operators.joins import join_on_keys
 from orderlake.plans.bronze import CORE_ROLES
 from orderlake.plans.model import Model
@@ -42,7 +43,7 @@ def outreach_by_geography(spark: SparkSession, source: SourceLike) -> DataFrame:
     placed = join_on_keys(per_customer, model.dim_customer.select("customer_key", *GEOGRAPHY), "customer_key", "left")
     finest = placed.groupBy(*GEOGRAPHY).agg(F.count("customer_key").alias("customer_count"), *totals)
     # A rollup of no rows has no grand total, so one row of zeros always takes part.
-    zeros = spark.range(1, numPartitions=1).select(F.lit(0).alias("order_count"), F.lit(0).alias("customer_count"))
+    zeros = one_row(spark, F.lit(0).alias("order_count"), F.lit(0).alias("customer_count"))
     level = (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("rollup_level")
     rolled_up = (
         finest.unionByName(zeros, allowMissingColumns=True)
@@ -59,4 +60,5 @@ def customer_monthly_metrics(spark: SparkSession, source: SourceLike) -> DataFra
     monthly = order_metrics(orders, "customer_key", F.trunc("orderdate", "month").alias("order_month"))
     packed = monthly.withColumn("month", F.struct("order_count", *METRICS))
     to_date = with_means(running_totals(packed, "customer_key", "order_month", ["price_sum", "priced_orders"]))
-    return to_date.select("customer_key", "order_month", "month.*", F.col("avg_order_value").alias("avg_order_value_to_date"))
+    running_mean = F.col("avg_order_value").alias("avg_order_value_to_date")
+    return to_date.select("customer_key", "order_month", "month.*", running_mean)

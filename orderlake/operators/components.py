@@ -25,7 +25,8 @@ def _small_star(links: DataFrame, probe: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those neighbours."""
     least = links.groupBy("node").agg(F.min("lower").alias("least"))
     moved = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    return balanced_join(links, least, "node", "inner", probe=probe).select(moved, "least").toDF("node", "lower").distinct()
+    with_least = balanced_join(links, least, "node", "inner", probe=probe)
+    return with_least.select(moved, "least").toDF("node", "lower").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -7,12 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.operators.sizes import shuffle_partitions
+
 _RUN_LENGTH = 10_000
 
 
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Constant columns as a frame."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return one_row(spark, F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def labelled(df: DataFrame, **labels: str) -> DataFrame:
+    """Put constant text columns in front, to tell the parts of a combined report apart."""
+    return df.select(*[F.lit(text).alias(name) for name, text in labels.items()], "*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,21 +38,3 @@ def count_up(df: DataFrame, last: Column, name: str) -> DataFrame:
     numbers = F.sequence("_first", F.least(last, F.col("_first") + _RUN_LENGTH - 1))
     spread = starts.repartition(shuffle_partitions(df.sparkSession), *starts.columns)
     return spread.withColumn(name, F.explode(numbers)).drop("_first")
-
-
-def input_bytes(df: DataFrame) -> int | None:
-    """The stored size of everything that `df` reads, from file statistics. None where Spark cannot tell."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return total if total < 2**63 - 1 else None
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether all that `df` reads fits within the session's limit for automatic broadcasts."""
-    size = input_bytes(df)
-    return size is not None and size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    return spark._jconf.numShufflePartitions()

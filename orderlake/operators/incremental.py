@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import epoch_seconds, from_epoch_seconds
+from orderlake.operators.joins import join_on_keys
+from orderlake.operators.sizes import is_small
 
 
 def time_cuts(df: DataFrame, time: str, periods: int) -> list[int]:
@@ -22,15 +24,20 @@ def in_periods(time: str, cuts: list[int]) -> list[Column]:
     return [start & end for start, end in zip([F.lit(True), *reached], [*not_reached, F.lit(True)])]
 
 
-def within_key_span(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows from the batch's least key to its greatest.
+def narrowed_to_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop stored rows that cannot share a key with the batch, as far as that takes no shuffle.
 
-    Where keys grow over time, this lets the scan skip all older files by their statistics.
+    Where keys grow over time, the batch's least and greatest key let the scan skip all older files. The keys of
+    a small batch also filter what is left. Some other rows may remain, so this prepares a join but is not one.
     """
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    if is_small(stored):
+        return stored
+    keys = batch.select(key)
+    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    in_span = stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    return join_on_keys(in_span, keys.distinct(), key, "semi") if is_small(batch) else in_span
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row for each key of the batch that is not stored yet."""
-    return batch.dropDuplicates([key]).join(within_key_span(stored, batch, key), key, "anti").select(*batch.columns)
+    return join_on_keys(batch.dropDuplicates([key]), narrowed_to_batch(stored.select(key), batch, key), key, "anti")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.columns import column, rename_columns, require_columns
-from orderlake.operators.frames import input_bytes, is_small, shuffle_partitions
+from orderlake.operators.sizes import input_bytes, is_small, shuffle_partitions, will_be_broadcast
 
 # How much of the input is looked at to find hot keys.
 _SAMPLE_BYTES = 32 * 1024 * 1024
@@ -94,7 +94,7 @@ def balanced_join(
         raise ValueError(f"a {how} join cannot be balanced by copying its right side")
     keys = key_list(on)
     probe = left if probe is None else probe
-    hot = {} if is_small(right) or is_small(probe) else hot_key_pieces(probe, keys)
+    hot = {} if is_small(probe) or will_be_broadcast(right) else hot_key_pieces(probe, keys)
     if not hot:
         return join_on_keys(left, right, keys, how, nulls_match)
     return join_on_keys(*_salt(left, right, keys, hot), [*keys, "_salt"], how, nulls_match).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import epoch_hours
-from orderlake.operators.joins import Keys, join_on_keys, key_list
+from orderlake.operators.joins import Keys, balanced_join, join_on_keys, key_list
 
 _VALUES_PER_SLICE = 100_000
 
@@ -98,15 +98,15 @@ def scan_in_order(
 def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
     """Give each event the `state` that its key last took on at or before the event's time; null if none.
 
-    `states` has at most one row per key and time. Both sides are merged into one timeline and scanned once,
-    so a key with many events and many states never produces their product.
+    `states` has at most one row per key and time. The distinct moments of both sides are merged into one timeline
+    and scanned once, so a key with many events and many states never produces their product.
     """
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
-        states.select(key, time, F.col(state).alias("_state"), F.lit(False).alias("_is_event")), allowMissingColumns=True
-    )
+    asked = events.select(key, time).distinct().withColumn("_is_asked", F.lit(True))
+    known = states.select(key, time, F.lit(False).alias("_is_asked"), F.col(state).alias("_state"))
+    timeline = asked.unionByName(known, allowMissingColumns=True)
     latest = {state: Previous(F.col("_state"))}
-    scanned = scan_in_order(timeline, key, [time, "_is_event"], epoch_hours(F.col(time)), **latest)
-    return scanned.where("_is_event").select(*events.columns, state)
+    scanned = scan_in_order(timeline, key, [time, "_is_asked"], epoch_hours(F.col(time)), **latest)
+    return balanced_join(events, scanned.where("_is_asked").select(key, time, state), [key, time])
 
 
 def quantile_scores(df: DataFrame, levels: int, **measures: Column) -> DataFrame:

@@ -35,7 +35,8 @@ _MERGES = {
 
 def item_counts(lines: DataFrame) -> DataFrame:
     """Per order, the lines that have a line number (`num_lineitems`) and all lines (`item_count`)."""
-    return lines.groupBy("order_key").agg(F.count("linenumber").alias("num_lineitems"), F.count("*").alias("item_count"))
+    counts = [F.count("linenumber").alias("num_lineitems"), F.count("*").alias("item_count")]
+    return lines.groupBy("order_key").agg(*counts)
 
 
 def with_item_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.sketches import SKETCH_SIZE_LOG2, estimate_combinations, value_hash
-from orderlake.operators.frames import union_all
+from orderlake.operators.frames import labelled, union_all
+from orderlake.operators.sketches import estimate_combinations
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
 
@@ -19,20 +19,18 @@ JOIN_KEYS = [("orders", "o_custkey"), ("lineitem", "l_orderkey"), ("lineitem", "
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 5000
+_QUANTILE_ACCURACY = 2500
+# Distinct counts have a standard error of about 0.8%.
+_SKETCH_SIZE_LOG2 = 14
+# One task merges the frequent-items sketches of all others, so their number is limited.
+_MAX_SKETCH_TASKS = 10_000
 
 
 def key_cardinality(df: DataFrame, subjects: dict[str, list[str]]) -> DataFrame:
     """The rows of a table and the estimated distinct combinations of each named column set, from one scan."""
-    estimates = [
-        F.struct(
-            F.lit(subject).alias("subject"),
-            F.count("*").alias("row_count"),
-            estimate_combinations(*[value_hash(F.col(key)) for key in keys]).alias("approx_keys"),
-        )
-        for subject, keys in subjects.items()
-    ]
-    return df.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    estimated = estimate_combinations(df, list(subjects.values()), _SKETCH_SIZE_LOG2)
+    per_subject = estimated.select("row_count", F.posexplode("estimates").alias("index", "approx_keys"))
+    return per_subject.select(F.get(F.lit(list(subjects)), "index").alias("subject"), "row_count", "approx_keys")
 
 
 def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
@@ -42,8 +40,8 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     only those, so the rare values, which are nearly all of them, are never shuffled.
     """
     values = df.select(F.col(key).alias("key_value")).dropna()
-    # The sketch holds at most 2 / min_share values.
-    sketch = values.freqItems(["key_value"], min_share / 2).toDF("candidates")
+    sketch = values.coalesce(_MAX_SKETCH_TASKS).freqItems(["key_value"], min_share / 2).toDF("candidates")
+    # The sketch holds at most 2 / min_share values, whatever the size of the table.
     candidates = F.broadcast(sketch.select(F.explode("candidates").alias("candidate")))
     counts = values.join(candidates, F.col("key_value") == F.col("candidate"), "left").groupBy("candidate").count()
     figures = F.struct(F.col("candidate").alias("key_value"), F.col("count").alias("approx_rows"))
@@ -65,7 +63,7 @@ def approx_heavy_keys(spark: SparkSession, source: SourceLike, min_share: float
     """Find the join keys that would skew a shuffle, such as a catch-all account or a dominant supplier."""
     model = Model(spark, source, "orders", "lineitem")
     return union_all(
-        heavy_keys(model.raw(role), key, min_share).select(F.lit(f"{model.source.table_name(role)}.{key}").alias("subject"), "*")
+        labelled(heavy_keys(model.raw(role), key, min_share), subject=f"{model.source.table_name(role)}.{key}")
         for role, key in JOIN_KEYS
     )
 
@@ -86,7 +84,7 @@ def approx_active_customers(spark: SparkSession, source: SourceLike, trailing_mo
     """
     orders = Model(spark, source).fct_orders.dropna(subset=["customer_key", "orderdate"])
     monthly = orders.groupBy(F.trunc("orderdate", "month").alias("month")).agg(
-        F.count("*").alias("orders"), F.hll_sketch_agg("customer_key", SKETCH_SIZE_LOG2).alias("customers")
+        F.count("*").alias("orders"), F.hll_sketch_agg("customer_key", _SKETCH_SIZE_LOG2).alias("customers")
     )
     is_own_month = F.col("age") == 0
     return (

@@ -1,14 +1,13 @@
 """Discovering the grain of a dirty table: the smallest column sets that identify nearly every row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.functions.sketches import STANDARD_ERROR, estimate_combinations, value_hash
+from orderlake.operators.sketches import estimate_combinations, standard_error
 from orderlake.plans.model import Model
 from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
@@ -21,14 +20,17 @@ KEY_COLUMN_CANDIDATES = {
 }
 
 # An estimate rules a set out only if it falls short by this many standard errors.
-_SAFETY_MARGIN = 12
+_SAFETY_MARGIN = 8
+_SKETCH_SIZE_LOG2 = 14
 
-_RESULT = pa.schema({"table_name": pa.string(), "key_columns": pa.string(), "key_count": pa.int64(), "row_count": pa.int64()})
+_RESULT = pa.schema(
+    {"table_name": pa.string(), "key_columns": pa.string(), "key_count": pa.int64(), "row_count": pa.int64()}
+)
 
 ColumnSet = tuple[str, ...]
 
 
-def _contains_any(columns: ColumnSet, others: Sequence[ColumnSet]) -> bool:
+def _contains_any(columns: ColumnSet, others: Iterable[ColumnSet]) -> bool:
     return any(set(other) < set(columns) for other in others)
 
 
@@ -39,17 +41,17 @@ def minimal_near_keys(df: DataFrame, candidates: Sequence[str], min_share: float
     hopeless ones. The rest are counted exactly, smallest first, and a set that qualifies rules out its supersets.
     """
     sets = [columns for size in range(len(candidates)) for columns in combinations(candidates, size + 1)]
-    hashed = df.select(*[value_hash(F.col(name)).alias(name) for name in candidates])
-    rows, *estimates = hashed.agg(F.count("*"), *[estimate_combinations(*columns) for columns in sets]).first()
+    rows, estimates = estimate_combinations(df, sets, _SKETCH_SIZE_LOG2).first()
     needed = rows * Fraction(str(min_share))
-    hopeful = needed * (1 - _SAFETY_MARGIN * STANDARD_ERROR)
+    hopeful = needed * (1 - _SAFETY_MARGIN * standard_error(_SKETCH_SIZE_LOG2))
     undecided = [columns for columns, estimate in zip(sets, estimates) if estimate >= hopeful]
     found: dict[ColumnSet, int] = {}
     while undecided:
         smallest = [columns for columns in undecided if not _contains_any(columns, undecided)]
         counts = map_concurrently(df.sparkSession, lambda columns: df.select(*columns).distinct().count(), smallest)
         found |= {columns: count for columns, count in zip(smallest, counts) if count >= needed}
-        undecided = [columns for columns in undecided if columns not in smallest and not _contains_any(columns, list(found))]
+        uncounted = [columns for columns in undecided if columns not in smallest]
+        undecided = [columns for columns in uncounted if not _contains_any(columns, found)]
     return found, rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.columns import column
 from orderlake.operators.duplicates import count_rows, key_counts
-from orderlake.operators.frames import union_all
+from orderlake.operators.frames import labelled, one_row, union_all
 from orderlake.operators.joins import Keys, key_list
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
@@ -35,7 +35,7 @@ JOIN_CANDIDATES = [
 
 def _profile_of_one_type(df: DataFrame, names: list[str]) -> DataFrame:
     values = df.unpivot([], [column(name) for name in names], "column_name", "value")
-    every_column = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("column_name"))
+    every_column = one_row(df.sparkSession, F.explode(F.lit(names)).alias("column_name"))
     counted = key_counts(values, ["column_name", "value"]).unionByName(every_column, allowMissingColumns=True)
     return counted.groupBy("column_name").agg(
         count_rows().alias("row_count"),
@@ -86,8 +86,7 @@ def profile_columns(spark: SparkSession, source: SourceLike) -> DataFrame:
     roles = ("customer", "orders", "lineitem")
     model = Model(spark, source, *roles)
     return union_all(
-        column_profile(model.raw(role)).select(F.lit(model.source.table_name(role)).alias("table_name"), "*")
-        for role in roles
+        labelled(column_profile(model.raw(role)), table_name=model.source.table_name(role)) for role in roles
     )
 
 
@@ -95,7 +94,7 @@ def profile_grain(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Test the candidate keys of the inputs."""
     model = Model(spark, source, *{role for role, _ in GRAIN_CANDIDATES})
     return union_all(
-        grain(model.raw(role), keys).select(F.lit(model.source.describe_key(role, keys)).alias("subject"), "*")
+        labelled(grain(model.raw(role), keys), subject=model.source.describe_key(role, keys))
         for role, keys in GRAIN_CANDIDATES
     )
 
@@ -104,10 +103,10 @@ def profile_relationships(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Classify the joins that the model makes, or might make."""
     model = Model(spark, source, *{role for candidate in JOIN_CANDIDATES for role in candidate[:2]})
     return union_all(
-        relationship(model.bronze(left), model.bronze(right), keys).select(
-            F.lit(model.source.table_name(left)).alias("left_table"),
-            F.lit(model.source.table_name(right)).alias("right_table"),
-            "*",
+        labelled(
+            relationship(model.bronze(left), model.bronze(right), keys),
+            left_table=model.source.table_name(left),
+            right_table=model.source.table_name(right),
         )
         for left, right, keys in JOIN_CANDIDATES
     )

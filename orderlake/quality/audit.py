@@ -36,11 +36,9 @@ def _measure(mart: DataFrame, key_checks: Sequence[str]) -> DataFrame:
     bad_keys = {"unique": count_duplicate_rows(), "not_null": count_rows(F.col("customer_key").isNull())}
     figures = [(name, "customer_key", bad_keys[name]) for name in key_checks]
     figures += [("drift", metric, total) for metric, total in zip(RUN_METRICS, summed_contributions())]
-    checks = [
-        F.struct(F.lit(name).alias("check_name"), F.lit(subject).alias("subject"), value.cast("double").alias("measured"))
-        for name, subject, value in figures
-    ]
-    return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+    checks = [F.struct(F.lit(name), F.lit(subject), value.cast("double")) for name, subject, value in figures]
+    summary = rows.agg(F.array(*checks).alias("checks"))
+    return summary.select(F.inline("checks").alias("check_name", "subject", "measured"))
 
 
 def _with_baselines(measured: DataFrame, history: DataFrame | None) -> DataFrame:

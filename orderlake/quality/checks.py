@@ -25,7 +25,8 @@ def unique(df: DataFrame, keys: Keys, table: str) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """One row per column with its position, the table's rows and the column's nulls, from a single scan."""
-    counted = df.agg(F.count("*").alias("rows"), F.array(*[F.count(column(name)) for name in df.columns]).alias("filled"))
+    filled = [F.count(column(name)) for name in df.columns]
+    counted = df.agg(F.count("*").alias("rows"), F.array(*filled).alias("filled"))
     return counted.select("rows", F.posexplode("filled").alias("index", "filled")).select(
         F.get(F.lit(df.columns), "index").alias("column_name"),
         (F.col("index") + 1).alias("column_position"),
@@ -40,7 +41,9 @@ def not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
     return null_counts(df.select(*columns)).select(*report_columns("not_null", subject, F.col("null_count")))
 
 
-def fresh(df: DataFrame, time_column: str, table: str, as_of: datetime, max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
+def fresh(
+    df: DataFrame, time_column: str, table: str, as_of: datetime, max_age_hours: float = MAX_AGE_HOURS
+) -> DataFrame:
     """Observes the hours from the `latest` time in a column to `as_of`. A table without any time fails."""
     newest = df.agg(F.max(time_column).alias("latest"))
     latest = newest.select(floor_to_seconds(without_zone(newest, "latest").cast("timestamp_ntz")).alias("latest"))

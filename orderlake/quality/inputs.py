@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import duplicates
-from orderlake.operators.frames import union_all
+from orderlake.operators.frames import labelled, union_all
 from orderlake.plans.bronze import CORE_ROLES
 from orderlake.plans.model import Model
 from orderlake.quality import checks
@@ -78,10 +78,10 @@ def check_foreign_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Report the null and orphan keys that the model's left joins would turn into nulls without a word."""
     model = Model(spark, source, *CORE_ROLES, "part", "supplier", "partsupp")
     return union_all(
-        checks.foreign_key(model.bronze(child), model.bronze(parent), keys).select(
-            F.lit(model.source.table_name(child)).alias("child_table"),
-            F.lit(model.source.table_name(parent)).alias("parent_table"),
-            "*",
+        labelled(
+            checks.foreign_key(model.bronze(child), model.bronze(parent), keys),
+            child_table=model.source.table_name(child),
+            parent_table=model.source.table_name(parent),
         )
         for child, parent, keys in FOREIGN_KEYS
     )

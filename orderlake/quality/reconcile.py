@@ -48,8 +48,11 @@ def outreach_definition_diff(spark: SparkSession, source: SourceLike) -> DataFra
     The analyst's query drops unknown customers and orders without lines, and counts unnumbered lines as items.
     """
     model = Model(spark, source, "customer", "orders", "lineitem")
-    has_lines = F.col("item_count").isNotNull()
-    both = means_side_by_side(model.counted_orders, layered=(F.lit(True), "num_lineitems"), sql=(has_lines, "item_count"))
+    both = means_side_by_side(
+        model.counted_orders,
+        layered=(F.lit(True), "num_lineitems"),
+        sql=(F.col("item_count").isNotNull(), "item_count"),
+    )
     known = model.bronze("customer").select("customer_key", F.lit(True).alias("is_known"))
     in_sql = F.col("is_known").isNotNull() & (F.col("sql_orders") > 0)
     compared = join_on_keys(both, known, "customer_key", "left").select(

@@ -12,6 +12,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,10 @@ _UNPARTITIONED = ""
 _COMMIT_LOCK = threading.Lock()
 
 
+def _new_folder(name: str) -> str:
+    return f"{name}/{uuid.uuid4().hex}"
+
+
 class MissingTable(LookupError):
     """Nothing has been committed under this name."""
 
@@ -98,7 +103,7 @@ class Draft(Snapshot):
         return Snapshot(self.spark, self.root, dict(self.entries))
 
     def _write(self, name: str, df: DataFrame, partition: Column | None) -> dict[str, list[str]]:
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = _new_folder(name)
         if partition is None:
             df.write.parquet(self._path(folder))
             return {_UNPARTITIONED: [folder]}
@@ -145,7 +150,8 @@ class Draft(Snapshot):
 
     def append_routed(self, df: DataFrame, table: Column) -> None:
         """In a single pass, add each row to the existing table that `table` names. Each shows only its own columns."""
-        for name, folders in self._write_labelled(f"routed/{uuid.uuid4().hex}", df.withColumn(_PARTITION, table)).items():
+        written = self._write_labelled(_new_folder("routed"), df.withColumn(_PARTITION, table))
+        for name, folders in written.items():
             self._add_folders(name, folders)
 
     def replace_partitions(self, name: str, df: DataFrame, partition: Column, labels: Iterable[str]) -> DataFrame:
@@ -165,7 +171,7 @@ class Draft(Snapshot):
 
     def new_folder(self, name: str) -> str:
         """An unused path for the next version of something that is not a table, such as CSV files or a model."""
-        self.entries[name] = {"folder": f"{name}/{uuid.uuid4().hex}"}
+        self.entries[name] = {"folder": _new_folder(name)}
         return self.folder(name)
 
     def set_note(self, name: str, value: Any) -> None:
@@ -216,7 +222,8 @@ class Warehouse:
     def compact(self, max_folders: int = 1) -> list[str]:
         """Rewrite each table that appends have spread over more than `max_folders` folders, and return their names."""
         snapshot = self.snapshot()
-        spread = [name for name in snapshot.tables() if len(snapshot.partitions(name).get(_UNPARTITIONED, [])) > max_folders]
+        appended = {name: snapshot.partitions(name).get(_UNPARTITIONED, []) for name in snapshot.tables()}
+        spread = [name for name, folders in appended.items() if len(folders) > max_folders]
         for name in spread:
             with self.change() as draft:
                 draft.replace(name, draft.read(name))
@@ -230,7 +237,8 @@ class Warehouse:
         """
         snapshot = self.snapshot()
         folders = [entry["folder"] for entry in snapshot.entries.values() if "folder" in entry]
-        folders += [folder for name in snapshot.tables() for part in snapshot.partitions(name).values() for folder in part]
+        for name in snapshot.tables():
+            folders += chain.from_iterable(snapshot.partitions(name).values())
         in_use = {tuple(folder.split("/")[:2]) for folder in folders}
         data = f"{self.root}/data"
         return sorted(

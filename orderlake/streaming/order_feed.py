@@ -95,7 +95,8 @@ def update_order_values(warehouse: Warehouse, landing: str) -> None:
     def apply(draft: Draft, changes: DataFrame) -> None:
         _ORDER_STATES.create(draft, like=changes.select(*ORDER_VALUE_COLUMNS))
         touched = stage(merge_orders(draft, _ORDER_STATES, changes).distinct())
-        recomputed = recomputed_metrics(draft, _ORDER_STATES, touched).select("customer_key", "order_count", *VALUE_METRICS)
+        metrics = recomputed_metrics(draft, _ORDER_STATES, touched)
+        recomputed = metrics.select("customer_key", "order_count", *VALUE_METRICS)
         ORDER_VALUES.create(draft, like=recomputed)
         ORDER_VALUES.replace_keys(draft, touched, recomputed)
 
@@ -106,7 +107,8 @@ def follow_order_feed(spark: SparkSession, source: SourceLike, warehouse_root: s
     """The entry point for a scheduler: update all four tables from `<landing>/order_feed`, and return the lateness."""
     customers = Model(spark, source, "customer", "nation", "region").dim_customer
     warehouse = Warehouse(spark, warehouse_root)
-    updates = [update_bronze_feed, partial(update_new_orders, dim_customer=customers), update_order_values, update_lateness]
+    update_enriched = partial(update_new_orders, dim_customer=customers)
+    updates = [update_bronze_feed, update_enriched, update_order_values, update_lateness]
     map_concurrently(spark, lambda update: update(warehouse, landing), updates)
     return warehouse.snapshot().read_or_empty(LATENESS_TABLE, StructType.fromDDL(_LATENESS_COLUMNS))
 

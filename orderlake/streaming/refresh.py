@@ -13,11 +13,18 @@ from pyspark.sql.types import StructType
 from orderlake.functions.times import run_id_at, time_of_run
 from orderlake.history.metrics import DRIFT_THRESHOLD
 from orderlake.jobs.publish import PUBLISHED_RUN, PUBLISHED_TABLE, publish_mart
-from orderlake.operators.incremental import within_key_span
+from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import join_on_keys
 from orderlake.plans.bronze import CORE_ROLES, LINE_SCHEMA, ORDER_SCHEMA
 from orderlake.plans.model import Model
-from orderlake.plans.outreach import combined_totals, item_counts, named_mart, order_totals, with_item_counts, with_means
+from orderlake.plans.outreach import (
+    combined_totals,
+    item_counts,
+    named_mart,
+    order_totals,
+    with_item_counts,
+    with_means,
+)
 from orderlake.quality.audit import UNIQUE_KEY_ONLY
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
@@ -39,11 +46,6 @@ def _create_tables(draft: Draft) -> None:
     draft.create(_TOTALS_TABLE, order_totals(no_orders, "customer_key").schema)
 
 
-def _rows_of_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the orders that a batch names, found without shuffling the rest where the batch is small."""
-    return join_on_keys(within_key_span(stored, batch, "order_key"), batch.select("order_key"), "order_key", "semi")
-
-
 def _add_to_totals(draft: Draft, added: DataFrame) -> None:
     totals = draft.read(_TOTALS_TABLE).unionByName(added, allowMissingColumns=True)
     draft.replace(_TOTALS_TABLE, totals.groupBy("customer_key").agg(*combined_totals(totals)))
@@ -55,8 +57,9 @@ def _add_lines(draft: Draft, batch: DataFrame) -> None:
     counts = draft.append(_ITEM_COUNTS_TABLE, item_counts(lines).select("order_key", "num_lineitems"))
     if not draft.partitions(ORDERS_TABLE):
         return
-    orders = _rows_of_orders(draft.read(ORDERS_TABLE).select("order_key", "customer_key"), counts)
-    had_lines = _rows_of_orders(earlier_counts, counts).select("order_key", F.lit(True).alias("had_lines")).distinct()
+    orders = narrowed_to_batch(draft.read(ORDERS_TABLE), counts, "order_key")
+    counted_before = narrowed_to_batch(earlier_counts, counts, "order_key")
+    had_lines = counted_before.select("order_key").distinct().withColumn("had_lines", F.lit(True))
     late_lines = join_on_keys(counts.join(orders, "order_key"), had_lines, "order_key", "left")
     added = late_lines.groupBy("customer_key").agg(
         F.sum("num_lineitems").alias("item_sum"), F.count_if(F.col("had_lines").isNull()).alias("orders_with_lines")
@@ -66,7 +69,7 @@ def _add_lines(draft: Draft, batch: DataFrame) -> None:
 
 def _add_orders(draft: Draft, batch: DataFrame) -> None:
     orders = draft.append(ORDERS_TABLE, batch)
-    batch_counts = _rows_of_orders(draft.read(_ITEM_COUNTS_TABLE), orders)
+    batch_counts = narrowed_to_batch(draft.read(_ITEM_COUNTS_TABLE), orders, "order_key")
     counts = batch_counts.groupBy("order_key").agg(F.sum("num_lineitems").alias("num_lineitems"))
     _add_to_totals(draft, order_totals(join_on_keys(orders, counts, "order_key", "left"), "customer_key"))
 
@@ -99,7 +102,11 @@ def refresh(
 
 
 def scheduled_refresh(
-    spark: SparkSession, source: SourceLike, warehouse_root: str, landing: str, threshold: float | None = DRIFT_THRESHOLD
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_root: str,
+    landing: str,
+    threshold: float | None = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """The entry point for a scheduler: one refresh from a landing folder, with the source's customers."""
     customers = Model(spark, source, "customer", "nation", "region").dim_customer

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.incremental import within_key_span
+from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import balanced_join
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
@@ -20,11 +20,9 @@ SHIPMENTS_TABLE = "prompt_shipments"
 WAITING_LINES_TABLE = "prompt_shipments_waiting_lines"
 _ORDERS_TABLE = "prompt_shipments_orders"
 
-_SCHEMAS = {
-    SHIPMENTS_TABLE: "order_key long, linenumber int, customer_key long, orderdate date, shipdate date, days_to_ship int",
-    WAITING_LINES_TABLE: "order_key long, linenumber int, shipdate date",
-    _ORDERS_TABLE: "order_key long, customer_key long, orderdate date",
-}
+_ORDER_COLUMNS = "order_key long, customer_key long, orderdate date"
+_LINE_COLUMNS = "order_key long, linenumber int, shipdate date"
+_MATCH_COLUMNS = "order_key long, linenumber int, customer_key long, orderdate date, shipdate date, days_to_ship int"
 
 MAX_DAYS_TO_SHIP = 30
 
@@ -48,17 +46,18 @@ def _add_orders(draft: Draft, batch: DataFrame) -> None:
 
 def _add_lines(draft: Draft, batch: DataFrame) -> None:
     lines = batch.where(F.col("shipdate").isNotNull())
-    _match(draft, lines, within_key_span(draft.read(_ORDERS_TABLE), lines, "order_key"))
+    _match(draft, lines, narrowed_to_batch(draft.read(_ORDERS_TABLE), lines, "order_key"))
 
 
 def update_shipments(warehouse: Warehouse, landing: str) -> None:
     """Take in the new files under `<landing>/orders` and `<landing>/lineitem`, and append the new matches."""
     with warehouse.change() as draft:
         if SHIPMENTS_TABLE not in draft:
-            for table, columns in _SCHEMAS.items():
-                draft.create(table, StructType.fromDDL(columns))
-    take_in(warehouse, SHIPMENTS_TABLE, "orders", landing, _add_orders, ["order_key", "customer_key", "orderdate"])
-    take_in(warehouse, SHIPMENTS_TABLE, "lineitem", landing, _add_lines, ["order_key", "linenumber", "shipdate"])
+            draft.create(_ORDERS_TABLE, StructType.fromDDL(_ORDER_COLUMNS))
+            draft.create(WAITING_LINES_TABLE, StructType.fromDDL(_LINE_COLUMNS))
+            draft.create(SHIPMENTS_TABLE, StructType.fromDDL(_MATCH_COLUMNS))
+    take_in(warehouse, SHIPMENTS_TABLE, "orders", landing, _add_orders, draft.schema(_ORDERS_TABLE).names)
+    take_in(warehouse, SHIPMENTS_TABLE, "lineitem", landing, _add_lines, draft.schema(WAITING_LINES_TABLE).names)
 
 
 def stream_order_line_match(

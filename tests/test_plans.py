@@ -7,7 +7,7 @@ import pytest
 from orderlake.changes import timeline
 from orderlake.history import monitoring
 from orderlake.marts import loyalty, products, rollups
-from orderlake.operators.incremental import within_key_span
+from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.plans.model import Model
 from orderlake.profiling import approximate, exact
 from orderlake.quality import audit, inputs, reconcile
@@ -33,9 +33,10 @@ def test_comparisons_and_subtotals_take_one_pass_over_the_lines(spark, sample, j
     assert sum(scan[0] == "l_orderkey" for scan in scanned_columns(job(spark, sample))) == 1
 
 
-def test_filters_reach_the_scan(spark, sample):
-    assert "EqualTo(run_id,2018-01-01-00-00)" in physical_plan(monitoring.run_history_by_id(spark, sample))
-    stored = within_key_span(Model(spark, sample).bronze("order_feed"), spark.range(5, 9).toDF("feed_id"), "feed_id")
+def test_filters_reach_the_scan(spark_at_scale, sample):
+    assert "EqualTo(run_id,2018-01-01-00-00)" in physical_plan(monitoring.run_history_by_id(spark_at_scale, sample))
+    batch = spark_at_scale.range(5, 9).toDF("feed_id")
+    stored = narrowed_to_batch(Model(spark_at_scale, sample).bronze("order_feed"), batch, "feed_id")
     assert "GreaterThanOrEqual(feed_id,5), LessThanOrEqual(feed_id,8)" in physical_plan(stored)
 
 
