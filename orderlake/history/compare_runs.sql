@@ -12,5 +12,6 @@ run_values AS (
 base(base_run_id, metric, a) AS (FROM run_values WHERE run_id = '2018-01-01-00-00'),
 latest(latest_run_id, metric, b) AS (FROM run_values WHERE run_id = (SELECT max(run_id) FROM run_metadata))
 SELECT metric, base_run_id, latest_run_id, a AS base_value, b AS latest_value,
-       CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100 ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct_diff
+       CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100
+            ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct_diff
 FROM base JOIN latest USING (metric)

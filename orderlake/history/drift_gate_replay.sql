@@ -16,11 +16,13 @@ runs AS (
 replay(position, run_id, baseline_run_id, accepted, kept_run_id, kept_figures) AS (
     SELECT position, run_id, NULL::VARCHAR, true, run_id, figures FROM runs WHERE position = 1
     UNION ALL
-    SELECT position, run_id, kept_run_id, is_close, if(is_close, run_id, kept_run_id), if(is_close, figures, kept_figures)
+    SELECT position, run_id, kept_run_id, is_close,
+           if(is_close, run_id, kept_run_id), if(is_close, figures, kept_figures)
     FROM (
         SELECT runs.*, kept_run_id, kept_figures,
                list_bool_and(list_transform(figures, lambda a, i: a = kept_figures[i]
-                   OR coalesce(abs((a - kept_figures[i]) / nullif((a + kept_figures[i]) / 2, 0)) * 100 < 5, false))) AS is_close
+                   OR coalesce(abs((a - kept_figures[i]) / nullif((a + kept_figures[i]) / 2, 0)) * 100 < 5, false)
+               )) AS is_close
         FROM replay JOIN runs ON runs.position = replay.position + 1
     )
 )

@@ -13,4 +13,5 @@ sums AS (
 SELECT '2024-09-15-10-00' AS run_id, item_sum AS sum_avg_num_items_per_order, plain_sum AS sum_avg_order_value FROM sums
 UNION ALL
 SELECT '2024-09-15-20-00', item_sum, a FROM sums
-WHERE CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100 ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END < 5
+WHERE CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100
+           ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END < 5

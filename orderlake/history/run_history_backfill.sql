@@ -1,7 +1,8 @@
 -- The run metrics at every month end, each computed from scratch.
 WITH items AS (SELECT l_orderkey, count(l_linenumber) AS item_count FROM src_lineitem GROUP BY ALL),
 month_ends AS (
-    SELECT last_day(month) AS month_end FROM generate_series(DATE '2018-01-01', DATE '2024-06-01', INTERVAL 1 MONTH) AS t(month)
+    SELECT last_day(month) AS month_end
+    FROM generate_series(DATE '2018-01-01', DATE '2024-06-01', INTERVAL 1 MONTH) AS t(month)
 ),
 means AS (
     SELECT month_end, o_custkey, avg(o_totalprice) AS mean_value, avg(item_count) AS mean_items

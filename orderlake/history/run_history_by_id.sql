@@ -7,6 +7,7 @@ numbers AS (
     HAVING regexp_full_match(arg_max_null(value, id) ->> '$', '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
 )
 SELECT run_id, metric,
-       CASE WHEN metric IS NOT NULL THEN 'ok' WHEN try(json_type(metadata)) = 'OBJECT' THEN 'empty' ELSE 'corrupt' END AS status,
+       CASE WHEN metric IS NOT NULL THEN 'ok' WHEN try(json_type(metadata)) = 'OBJECT' THEN 'empty'
+            ELSE 'corrupt' END AS status,
        number AS metric_value, try_cast(trunc(number) AS BIGINT) AS metric_long
 FROM runs LEFT JOIN numbers USING (run_id)

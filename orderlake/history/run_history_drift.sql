@@ -11,7 +11,8 @@ run_values AS (
 ),
 steps AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id FROM run_metadata)
 SELECT run_id, metric, previous_run_id, b AS previous_value, a AS current_value,
-       CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100 ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct_diff,
+       CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100
+            ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct_diff,
        coalesce(pct_diff < 5, false) AS passed
 FROM steps
 JOIN run_values AS this_run(run_id, metric, a) USING (run_id)

@@ -6,12 +6,16 @@ judged AS (
     SELECT record_id, f,
            CASE WHEN len(f) IS DISTINCT FROM 16 THEN 'field_count'
                 WHEN f[1] IS NULL OR NOT list_bool_and(list_transform(f, lambda field, position: field IS NULL OR CASE
-                    WHEN position <= 3 THEN regexp_full_match(field, '-?[0-9]+') AND try_cast(field AS BIGINT) IS NOT NULL
-                    WHEN position = 4 THEN regexp_full_match(field, '-?[0-9]+') AND try_cast(field AS INTEGER) IS NOT NULL
+                    WHEN position <= 3 THEN regexp_full_match(field, '-?[0-9]+')
+                        AND try_cast(field AS BIGINT) IS NOT NULL
+                    WHEN position = 4 THEN regexp_full_match(field, '-?[0-9]+')
+                        AND try_cast(field AS INTEGER) IS NOT NULL
                     WHEN position <= 8
-                        THEN regexp_full_match(field, '-?[0-9]+(\.[0-9][0-9]?)?') AND try_cast(field AS DECIMAL(15, 2)) IS NOT NULL
+                        THEN regexp_full_match(field, '-?[0-9]+(\.[0-9][0-9]?)?')
+                            AND try_cast(field AS DECIMAL(15, 2)) IS NOT NULL
                     WHEN position BETWEEN 11 AND 13
-                        THEN regexp_full_match(field, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND field > '0001' AND try_cast(field AS DATE) IS NOT NULL
+                        THEN regexp_full_match(field, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND field > '0001'
+                            AND try_cast(field AS DATE) IS NOT NULL
                     ELSE true END)) THEN 'bad_value'
                 ELSE 'ok' END AS status
     FROM split

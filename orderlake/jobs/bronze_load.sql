@@ -8,7 +8,8 @@ WITH counted AS (
 ),
 per_column AS (UNPIVOT counted ON COLUMNS(* EXCLUDE (name, row_count)) INTO NAME raw_name VALUE filled)
 SELECT name AS table_name,
-       CASE raw_name[3:] WHEN 'custkey' THEN 'customer_key' WHEN 'orderkey' THEN 'order_key' ELSE raw_name[3:] END AS column_name,
+       CASE raw_name[3:] WHEN 'custkey' THEN 'customer_key' WHEN 'orderkey' THEN 'order_key'
+            ELSE raw_name[3:] END AS column_name,
        ordinal_position::INTEGER AS column_position, row_count, row_count - filled AS null_count
 FROM per_column
 JOIN information_schema.columns AS declared ON declared.table_name = 'src_' || name AND declared.column_name = raw_name

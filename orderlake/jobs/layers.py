@@ -92,6 +92,20 @@ def materialize_layers(spark: SparkSession, source: SourceLike, warehouse_root:
     return union_all(control_totals(dataset, finished.read(dataset.name)) for layer in LAYERS for dataset in layer)
 
 
+def model_dataset(spark: SparkSession, source: SourceLike, name: str) -> DataFrame:
+    """Any one of the eleven datasets, such as bronze_customer or wide_lineitem, without storing or checking it."""
+    model = Model(spark, source)
+    datasets = {dataset.name: dataset for layer in LAYERS for dataset in layer}
+    if name not in datasets:
+        raise ValueError(f"unknown dataset {name}; choose from {', '.join(datasets)}")
+
+    def plan(wanted: str) -> DataFrame:
+        dataset = datasets[wanted]
+        return dataset.build(*map(model.bronze if dataset in BRONZE_LAYER else plan, dataset.inputs))
+
+    return plan(name)
+
+
 def dim_customer(spark: SparkSession, source: SourceLike, warehouse_root: str | None = None) -> DataFrame:
     """Store the customer dimension: every customer with its nation and region."""
     model = Model(spark, source, "customer", "nation", "region")

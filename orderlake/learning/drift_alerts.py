@@ -27,6 +27,8 @@ MAX_SCORE = 4.5
 
 _SECONDS_PER_YEAR = 365.25 * 24 * 3600
 _CYCLES_PER_YEAR = (1, 2)
+# A short history gets a simpler curve, which cannot mistake its noise for a season.
+_RUNS_PER_TERM = 12
 _FITS = 3
 # Runs further than this many scatters from one fit are left out of the next.
 _TRIM = 3.5
@@ -57,26 +59,27 @@ def _expected_level(curve: dict) -> Column:
     return sum((term * slope for term, slope in zip(_terms(), curve["slopes"])), F.lit(curve["intercept"]))
 
 
-def _median(rows: DataFrame, value: Column) -> float | None:
+def _median(rows: DataFrame, value: Column) -> float:
     return rows.agg(F.percentile_approx(value, 0.5)).first()[0]
 
 
 def _fit_curve(rows: DataFrame) -> dict | None:
     """Fit one metric by trimmed least squares, starting from its median, so that faulty runs do not bend the curve."""
     rows = rows.where(finite(F.col("metric_value")).isNotNull())
-    median = _median(rows, _level())
-    if median is None:
+    runs = rows.count()
+    if not runs:
         return None
+    terms = _terms()[: runs // _RUNS_PER_TERM]
 
     def with_scatter(intercept: float, slopes: list[float]) -> dict:
         curve = {"intercept": intercept, "slopes": slopes}
         deviation = _median(rows, F.abs(_level() - _expected_level(curve)))
         return {**curve, "scatter": max(_MAD_TO_SCATTER * deviation, _MIN_SCATTER)}
 
-    curve = with_scatter(median, [])
-    for _ in range(_FITS):
+    curve = with_scatter(_median(rows, _level()), [])
+    for _ in range(_FITS if terms else 0):
         normal = rows.where(F.abs(_level() - _expected_level(curve)) <= _TRIM * curve["scatter"])
-        examples = normal.select(array_to_vector(F.array(*_terms())).alias("features"), _level().alias("label"))
+        examples = normal.select(array_to_vector(F.array(*terms)).alias("features"), _level().alias("label"))
         fitted = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
         curve = with_scatter(fitted.intercept, fitted.coefficients.toArray().tolist())
     return curve
@@ -91,7 +94,7 @@ def train_drift_model(warehouse: Warehouse, observed: DataFrame) -> None:
 
 
 def score_runs(warehouse: Warehouse, observed: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
-    """Judge `observations`, old or new, by the stored curves. `score` is the signed distance in normal scatters."""
+    """Rate `observations`, old or new, by the stored curves. `score` is the signed distance in normal scatters."""
     level = scatter = F.lit(None).cast("double")
     for metric, curve in warehouse.snapshot().note(DRIFT_MODEL).items():
         level = F.when(F.col("metric") == metric, _expected_level(curve)).otherwise(level)

@@ -58,9 +58,12 @@ def customer_snapshots(orders: DataFrame, cutoff: date, periods_back: Iterable[i
 
 
 def _missed_orders() -> Column:
-    """How many orders the customer's own pace would have brought since their last one."""
+    """How many orders the customer's own pace would have brought since their last one.
+
+    The pace counts as weekly at most, or a quiet weekend would make the busiest accounts look lost.
+    """
     active_days = F.col("tenure_days") - F.col("recency_days") + _PERIOD_DAYS
-    return F.col("recency_days") * F.col("lifetime_orders") / active_days
+    return F.col("recency_days") * F.least(F.col("lifetime_orders") / active_days, F.lit(1 / 7))
 
 
 def _usual_spend() -> Column:

@@ -1,6 +1,7 @@
 -- The active customers of each cohort in each later month.
 WITH dated AS (
-    SELECT o_custkey, o_orderdate, date_trunc('month', min(o_orderdate) OVER (PARTITION BY o_custkey))::DATE AS cohort_month
+    SELECT o_custkey, o_orderdate,
+           date_trunc('month', min(o_orderdate) OVER (PARTITION BY o_custkey))::DATE AS cohort_month
     FROM src_orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
 ),
 sizes AS (SELECT cohort_month, count(DISTINCT o_custkey) AS cohort_size FROM dated GROUP BY ALL)

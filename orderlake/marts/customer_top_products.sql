@@ -1,6 +1,7 @@
 -- The three products on which each customer has spent most.
 WITH bought AS (
-    SELECT o_custkey, l_partkey, sum(l_extendedprice)::DECIMAL(25, 2) AS list_value, count(DISTINCT o_orderkey) AS order_count
+    SELECT o_custkey, l_partkey, sum(l_extendedprice)::DECIMAL(25, 2) AS list_value,
+           count(DISTINCT o_orderkey) AS order_count
     FROM src_orders JOIN src_lineitem ON l_orderkey = o_orderkey
     WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND l_extendedprice IS NOT NULL
     GROUP BY ALL

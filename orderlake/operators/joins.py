@@ -14,6 +14,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderlake.operators.columns import column, rename_columns, require_columns
 from orderlake.operators.sizes import input_bytes, is_small, shuffle_partitions, will_be_broadcast
@@ -44,6 +45,16 @@ def hot_key_pieces(df: DataFrame, keys: Keys) -> dict[int, int]:
     return {key: math.ceil(rows * pieces / total) for key, rows in counts.items() if rows * pieces > total}
 
 
+def _scatter(df: DataFrame, keys: list[str]) -> Column:
+    """A number that varies among the rows of one key, and that a retried task computes the same again.
+
+    It comes from the input partition, which parts even identical rows, and from one other integer column.
+    Hashing the whole row would keep Spark from pruning columns.
+    """
+    others = [field.name for field in df.schema if field.name not in keys and isinstance(field.dataType, IntegralType)]
+    return F.spark_partition_id() + (F.hash(column(others[0])).cast("long") if others else 0)
+
+
 def _salt(left: DataFrame, right: DataFrame, keys: list[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
     """Add a `_salt` column to both sides, such that each left row still meets each of its partners once."""
     listed = pa.table({"_hot_hash": pa.array(hot.keys(), pa.int64()), "_pieces": pa.array(hot.values(), pa.int32())})
@@ -55,9 +66,8 @@ def _salt(left: DataFrame, right: DataFrame, keys: list[str], hot: dict[int, int
         marked = side.join(hot_keys, key_hash == F.col("_hot_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_hash", "_pieces")
 
-    # The input partition spreads even identical rows, and a retried task assigns the same salts again.
     return (
-        salted(left, F.pmod(F.spark_partition_id(), pieces)),
+        salted(left, F.pmod(_scatter(left, keys), pieces).cast("int")),
         salted(right, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 

@@ -6,9 +6,9 @@ from orderlake.operators.columns import rename_columns
 from orderlake.operators.joins import lookup
 
 
-def wide_orders(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Every order with its customer. The customer's comment is `comment_right`."""
-    return lookup(fct_orders, dim_customer, "customer_key")
+def wide_orders(fct_orders: DataFrame, dim_customer: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Every order with its customer, whose comment is `comment_right`. For `probe`, see `balanced_join`."""
+    return lookup(fct_orders, dim_customer, "customer_key", probe=probe)
 
 
 def wide_lineitem_enriched(

@@ -52,7 +52,12 @@ class Model:
 
     @cached_property
     def outreach_mart(self) -> DataFrame:
-        return outreach.outreach_mart(self.wide_orders, self.wide_lineitem)
+        """The wide orders with the item counts of the wide lines, rolled up per customer.
+
+        The two left joins commute. Counting first leaves the rows partitioned by customer, which saves a shuffle.
+        """
+        counted = outreach.with_item_counts(self.fct_orders, self.wide_lineitem)
+        return outreach.roll_up(gold.wide_orders(counted, self.dim_customer, probe=self.fct_orders))
 
     @cached_property
     def counted_orders(self) -> DataFrame:

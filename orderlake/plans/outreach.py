@@ -97,10 +97,15 @@ def order_metrics(orders: DataFrame, *keys: str | Column) -> DataFrame:
     return with_means(order_totals(orders, *keys))
 
 
+def roll_up(counted_wide_orders: DataFrame) -> DataFrame:
+    """The mart: one row per ordering customer, and one for the orders without a customer key."""
+    customer = ["customer_key", F.col("name").alias("customer_name")]
+    return order_metrics(counted_wide_orders, *customer).select(*MART_COLUMNS)
+
+
 def outreach_mart(wide_orders: DataFrame, wide_lineitem: DataFrame) -> DataFrame:
-    """Roll the wide tables up to one row per ordering customer. Orders without a customer key form one row."""
-    orders = with_item_counts(wide_orders, wide_lineitem)
-    return order_metrics(orders, "customer_key", F.col("name").alias("customer_name")).select(*MART_COLUMNS)
+    """The mart from the two stored wide tables."""
+    return roll_up(with_item_counts(wide_orders, wide_lineitem))
 
 
 def named_mart(customer_metrics: DataFrame, customers: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ measured(metric, a) AS (
 ),
 compared AS (
     SELECT metric,
-           CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100 ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct
+           CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100
+                ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct
     FROM measured JOIN (SELECT metric, number AS b FROM run_values JOIN latest USING (run_id)) USING (metric)
 )
 SELECT 'drift' AS check_name, metric AS subject, pct AS observed, 5::DOUBLE AS threshold,

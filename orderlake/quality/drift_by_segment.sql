@@ -12,14 +12,17 @@ means AS (
     GROUP BY ALL
 ),
 sums(region_name, mktsegment, metric, a, b) AS (
-    SELECT r_name, c_mktsegment, 'sum_avg_order_value', coalesce(sum(trunc(value_then)), 0), coalesce(sum(trunc(value_now)), 0)
+    SELECT r_name, c_mktsegment, 'sum_avg_order_value',
+           coalesce(sum(trunc(value_then)), 0), coalesce(sum(trunc(value_now)), 0)
     FROM means GROUP BY ALL
     UNION ALL
-    SELECT r_name, c_mktsegment, 'sum_avg_num_items_per_order', coalesce(sum(items_then), 0), coalesce(sum(items_now), 0)
+    SELECT r_name, c_mktsegment, 'sum_avg_num_items_per_order',
+           coalesce(sum(items_then), 0), coalesce(sum(items_now), 0)
     FROM means GROUP BY ALL
 ),
 compared AS (
-    SELECT *, CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100 ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct
+    SELECT *, CASE WHEN a = 0 AND b = 0 THEN 0 WHEN a = 0 OR b = 0 THEN 100
+                   ELSE abs((a - b) / nullif((a + b) / 2, 0)) * 100 END AS pct
     FROM sums
 )
 SELECT region_name, mktsegment, metric, a AS previous_value, b AS current_value,

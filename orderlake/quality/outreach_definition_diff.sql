@@ -1,5 +1,7 @@
 -- The customers on whom the layered mart and the analyst's query disagree.
-WITH items AS (SELECT l_orderkey, count(l_linenumber) AS numbered, count(*) AS all_lines FROM src_lineitem GROUP BY ALL),
+WITH items AS (
+    SELECT l_orderkey, count(l_linenumber) AS numbered, count(*) AS all_lines FROM src_lineitem GROUP BY ALL
+),
 layered AS (
     SELECT o_custkey, avg(o_totalprice) AS layered_value, avg(numbered) AS layered_items
     FROM src_orders LEFT JOIN items ON l_orderkey = o_orderkey

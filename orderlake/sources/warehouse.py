@@ -165,6 +165,16 @@ class Draft(Snapshot):
         self.entries[name] = {**self.entries[name], "partitions": kept | written}
         return self._scan(df.schema, written.values())
 
+    def compact(self, name: str) -> None:
+        """Merge a table's recent appends into one. Folders that outweigh all later ones together are left alone."""
+        folders, schema = self.partitions(name)[_UNPARTITIONED], self.schema(name)
+        sizes = [Folder(self.spark, self._path(folder)).size() for folder in folders]
+        kept = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), None)
+        if kept is not None:
+            self.create(name, schema)
+            self._add_folders(name, folders[:kept])
+            self.append(name, self._scan(schema, [folders[kept:]]))
+
     def share(self, name: str, as_name: str) -> None:
         """Offer the current rows of a table under a second name, without copying them."""
         self.entries[as_name] = self._entry(name)
@@ -220,30 +230,29 @@ class Warehouse:
             return draft.replace(name, df, partition)
 
     def compact(self, max_folders: int = 1) -> list[str]:
-        """Rewrite each table that appends have spread over more than `max_folders` folders, and return their names."""
-        snapshot = self.snapshot()
-        appended = {name: snapshot.partitions(name).get(_UNPARTITIONED, []) for name in snapshot.tables()}
-        spread = [name for name, folders in appended.items() if len(folders) > max_folders]
-        for name in spread:
-            with self.change() as draft:
-                draft.replace(name, draft.read(name))
-        return spread
+        """Compact each table that appends have spread over more than `max_folders` folders, and return their names."""
+        with self.change() as draft:
+            for name in draft.tables():
+                if len(draft.partitions(name).get(_UNPARTITIONED, [])) > max_folders:
+                    draft.compact(name)
+        return sorted(draft.changed_entries())
 
-    def unused_folders(self) -> list[str]:
-        """The data folders of replaced versions and of failed runs.
+    def unused_paths(self) -> list[str]:
+        """The commit files and data folders of replaced versions and of failed runs.
 
         The library never deletes them, since a slow reader or a running job may still need one. A retention
-        job can remove those that are older than the longest of either.
+        job can remove those that have been listed for longer than the longest of either.
         """
+        older_commits = sorted(name for name in self._commits.names() if name.endswith(".json"))[:-1]
         snapshot = self.snapshot()
         folders = [entry["folder"] for entry in snapshot.entries.values() if "folder" in entry]
         for name in snapshot.tables():
             folders += chain.from_iterable(snapshot.partitions(name).values())
         in_use = {tuple(folder.split("/")[:2]) for folder in folders}
         data = f"{self.root}/data"
-        return sorted(
+        return [f"{self._commits.path}/{name}" for name in older_commits] + [
             f"{data}/{name}/{version}"
             for name in Folder(self.spark, data).names()
             for version in Folder(self.spark, f"{data}/{name}").names()
             if (name, version) not in in_use
-        )
+        ]

@@ -16,11 +16,15 @@ TABLES = [*DEFAULT_TABLE_NAMES.values(), "customer", "nation", "region", "orders
 TEXTS = [
     *(None, "", " ", " padded ", "plain", "Plain", "NULL", "\\N", "#hash", "a,b", "a|b", "tab\there"),
     *('"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", "end\n"),
-    *("é", "é", "整備", "\U0001f697", "￮", "﻿mark", "long " * 1000),
+    *("é", "e\u0301", "整備", "\U0001f697", "\uffee", "\ufeffmark", "long " * 1000),
 ]
-PHONES = [None, "", "none", "000-000", "555-0101", "(555) 0101", "555-0102", "５５５", *(f"555-02{n:02}" for n in range(60))]
+PHONES = [None, "", "none", "000-000", "555-0101", "(555) 0101", "555-0102", "５５５"]
+PHONES += [f"555-02{n:02}" for n in range(60)]
 ADDRESSES = [" 1 Elm Row ", "1 elm row", "\t1 elm row", "É Lane", "é lane", *(f"{n} Oak Way" for n in range(60))]
-AMOUNTS = [None, *map(Decimal, ("0.00", "0.10", "0.10", "-0.50", "-120.25", "19.99", "100.00", "2500.75", "9999999999999.99"))]
+AMOUNTS = [
+    None,
+    *map(Decimal, ("0.00", "0.10", "0.10", "-0.50", "-120.25", "19.99", "100.00", "2500.75", "9999999999999.99")),
+]
 FRACTIONS = [None, *map(Decimal, ("0.00", "0.05", "0.10", "1.00", "-0.25"))]
 FLOAT_PRICES = [None, 0.1, 2.675, 1.005, -0.125, -0.0, 150.0, 1e13, float("nan"), float("inf"), float("-inf")]
 EDGE_DAYS = [None, date(1969, 12, 31), date(2017, 12, 31), date(2023, 12, 31), date(2024, 6, 30), date(2024, 7, 1)]
@@ -71,7 +75,9 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         return [pick(TEXTS) for _ in range(count)]
 
     def day() -> date | None:
-        return pick(EDGE_DAYS) if chance.random() < 0.15 else date(2024, 6, 30) - timedelta(int(chance.expovariate(1 / 200)))
+        if chance.random() < 0.15:
+            return pick(EDGE_DAYS)
+        return date(2024, 6, 30) - timedelta(int(chance.expovariate(1 / 200)))
 
     def customer(key: int) -> tuple:
         address, segment = pick(ADDRESSES + TEXTS), pick([None, "FLEET", "fleet", "FLEET "])
@@ -92,7 +98,9 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         changes = []
         for feed_id in chance.sample(range(1000), 250):
             # These times straddle the night on which clocks in New York skip an hour.
-            changed_at = datetime(2024, 3, 10, 2, 30) + timedelta(minutes=30 * chance.randint(-30, 30), microseconds=pick([0, 0, 1]))
+            changed_at = datetime(2024, 3, 10, 2, 30) + timedelta(
+                minutes=30 * chance.randint(-30, 30), microseconds=pick([0, 0, 1])
+            )
             delay = timedelta(hours=pick([0, 0, 12, 12, 100]), microseconds=pick([0, 1, -1]))
             change_type, key = pick(["I", "U", "U", "D", "d", "I "]), foreign(keys, (9001, 9003))
             changed_row = (key,) if change_type == "D" and feed_id % 2 else row(key)
@@ -106,7 +114,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         return record_id, "lines.txt", datetime(2024, 9, 30, 18, 0, 0, 999999), text
 
     def payload() -> str | None:
-        usual = f'{{"sum_avg_num_items_per_order": {chance.randint(96, 104)}, "sum_avg_order_value": {chance.uniform(960, 1040)}}}'
+        items, value = chance.randint(96, 104), chance.uniform(960, 1040)
+        usual = f'{{"sum_avg_num_items_per_order": {items}, "sum_avg_order_value": {value}}}'
         return pick(RUN_PAYLOADS) if chance.random() < 0.4 else usual
 
     lines = [line() for _ in range(1000)]
@@ -116,13 +125,21 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     moments = [None, datetime(2024, 3, 10, 2, 30), datetime(2020, 1, 1, 23, 59, 59), datetime(1969, 12, 31, 0, 0, 1)]
     return {
         "src_region": [(0, "NORTH", None), (1, "NORTH", "same name"), (2, "", "no name")],
-        "src_nation": [(key, f"Nation {key % 3}", region, pick(TEXTS)) for key, region in zip(nations, [0, 2, None, 77])],
+        "src_nation": [
+            (key, f"Nation {key % 3}", region, pick(TEXTS)) for key, region in zip(nations, [0, 2, None, 77])
+        ],
         "src_customer": [customer(key) for key in customers],
         "src_orders": [order(key) for key in orders],
         "src_lineitem": lines,
-        "src_part": [(key, *texts(2), pick([None, "A", "a"]), "T", 1, "BOX", pick(AMOUNTS), pick(TEXTS)) for key in parts],
-        "src_supplier": [(key, *texts(2), foreign(nations), pick(PHONES), pick(AMOUNTS), pick(TEXTS)) for key in suppliers],
-        "src_partsupp": [(part, supplier, 5, pick(AMOUNTS), pick(TEXTS)) for part in [*parts, 9001] for supplier in (0, 1, 9001)],
+        "src_part": [
+            (key, *texts(2), pick([None, "A", "a"]), "T", 1, "BOX", pick(AMOUNTS), pick(TEXTS)) for key in parts
+        ],
+        "src_supplier": [
+            (key, *texts(2), foreign(nations), pick(PHONES), pick(AMOUNTS), pick(TEXTS)) for key in suppliers
+        ],
+        "src_partsupp": [
+            (part, supplier, 5, pick(AMOUNTS), pick(TEXTS)) for part in [*parts, 9001] for supplier in (0, 1, 9001)
+        ],
         "order_feed": feed(orders, order),
         "customer_feed": feed(customers, steady_customer),
         "line_export": [exported(record_id) for record_id in range(900)],

@@ -63,7 +63,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-9)
     return actual == expected
 
 

@@ -55,12 +55,20 @@ def test_a_batch_leaves_the_base_alone_and_a_folded_delete_still_holds(spark, wa
 def test_replaced_keys_without_a_new_row_disappear(spark, warehouse):
     with warehouse.change() as draft:
         TABLE.load(draft, frame(spark, "key long, value string", [(None, "a"), (1, "b"), (2, "c")]))
-        TABLE.replace_keys(draft, frame(spark, "key long", [(None,), (1,)]), frame(spark, "key long, value string", [(None, "new")]))
+        TABLE.replace_keys(
+            draft, frame(spark, "key long", [(None,), (1,)]), frame(spark, "key long, value string", [(None, "new")])
+        )
     assert_rows(TABLE.read(warehouse.snapshot()), [(None, "new"), (2, "c")])
 
 
 @pytest.mark.parametrize(
-    "job", [upserts.fct_orders_upsert, upserts.dim_customer_upsert, upserts.wide_orders_upsert, mart.outreach_incremental_refresh]
+    "job",
+    [
+        upserts.fct_orders_upsert,
+        upserts.dim_customer_upsert,
+        upserts.wide_orders_upsert,
+        mart.outreach_incremental_refresh,
+    ],
 )
 def test_a_job_stopped_within_a_batch_resumes_with_other_batches(spark, awkward, warehouse, monkeypatch, job):
     is_second = nth_call(2)
@@ -84,7 +92,8 @@ def test_restating_replaces_only_changed_months_and_only_once(spark, sample, war
     before = warehouse.snapshot().partitions(restatement.SUMMARY_TABLE)
     restated = restatement.restate_order_months(spark, sample, warehouse.root).collect()
     after = warehouse.snapshot().partitions(restatement.SUMMARY_TABLE)
-    assert {month for month in after if after[month] != before.get(month)} == {str(row[0] or "undated") for row in restated}
+    rewritten = {month for month in after if after[month] != before.get(month)}
+    assert rewritten == {str(row[0] or "undated") for row in restated}
 
     assert restatement.restate_order_months(spark, sample, warehouse.root).count() == 0
     assert warehouse.snapshot().partitions(restatement.SUMMARY_TABLE) == after

@@ -56,7 +56,9 @@ def test_run_ids_drop_seconds_and_are_in_utc():
 
 def test_run_ids_survive_a_daylight_saving_gap_and_reject_other_forms(spark_at_scale):
     cases = [("2024-03-10-02-30", "2024-03-10-02-30")]
-    cases += [(odd, None) for odd in ("2023-02-29-00-00", "2024-1-01-00-00", "2024-01-01-24-00", "2024-01-01-00-00\n", "")]
+    cases += [
+        (odd, None) for odd in ("2023-02-29-00-00", "2024-1-01-00-00", "2024-01-01-24-00", "2024-01-01-00-00\n", "")
+    ]
     assert_maps(spark_at_scale, "id string", times.format_run_id(times.parse_run_id(F.col("id"))), cases)
 
 
@@ -97,11 +99,25 @@ def test_only_top_level_numbers_of_a_whole_json_object_are_metrics(spark):
         ('{"a": true, "b": [1], "c": {"d": 1}, "e": "1 ", "f": "NaN", "g": "01", "h": "1d"}', {}),
     ]
     # Corrupt text, made up for this test.
-    corrupt = [None, "", "null", "1", '[{"a": 1}]', '{"a": 1', '{"a": 1}]', '{"a": 1},{}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    corrupt = [
+        None,
+        "",
+        "null",
+        "1",
+        '[{"a": 1}]',
+        '{"a": 1',
+        '{"a": 1}]',
+        '{"a": 1},{}',
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+    ]
     cases += [(payload, None) for payload in corrupt]
     assert_maps(spark, "payload string", metrics_json.metrics_from_json(F.col("payload")), cases)
 
 
 def test_metrics_come_back_from_json_exactly(spark):
     cases = [(0.1 + 0.2, 2**52 + 1, {"a": 0.1 + 0.2, "b": 2.0**52 + 1}), (None, -3, {"b": -3.0})]
-    assert_maps(spark, "a double, b long", metrics_json.metrics_from_json(metrics_json.metrics_to_json("a", "b")), cases)
+    assert_maps(
+        spark, "a double, b long", metrics_json.metrics_from_json(metrics_json.metrics_to_json("a", "b")), cases
+    )

@@ -42,7 +42,9 @@ def test_account_groups_equal_a_comparison_of_all_accounts(request, spark, table
         lowered = (address or "").strip(" ").encode().lower()
         contacts[key] = {contact for contact in (digits if digits.strip("0") else "", lowered) if contact}
     groups = groups_of(contacts, [(a, b) for a, b in combinations(contacts, 2) if contacts[a] & contacts[b]])
-    assert_rows(duplicate_customer_groups(spark, folder), [(key, min(group), len(group)) for key, group in groups.items()])
+    assert_rows(
+        duplicate_customer_groups(spark, folder), [(key, min(group), len(group)) for key, group in groups.items()]
+    )
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3, 5])
@@ -50,7 +52,9 @@ def test_frequent_pairs_equal_counting_every_pair(spark, min_shared):
     chance = random.Random(min_shared)
     baskets = [sorted(chance.sample(range(40), size)) for size in [40, 35, 35, 20, 9, 5, 4] + [1, 2, 3] * 25]
     counted = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    members = frame(spark, "basket long, item long", [(number, item) for number, items in enumerate(baskets) for item in items])
+    members = frame(
+        spark, "basket long, item long", [(number, item) for number, items in enumerate(baskets) for item in items]
+    )
     expected = [(*pair, shared) for pair, shared in counted.items() if shared >= min_shared]
     assert_rows(frequent_pairs(members, min_shared, block_size=4), expected)
 

@@ -73,7 +73,9 @@ def test_a_stopped_publication_can_be_retried_but_a_finished_or_older_one_cannot
             publish.publish_outreach(spark, tiny, warehouse.root, run_id)
 
 
-def test_a_restarted_build_keeps_finished_tables_and_a_new_build_replaces_them(spark, tiny, empty, warehouse, monkeypatch):
+def test_a_restarted_build_keeps_finished_tables_and_a_new_build_replaces_them(
+    spark, tiny, empty, warehouse, monkeypatch
+):
     stop_on_call(monkeypatch, Draft, "replace", lambda _, name, *rest: name == "wide_orders")
     with pytest.raises(Stop):
         layers.materialize_layers(spark, tiny, warehouse.root)
@@ -118,4 +120,5 @@ def test_call_lists_have_a_folder_per_nation_and_replace_earlier_ones(spark, sam
     call_lists.outreach_call_lists(spark, sample, warehouse.root)
     kept = call_lists.outreach_call_lists(spark, awkward, warehouse.root, per_nation=1).collect()
     names = Folder(spark, warehouse.snapshot().folder(call_lists.CALL_LISTS)).names()
-    assert len([name for name in names if name.startswith("nationkey=")]) == len(kept) == len({row.nationkey for row in kept})
+    folders = [name for name in names if name.startswith("nationkey=")]
+    assert len(folders) == len(kept) == len({row.nationkey for row in kept})

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,10 +8,10 @@ from orderlake.operators.joins import balanced_join, hot_key_pieces, lookup
 from tests.support import assert_rows, frame, settings
 
 
-def skewed(spark, rows=3000):
+def skewed(spark, rows=3000, partitions=16):
     """A third of the rows have key 0 and a sixth have none."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 6 != 1, F.col("id"))
-    return spark.range(rows, numPartitions=16).select(key.alias("key"))
+    return spark.range(rows, numPartitions=partitions).select(key.alias("key"), "id")
 
 
 def test_lookup_keeps_column_order_and_suffixes_only_taken_names(spark):
@@ -17,13 +19,15 @@ def test_lookup_keeps_column_order_and_suffixes_only_taken_names(spark):
     right = frame(spark, "key int, NAME string, size int", [(1, "first", 5), (1, "again", 6), (None, "null", 7)])
     joined = lookup(left, right, "key")
     assert joined.columns == ["name", "key", "NAME_right", "size"]
-    assert_rows(joined, [("one", 1, "first", 5), ("one", 1, "again", 6), ("two", 2, None, None), ("none", None, None, None)])
+    assert_rows(
+        joined, [("one", 1, "first", 5), ("one", 1, "again", 6), ("two", 2, None, None), ("none", None, None, None)]
+    )
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_nested_loop(spark_at_scale, how, nulls_match):
-    left = skewed(spark_at_scale, 300)
+    left = skewed(spark_at_scale, 300).drop("id")
     right_rows = [(0, "hot"), (0, "hot again"), (2, "cold"), (None, "null"), (-1, "unused")]
     expected = []
     for (key,) in left.collect():
@@ -45,11 +49,13 @@ def test_only_keys_that_would_overload_a_task_are_cut(spark):
     assert hot_key_pieces(spark.range(0), "id") == {}
 
 
-def test_no_task_receives_a_whole_hot_key(spark_at_scale):
+@pytest.mark.parametrize("rows_differ", [False, True], ids=["identical rows", "a single input partition"])
+def test_no_task_receives_a_whole_hot_key(spark_at_scale, rows_differ):
+    left = skewed(spark_at_scale, partitions=1) if rows_differ else skewed(spark_at_scale).drop("id")
     right = spark_at_scale.range(3000).select(F.col("id").alias("key"), F.lit("x").alias("label"))
     with settings(spark_at_scale, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
-        joined = balanced_join(skewed(spark_at_scale), right, "key")
-        sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        joined = balanced_join(left, right, "key")
+        sizes = Counter(joined.select(F.spark_partition_id()).collect()).values()
     assert sum(sizes) == 3000
     assert max(sizes) < 500
 

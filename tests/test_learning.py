@@ -44,7 +44,8 @@ def area_under_curve(scores, outcomes):
 def bought_by_customer(folder, period):
     bought = defaultdict(set)
     sql = "SELECT o_custkey, l_partkey FROM src_orders JOIN src_lineitem ON l_orderkey = o_orderkey"
-    for customer, part in query(folder, f"{sql} WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND o_orderdate {period}"):
+    sql += f" WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND o_orderdate {period}"
+    for customer, part in query(folder, sql):
         bought[customer].add(part)
     return bought
 
@@ -81,7 +82,10 @@ def test_the_spend_forecast_beats_the_mean_and_ignores_the_future(spark, sample,
     scored = outlook.customer_spend_forecast(spark, sample).orderBy("customer_key").toPandas().astype(float)
     ordinary = scored[scored["past_spend"] < scored["past_spend"].max()]
     for rows in (scored, ordinary):
-        errors = [((rows["actual_spend"] - guess) ** 2).mean() for guess in (rows["predicted_spend"], rows["past_spend"].mean())]
+        errors = [
+            ((rows["actual_spend"] - guess) ** 2).mean()
+            for guess in (rows["predicted_spend"], rows["past_spend"].mean())
+        ]
         assert errors[0] < errors[1]
     blind = outlook.customer_spend_forecast(spark, without_future).orderBy("customer_key").toPandas()
     assert blind["predicted_spend"].to_numpy() == pytest.approx(scored["predicted_spend"].to_numpy(), abs=1e-6)
@@ -91,7 +95,8 @@ def test_the_spend_forecast_beats_the_mean_and_ignores_the_future(spark, sample,
 def test_every_customer_is_scored_however_little_there_is_to_learn_from(request, spark, tables):
     folder = request.getfixturevalue(tables)
     outcomes = query(folder, OUTCOMES)
-    reorders, spend = outlook.reorder_propensity(spark, folder).collect(), outlook.customer_spend_forecast(spark, folder).collect()
+    reorders = outlook.reorder_propensity(spark, folder).collect()
+    spend = outlook.customer_spend_forecast(spark, folder).collect()
     assert_rows([row[:3] for row in reorders], [row[:3] for row in outcomes])
     assert_rows([row[:3] for row in spend], [(row[0], *row[3:]) for row in outcomes])
     assert all(0 <= row.probability <= 1 for row in reorders)
@@ -99,13 +104,16 @@ def test_every_customer_is_scored_however_little_there_is_to_learn_from(request,
     assert {row.segment for row in segments.customer_segments(spark, folder).collect()} <= set(range(5))
 
 
-@pytest.mark.parametrize("tables, session", [("tiny", "spark"), ("awkward", "spark_at_scale"), ("newcomer", "spark"), ("empty", "spark")])
+@pytest.mark.parametrize(
+    "tables, session", [("tiny", "spark"), ("awkward", "spark_at_scale"), ("newcomer", "spark"), ("empty", "spark")]
+)
 def test_each_buyer_is_offered_ten_new_products_or_all_that_are_left(request, tables, session):
     folder = request.getfixturevalue(tables)
     bought = bought_by_customer(folder, "<= '2023-12-31'")
     sold = set().union(*bought.values())
     offers = defaultdict(dict)
-    for customer, rank, part in recommendations.product_recommendations(request.getfixturevalue(session), folder).collect():
+    result = recommendations.product_recommendations(request.getfixturevalue(session), folder)
+    for customer, rank, part in result.collect():
         offers[customer][part] = rank
     assert offers.keys() <= bought.keys()
     for customer, own in bought.items():
@@ -118,7 +126,8 @@ def test_offers_hit_more_often_than_best_sellers_and_ignore_the_future(spark, sa
     later = bought_by_customer(sample, "BETWEEN '2024-01-01' AND '2024-06-30'")
     buyers = Counter(part for parts in bought.values() for part in parts)
     best_sellers = sorted(buyers, key=lambda part: (-buyers[part], part))
-    plain_hits = sum(bool(later[customer] & set([part for part in best_sellers if part not in own][:10])) for customer, own in bought.items())
+    plain = {customer: [part for part in best_sellers if part not in own][:10] for customer, own in bought.items()}
+    plain_hits = sum(not later[customer].isdisjoint(parts) for customer, parts in plain.items())
     offers = recommendations.product_recommendations(spark, sample).collect()
     assert len({customer for customer, _, part in offers if part in later[customer]}) > 1.3 * plain_hits
     assert_rows(recommendations.product_recommendations(spark, without_future), offers)

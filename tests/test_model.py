@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from orderlake.jobs.analyst import customer_outreach_sql
+from orderlake.jobs.layers import model_dataset
 from orderlake.jobs.outreach import customer_outreach_metrics
 from orderlake.operators.columns import ColumnError
 from orderlake.plans import bronze, gold, outreach, silver
@@ -16,7 +17,15 @@ from tests.support import assert_rows, frame
 
 @pytest.fixture(scope="module")
 def shop(source_of):
-    orders = [(10, 1, "100"), (11, 1, "301.5"), (12, 1, "50"), (20, 2, "80"), (30, 9, "40"), (40, None, "10"), (50, 4, None)]
+    orders = [
+        (10, 1, "100"),
+        (11, 1, "301.5"),
+        (12, 1, "50"),
+        (20, 2, "80"),
+        (30, 9, "40"),
+        (40, None, "10"),
+        (50, 4, None),
+    ]
     lines = [(10, 1), (10, 2), (11, 1), (11, None), (30, 1), (40, 1), (50, 1), (99, 1)]
     return source_of(
         src_customer=[(1, "Ada"), (2, "Bo"), (3, "Cy"), (4, "Di")],
@@ -40,7 +49,9 @@ def test_the_mart_keeps_orders_without_lines_or_a_known_customer(spark, shop):
 
 def test_the_analysts_query_drops_them_and_leaves_its_views_behind(spark, shop):
     session = spark.newSession()
-    assert_rows(customer_outreach_sql(session, shop), [(1, "Ada", 100, 301.5, 200.75, 2.0), (4, "Di", None, None, None, 1.0)])
+    assert_rows(
+        customer_outreach_sql(session, shop), [(1, "Ada", 100, 301.5, 200.75, 2.0), (4, "Di", None, None, None, 1.0)]
+    )
     assert session.sql("SELECT * FROM src_orders").count() == 7
 
 
@@ -57,7 +68,9 @@ def test_the_mean_of_equal_prices_is_that_price(spark, price_type):
 
 
 def test_the_dimension_is_null_from_where_a_key_is_unknown(spark):
-    customers = frame(spark, "customer_key long, name string, nationkey long", [(n, f"c{n}", n) for n in (1, 2, 3, None)])
+    customers = frame(
+        spark, "customer_key long, name string, nationkey long", [(n, f"c{n}", n) for n in (1, 2, 3, None)]
+    )
     nations = frame(spark, "nationkey long, name string, regionkey long", [(1, "Arden", 5), (2, "Brill", 6)])
     dimension = silver.dim_customer(customers, nations, frame(spark, "regionkey long, name string", [(5, "North")]))
     assert dimension.columns == ["customer_key", "name", "nationkey", "nation_name", "regionkey", "region_name"]
@@ -69,12 +82,27 @@ def test_the_dimension_is_null_from_where_a_key_is_unknown(spark):
 
 def test_the_dimension_accepts_suffixed_inputs_and_a_region_key_on_the_customer(spark):
     dimension = silver.dim_customer(
-        frame(spark, "custkey long, name string, nationkey long, regionkey long", [(1, "Ada", 11, 21), (2, "Bo", 12, 22)]),
-        frame(spark, "nationkey long, name_nation string, comment_nation string", [(11, "Arden", "a"), (12, "Brill", "b")]),
-        frame(spark, "regionkey long, name_region string, comment_region string", [(21, "North", "n"), (22, "South", "s")]),
+        frame(
+            spark, "custkey long, name string, nationkey long, regionkey long", [(1, "Ada", 11, 21), (2, "Bo", 12, 22)]
+        ),
+        frame(
+            spark, "nationkey long, name_nation string, comment_nation string", [(11, "Arden", "a"), (12, "Brill", "b")]
+        ),
+        frame(
+            spark, "regionkey long, name_region string, comment_region string", [(21, "North", "n"), (22, "South", "s")]
+        ),
     )
     assert dimension.columns[4:] == ["nation_name", "nation_comment", "region_name", "region_comment"]
-    assert_rows(dimension, [(1, "Ada", 11, 21, "Arden", "a", "North", "n"), (2, "Bo", 12, 22, "Brill", "b", "South", "s")])
+    assert_rows(
+        dimension, [(1, "Ada", 11, 21, "Arden", "a", "North", "n"), (2, "Bo", 12, 22, "Brill", "b", "South", "s")]
+    )
+
+
+def test_each_dataset_can_be_had_by_name(spark, shop):
+    assert model_dataset(spark, shop, "bronze_nation").columns == ["nationkey", "name", "regionkey", "comment"]
+    assert_rows(model_dataset(spark, shop, "customer_outreach_metrics"), Model(spark, shop).outreach_mart)
+    with pytest.raises(ValueError, match="bronze_customer"):
+        model_dataset(spark, shop, "customer")
 
 
 def test_lines_can_be_enriched_without_offers(spark, tiny):
@@ -89,8 +117,8 @@ def test_bronze_refuses_a_table_without_its_key(spark):
 
 
 def test_declared_schemas_are_those_of_the_stored_tables(spark, tiny):
-    for role, declared in {"orders": schemas.ORDERS, "lineitem": schemas.LINEITEM, "order_feed": schemas.ORDER_FEED}.items():
-        assert Source(tiny).read(spark, role).schema == declared
+    declared = {"orders": schemas.ORDERS, "lineitem": schemas.LINEITEM, "order_feed": schemas.ORDER_FEED}
+    assert {role: Source(tiny).read(spark, role).schema for role in declared} == declared
 
 
 def test_sources_can_be_other_formats_other_names_or_a_catalog(spark, shop, tmp_path):

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import count_up
 from orderlake.operators.incremental import in_periods, time_cuts, unseen_rows
-from orderlake.operators.ordered import Next, Previous, SumBefore, as_of_join, quantile_scores, scan_in_order, top_per_group
+from orderlake.operators.ordered import (
+    Next,
+    Previous,
+    SumBefore,
+    as_of_join,
+    quantile_scores,
+    scan_in_order,
+    top_per_group,
+)
 from tests.support import assert_rows, frame, physical_plan
 
 
@@ -21,15 +29,26 @@ def test_a_sliced_scan_equals_a_walk_along_each_key(spark, slice_length):
         expected.append((key, time, value, before[-1] if before else None, after[0] if after else None, sum(before)))
     table, value = frame(spark, "key int, time int, value int", rows), F.col("value")
     slices = F.floor(F.col("time") / slice_length)
-    assert_rows(scan_in_order(table, "key", ["time"], slices, a=Previous(value), b=Next(value), c=SumBefore(value)), expected)
+    assert_rows(
+        scan_in_order(table, "key", ["time"], slices, a=Previous(value), b=Next(value), c=SumBefore(value)), expected
+    )
 
 
 def test_as_of_join_takes_the_last_state_at_or_before_each_event(spark):
     def at(minutes):
         return datetime(2024, 1, 1) + timedelta(minutes=minutes)
 
-    states = frame(spark, "key int, time timestamp_ntz, state string", [(1, at(10), "a"), (1, at(500), "b"), (2, at(0), "c")])
-    expected = [(1, at(9), None), (1, at(10), "a"), (1, at(499), "a"), (1, at(499), "a"), (1, at(9000), "b"), (None, at(20), None)]
+    states = frame(
+        spark, "key int, time timestamp_ntz, state string", [(1, at(10), "a"), (1, at(500), "b"), (2, at(0), "c")]
+    )
+    expected = [
+        (1, at(9), None),
+        (1, at(10), "a"),
+        (1, at(499), "a"),
+        (1, at(499), "a"),
+        (1, at(9000), "b"),
+        (None, at(20), None),
+    ]
     events = frame(spark, "key int, time timestamp_ntz", expected)
     assert_rows(as_of_join(events, states, "key", "time", "state"), expected)
 

@@ -27,7 +27,13 @@ def test_the_mart_reads_each_fact_once_and_only_the_columns_it_needs(spark, samp
 
 
 @pytest.mark.parametrize(
-    "job", [audit.validate_outreach, reconcile.outreach_definition_diff, reconcile.drift_by_segment, rollups.outreach_by_geography]
+    "job",
+    [
+        audit.validate_outreach,
+        reconcile.outreach_definition_diff,
+        reconcile.drift_by_segment,
+        rollups.outreach_by_geography,
+    ],
 )
 def test_comparisons_and_subtotals_take_one_pass_over_the_lines(spark, sample, job):
     assert sum(scan[0] == "l_orderkey" for scan in scanned_columns(job(spark, sample))) == 1

@@ -79,7 +79,8 @@ def test_active_customers(spark, folder):
         """WITH dated AS (SELECT o_custkey, date_trunc('month', o_orderdate)::DATE AS start FROM src_orders
                           WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL)
            SELECT start, count(*), count(DISTINCT o_custkey),
-                  (SELECT count(DISTINCT o_custkey) FROM dated WHERE date_diff('month', start, this.start) BETWEEN 0 AND 11)
+                  (SELECT count(DISTINCT o_custkey) FROM dated
+                   WHERE date_diff('month', start, this.start) BETWEEN 0 AND 11)
            FROM dated AS this GROUP BY start ORDER BY start""",
     )
     estimated = sorted(map(tuple, approximate.approx_active_customers(spark, folder).collect()))

@@ -14,7 +14,9 @@ MART = "customer_key long, avg_order_value double, avg_num_items_per_order doubl
 
 
 def drift_verdicts(spark, mart_rows, payload, **options):
-    history = frame(spark, RUN_HISTORY, [("2024-01-02-00-00", payload), ("2024-01-01-00-00", '{"sum_avg_order_value": 1}')])
+    history = frame(
+        spark, RUN_HISTORY, [("2024-01-02-00-00", payload), ("2024-01-01-00-00", '{"sum_avg_order_value": 1}')]
+    )
     report = audit_mart(frame(spark, MART, mart_rows), history, key_checks=(), **options)
     return [(row.observed, row.passed) for row in report.orderBy("subject").collect()]
 
@@ -57,14 +59,18 @@ def test_a_missing_history_counts_as_empty(spark, tiny):
     assert [(row.observed, row.passed) for row in enforce(report)] == [(None, True)] * 2
 
 
-@pytest.mark.parametrize("age, passes", [(timedelta(hours=12), True), (timedelta(hours=12, microseconds=1), False), (None, False)])
+@pytest.mark.parametrize(
+    "age, passes", [(timedelta(hours=12), True), (timedelta(hours=12, microseconds=1), False), (None, False)]
+)
 def test_freshness_at_its_boundary(spark_at_scale, age, passes):
     now = datetime(2024, 3, 10, 14, 30)
     table = frame(spark_at_scale, "seen timestamp_ntz", [(age and now - age,)])
     assert checks.fresh(table, "seen", "t", now).first().passed is passes
 
 
-@pytest.mark.parametrize("check", [inputs.check_unique, inputs.check_not_null, inputs.check_freshness, inputs.check_foreign_keys])
+@pytest.mark.parametrize(
+    "check", [inputs.check_unique, inputs.check_not_null, inputs.check_freshness, inputs.check_foreign_keys]
+)
 def test_each_input_report_can_stop_a_run(spark, awkward, check):
     with pytest.raises(CheckFailed):
         enforce(check(spark, awkward))
@@ -80,6 +86,8 @@ def test_every_order_is_either_clean_or_quarantined(spark, awkward, warehouse):
 
 def test_only_a_customer_with_several_names_repeats_in_the_mart(spark, awkward):
     names = [(0, "Ada"), (0, "ada"), (0, None), (0, None), (1, "Bo"), (1, "Bo"), (777, "No"), (777, "Orders")]
-    repeated = repeated_mart_rows(Model(spark, awkward).customer_metrics, frame(spark, "customer_key long, name string", names))
+    repeated = repeated_mart_rows(
+        Model(spark, awkward).customer_metrics, frame(spark, "customer_key long, name string", names)
+    )
     assert_rows(repeated.select("customer_key", "customer_name"), names[:3])
     assert repeated.drop("customer_name").distinct().count() == 1

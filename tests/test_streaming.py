@@ -59,7 +59,9 @@ def test_lines_may_come_before_with_or_after_their_order(spark, awkward, warehou
     assert_matches_sql(published, sql_definition(refresh.refresh_outreach), awkward)
     assert_rows(warehouse.read(refresh.LINES_TABLE), Source(awkward).read(spark, "lineitem"))
     assert warehouse.read(HISTORY_TABLE).count() == 5
-    assert_matches_sql(warehouse.read(shipments.SHIPMENTS_TABLE), sql_definition(shipments.stream_order_line_match), awkward)
+    assert_matches_sql(
+        warehouse.read(shipments.SHIPMENTS_TABLE), sql_definition(shipments.stream_order_line_match), awkward
+    )
     assert_rows(warehouse.read(shipments.WAITING_LINES_TABLE).select("order_key").distinct(), [(9001,)])
 
 
@@ -76,11 +78,17 @@ def test_a_refresh_that_drifts_keeps_its_rows_but_not_its_mart(spark, awkward, w
 
 @pytest.fixture
 def copy_lines(warehouse, landing):
-    return partial(intake.take_in, warehouse, "copy", "lineitem", landing, lambda draft, rows: draft.append("copy", rows))
+    return partial(
+        intake.take_in, warehouse, "copy", "lineitem", landing, lambda draft, rows: draft.append("copy", rows)
+    )
 
 
-@pytest.mark.parametrize("owner, step", [(Draft, "append"), (Folder, "write_text_once")], ids=["before commit", "after commit"])
-def test_a_batch_stopped_around_its_commit_counts_once(spark, awkward, warehouse, deliver, copy_lines, monkeypatch, owner, step):
+@pytest.mark.parametrize(
+    "owner, step", [(Draft, "append"), (Folder, "write_text_once")], ids=["before commit", "after commit"]
+)
+def test_a_batch_stopped_around_its_commit_counts_once(
+    spark, awkward, warehouse, deliver, copy_lines, monkeypatch, owner, step
+):
     deliver("lineitem", 0)
     copy_lines()
     deliver("lineitem", 1)

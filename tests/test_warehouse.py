@@ -71,15 +71,17 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     assert_rows(warehouse.read("a"), [(key,) for key in [*range(10), 15]])
 
 
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
-    warehouse.replace("whole", spark.range(20), F.col("id") % 2)
+def test_compaction_merges_small_appends_and_leaves_a_large_one_alone(spark, warehouse):
     with warehouse.change() as draft:
+        draft.replace("partitioned", spark.range(20), F.col("id") % 2)
+        large = draft.append("appended", spark.range(2, 50_000)).inputFiles()
         for _ in range(3):
             draft.append("appended", spark.range(2))
-    assert warehouse.unused_folders() == []
+    assert warehouse.unused_paths() == []
     assert warehouse.compact() == ["appended"]
-    assert_rows(warehouse.read("appended"), [(0,), (1,)] * 3)
-    assert [Path(folder).parent.name for folder in warehouse.unused_folders()] == ["appended"] * 3
+    assert set(large) < set(warehouse.read("appended").inputFiles())
+    assert_rows(warehouse.read("appended").where("id < 3"), [(0,), (1,)] * 3 + [(2,)])
+    assert [Path(path).parent.name for path in warehouse.unused_paths()] == ["commits"] + ["appended"] * 3
 
 
 def test_a_file_is_written_only_once(spark, tmp_path):
