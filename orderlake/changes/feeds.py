@@ -70,7 +70,8 @@ def apply_in_batches(
     """Cut feeds into periods of landing time and call `apply(draft, *batch_of_each_feed)` for each, oldest first.
 
     A batch is one commit, which also notes where the batch began. A later call starts from there, so it
-    resumes a stopped job or takes in what has landed since, and repeats at most one batch.
+    resumes a stopped job or takes in what has landed since, and repeats at most one batch. This relies on
+    `landed_at` being the true time of arrival: no change may turn up later with an earlier one.
     """
     resume_point = f"{job}.resume_from"
     if (since := warehouse.snapshot().note(resume_point)) is not None:

@@ -31,7 +31,7 @@ def _all_rows(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with at most one row per `key`. Null is a key like any other."""
+    """A warehouse table with at most one row per `key`. The key may be null, except in a change feed."""
 
     name: str
     key: str

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import run_id_at
 from orderlake.history import store
-from orderlake.history.metrics import DRIFT_THRESHOLD, RUN_METRICS, as_recorded, contributions, measure_run
+from orderlake.history.metrics import DRIFT_THRESHOLD, RUN_METRICS, as_recorded, contributions, measure_run, run_metrics
 from orderlake.operators.frames import one_row
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import order_totals, running_totals, with_means
@@ -33,6 +33,16 @@ def append_run(warehouse: Warehouse, metrics: DataFrame, run_time: datetime | No
     return run_id
 
 
+def record_run_metrics(
+    spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Append the current run metrics to the history, which starts as a copy of the source's. Returns it decoded."""
+    warehouse = Warehouse(spark, warehouse_root)
+    store.create_history(warehouse, store.source_history(spark, source))
+    append_run(warehouse, run_metrics(spark, source), run_time)
+    return recorded_runs(warehouse)
+
+
 def outreach_drift_loop(
     spark: SparkSession,
     source: SourceLike,

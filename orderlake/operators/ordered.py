@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import epoch_hours
 from orderlake.operators.joins import Keys, balanced_join, join_on_keys, key_list
 
-_VALUES_PER_SLICE = 100_000
+_VALUES_PER_SLICE = 10_000
 
 
 def top_per_group(df: DataFrame, keys: Keys, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
