@@ -12,11 +12,11 @@ from orderlake.plans.bronze import CORE_ROLES
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import MART_TABLE, outreach_mart
 from orderlake.quality import checks
-from orderlake.quality.gate import enforce
+from orderlake.quality.gate import CheckFailed, enforce
 from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.schemas import MONEY_TOTAL
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import Snapshot, Warehouse
 
 _FINISHED_BUILDS = "layers.finished_builds"
 
@@ -85,10 +85,19 @@ def materialize_layers(spark: SparkSession, source: SourceLike, warehouse_root:
                 enforce(checks.unique(stored, "customer_key", MART_TABLE))
             draft.set_note(f"{dataset.name}.build", build)
 
-    for layer in LAYERS:
-        map_concurrently(spark, store, layer)
-    with warehouse.change() as finished:
-        finished.set_note(_FINISHED_BUILDS, build)
+    def finish() -> Snapshot:
+        with warehouse.change() as draft:
+            draft.set_note(_FINISHED_BUILDS, build)
+        return draft
+
+    try:
+        for layer in LAYERS:
+            map_concurrently(spark, store, layer)
+    except CheckFailed:
+        # Resuming would only fail again on the same rows. The next call must read the corrected source.
+        finish()
+        raise
+    finished = finish()
     return union_all(control_totals(dataset, finished.read(dataset.name)) for layer in LAYERS for dataset in layer)
 
 

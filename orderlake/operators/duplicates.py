@@ -11,8 +11,9 @@ from orderlake.operators.joins import Keys, balanced_join, key_list
 
 
 def key_counts(df: DataFrame, keys: Keys) -> DataFrame:
-    """One row per distinct key, with its number of rows as `key_rows`."""
-    return df.groupBy(*key_list(keys)).agg(F.count("*").alias("key_rows"))
+    """One row per distinct key, with its number of rows as `key_rows`. Counts of finer keys are added up."""
+    rows = F.sum("key_rows") if "key_rows" in df.columns else F.count("*")
+    return df.groupBy(*key_list(keys)).agg(rows.alias("key_rows"))
 
 
 def count_rows(condition: Column | None = None) -> Column:

@@ -10,6 +10,7 @@ No side that grows with the data is forced into a broadcast; Spark does that whe
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from orderlake.operators.columns import column, rename_columns, require_columns
 from orderlake.operators.sizes import input_bytes, is_small, shuffle_partitions, will_be_broadcast
+from orderlake.sources.scratch import stage
 
 # How much of the input is looked at to find hot keys.
 _SAMPLE_BYTES = 32 * 1024 * 1024
@@ -121,3 +123,24 @@ def lookup(
     taken = {name.lower() for name in left.columns}
     suffixed = {name: name + suffix for name in right.columns if name not in keys and name.lower() in taken}
     return balanced_join(left, rename_columns(right, suffixed), keys, probe=probe)
+
+
+def star_lookup(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Look up several dimensions, each by its own keys of the fact, shuffling the fact at most once.
+
+    Dimensions that are too large to broadcast are first joined to the distinct combinations of their keys,
+    and the fact meets the result in a single join. No two of the frames may share a name that is not a key.
+    """
+    columns = [*fact.columns, *[name for dimension, keys in dimensions for name in dimension.drop(*keys).columns]]
+    large, small = [], []
+    for dimension, keys in dimensions:
+        (small if will_be_broadcast(dimension) else large).append((dimension, keys))
+
+    def with_each(rows: DataFrame, these: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+        return reduce(lambda joined, dimension: balanced_join(joined, *dimension, probe=rows), these, rows)
+
+    if len(large) < 2:
+        return with_each(fact, large + small).select(*map(column, columns))
+    all_keys = list(dict.fromkeys(key for _, keys in large for key in keys))
+    combined = with_each(stage(fact.select(*all_keys).distinct()), large)
+    return with_each(balanced_join(fact, combined, all_keys, nulls_match=True), small).select(*map(column, columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from orderlake.operators.columns import rename_columns
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, star_lookup
 
 
 def wide_orders(fct_orders: DataFrame, dim_customer: DataFrame, probe: DataFrame | None = None) -> DataFrame:
@@ -15,14 +15,10 @@ def wide_lineitem_enriched(
     fct_lineitem: DataFrame, part: DataFrame, supplier: DataFrame, partsupp: DataFrame | None = None
 ) -> DataFrame:
     """Every line with its offer, product and supplier. One lookup finding nothing does not affect the others."""
-    dimensions = [
-        ("partsupp", partsupp, ["partkey", "suppkey"]),
-        ("part", part, ["partkey"]),
-        ("supplier", supplier, ["suppkey"]),
-    ]
-    wide = fct_lineitem
-    for role, dimension, keys in dimensions:
-        if dimension is not None:
-            own_names = {"name": f"{role}_name", "comment": f"{role}_comment"}
-            wide = lookup(wide, rename_columns(dimension, own_names, missing_ok=True), keys, probe=fct_lineitem)
-    return wide
+
+    def named(dimension: DataFrame, role: str) -> DataFrame:
+        return rename_columns(dimension, {"name": f"{role}_name", "comment": f"{role}_comment"}, missing_ok=True)
+
+    offers = [] if partsupp is None else [(named(partsupp, "partsupp"), ["partkey", "suppkey"])]
+    others = [(named(part, "part"), ["partkey"]), (named(supplier, "supplier"), ["suppkey"])]
+    return star_lookup(fct_lineitem, offers + others)

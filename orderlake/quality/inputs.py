@@ -43,6 +43,7 @@ FOREIGN_KEYS = [
 ]
 
 LINE_KEY = ["order_key", "linenumber"]
+_OFFER_KEY = ["partkey", "suppkey"]
 
 
 def check_unique(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -77,9 +78,15 @@ def check_freshness(
 def check_foreign_keys(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Report the null and orphan keys that the model's left joins would turn into nulls without a word."""
     model = Model(spark, source, *CORE_ROLES, "part", "supplier", "partsupp")
+    # The checks of products, suppliers and offers share one shuffle of the lines.
+    per_offer = duplicates.key_counts(model.fct_lineitem, _OFFER_KEY)
+
+    def rows_of(child: str, keys: list[str]) -> DataFrame:
+        return per_offer if child == "lineitem" and set(keys) <= set(_OFFER_KEY) else model.bronze(child)
+
     return union_all(
         labelled(
-            checks.foreign_key(model.bronze(child), model.bronze(parent), keys),
+            checks.foreign_key(rows_of(child, keys), model.bronze(parent), keys),
             child_table=model.source.table_name(child),
             parent_table=model.source.table_name(parent),
         )

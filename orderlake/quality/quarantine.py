@@ -14,12 +14,15 @@ QUARANTINE_TABLE = "quarantined_orders"
 
 def with_broken_rules(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Every order with `reasons`: the rules it breaks, joined by commas, or empty text."""
-    known = customers.select("customer_key", F.lit(True).alias("is_known"))
+    # Customers are looked up from the two keys alone, so that whole orders are shuffled only once.
+    assigned = orders.select("order_key", "customer_key").dropna()
+    orphans = balanced_join(assigned, customers.select("customer_key"), "customer_key", "anti")
+    flagged = orphans.select("order_key", F.lit(True).alias("is_orphan"))
     lined = lines.select("order_key").distinct().withColumn("has_lines", F.lit(True))
-    tested = join_on_keys(balanced_join(orders, known, "customer_key"), lined, "order_key", "left")
+    tested = join_on_keys(join_on_keys(orders, lined, "order_key", "left"), flagged, "order_key", "left")
     rules = {
         "null_customer": F.col("customer_key").isNull(),
-        "unknown_customer": F.col("customer_key").isNotNull() & F.col("is_known").isNull(),
+        "unknown_customer": F.col("is_orphan").isNotNull(),
         "null_price": F.col("totalprice").isNull(),
         "no_lines": F.col("has_lines").isNull(),
     }

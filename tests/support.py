@@ -4,7 +4,8 @@ import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -87,8 +88,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     assert_rows(result, expected.fetchall())
 
 
-def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
 
 
 def query(folder: str | Path, sql: str) -> list[tuple]:

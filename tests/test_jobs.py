@@ -29,7 +29,6 @@ def run_ids(warehouse):
     "job, table",
     [
         (customer_outreach_metrics, MART_TABLE),
-        (layers.materialize_layers, MART_TABLE),
         (publish.publish_outreach, publish.PUBLISHED_TABLE),
         (rollups.outreach_all_customers, rollups.ALL_CUSTOMERS_TABLE),
     ],
@@ -89,6 +88,13 @@ def test_a_restarted_build_keeps_finished_tables_and_a_new_build_replaces_them(
     assert {row.row_count for row in layers.materialize_layers(spark, empty, warehouse.root).collect()} == {0}
 
 
+def test_a_build_that_failed_its_check_starts_over_from_the_corrected_source(spark, two_names, empty, warehouse):
+    with pytest.raises(CheckFailed):
+        layers.materialize_layers(spark, two_names, warehouse.root)
+    assert MART_TABLE not in warehouse.snapshot()
+    assert layers.materialize_layers(spark, empty, warehouse.root).count() == 11
+
+
 def test_a_second_bronze_load_replaces_the_first(spark, tiny, warehouse):
     assert_rows(ingest.bronze_load(spark, tiny, warehouse.root), ingest.bronze_load(spark, tiny, warehouse.root))
     assert_rows(warehouse.read("orders"), Source(tiny).read(spark, "orders"))

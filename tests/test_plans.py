@@ -8,6 +8,7 @@ from orderlake.changes import timeline
 from orderlake.history import monitoring
 from orderlake.marts import loyalty, products, rollups
 from orderlake.operators.incremental import narrowed_to_batch
+from orderlake.plans import gold
 from orderlake.plans.model import Model
 from orderlake.profiling import approximate, exact
 from orderlake.quality import audit, inputs, reconcile
@@ -39,6 +40,13 @@ def test_comparisons_and_subtotals_take_one_pass_over_the_lines(spark, sample, j
     assert sum(scan[0] == "l_orderkey" for scan in scanned_columns(job(spark, sample))) == 1
 
 
+def test_whole_lines_are_shuffled_once_for_three_large_dimensions(spark_at_scale, sample):
+    model = Model(spark_at_scale, sample)
+    wide = gold.wide_lineitem_enriched(model.fct_lineitem, *map(model.bronze, ("part", "supplier", "partsupp")))
+    shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(wide, "formatted"))
+    assert len(shuffled) > 3 and sum("shipinstruct" in columns for columns in shuffled) == 1
+
+
 def test_filters_reach_the_scan(spark_at_scale, sample):
     assert "EqualTo(run_id,2018-01-01-00-00)" in physical_plan(monitoring.run_history_by_id(spark_at_scale, sample))
     batch = spark_at_scale.range(5, 9).toDF("feed_id")
