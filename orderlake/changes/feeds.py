@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import from_epoch_seconds
-from orderlake.operators.frames import union_all
-from orderlake.operators.incremental import in_periods, time_cuts
+from orderlake.operators.incremental import in_periods, time_cuts, time_span
 from orderlake.operators.joins import Keys, join_on_keys
 from orderlake.operators.ordered import top_per_group
+from orderlake.operators.sizes import is_small
+from orderlake.session import map_concurrently
 from orderlake.sources.schemas import CHANGE_HEADER
+from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import Warehouse
 
 VERSION_COLUMNS = ["feed_id", "change_type", "changed_at"]
@@ -64,20 +66,32 @@ def before_and_after(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame
     return old.unionByName(new)
 
 
+def _landed_since(feed: DataFrame, second: int | None) -> DataFrame:
+    return feed if second is None else feed.where(F.col("landed_at") >= from_epoch_seconds(F.lit(second)))
+
+
+def _batch_of(feed: DataFrame, has_landed: Column) -> DataFrame:
+    """Spark takes a filtered feed to be as large as the whole. Staging shows when a batch can be broadcast."""
+    batch = feed.where(has_landed)
+    return batch if is_small(feed) else stage(batch)
+
+
 def apply_in_batches(
     warehouse: Warehouse, job: str, feeds: Sequence[DataFrame], apply: Callable[..., object], batches: int
 ) -> None:
     """Cut feeds into periods of landing time and call `apply(draft, *batch_of_each_feed)` for each, oldest first.
 
-    A batch is one commit, which also notes where the batch began. A later call starts from there, so it
-    resumes a stopped job or takes in what has landed since, and repeats at most one batch. This relies on
-    `landed_at` being the true time of arrival: no change may turn up later with an earlier one.
+    A batch is one commit, which also notes how far each feed has been read. A later call goes on from there, to
+    resume a stopped job or to take in what has landed since. One feed may lag behind another, but within a feed
+    no change may turn up with an earlier `landed_at` than those already there.
     """
-    resume_point = f"{job}.resume_from"
-    if (since := warehouse.snapshot().note(resume_point)) is not None:
-        feeds = [feed.where(F.col("landed_at") >= from_epoch_seconds(F.lit(since))) for feed in feeds]
-    cuts = time_cuts(union_all(feed.select("landed_at") for feed in feeds), "landed_at", batches)
-    for start, has_landed in zip(cuts, in_periods("landed_at", cuts)):
+    resume_points = [f"{job}.feed_{number}.resume_from" for number in range(len(feeds))]
+    feeds = list(map(_landed_since, feeds, map(warehouse.snapshot().note, resume_points)))
+    spans = map_concurrently(warehouse.spark, lambda feed: time_span(feed, "landed_at"), feeds)
+    cuts = time_cuts([moment for span in spans for moment in span], batches)
+    for end, has_landed in zip(cuts[1:], in_periods("landed_at", cuts)):
         with warehouse.change() as draft:
-            apply(draft, *[feed.where(has_landed) for feed in feeds])
-            draft.set_note(resume_point, start)
+            apply(draft, *[_batch_of(feed, has_landed) for feed in feeds])
+            for resume_point, span in zip(resume_points, spans):
+                if span:
+                    draft.set_note(resume_point, max(span[0], min(end, span[1])))

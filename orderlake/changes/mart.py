@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, before_and_after, live_rows, winning_changes
+from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, before_and_after, live_rows
 from orderlake.changes.tables import KeyedTable
 from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import balanced_join, join_on_keys
@@ -26,10 +26,10 @@ NAMES = KeyedTable("incremental_outreach_names", "customer_key")
 ITEM_COUNTS_TABLE = "incremental_outreach_item_counts"
 
 
-def merge_orders(draft: Draft, orders: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Merge order changes, and return the customers whom a changed order belonged to before or belongs to now."""
+def put_orders(draft: Draft, orders: KeyedTable, effective_changes: DataFrame) -> DataFrame:
+    """Store order changes, and return the customers whom a changed order belonged to before or belongs to now."""
     before = draft.frozen()
-    applied = orders.merge(draft, changes)
+    applied = orders.put(draft, effective_changes)
     former = orders.read(before, lambda rows: join_on_keys(rows, applied.select("order_key"), "order_key", "semi"))
     return former.select("customer_key").union(live_rows(applied).select("customer_key"))
 
@@ -58,9 +58,9 @@ def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: Data
 def refresh_mart(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:
     """Apply one batch of both feeds, recompute the customers that it touches, and check their keys."""
     counts = narrowed_to_batch(draft.read(ITEM_COUNTS_TABLE), order_changes, "order_key")
-    counted_changes = join_on_keys(winning_changes(order_changes, "order_key"), counts, "order_key", "left")
+    counted_changes = join_on_keys(ORDERS.effective_changes(draft, order_changes), counts, "order_key", "left")
     by_orders, by_names = run_concurrently(
-        draft.spark, lambda: merge_orders(draft, ORDERS, counted_changes), lambda: NAMES.merge(draft, customer_changes)
+        draft.spark, lambda: put_orders(draft, ORDERS, counted_changes), lambda: NAMES.merge(draft, customer_changes)
     )
     touched = stage(by_orders.union(by_names.select("customer_key")).distinct())
     names = NAMES.read(draft, lambda rows: join_on_keys(rows, touched, "customer_key", "semi"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from orderlake.changes.feeds import VERSION_COLUMNS, is_delete, live_rows, newer_changes, unversioned
+from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import join_on_keys
 from orderlake.operators.ordered import top_per_group
 from orderlake.operators.sizes import input_bytes, is_small
@@ -76,7 +77,8 @@ class KeyedTable:
         """Each key's last change in a batch, unless the table has seen that change or a later one."""
         columns = [self.key, *VERSION_COLUMNS]
         seen = snapshot.read(self.base).select(*columns).union(snapshot.read(self.patches).select(*columns))
-        return newer_changes(changes, seen.where(F.col("changed_at").isNotNull()), self.key)
+        versions = narrowed_to_batch(seen.where(F.col("changed_at").isNotNull()), changes, self.key)
+        return newer_changes(changes, versions, self.key)
 
     def merge(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Apply a batch of a change feed, and return the changes that took effect."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, winning_changes
 from orderlake.changes.tables import KeyedTable
+from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import balanced_join
 from orderlake.plans import gold, silver
 from orderlake.plans.model import Model
@@ -62,7 +63,9 @@ def _rewiden_orders(draft: Draft, order_changes: DataFrame, changed_customers: D
     reached = WIDE_ORDERS.read_versions(draft, lambda rows: balanced_join(rows, customer_keys, "customer_key", "semi"))
     orders = winning_changes(reached.select(*changed_orders.columns).unionByName(changed_orders), "order_key")
     probe = draft.read(WIDE_ORDERS.base).select("customer_key").union(order_changes.select("customer_key"))
-    WIDE_ORDERS.put(draft, gold.wide_orders(orders, WIDE_CUSTOMERS.read(draft), probe))
+    needed = customer_keys.union(order_changes.select("customer_key"))
+    customers = WIDE_CUSTOMERS.read(draft, lambda rows: narrowed_to_batch(rows, needed, "customer_key"))
+    WIDE_ORDERS.put(draft, gold.wide_orders(orders, customers, probe))
 
 
 def wide_orders_upsert(

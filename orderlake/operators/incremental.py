@@ -1,5 +1,7 @@
 """Cutting input into batches, and comparing a batch with a stored table that is far larger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,25 @@ from orderlake.operators.joins import join_on_keys
 from orderlake.operators.sizes import is_small
 
 
-def time_cuts(df: DataFrame, time: str, periods: int) -> list[int]:
-    """The starts, in seconds since 1970, of equally long periods that cover a date or time column."""
-    bounds = [epoch_seconds(bound(time).cast("timestamp_ntz")) for bound in (F.min, F.max)]
-    first, last = df.agg(*bounds).first()
-    if first is None:
+def time_span(df: DataFrame, time: str) -> list[int]:
+    """The first and last value of a date or time column, in whole seconds since 1970; empty if it has none."""
+    bounds = df.agg(*[epoch_seconds(bound(time).cast("timestamp_ntz")) for bound in (F.min, F.max)]).first()
+    return [bound for bound in bounds if bound is not None]
+
+
+def time_cuts(seconds: Sequence[int], periods: int) -> list[int]:
+    """The starts of equally long periods that cover the given moments, followed by the last of those moments."""
+    if periods < 1:
+        raise ValueError(f"cannot cut a span into {periods} periods")
+    if not seconds:
         return []
-    return sorted({first + (last + 1 - first) * period // periods for period in range(periods)})
+    first, last = min(seconds), max(seconds)
+    return [*sorted({first + (last + 1 - first) * period // periods for period in range(periods)}), last]
 
 
 def in_periods(time: str, cuts: list[int]) -> list[Column]:
     """One condition per period of `time_cuts`. Every row meets exactly one; rows without a time meet the first."""
-    reached = [F.col(time) >= from_epoch_seconds(F.lit(cut)) for cut in cuts[1:]]
+    reached = [F.col(time) >= from_epoch_seconds(F.lit(cut)) for cut in cuts[1:-1]]
     not_reached = [F.col(time).isNull() | ~condition for condition in reached]
     return [start & end for start, end in zip([F.lit(True), *reached], [*not_reached, F.lit(True)])]
 

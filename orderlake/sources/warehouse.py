@@ -25,6 +25,8 @@ from orderlake.sources.scratch import scratch_folder
 _PARTITION = "partition_label"
 _UNPARTITIONED = ""
 _COMMIT_LOCK = threading.Lock()
+# Compaction rewrites a folder only if it is at most this many times the size of what was appended after it.
+_COMPACTION_RATIO = 4
 
 
 def _new_folder(name: str) -> str:
@@ -166,10 +168,11 @@ class Draft(Snapshot):
         return self._scan(df.schema, written.values())
 
     def compact(self, name: str) -> None:
-        """Merge a table's recent appends into one. Folders that outweigh all later ones together are left alone."""
+        """Merge a table's recent appends into one. Folders that dwarf all later ones together are left alone."""
         folders, schema = self.partitions(name)[_UNPARTITIONED], self.schema(name)
         sizes = [Folder(self.spark, self._path(folder)).size() for folder in folders]
-        kept = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), None)
+        comparable = (index for index, size in enumerate(sizes) if size <= _COMPACTION_RATIO * sum(sizes[index + 1 :]))
+        kept = next(comparable, None)
         if kept is not None:
             self.create(name, schema)
             self._add_folders(name, folders[:kept])

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlake.operators.incremental import in_periods, time_cuts
+from orderlake.operators.incremental import in_periods, time_cuts, time_span
 from orderlake.plans.bronze import standard_names
 from orderlake.plans.model import Model
 from orderlake.session import map_concurrently
@@ -90,7 +90,7 @@ def backfill(
         table, time, cuts = model.raw(role), _ARRIVING[role][1], f"{job}-{role}.backfill_cuts"
         with warehouse.change() as draft:
             if cuts not in draft:
-                draft.set_note(cuts, time_cuts(table, time, deliveries))
+                draft.set_note(cuts, time_cuts(time_span(table, time), deliveries))
         return [table.where(period) for period in in_periods(time, draft.note(cuts))]
 
     def deliver(role: str, number: int) -> None:

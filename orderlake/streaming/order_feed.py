@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.changes.feeds import VERSION_COLUMNS
-from orderlake.changes.mart import ORDER_VALUE_COLUMNS, merge_orders, recomputed_metrics
+from orderlake.changes.mart import ORDER_VALUE_COLUMNS, put_orders, recomputed_metrics
 from orderlake.changes.tables import KeyedTable
 from orderlake.functions.times import floor_to_seconds, seconds_between
-from orderlake.operators.incremental import unseen_rows
-from orderlake.operators.joins import lookup
+from orderlake.operators.incremental import narrowed_to_batch, unseen_rows
+from orderlake.plans import gold
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import VALUE_METRICS
 from orderlake.quality.checks import MAX_AGE_HOURS
@@ -59,7 +59,8 @@ def update_new_orders(warehouse: Warehouse, landing: str, dim_customer: DataFram
     def apply(draft: Draft, changes: DataFrame) -> None:
         inserts = changes.where(F.col("change_type") == "I").drop("change_type")
         new = _first_deliveries(draft, NEW_ORDERS_TABLE, inserts)
-        draft.append(NEW_ORDERS_TABLE, lookup(new, customers, "customer_key", probe=inserts))
+        named = narrowed_to_batch(customers, inserts, "customer_key")
+        draft.append(NEW_ORDERS_TABLE, gold.wide_orders(new, named, probe=inserts))
 
     take_in(warehouse, NEW_ORDERS_TABLE, "order_feed", landing, apply, ["feed_id", "change_type", *ORDER_VALUE_COLUMNS])
 
@@ -94,7 +95,8 @@ def update_order_values(warehouse: Warehouse, landing: str) -> None:
 
     def apply(draft: Draft, changes: DataFrame) -> None:
         _ORDER_STATES.create(draft, like=changes.select(*ORDER_VALUE_COLUMNS))
-        touched = stage(merge_orders(draft, _ORDER_STATES, changes).distinct())
+        effective = _ORDER_STATES.effective_changes(draft, changes)
+        touched = stage(put_orders(draft, _ORDER_STATES, effective).distinct())
         metrics = recomputed_metrics(draft, _ORDER_STATES, touched)
         recomputed = metrics.select("customer_key", "order_count", *VALUE_METRICS)
         ORDER_VALUES.create(draft, like=recomputed)

@@ -82,10 +82,11 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     """A result has the columns, types and rows that DuckDB computes from the same tables."""
-    expected = duckdb_over(folder).execute(sql)
-    types = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
+    with duckdb_over(folder) as database:
+        expected = database.execute(sql).fetchall()
+        types = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in database.description]
     assert result.dtypes == types, f"got {result.dtypes}, expected {types}"
-    assert_rows(result, expected.fetchall())
+    assert_rows(result, expected)
 
 
 def physical_plan(df: DataFrame, mode: str = "simple") -> str:
@@ -95,7 +96,8 @@ def physical_plan(df: DataFrame, mode: str = "simple") -> str:
 
 
 def query(folder: str | Path, sql: str) -> list[tuple]:
-    return duckdb_over(folder).execute(sql).fetchall()
+    with duckdb_over(folder) as database:
+        return database.execute(sql).fetchall()
 
 
 def started_together(actions: Mapping[str, Callable[[], Any]]) -> Iterator[dict[str, Future]]:

@@ -71,14 +71,22 @@ def test_replaced_keys_without_a_new_row_disappear(spark, warehouse):
     ],
 )
 def test_a_job_stopped_within_a_batch_resumes_with_other_batches(spark, awkward, warehouse, monkeypatch, job):
-    is_second = nth_call(2)
-    stop_on_call(monkeypatch, Draft, "set_note", lambda _, name, value: name.endswith("resume_from") and is_second())
+    is_third = nth_call(3)
+    stop_on_call(monkeypatch, Draft, "set_note", lambda _, name, value: name.endswith("resume_from") and is_third())
     with pytest.raises(Stop):
         job(spark, awkward, warehouse.root, batches=8)
     monkeypatch.undo()
     assert_matches_sql(job(spark, awkward, warehouse.root, batches=1), sql_definition(job), awkward)
 
 
+def test_a_later_run_takes_in_a_feed_that_lagged_behind_the_other(spark, source_of, warehouse):
+    tables = {"src_orders": [(10, 1)], "order_feed": [(1, "I", at(9), at(9), 20, 2)]}
+    renames = [(1, "U", at(1), at(1), 1, "Ada"), (2, "I", at(2), at(2), 2, "Bo")]
+    for landed in (renames[:1], renames):
+        result = upserts.wide_orders_upsert(spark, source_of(**tables, customer_feed=landed), warehouse.root, batches=1)
+    assert_rows(result.select("order_key", "name"), [(10, "Ada"), (20, "Bo")])
+
+
 def test_a_moved_order_recomputes_just_its_former_and_its_new_customer(spark, source_of, warehouse):
     source = source_of(src_orders=[(10, 1), (20, 2), (30, 3)], order_feed=[(1, "U", at(1), at(1), 10, 2)])
     result = mart.outreach_incremental_refresh(spark, source, warehouse.root)

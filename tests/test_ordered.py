@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import count_up
-from orderlake.operators.incremental import in_periods, time_cuts, unseen_rows
+from orderlake.operators.incremental import in_periods, narrowed_to_batch, time_cuts, time_span, unseen_rows
 from orderlake.operators.ordered import (
     Next,
     Previous,
@@ -15,7 +15,7 @@ from orderlake.operators.ordered import (
     scan_in_order,
     top_per_group,
 )
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan, settings
 
 
 @pytest.mark.parametrize("slice_length", [1, 7, 1000])
@@ -75,7 +75,7 @@ def test_count_up_numbers_short_and_long_runs_without_gaps(spark):
 @pytest.mark.parametrize("days", [[], [None], [5, 5], [None, 1, 2, 10, 11, 21, 31]])
 def test_periods_hold_every_row_exactly_once(spark, days):
     table = frame(spark, "day date", [(day and date(2024, 3, day),) for day in days])
-    batches = [table.where(period).collect() for period in in_periods("day", time_cuts(table, "day", 3))]
+    batches = [table.where(period).collect() for period in in_periods("day", time_cuts(time_span(table, "day"), 3))]
     assert_rows([row for batch in batches for row in batch], table)
     assert len(batches) == (3 if len(days) > 2 else 1)
 
@@ -84,3 +84,10 @@ def test_unseen_rows_drops_copies_and_stored_keys(spark):
     batch = frame(spark, "note string, id long", [("a", 2), ("b", 7), ("b", 7)])
     assert_rows(unseen_rows(batch, spark.range(5), "id"), [("b", 7)])
     assert_rows(unseen_rows(batch.limit(0), spark.range(5), "id"), [])
+
+
+@pytest.mark.parametrize("broadcast_limit, kept", [("10m", range(1000)), ("1k", [3, 7]), ("-1", range(3, 8))])
+def test_a_stored_table_is_narrowed_as_far_as_is_cheap(spark, broadcast_limit, kept):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        narrowed = narrowed_to_batch(spark.range(1000), frame(spark, "id long", [(3,), (7,), (7,), (None,)]), "id")
+        assert_rows(narrowed, [(key,) for key in kept])
