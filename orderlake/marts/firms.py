@@ -7,6 +7,7 @@ from orderlake.functions.text import comparable_address, comparable_phone
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import balanced_join, join_on_keys
 from orderlake.plans.model import Model
+from orderlake.plans.outreach import METRICS, combined_totals, order_totals, with_means
 from orderlake.sources.catalog import SourceLike
 
 
@@ -39,3 +40,19 @@ def account_groups(customers: DataFrame) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Group accounts through chains of shared phones or addresses, so that outreach contacts each firm once."""
     return account_groups(Model(spark, source).bronze("customer"))
+
+
+def outreach_by_firm(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The outreach metrics over all accounts of each firm, under the key and name of its first account."""
+    model = Model(spark, source, "customer", "orders", "lineitem")
+    customers = model.bronze("customer")
+    per_account = order_totals(model.counted_orders, "customer_key")
+    named = join_on_keys(account_groups(customers), customers.select("customer_key", "name"), "customer_key", "left")
+    firms = join_on_keys(named, per_account, "customer_key", "left").groupBy("group_key")
+    totals = firms.agg(
+        F.min_by("name", "customer_key").alias("firm_name"),
+        F.count("*").alias("account_count"),
+        *combined_totals(per_account),
+    )
+    columns = ["group_key", "firm_name", "account_count", "order_count", *METRICS]
+    return with_means(totals).fillna({"order_count": 0}).select(*columns)

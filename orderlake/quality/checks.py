@@ -1,6 +1,6 @@
 """Checks for any table. Each returns a small report for `gate.enforce`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,16 @@ def not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
     return null_counts(df.select(*columns)).select(*report_columns("not_null", subject, F.col("null_count")))
 
 
+def accepted_values(df: DataFrame, accepted: Mapping[str, Sequence[str]], table: str) -> DataFrame:
+    """Observes, per column, the non-null values that are not exactly an accepted one, and shows an `example`."""
+    findings = []
+    for name, values in accepted.items():
+        stray = F.when(~column(name).isin(*values), column(name))
+        findings.append(F.struct(F.lit(f"{table}.{name}"), F.count(stray), F.min(stray)))
+    counted = df.agg(F.array(*findings).alias("all")).select(F.inline("all").alias("subject", "rows", "example"))
+    return counted.select(*report_columns("accepted_values", F.col("subject"), F.col("rows")), "example")
+
+
 def fresh(
     df: DataFrame, time_column: str, table: str, as_of: datetime, max_age_hours: float = MAX_AGE_HOURS
 ) -> DataFrame:

@@ -31,6 +31,15 @@ TIME_COLUMNS = {
     "line_export": "landed_at",
 }
 
+# The codes that the order system defines.
+ACCEPTED_CODES = {
+    "customer": {"c_mktsegment": ["BODYSHOP", "DEALER", "FLEET", "GARAGE", "RETAIL"]},
+    "orders": {"o_orderstatus": ["F", "O", "P"]},
+    "lineitem": {"l_returnflag": ["A", "N", "R"], "l_linestatus": ["F", "O"]},
+    "order_feed": {"change_type": ["D", "I", "U"]},
+    "customer_feed": {"change_type": ["D", "I", "U"]},
+}
+
 # Child, parent and the bronze columns that link them.
 FOREIGN_KEYS = [
     ("nation", "region", ["regionkey"]),
@@ -61,6 +70,15 @@ def check_not_null(spark: SparkSession, source: SourceLike) -> DataFrame:
     return orders.unionByName(checks.not_null(model.fct_lineitem, LINE_KEY, "fct_lineitem"))
 
 
+def check_accepted_values(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Report misspelt codes. Jobs compare codes exactly, so these would split a segment or hide a return or delete."""
+    model = Model(spark, source, *ACCEPTED_CODES)
+    return union_all(
+        checks.accepted_values(model.raw(role), codes, model.source.table_name(role))
+        for role, codes in ACCEPTED_CODES.items()
+    )
+
+
 def check_freshness(
     spark: SparkSession,
     source: SourceLike,

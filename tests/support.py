@@ -51,7 +51,7 @@ def frame(spark: SparkSession, columns: str | StructType, rows: Iterable[tuple])
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with one view for each Parquet table in a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"max_temp_directory_size": "2GB"})
     for path in Path(folder).glob("*.parquet"):
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection

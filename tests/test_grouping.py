@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.marts.firms import duplicate_customer_groups
+from orderlake.marts.firms import duplicate_customer_groups, outreach_by_firm
 from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import frequent_pairs
 from tests.support import assert_rows, frame, query
@@ -33,18 +33,34 @@ def test_components_of_a_long_chain_a_hub_and_random_links(request, session):
     assert_rows(found, [(node, min(group)) for node, group in groups.items() if node != min(group)])
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_account_groups_equal_a_comparison_of_all_accounts(request, spark, tables):
-    folder = request.getfixturevalue(tables)
+def account_groups_by_comparing_all(folder):
     contacts = {}
     for key, phone, address in query(folder, "SELECT c_custkey, c_phone, c_address FROM src_customer"):
         digits = re.sub("[^0-9]", "", phone or "")
         lowered = (address or "").strip(" ").encode().lower()
         contacts[key] = {contact for contact in (digits if digits.strip("0") else "", lowered) if contact}
-    groups = groups_of(contacts, [(a, b) for a, b in combinations(contacts, 2) if contacts[a] & contacts[b]])
-    assert_rows(
-        duplicate_customer_groups(spark, folder), [(key, min(group), len(group)) for key, group in groups.items()]
-    )
+    return groups_of(contacts, [(a, b) for a, b in combinations(contacts, 2) if contacts[a] & contacts[b]])
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_account_groups(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    expected = [(key, min(group), len(group)) for key, group in account_groups_by_comparing_all(folder).items()]
+    assert_rows(duplicate_customer_groups(spark, folder), expected)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_firm_metrics_are_over_the_orders_of_all_accounts(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    firms = ", ".join(f"({key}, {min(group)})" for key, group in account_groups_by_comparing_all(folder).items())
+    expected = f"""
+        WITH items AS (SELECT l_orderkey, count(l_linenumber) AS item_count FROM src_lineitem GROUP BY ALL)
+        SELECT firm, arg_min_null(c_name, c_custkey), count(DISTINCT c_custkey), count(o_orderkey),
+               min(o_totalprice), max(o_totalprice), avg(o_totalprice), avg(item_count)
+        FROM (VALUES {firms}) AS firms(c_custkey, firm) JOIN src_customer USING (c_custkey)
+        LEFT JOIN src_orders ON o_custkey = c_custkey LEFT JOIN items ON l_orderkey = o_orderkey
+        GROUP BY firm"""
+    assert_rows(outreach_by_firm(spark, folder), query(folder, expected))
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3, 5])

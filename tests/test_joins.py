@@ -60,6 +60,17 @@ def test_no_task_receives_a_whole_hot_key(spark_at_scale, rows_differ):
     assert max(sizes) < 500
 
 
+def test_a_repeated_attempt_sends_each_row_to_the_same_task(spark_at_scale):
+    """Otherwise recomputing the output of a lost executor could drop some rows and double others."""
+    left = skewed(spark_at_scale).repartition(5, "id")
+    with settings(spark_at_scale, {"spark.sql.adaptive.enabled": "false"}):
+        attempts = [
+            balanced_join(rows, spark_at_scale.range(9).toDF("key"), "key").select("id", F.spark_partition_id())
+            for rows in (left.sortWithinPartitions("id"), left.sortWithinPartitions(F.desc("id")))
+        ]
+        assert_rows(*attempts)
+
+
 def test_joins_that_keep_unmatched_right_rows_are_refused(spark):
     with pytest.raises(ValueError):
         balanced_join(spark.range(1), spark.range(1), "id", "full")
