@@ -38,7 +38,7 @@ def record_run_metrics(
 ) -> DataFrame:
     """Append the current run metrics to the history, which starts as a copy of the source's. Returns it decoded."""
     warehouse = Warehouse(spark, warehouse_root)
-    store.create_history(warehouse, store.source_history(spark, source))
+    store.create_history(warehouse, store.source_history(spark, source, missing_ok=True))
     append_run(warehouse, run_metrics(spark, source), run_time)
     return recorded_runs(warehouse)
 

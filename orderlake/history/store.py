@@ -37,12 +37,12 @@ def read_history(snapshot: Snapshot) -> DataFrame:
     return snapshot.read_or_empty(HISTORY_TABLE, RUN_HISTORY)
 
 
-def source_history(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The runs that a source lists in its `run_metadata` table. A missing table counts as empty."""
+def source_history(spark: SparkSession, source: SourceLike, missing_ok: bool = False) -> DataFrame:
+    """The runs that a source lists in its `run_metadata` table. With `missing_ok`, no such table means no runs."""
     try:
         return as_source(source).read(spark, "run_metadata")
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+        if not missing_ok or error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
             raise
         return empty_frame(spark, RUN_HISTORY)
 

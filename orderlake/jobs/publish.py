@@ -66,7 +66,9 @@ def write_audit_publish(
     """
     require_newest_run(warehouse.snapshot(), run_id)
     has_customer = F.col("customer_key").isNotNull()
-    warehouse.replace(UNASSIGNED_ORDERS_TABLE, orders.where(~has_customer).withColumn("run_id", F.lit(run_id)))
+    # Rebalanced, or these few rows would make one tiny file for every input task.
+    unassigned = orders.where(~has_customer).withColumn("run_id", F.lit(run_id)).hint("rebalance")
+    warehouse.replace(UNASSIGNED_ORDERS_TABLE, unassigned)
     metrics = order_metrics(with_item_counts(orders.where(has_customer), lines), "customer_key")
     with warehouse.change() as draft:
         publish_mart(draft, named_mart(metrics, customers), run_id, threshold)

@@ -94,10 +94,12 @@ def validate_outreach(spark: SparkSession, source: SourceLike, threshold: float
     """Report on the mart's keys and on its drift against the latest run in the source's history."""
     model = Model(spark, source, "customer", "orders", "lineitem")
     mart = named_mart(model.customer_metrics, model.bronze("customer"))
-    return audit_mart(mart, store.source_history(spark, source), threshold).select(*REPORT_COLUMNS)
+    history = store.source_history(spark, source, missing_ok=True)
+    return audit_mart(mart, history, threshold).select(*REPORT_COLUMNS)
 
 
 def check_drift(spark: SparkSession, source: SourceLike, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Report on drift alone, which needs only the two facts."""
     metrics = Model(spark, source, "orders", "lineitem").customer_metrics
-    return audit_mart(metrics, store.source_history(spark, source), threshold, key_checks=()).select(*REPORT_COLUMNS)
+    history = store.source_history(spark, source, missing_ok=True)
+    return audit_mart(metrics, history, threshold, key_checks=()).select(*REPORT_COLUMNS)

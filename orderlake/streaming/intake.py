@@ -8,7 +8,7 @@ their state in warehouse tables instead, which can grow to any size and be prune
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from orderlake.operators.incremental import in_periods, time_cuts, time_span
 from orderlake.plans.bronze import standard_names
-from orderlake.plans.model import Model
 from orderlake.session import map_concurrently
 from orderlake.sources import schemas
 from orderlake.sources.files import Folder
@@ -76,9 +75,9 @@ def take_in(
 
 
 def backfill(
-    warehouse: Warehouse, job: str, model: Model, roles: list[str], run: Callable[[str], None], deliveries: int
+    warehouse: Warehouse, job: str, archived: Mapping[str, DataFrame], run: Callable[[str], None], deliveries: int
 ) -> None:
-    """Bring a streaming job up to date from archived tables, the same way that it takes in live files.
+    """Bring a streaming job up to date from archived raw tables, the same way that it takes in live files.
 
     Each table is delivered in time order to a landing folder in the warehouse, and `run(landing)` is called
     after each delivery. A stopped backfill can be repeated: it keeps its cuts and makes no delivery twice.
@@ -87,7 +86,7 @@ def backfill(
     landing = f"{warehouse.root}/landing/{job}"
 
     def plan(role: str) -> list[DataFrame]:
-        table, time, cuts = model.raw(role), _ARRIVING[role][1], f"{job}-{role}.backfill_cuts"
+        table, time, cuts = archived[role], _ARRIVING[role][1], f"{job}-{role}.backfill_cuts"
         with warehouse.change() as draft:
             if cuts not in draft:
                 draft.set_note(cuts, time_cuts(time_span(table, time), deliveries))
@@ -98,7 +97,7 @@ def backfill(
         if number < len(planned[role]) and name not in folder:
             folder.write_once(name, planned[role][number].write.parquet)
 
-    planned = dict(zip(roles, map_concurrently(spark, plan, roles)))
+    planned = dict(zip(archived, map_concurrently(spark, plan, archived)))
     for number in range(max(map(len, planned.values()))):
-        map_concurrently(spark, partial(deliver, number=number), roles)
+        map_concurrently(spark, partial(deliver, number=number), archived)
         run(landing)

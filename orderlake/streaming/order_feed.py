@@ -119,7 +119,7 @@ def _backfilled(
     model: Model, warehouse_root: str | None, job: str, update: Callable[[Warehouse, str], None], deliveries: int
 ) -> Snapshot:
     warehouse = Warehouse(model.spark, warehouse_root)
-    backfill(warehouse, job, model, ["order_feed"], partial(update, warehouse), deliveries)
+    backfill(warehouse, job, {"order_feed": model.raw("order_feed")}, partial(update, warehouse), deliveries)
     return warehouse.snapshot()
 
 

@@ -130,5 +130,5 @@ def refresh_outreach(
     def run(landing: str) -> None:
         refresh(warehouse, landing, model.dim_customer, threshold)
 
-    backfill(warehouse, JOB, model, ["orders", "lineitem"], run, deliveries)
+    backfill(warehouse, JOB, {role: model.raw(role) for role in ("orders", "lineitem")}, run, deliveries)
     return warehouse.read(PUBLISHED_TABLE)

@@ -65,6 +65,10 @@ def stream_order_line_match(
 ) -> DataFrame:
     """Backfill the lines that shipped within 30 days of their order from the archived orders and lines."""
     warehouse = Warehouse(spark, warehouse_root)
-    update = partial(update_shipments, warehouse)
-    backfill(warehouse, SHIPMENTS_TABLE, Model(spark, source), ["orders", "lineitem"], update, deliveries)
+    model = Model(spark, source, "orders", "lineitem")
+    archived = {
+        "orders": model.raw("orders").select("o_orderkey", "o_custkey", "o_orderdate"),
+        "lineitem": model.raw("lineitem").select("l_orderkey", "l_linenumber", "l_shipdate"),
+    }
+    backfill(warehouse, SHIPMENTS_TABLE, archived, partial(update_shipments, warehouse), deliveries)
     return warehouse.read(SHIPMENTS_TABLE)

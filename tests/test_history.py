@@ -4,10 +4,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from orderlake.history import recording, store
-from orderlake.history.metrics import RUN_METRICS
-from orderlake.history.monitoring import compare_runs
+from orderlake.history.metrics import RUN_METRICS, run_metrics
+from orderlake.history.monitoring import compare_runs, run_sla_breaches
 from orderlake.history.replay import replay_gate
 from orderlake.sources.schemas import RUN_HISTORY
 from tests.support import assert_rows, frame
@@ -35,6 +36,13 @@ def test_a_second_run_in_one_minute_is_refused_and_the_greatest_id_is_latest(spa
     assert store.latest_run(warehouse.read(store.HISTORY_TABLE)).first().run_id == "2024-05-01-08-00"
 
 
+def test_recording_adds_one_run_to_an_unaltered_copy_of_the_sources_history(spark, awkward, warehouse):
+    recorded = recording.record_run_metrics(spark, awkward, warehouse.root, datetime(2030, 1, 1))
+    assert_rows(recorded.where("run_id = '2030-01-01-00-00'").drop("run_id"), run_metrics(spark, awkward))
+    earlier = warehouse.read(store.HISTORY_TABLE).where("run_id != '2030-01-01-00-00'")
+    assert_rows(earlier, store.source_history(spark, awkward))
+
+
 def test_a_rerun_that_drifts_is_not_recorded(spark, source_of, warehouse):
     cheap = source_of(src_orders=[(key, key, "F", Decimal("1.90")) for key in range(10)])
     assert_rows(recording.outreach_drift_loop(spark, cheap, warehouse.root), [("2024-09-15-10-00", 0.0, 19.0)])
@@ -49,6 +57,11 @@ def test_a_repeated_backfill_adds_only_the_missing_months(spark, tiny, warehouse
     assert_rows(recording.recorded_runs(warehouse), [(run.run_id, run[2], float(run[3])) for run in runs.collect()])
 
 
+def test_monitoring_a_history_that_is_not_there_is_an_error_and_not_an_all_clear(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        run_sla_breaches(spark, str(tmp_path))
+
+
 def test_comparing_with_an_unknown_run_gives_no_rows(spark, tiny):
     assert compare_runs(spark, tiny, "1999-01-01-00-00").count() == 0
 
