@@ -1,8 +1,8 @@
-"""Stored tables that take a batch of changes at the cost of the batch, not of the table.
+"""Stored tables to which a batch of changes writes only the rows that it changes.
 
 Changes are scattered over all keys, so rewriting the partitions that they touch would mean rewriting nearly
-everything, every time. Instead a batch appends only the rows that it changes, as a patch that hides the older
-rows of its keys. Once the patches weigh on readers, they are folded into the base.
+everything, every time. Instead a batch appends its rows as a patch, which hides the older rows of its keys.
+Once the patches weigh on readers, they are folded into the base.
 """
 
 from collections.abc import Callable

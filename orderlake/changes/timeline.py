@@ -28,23 +28,32 @@ def _changed_states(changes: DataFrame) -> DataFrame:
     return final.select("customer_key", "changed_at", _state(~is_delete()).alias("state"))
 
 
-def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per customer and period in which the tracked attributes stayed the same.
-
-    The extract's version has no known start. A delete ends a version without opening one.
-    """
-    extracted = customers.select("customer_key", _state(F.lit(True)).alias("state"))
-    states = _changed_states(changes).unionByName(extracted, allowMissingColumns=True)
+def _numbered_versions(states: DataFrame) -> DataFrame:
+    """The states that differ from the one before, each with the number of `earlier_versions` and its `valid_to`."""
     timeline = ("customer_key", ["changed_at"], epoch_hours(F.col("changed_at")))
     compared = scan_in_order(states, *timeline, previous=Previous(F.col("state")))
     turning_points = stage(compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous"))
-    versions = scan_in_order(
+    numbered = scan_in_order(
         turning_points,
         *timeline,
         earlier_versions=SumBefore(F.col("state.exists").cast("int")),
         valid_to=Next(F.col("changed_at")),
     )
-    return versions.where("state.exists").select(
+    return numbered.where("state.exists")
+
+
+def customer_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per customer and period in which the tracked attributes stayed the same.
+
+    The extract's version has no known start. A delete ends a version without opening one. Customers who
+    never changed have nothing to put in order, and bypass the timeline.
+    """
+    extracted = customers.select("customer_key", _state(F.lit(True)).alias("state"))
+    changed = changes.select("customer_key").distinct()
+    first_states = extracted.join(changed, "customer_key", "semi")
+    only_versions = extracted.join(changed, "customer_key", "anti").withColumn("earlier_versions", F.lit(0))
+    versions = _numbered_versions(_changed_states(changes).unionByName(first_states, allowMissingColumns=True))
+    return versions.unionByName(only_versions, allowMissingColumns=True).select(
         "customer_key",
         (F.col("earlier_versions") + 1).cast("int").alias("version_number"),
         *[f"state.{name}" for name in TRACKED],

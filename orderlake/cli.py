@@ -6,6 +6,7 @@ Its further parameters are that command's options, and its docstring is the help
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -142,6 +143,8 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a check or the run history stopped it."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
     try:
         arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
     except (CheckFailed, RunRefused) as stop:

@@ -10,6 +10,7 @@ from orderlake.functions.times import format_run_id, parse_run_id, seconds_betwe
 from orderlake.history import store
 from orderlake.history.metrics import DRIFT_THRESHOLD, RUN_METRICS
 from orderlake.operators.ordered import Previous, scan_in_order
+from orderlake.operators.sizes import shuffle_partitions
 from orderlake.sources.catalog import SourceLike
 
 # The job is expected to run at least this often.
@@ -58,8 +59,9 @@ def compare_metrics(base: DataFrame, latest: DataFrame) -> DataFrame:
 
 def drift_between_runs(history: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """The drift check of every run against the run just before it, on each metric that both have."""
-    run = F.struct("run_id", *RUN_METRICS)
-    paired = scan_in_order(store.comparable_metrics(history), [], ["run_id"], _day_of_run(), previous=Previous(run))
+    # A history is small on disk but slow to parse, so it is spread over tasks first.
+    runs = store.comparable_metrics(history.repartition(shuffle_partitions(history.sparkSession), _day_of_run()))
+    paired = scan_in_order(runs, [], ["run_id"], _day_of_run(), previous=Previous(F.struct("run_id", *RUN_METRICS)))
     compared = paired.select(
         "run_id",
         F.col("previous.run_id").alias("previous_run_id"),

@@ -8,6 +8,7 @@ only where rows are joined, never which rows come out.
 No side that grows with the data is forced into a broadcast; Spark does that when its size check allows.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -21,6 +22,8 @@ from orderlake.operators.columns import column, rename_columns, require_columns
 from orderlake.operators.sizes import input_bytes, is_small, shuffle_partitions, will_be_broadcast
 from orderlake.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 # How much of the input is looked at to find hot keys.
 _SAMPLE_BYTES = 32 * 1024 * 1024
 # Hot keys are cut into pieces of a quarter partition, so that two pieces may meet in a task without harm.
@@ -109,6 +112,7 @@ def balanced_join(
     hot = {} if is_small(probe) or will_be_broadcast(right) else hot_key_pieces(probe, keys)
     if not hot:
         return join_on_keys(left, right, keys, how, nulls_match)
+    log.info("cutting %d hot values of %s into %d pieces", len(hot), ", ".join(keys), sum(hot.values()))
     return join_on_keys(*_salt(left, right, keys, hot), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 

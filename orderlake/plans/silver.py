@@ -2,9 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators.columns import rename_columns
+from orderlake.operators.columns import rename_columns, require_columns
 from orderlake.operators.joins import lookup
 
+# What the dimension calls the names and comments that the two lookups add.
+_GEOGRAPHY_NAMES = {
+    "name_nation": "nation_name",
+    "name_region": "region_name",
+    "comment_nation": "nation_comment",
+    "comment_region": "region_comment",
+}
+
 
 def dim_customer(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Every customer with its nation and region; nulls from where a key is null or unknown.
@@ -12,6 +20,5 @@ def dim_customer(customer: DataFrame, nation: DataFrame, region: DataFrame) -> D
     Sources without comment columns are accepted.
     """
     located = lookup(lookup(customer, nation, "nationkey", "_nation"), region, "regionkey", "_region")
-    named = rename_columns(located, {"name_nation": "nation_name", "name_region": "region_name"})
-    comments = {"comment_nation": "nation_comment", "comment_region": "region_comment"}
-    return rename_columns(named, comments, missing_ok=True)
+    require_columns(located, ["name_nation", "name_region"])
+    return rename_columns(located, _GEOGRAPHY_NAMES, missing_ok=True)

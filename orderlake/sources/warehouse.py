@@ -8,6 +8,7 @@ Threads may change different tables at once, but only one process may write to a
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,8 @@ from orderlake.operators.frames import empty_frame
 from orderlake.sources.files import Folder
 from orderlake.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "partition_label"
 _UNPARTITIONED = ""
 _COMMIT_LOCK = threading.Lock()
@@ -226,6 +229,7 @@ class Warehouse:
             if clashes := [name for name in changed if entries.get(name) != draft.base.entries.get(name)]:
                 raise ConcurrentChange(f"changed by another writer: {', '.join(clashes)}")
             self._commits.write_text_once(f"{version + 1:012d}.json", json.dumps(entries | changed))
+        log.info("commit %d to %s: %s", version + 1, self.root, ", ".join(changed))
 
     def replace(self, name: str, df: DataFrame, partition: Column | None = None) -> DataFrame:
         """Store `df` as the new version of one table and return it as stored."""
