@@ -12,7 +12,8 @@ from orderlake.plans import gold
 from orderlake.plans.model import Model
 from orderlake.profiling import approximate, exact
 from orderlake.quality import audit, inputs, reconcile
-from tests.support import physical_plan
+from orderlake.sources.catalog import Source
+from tests.support import assert_rows, physical_plan
 
 
 def scanned_columns(df):
@@ -47,6 +48,16 @@ def test_whole_lines_are_shuffled_once_for_three_large_dimensions(spark_at_scale
     assert len(shuffled) > 3 and sum("shipinstruct" in columns for columns in shuffled) == 1
 
 
+def test_facts_bucketed_by_order_key_are_counted_and_joined_without_a_shuffle(spark_at_scale, tiny):
+    names = {"orders": "bucketed_orders", "lineitem": "bucketed_lines"}
+    for role, name in names.items():
+        table = Source(tiny).read(spark_at_scale, role)
+        table.write.bucketBy(4, table.columns[0]).saveAsTable(name)
+    counted = Model(spark_at_scale, Source("default", names, "catalog")).counted_orders
+    assert "Exchange" not in physical_plan(counted)
+    assert_rows(counted, Model(spark_at_scale, tiny).counted_orders)
+
+
 def test_filters_reach_the_scan(spark_at_scale, sample):
     assert "EqualTo(run_id,2018-01-01-00-00)" in physical_plan(monitoring.run_history_by_id(spark_at_scale, sample))
     batch = spark_at_scale.range(5, 9).toDF("feed_id")

@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -76,6 +77,18 @@ def test_each_input_report_can_stop_a_run(spark, awkward, check):
         enforce(check(spark, awkward))
 
 
+def test_an_order_total_may_be_off_by_one_cent_per_line(spark):
+    # Two lines of 0.0025 each, which come to half a cent and so round up only if they are added first.
+    line = (Decimal("0.01"), Decimal("0.75"), None)
+    lines = frame(
+        spark,
+        "order_key long, extendedprice decimal(15,2), discount decimal(15,2), tax decimal(15,2)",
+        [(1, *line), (1, *line), (2, *line), (2, *line)],
+    )
+    orders = frame(spark, "order_key long, totalprice decimal(15,2)", [(1, Decimal("0.03")), (2, Decimal("0.04"))])
+    assert_rows(inputs.mismatched_totals(orders, lines), [(2, Decimal("0.04"), 2, Decimal("0.01"), Decimal("0.03"))])
+
+
 def test_every_order_is_either_clean_or_quarantined(spark, awkward, warehouse):
     for _ in range(2):
         quarantine.quarantine_orders(spark, awkward, warehouse.root)

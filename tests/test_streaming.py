@@ -1,6 +1,7 @@
 """Streaming results do not depend on how files are split, ordered or interrupted."""
 
 import os
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from orderlake.jobs.publish import PUBLISHED_TABLE
 from orderlake.quality.gate import CheckFailed
 from orderlake.sources.catalog import Source
 from orderlake.sources.files import Folder
-from orderlake.sources.warehouse import Draft
+from orderlake.sources.warehouse import Draft, Warehouse
 from orderlake.streaming import intake, order_feed, refresh, shipments
 from tests.support import assert_matches_sql, assert_rows, settings, stop_on_call
 
@@ -115,6 +116,16 @@ def test_a_backlog_is_cut_into_batches_and_no_file_is_too_old(spark, awkward, wa
     assert len(warehouse.read("copy").inputFiles()) == 3
 
 
+def test_a_stream_whose_checkpoint_is_lost_stops_rather_than_skipping_files(
+    spark, warehouse, landing, deliver, copy_lines, tmp_path
+):
+    deliver("lineitem", 0)
+    copy_lines()
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("streams"))
+    with pytest.raises(RuntimeError, match="is gone"):
+        intake.take_in(Warehouse(spark, str(restored)), "copy", "lineitem", landing, lambda draft, rows: None)
+
+
 def test_a_repeated_backfill_adds_nothing_even_with_other_deliveries(spark, awkward, warehouse):
     job = shipments.stream_order_line_match
     job(spark, awkward, warehouse.root, deliveries=2)
