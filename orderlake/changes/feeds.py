@@ -14,10 +14,9 @@ from orderlake.functions.times import from_epoch_seconds
 from orderlake.operators.incremental import in_periods, time_cuts, time_span
 from orderlake.operators.joins import Keys, join_on_keys
 from orderlake.operators.ordered import top_per_group
-from orderlake.operators.sizes import is_small
 from orderlake.session import map_concurrently
 from orderlake.sources.schemas import CHANGE_HEADER
-from orderlake.sources.scratch import stage
+from orderlake.sources.scratch import with_true_size
 from orderlake.sources.warehouse import Warehouse
 
 VERSION_COLUMNS = ["feed_id", "change_type", "changed_at"]
@@ -70,12 +69,6 @@ def _landed_since(feed: DataFrame, second: int | None) -> DataFrame:
     return feed if second is None else feed.where(F.col("landed_at") >= from_epoch_seconds(F.lit(second)))
 
 
-def _batch_of(feed: DataFrame, has_landed: Column) -> DataFrame:
-    """Spark takes a filtered feed to be as large as the whole. Staging shows when a batch can be broadcast."""
-    batch = feed.where(has_landed)
-    return batch if is_small(feed) else stage(batch)
-
-
 def apply_in_batches(
     warehouse: Warehouse, job: str, feeds: Sequence[DataFrame], apply: Callable[..., object], batches: int
 ) -> None:
@@ -91,7 +84,7 @@ def apply_in_batches(
     cuts = time_cuts([moment for span in spans for moment in span], batches)
     for end, has_landed in zip(cuts[1:], in_periods("landed_at", cuts)):
         with warehouse.change() as draft:
-            apply(draft, *[_batch_of(feed, has_landed) for feed in feeds])
+            apply(draft, *[with_true_size(feed.where(has_landed)) for feed in feeds])
             for resume_point, span in zip(resume_points, spans):
                 if span:
                     draft.set_note(resume_point, max(span[0], min(end, span[1])))

@@ -9,6 +9,7 @@ from orderlake.operators.joins import balanced_join, join_on_keys
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import METRICS, combined_totals, order_totals, with_means
 from orderlake.sources.catalog import SourceLike
+from orderlake.sources.scratch import with_true_size
 
 
 def account_links(customers: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def account_links(customers: DataFrame) -> DataFrame:
     )
     contacts = details.unpivot("customer_key", ["phone", "address"], "kind", "contact").dropna()
     shared = contacts.groupBy("kind", "contact").agg(F.min("customer_key").alias("first"), F.count("*").alias("uses"))
-    linked = balanced_join(contacts, shared.where("uses > 1"), ["kind", "contact"], "inner")
+    linked = balanced_join(contacts, with_true_size(shared.where("uses > 1")), ["kind", "contact"], "inner")
     return linked.select("customer_key", "first")
 
 

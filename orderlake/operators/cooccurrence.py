@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import balanced_join, join_on_keys
 from orderlake.operators.ordered import top_per_group
-from orderlake.sources.scratch import stage
+from orderlake.sources.scratch import stage, with_true_size
 
 # Baskets up to this size are handled whole. Larger ones are set aside or cut into blocks of this size.
 BLOCK_SIZE = 32
@@ -21,7 +21,7 @@ BLOCK_SIZE = 32
 def _frequent_members(members: DataFrame, min_shared: int, block_size: int) -> DataFrame:
     """The members whose item is in enough baskets to qualify, each with the baskets that its item sets `aside`."""
     large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
-    in_large = balanced_join(members, large, "basket", "inner")
+    in_large = balanced_join(members, with_true_size(large), "basket", "inner")
     largest = top_per_group(in_large, "item", [F.desc("size"), "basket"], min_shared - 1, "position")
     aside = largest.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     frequent = members.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
@@ -39,7 +39,7 @@ def _meetings(members: DataFrame, block_size: int) -> DataFrame:
         F.count("*").alias("size"), F.ceil(F.count_if(~F.col("is_aside")) / block_size).alias("blocks")
     )
     large = baskets.where(F.col("size") > block_size).drop("size")
-    cut = balanced_join(members, large, "basket").fillna({"blocks": 1}).where("blocks > 0")
+    cut = balanced_join(members, with_true_size(large), "basket").fillna({"blocks": 1}).where("blocks > 0")
     blocks = cut.where("NOT is_aside").withColumn("block", F.pmod(F.xxhash64("item"), "blocks")).alias("one")
     copies = cut.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("other")
     met = blocks.hint("merge").join(copies, ["basket", "block"]).where("other.is_aside OR one.item < other.item")

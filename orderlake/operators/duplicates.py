@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import Keys, balanced_join, key_list
+from orderlake.sources.scratch import with_true_size
 
 
 def key_counts(df: DataFrame, keys: Keys) -> DataFrame:
@@ -28,7 +29,7 @@ def count_duplicate_rows() -> Column:
 
 
 def _repeated_keys(df: DataFrame, keys: Keys) -> DataFrame:
-    return key_counts(df, keys).where(F.col("key_rows") > 1)
+    return with_true_size(key_counts(df, keys).where(F.col("key_rows") > 1))
 
 
 def flag_duplicates(df: DataFrame, keys: Keys, flag: str = "is_duplicated") -> DataFrame:

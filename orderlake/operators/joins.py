@@ -26,8 +26,10 @@ log = logging.getLogger(__name__)
 
 # How much of the input is looked at to find hot keys.
 _SAMPLE_BYTES = 32 * 1024 * 1024
-# Hot keys are cut into pieces of a quarter partition, so that two pieces may meet in a task without harm.
-_PIECES_PER_PARTITION = 4
+# A key is hot if its rows would fill more than this share of an average partition.
+_HOT_SHARE = 1 / 4
+# It is cut into pieces of this share of a partition, so that several may meet in a task without harm.
+_PIECE_SHARE = 1 / 16
 
 Keys = str | Sequence[str]
 
@@ -41,13 +43,17 @@ def hot_key_pieces(df: DataFrame, keys: Keys) -> dict[int, int]:
 
     There are fewer such keys than four times the shuffle partitions, however large the data.
     """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    partitions = shuffle_partitions(df.sparkSession)
     fraction = min(1.0, _SAMPLE_BYTES / (input_bytes(df) or 1))
     hashes = df.select(F.xxhash64(*key_list(keys)).alias("key_hash")).sample(fraction, seed=0)
-    largest = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").limit(pieces + 1)
-    counts = dict(largest.collect())
-    total = counts.pop(None, 0)
-    return {key: math.ceil(rows * pieces / total) for key, rows in counts.items() if rows * pieces > total}
+    total_then_keys = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
+    counts = dict(total_then_keys.limit(1 + math.ceil(partitions / _HOT_SHARE)).collect())
+    partition_rows = counts.pop(None, 0) / partitions
+    return {
+        key: math.ceil(rows / (partition_rows * _PIECE_SHARE))
+        for key, rows in counts.items()
+        if rows > partition_rows * _HOT_SHARE
+    }
 
 
 def _scatter(df: DataFrame, keys: list[str]) -> Column:

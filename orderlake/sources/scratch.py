@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators.sizes import is_small
 from orderlake.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,3 +35,12 @@ def stage(df: DataFrame) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_true_size(df: DataFrame) -> DataFrame:
+    """Stage a result that is probably far smaller than its input, before joining a large table to it.
+
+    Spark estimates a filter or an aggregate to be as large as what it reads. It would shuffle the large table
+    first, and only then find out that it could have broadcast this side.
+    """
+    return df if is_small(df) else stage(df)

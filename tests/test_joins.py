@@ -44,7 +44,8 @@ def test_a_salted_join_equals_a_nested_loop(spark_at_scale, how, nulls_match):
 
 
 def test_only_keys_that_would_overload_a_task_are_cut(spark):
-    assert sorted(hot_key_pieces(skewed(spark), "key").values()) == [6, 11]
+    # A sixth and a third of eight partitions, in sixteenths.
+    assert sorted(hot_key_pieces(skewed(spark), "key").values()) == [22, 43]
     assert hot_key_pieces(spark.range(3000), "id") == {}
     assert hot_key_pieces(spark.range(0), "id") == {}
 
