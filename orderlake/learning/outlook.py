@@ -26,6 +26,7 @@ DEFAULT_CUTOFF = date(2023, 12, 31)
 PERIOD_MONTHS = 6
 _PERIOD_DAYS = PERIOD_MONTHS * 365.25 / 12
 _TRAINING_PERIODS = 3
+_STEADY_ORDERS = 300
 _PRIOR_WEIGHT = 1e-6
 
 
@@ -123,8 +124,12 @@ def train_spend_model(warehouse: Warehouse, orders: DataFrame, cutoff: date) ->
 
 def score_spend(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> DataFrame:
     model = load_model(warehouse, SPEND_MODEL, LinearRegressionModel)
+    # The model learns from ordinary accounts that high spend is partly luck. Thousands of orders are not luck,
+    # so the more an account has, the more its own last period counts.
+    steadiness = F.col("past_orders") / (F.col("past_orders") + _STEADY_ORDERS)
+    forecast = steadiness * F.col("past_spend") + (1 - steadiness) * F.col("prediction")
     return model.transform(customer_snapshots(orders, cutoff).select("*", _vector(_spend_features()))).select(
-        "customer_key", "past_spend", "actual_spend", F.greatest("prediction", F.lit(0.0)).alias("predicted_spend")
+        "customer_key", "past_spend", "actual_spend", F.greatest(forecast, F.lit(0.0)).alias("predicted_spend")
     )
 
 

@@ -4,7 +4,7 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -33,7 +33,7 @@ def without_future(source_of, sample):
 @pytest.fixture(scope="module")
 def newcomer(source_of):
     """A single order, too recent to learn anything from."""
-    return source_of(src_orders=[(1, 1, "F", 5, datetime(2023, 12, 1).date())], src_lineitem=[(1, 1, 1, 1)])
+    return source_of(src_orders=[(1, 1, "F", 5, date(2023, 12, 1))], src_lineitem=[(1, 1, 1, 1)])
 
 
 def area_under_curve(scores, outcomes):
@@ -91,6 +91,14 @@ def test_the_spend_forecast_beats_the_mean_and_ignores_the_future(spark, sample,
     assert blind["predicted_spend"].to_numpy() == pytest.approx(scored["predicted_spend"].to_numpy(), abs=1e-6)
 
 
+def test_a_huge_steady_account_is_forecast_to_stay_steady(spark, sample, source_of):
+    days = [date(2023, 12, 31) - timedelta(number // 40) for number in range(40_000)]
+    steady = [(-number, -1, "F", 100, day) for number, day in enumerate(days)]
+    forecast = outlook.customer_spend_forecast(spark, source_of(src_orders=query(sample, "FROM src_orders") + steady))
+    account = forecast.where("customer_key = -1").first()
+    assert account.predicted_spend == pytest.approx(float(account.past_spend), rel=0.03)
+
+
 @pytest.mark.parametrize("tables", ["awkward", "newcomer", "empty"])
 def test_every_customer_is_scored_however_little_there_is_to_learn_from(request, spark, tables):
     folder = request.getfixturevalue(tables)
