@@ -73,6 +73,7 @@ def _reader(annotation: Any) -> Callable[[str], Any]:
             return None
         return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
 
+    value.__name__ = kind.__name__
     return value
 
 
@@ -94,7 +95,7 @@ def _add_job_command(commands: argparse._SubParsersAction, name: str, job: Job)
     )
     command.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many rows to print (default: 10)")
     command.add_argument("--output", metavar="FOLDER", help="also write the whole result to a new Parquet folder")
-    command.add_argument("--enforce", action="store_true", help="fail if a row of a check report has not passed")
+    command.add_argument("--enforce", action="store_true", help="fail on a failed check, or on any listed offender")
     for option in _options(job):
         is_required = option.default is option.empty
         command.add_argument(
@@ -128,8 +129,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     elif arguments.enforce:
         result = stage(result)
     result.show(arguments.show, truncate=40)
-    if arguments.enforce and "passed" in result.columns:
-        enforce(result.where("NOT passed").limit(_MAX_FAILURES))
+    if arguments.enforce:
+        # A result without verdicts, such as that of check_order_totals, lists only offenders.
+        report = result if "passed" in result.columns else result.selectExpr("*", "false AS passed")
+        enforce(report.where("NOT passed").limit(_MAX_FAILURES))
 
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -20,6 +20,9 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path_class(self.path))
+
     def uri(self) -> str:
         """The path in full, the same however it was written."""
         return self._fs.makeQualified(self._path_class(self.path)).toString()

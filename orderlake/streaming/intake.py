@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.incremental import in_periods, time_cuts, time_span
@@ -34,13 +35,17 @@ _DEFAULT_BATCH_BYTES = 1024**4
 
 
 def _arriving_rows(spark: SparkSession, folder: Folder, role: str) -> DataFrame:
-    reader = spark.readStream.schema(_ARRIVING[role][0]).options(
+    schema, _ = _ARRIVING[role]
+    reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True,
         maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)),
         # By default Spark would ignore a late file that was written a week before the newest one.
         maxFileAge="36500d",
     )
-    return standard_names(reader.parquet(folder.path), role)
+    # A file of another kind would be read as rows of nulls, so a missing key stops the batch before it commits.
+    key = schema.names[0]
+    complaint = F.raise_error(F.concat(F.lit(f"rows without {key} in "), "_metadata.file_path"))
+    return standard_names(reader.parquet(folder.path).withColumn(key, F.coalesce(key, complaint)), role)
 
 
 def take_in(
@@ -54,9 +59,12 @@ def take_in(
     """Pass the Parquet files under `<landing>/<role>` that the job has not seen to `apply`, then return.
 
     Only the bronze `columns` are read. Whatever `apply` writes to the draft is committed as one batch.
-    Progress is kept per landing folder, so a job can be backfilled from one and then follow another.
+    Progress is kept per landing folder, so a job can be backfilled from one and then follow another. A file
+    with rows that lack their key fails every call until it is corrected or taken out of the folder.
     """
     spark = warehouse.spark
+    if not Folder(spark, landing).exists():
+        raise FileNotFoundError(f"there is no landing folder {landing}")
     folder, checkpoints = Folder(spark, f"{landing}/{role}"), Folder(spark, f"{warehouse.root}/streams")
     stream = f"{job}-{role}-{hashlib.sha256(folder.uri().encode()).hexdigest()[:12]}"
     last_batch = f"{stream}.last_batch"

@@ -22,6 +22,10 @@ def test_a_failed_check_sets_the_exit_status_only_when_enforced(spark, tiny, cap
     assert main([*check, "--enforce", "--max-age-hours", "9000"]) == 0
 
 
+def test_enforcing_a_list_of_offenders_fails_on_any_row(spark, tiny, empty):
+    assert [main(["check_order_totals", "--source", source, "--enforce"]) for source in (tiny, empty)] == [1, 0]
+
+
 def test_ad_hoc_sql_can_be_written_out(spark, tiny, tmp_path):
     output = str(tmp_path / "regions")
     assert main(["ad_hoc_sql", "--source", tiny, "--query", "SELECT r_name FROM src_region", "--output", output]) == 0

@@ -22,7 +22,9 @@ from tests.support import assert_matches_sql, assert_rows, settings, stop_on_cal
 
 @pytest.fixture
 def landing(tmp_path):
-    return str(tmp_path / "landing")
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    return str(folder)
 
 
 @pytest.fixture
@@ -126,6 +128,26 @@ def test_a_stream_whose_checkpoint_is_lost_stops_rather_than_skipping_files(
         intake.take_in(Warehouse(spark, str(restored)), "copy", "lineitem", landing, lambda draft, rows: None)
 
 
+def test_a_file_of_another_kind_holds_up_the_job_until_it_is_taken_out(
+    spark, awkward, warehouse, landing, deliver, copy_lines
+):
+    for third in range(3):
+        deliver("lineitem", third)
+    stray = Path(shutil.copy(f"{awkward}/src_orders.parquet", f"{landing}/lineitem"))
+    with pytest.raises(StreamingQueryException, match="rows without l_orderkey in .*src_orders.parquet"):
+        copy_lines()
+    assert "copy" not in warehouse.snapshot()
+    stray.unlink()
+    copy_lines()
+    assert_rows(warehouse.read("copy"), Source(awkward).read(spark, "lineitem"))
+
+
+def test_a_mistyped_landing_folder_publishes_nothing(spark, awkward, warehouse, landing):
+    with pytest.raises(FileNotFoundError):
+        refresh.scheduled_refresh(spark, awkward, warehouse.root, landing + "-typo")
+    assert PUBLISHED_TABLE not in warehouse.snapshot()
+
+
 def test_a_repeated_backfill_adds_nothing_even_with_other_deliveries(spark, awkward, warehouse):
     job = shipments.stream_order_line_match
     job(spark, awkward, warehouse.root, deliveries=2)
