@@ -1,11 +1,11 @@
 """Every job that has a plain SQL definition returns exactly what that SQL returns."""
 
+import inspect
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-import orderlake
 from orderlake.cli import jobs
 from orderlake.definitions import sql_definition
 from tests.support import assert_matches_sql, started_together
@@ -34,4 +34,5 @@ def test_job_matches_its_definition(comparisons, name):
 
 
 def test_every_sql_file_belongs_to_a_job():
-    assert {path.stem for path in Path(orderlake.__file__).parent.rglob("*.sql")} == set(DEFINED)
+    packages = {Path(inspect.getfile(job)).parent for job in jobs().values()}
+    assert {path.stem for package in packages for path in package.glob("*.sql")} == set(DEFINED)
