@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` file, with the library asked only once about each word of a task."""
+"""Token ids from a `tokenizers` file, with the library asked only once about each word."""
 
 import json
 from itertools import chain
@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from orderlake.llm.arrays import ArrowColumn, bytes_of, offsets_of, pack, ranges
+from orderlake.llm.arrays import ArrowColumn, bytes_of, offsets_of, pack, unpack
 
 _REMEMBERED_CHUNKS = 1_000_000
 _CHUNKS_PER_CALL = 64
@@ -30,18 +30,15 @@ def _splits_before_spaces(definition: dict) -> bool:
 
 def _cuts(data: np.ndarray) -> np.ndarray:
     """For each offset into UTF-8 bytes, whether a space stands there after a character that is surely no space."""
-    spaces = np.flatnonzero(data == 0x20)
-    behind = np.concatenate([np.zeros(3, np.uint8), data])
-    last, second, third = behind[spaces + 2], behind[spaces + 1], behind[spaces]
+    padded = np.pad(data, (3, 1))
+    third, second, last = padded[:-3], padded[1:-2], padded[2:-1]
     # The white space outside ASCII begins with one of the bytes C2, E1, E2 and E3.
     is_visible = (
         ((last > 0x20) & (last < 0x80))
         | ((second > 0xC2) & (second < 0xE0))
         | ((third == 0xE0) | ((third > 0xE3) & (third < 0xF0)))
     )
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[is_visible]] = True
-    return is_cut
+    return is_visible & (padded[3:] == 0x20)
 
 
 class Encoder:
@@ -65,8 +62,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.binary())
-        self._ids, self._id_offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._chunks = self._chunk_ids = pa.array([], pa.binary())
 
     def _ask_library(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = pack(data, offsets).cast(pa.string()).to_pylist()
@@ -79,16 +75,16 @@ class Encoder:
         starts_call = ~_cuts(data)[offsets]
         starts_call[::_CHUNKS_PER_CALL] = True
         ids, _ = self._ask_library(data, offsets[starts_call])
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
-        self._id_offsets = np.concatenate([self._id_offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        self._chunk_ids = pa.concat_arrays([self._chunk_ids, pack(ids, id_offsets)])
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
 
     def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets by text."""
         data, text_offsets = bytes_of(texts)
         if not self._can_cut:
             return self._ask_library(data, text_offsets)
-        if len(self._chunks) > _REMEMBERED_CHUNKS or len(self._ids) > 8 * _REMEMBERED_CHUNKS:
+        if len(self._chunks) > _REMEMBERED_CHUNKS or self._chunks.nbytes > 24 * _REMEMBERED_CHUNKS:
             self._forget()
         is_cut = _cuts(data)
         is_cut[text_offsets] = True
@@ -96,9 +92,6 @@ class Encoder:
         # Known chunks come first, so they keep their numbers and the new ones follow.
         known = len(self._chunks)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._chunks, pack(data, chunk_offsets)]))
-        self._chunks = numbered.dictionary
-        self._learn(self._chunks[known:])
-        chunks = numbered.indices.to_numpy()[known:]
-        firsts = self._id_offsets[chunks]
-        lengths = self._id_offsets[chunks + 1] - firsts
-        return self._ids[ranges(firsts, lengths)], offsets_of(lengths)[np.searchsorted(chunk_offsets, text_offsets)]
+        self._learn(numbered.dictionary[known:])
+        ids, id_offsets = unpack(self._chunk_ids.take(numbered.indices[known:]), np.uint32)
+        return ids, id_offsets[np.searchsorted(chunk_offsets, text_offsets)]

@@ -42,13 +42,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 1024,
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in in_slices(batches, "text", 2 * SLICE_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            # Kept with a worker's copy of the broadcast, the encoder remembers words from one task to the next.
+            if "encoder" not in shipped.value:
+                shipped.value["encoder"] = Encoder(shipped.value["definition"])
+            ids, offsets = shipped.value["encoder"].encode(batch["text"])
             doc_tokens = np.diff(offsets) + 1
             rows, buckets = decompose(doc_tokens, max_length)
             piece_offsets = offsets_of(1 << buckets)
