@@ -36,6 +36,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def seniority() -> Column:
+    """Orders rows that have the two fields of a `document_key`: by id, with null last, and then by hash."""
+    return F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "text_hash")
+
+
 def boxed(docs: DataFrame, **beside: Column) -> DataFrame:
     """Each whole row as the struct `row`, so that working columns can stand beside it without a clash of names."""
     return docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in beside.items()])
