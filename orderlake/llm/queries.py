@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.documents import read_table, tokenizer_path
 from orderlake.llm.exact_dedup import find_exact_duplicates
+from orderlake.llm.jaccard_join import near_duplicate_groups
+from orderlake.llm.line_dedup import remove_repeated_lines
+from orderlake.llm.lm_scoring import score_documents
+from orderlake.llm.mixing import cyclic_weights, mix_sources
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.quality_model import train_quality_model
 from orderlake.llm.quality_rules import assess_quality
 from orderlake.llm.substring_dedup import remove_repeated_passages
 from orderlake.llm.token_counts import count_tokens
 
+SOURCE_WEIGHTS = (1, 2, 3)
 _CONTEXT_TOKENS = 4096
 
 
@@ -29,6 +34,29 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_manifest(read_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where two documents link if they share 85% of their four-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, percent=85)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
+    return mix_sources(read_table(spark, folder, "documents"), cyclic_weights(SOURCE_WEIGHTS)).usage()
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of lines that occur earlier in the corpus."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
+    digests = {"n_removed": F.size("removed_lines").cast("long"), "kept_sha256": F.sha2("text", 256)}
+    return cleaned.withColumns(digests).drop("text", "removed_lines")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model that is trained on nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur more than once."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
