@@ -1,6 +1,7 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +11,19 @@ from orderlake.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="orderlake-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
