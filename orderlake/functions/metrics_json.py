@@ -22,7 +22,7 @@ def metrics_from_json(text: Column) -> Column:
 
     Null for anything but one whole JSON object, so that corrupt text cannot pass for an empty one.
     """
-    return _evaluated_once(_members(text), _numeric_members)
+    return _evaluated_once(_members(text), lambda members: _numeric_members(members, text))
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -43,10 +43,16 @@ def _members(text: Column) -> Column:
     )
 
 
-def _numeric_members(members: Column) -> Column:
+def _has_overflowed(member: Column, position: Column, text: Column) -> Column:
+    """A string can read the same as an overflowed number, but not once the escapes in the text are blanked out."""
+    unescaped = F.get(_members(F.regexp_replace(text, r"\\.", "_")), position)
+    return member["value"].isin(_OVERFLOWED) & unescaped["value"].isin(_OVERFLOWED)
+
+
+def _numeric_members(members: Column, text: Column) -> Column:
     def is_final_number(member: Column, position: Column) -> Column:
         later_names = F.slice(members["key"], position + 2, F.size(members))
-        is_number = member["value"].rlike(_NUMBER) | member["value"].isin(_OVERFLOWED)
+        is_number = member["value"].rlike(_NUMBER) | _has_overflowed(member, position, text)
         return is_number & ~F.array_contains(later_names, member["key"])
 
     numbers = F.map_from_entries(F.filter(members, is_final_number))

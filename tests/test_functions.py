@@ -94,6 +94,7 @@ def test_only_top_level_numbers_of_a_whole_json_object_are_metrics(spark):
     cases = [
         ("{}", {}),
         ('{"a": -1e999, "b": "1e999", "c": "Infinity"}', {"a": float("-inf"), "b": float("inf")}),
+        (r'{"a": "\"Infinity\"", "b": "\u0022-Infinity\u0022", "c\\": 1e999}', {"c\\": float("inf")}),
         ('{"a": 1, "A": "2.5", "": -1e2}', {"a": 1.0, "A": 2.5, "": -100.0}),
         ('{"a": 1, "a": 2, "b": 3, "b": null}', {"a": 2.0}),
         ('{"a": true, "b": [1], "c": {"d": 1}, "e": "1 ", "f": "NaN", "g": "01", "h": "1d"}', {}),
