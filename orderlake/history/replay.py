@@ -1,14 +1,13 @@
 """Replaying a history through the publishing gate, where a refused run does not move the baseline.
 
 Each verdict depends on all earlier ones, but only through one value: the current baseline. The history is
-therefore cut into consecutive slices that are replayed in parallel, each from a few baselines that it is
-likely to inherit. Chaining those outcomes shows which baseline each slice really inherits.
+therefore cut into consecutive slices that are replayed in parallel, each from the baseline that it is likely
+to inherit. Chaining those outcomes shows which guesses were wrong, and only those slices are replayed again.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,60 +18,83 @@ from orderlake.operators.sizes import shuffle_partitions
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.scratch import stage
 
-# Chaining reads one row per slice and baseline, so at most the square of this number in each pass.
+# Every pass settles at least one slice, so this also bounds the passes.
 _MAX_SLICES = 128
 _RUN_COLUMNS = ["run_id", *RUN_METRICS]
+_FIRST_LOOKAHEAD = 16
 
 # A run is its id followed by its metrics. Before the first run there is no baseline.
 Run = tuple[str, float, float]
-Gate = Callable[[Run | None, Run], Run]
+Gate = Callable[[pd.DataFrame, Run | None], np.ndarray]
 
 
 def _gate(threshold: float) -> Gate:
-    """The rule that gives the baseline after a run. It is a closure so that executors need not import it."""
+    """The rule that says which of some ordered runs are accepted. It is a closure so that executors need not import it.
 
-    def is_close(a: float, b: float) -> bool:
-        if a and b:
-            midpoint = (a + b) / 2
-            return midpoint != 0 and abs((a - b) / midpoint) * 100 < threshold
-        return (100 if a or b else 0) < threshold
+    After an accepted run, all are accepted up to the next that drifts from its neighbour, and these places are found
+    at once. So the loop takes a few steps per stretch of refused runs, and none per run.
+    """
+
+    def is_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        with np.errstate(all="ignore"):
+            gaps = np.where((a == 0) | (b == 0), 100.0 * (a != b), np.abs((a - b) / ((a + b) / 2)) * 100)
+        return (gaps < threshold).all(axis=1)
 
-    def next_baseline(baseline: Run | None, run: Run) -> Run:
-        return run if baseline is None or all(map(is_close, run[1:], baseline[1:])) else baseline
+    def accepted(runs: pd.DataFrame, baseline: Run | None) -> np.ndarray:
+        values = runs[RUN_METRICS].to_numpy()
+        drifts = np.append(np.flatnonzero(~is_close(values[1:], values[:-1])) + 1, len(values))
+        verdicts, against = np.zeros(len(values), bool), baseline and np.array(baseline[1:])
+        at, lookahead = 0, _FIRST_LOOKAHEAD
+        while at < len(values):
+            passing = [0] if against is None else np.flatnonzero(is_close(values[at : at + lookahead], against))
+            if len(passing):
+                end = drifts[np.searchsorted(drifts, at + passing[0], side="right")]
+                verdicts[at + passing[0] : end] = True
+                at, lookahead, against = end + 1, _FIRST_LOOKAHEAD, values[end - 1]
+            else:
+                at, lookahead = at + lookahead, 2 * lookahead
+        return verdicts
 
-    return next_baseline
+    return accepted
 
 
-def _outcomes(sliced: DataFrame, gate: Gate, baselines: list[Run | None]) -> dict[tuple[int, Run | None], Run]:
-    """For each slice and each of the baselines, the baseline that the slice would hand on."""
+def _outcomes(sliced: DataFrame, gate: Gate, trials: dict[int, list[Run | None]]) -> dict[tuple[int, Run | None], Run]:
+    """For some slices and each one's own baselines to try, the baseline that the slice would hand on."""
 
     def replay_from_each(rows: pd.DataFrame) -> pd.DataFrame:
-        runs = sorted(rows[_RUN_COLUMNS].itertuples(index=False, name=None))
-        ends = [reduce(gate, runs, baseline) for baseline in baselines]
-        return pd.DataFrame([(rows["slice"].iloc[0], start, *end) for start, end in enumerate(ends)])
+        number, runs, ends = rows["slice"].iloc[0], rows[_RUN_COLUMNS].sort_values("run_id"), []
+        for trial, baseline in enumerate(trials[number]):
+            passed = runs[gate(runs, baseline)]
+            ends.append((number, trial, *(passed.iloc[-1] if len(passed) else baseline)))
+        return pd.DataFrame(ends)
 
-    schema = "slice int, start int, run_id string, items double, value double"
-    found = sliced.groupBy("slice").applyInPandas(replay_from_each, schema).collect()
-    return {(number, baselines[start]): tuple(end) for number, start, *end in found}
+    schema = "slice int, trial int, run_id string, items double, value double"
+    found = sliced.where(F.col("slice").isin(*trials)).groupBy("slice").applyInPandas(replay_from_each, schema)
+    return {(number, trials[number][trial]): tuple(end) for number, trial, *end in found.collect()}
 
 
-def _inherited_baselines(sliced: DataFrame, gate: Gate) -> dict[int, Run | None]:
+def _inherited_baselines(sliced: DataFrame, gate: Gate, slices: int) -> dict[int, Run | None]:
     """The baseline that each slice starts from.
 
-    Where the chain reaches a baseline that has not been tried, it goes on as if the slice began a new history,
-    and the next pass tries what was met on the way. Every pass settles at least one slice; two or three
-    usually settle all, because replays from different baselines agree from the first run that both accept.
+    Where the chain reaches a slice with a baseline that it has not tried, the slice is unsettled, and the chain goes on
+    as if it began a new history. A baseline that has outlasted a whole slice may outlast more, so the later slices try
+    that one too. Two or three passes usually settle all, as replays agree from the first run that both accept.
     """
     outcomes: dict[tuple[int, Run | None], Run] = {}
-    untried: set[Run | None] = {None}
+    trials: dict[int, list[Run | None]] = {number: [None] for number in range(slices)}
     inherited: dict[int, Run | None] = {}
-    while untried:
-        outcomes |= _outcomes(sliced, gate, list(untried))
-        baseline = None
+    while trials:
+        outcomes |= _outcomes(sliced, gate, trials)
+        trials, baseline, lasting = {}, None, None
         for number in sorted({number for number, _ in outcomes}):
             inherited[number] = baseline
-            baseline = outcomes.get((number, baseline), outcomes[number, None])
-        untried = {baseline for number, baseline in inherited.items() if (number, baseline) not in outcomes}
+            guesses = {baseline, lasting} if trials else {baseline}
+            if untried := [guess for guess in guesses if (number, guess) not in outcomes]:
+                trials[number] = untried
+            handed_on = outcomes.get((number, baseline), outcomes[number, None])
+            if not trials:
+                lasting = baseline if handed_on == baseline else None
+            baseline = handed_on
     return inherited
 
 
@@ -82,13 +104,14 @@ def replay_gate(history: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataF
     ranged = history.repartitionByRange(slices, "run_id")
     sliced = stage(comparable_metrics(ranged).dropna().select(F.spark_partition_id().alias("slice"), *_RUN_COLUMNS))
     gate = _gate(threshold)
-    inherited = _inherited_baselines(sliced, gate)
+    inherited = _inherited_baselines(sliced, gate, slices)
 
     def give_verdicts(rows: pd.DataFrame) -> pd.DataFrame:
-        runs = sorted(rows[_RUN_COLUMNS].itertuples(index=False, name=None))
-        baselines = list(accumulate([inherited[rows["slice"].iloc[0]], *runs], gate))
-        steps = zip(runs, baselines, baselines[1:])
-        return pd.DataFrame([(run[0], before[0] if before else None, after is run) for run, before, after in steps])
+        runs, baseline = rows.sort_values("run_id"), inherited[rows["slice"].iloc[0]]
+        accepted = gate(runs, baseline)
+        baseline_ids = np.array([baseline and baseline[0], *runs["run_id"][accepted]], object)
+        verdicts = {"baseline_run_id": baseline_ids[np.cumsum(accepted) - accepted], "accepted": accepted}
+        return runs[["run_id"]].assign(**verdicts)
 
     schema = "run_id string, baseline_run_id string, accepted boolean"
     return sliced.groupBy("slice").applyInPandas(give_verdicts, schema)
