@@ -19,7 +19,7 @@ KEY_COLUMN_CANDIDATES = {
     "partsupp": ["ps_partkey", "ps_suppkey", "ps_availqty"],
 }
 
-# An estimate rules a set out only if it falls short by this many standard errors.
+# A set looks hopeless if its estimate falls short by this many standard errors.
 _SAFETY_MARGIN = 8
 _SKETCH_SIZE_LOG2 = 14
 
@@ -37,19 +37,27 @@ def _contains_any(columns: ColumnSet, others: Iterable[ColumnSet]) -> bool:
 def minimal_near_keys(df: DataFrame, candidates: Sequence[str], min_share: float) -> tuple[dict[ColumnSet, int], int]:
     """The smallest sets whose distinct combinations reach `min_share` of the rows, with their counts; and the rows.
 
-    Counting all 2^n sets exactly would shuffle the table that many times. One scan with sketches rules out the
-    hopeless ones. The rest are counted exactly, smallest first, and a set that qualifies rules out its supersets.
+    Counting all 2^n sets exactly would shuffle the table that many times. One scan with sketches shows which look
+    hopeless; the largest of those are counted exactly, and one that fails rules out its subsets. The rest are counted
+    smallest first, and one that qualifies rules out its supersets. So the sketches decide only what is counted.
     """
+
+    def count_each(column_sets: list[ColumnSet]) -> dict[ColumnSet, int]:
+        counts = map_concurrently(df.sparkSession, lambda columns: df.select(*columns).distinct().count(), column_sets)
+        return dict(zip(column_sets, counts))
+
     sets = [columns for size in range(len(candidates)) for columns in combinations(candidates, size + 1)]
     rows, estimates = estimate_combinations(df, sets, _SKETCH_SIZE_LOG2).first()
     needed = rows * Fraction(str(min_share))
     hopeful = needed * (1 - _SAFETY_MARGIN * standard_error(_SKETCH_SIZE_LOG2))
-    undecided = [columns for columns, estimate in zip(sets, estimates) if estimate >= hopeful]
+    hopeless = [columns for columns, estimate in zip(sets, estimates) if estimate < hopeful]
+    largest = [columns for columns in hopeless if not any(set(columns) < set(other) for other in hopeless)]
+    failed = [set(columns) for columns, count in count_each(largest).items() if count < needed]
+    undecided = [columns for columns in sets if not any(set(columns) <= other for other in failed)]
     found: dict[ColumnSet, int] = {}
     while undecided:
         smallest = [columns for columns in undecided if not _contains_any(columns, undecided)]
-        counts = map_concurrently(df.sparkSession, lambda columns: df.select(*columns).distinct().count(), smallest)
-        found |= {columns: count for columns, count in zip(smallest, counts) if count >= needed}
+        found |= {columns: count for columns, count in count_each(smallest).items() if count >= needed}
         uncounted = [columns for columns in undecided if columns not in smallest]
         undecided = [columns for columns in uncounted if not _contains_any(columns, found)]
     return found, rows

@@ -104,3 +104,9 @@ def test_grain_discovery(spark, folder, percent):
 def test_a_column_exactly_at_the_share_qualifies_and_one_row_fewer_does_not(spark):
     table = frame(spark, "enough int, short int", [(min(row, 94), min(row, 93)) for row in range(100)])
     assert discovery.minimal_near_keys(table, table.columns, 0.95) == ({("enough",): 95}, 100)
+
+
+def test_a_wrong_estimate_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "_SAFETY_MARGIN", -1000)
+    table = frame(spark, "a int, b int, c int", [(row % 10, row // 10, row % 2) for row in range(100)])
+    assert discovery.minimal_near_keys(table, table.columns, 0.95) == ({("a", "b"): 100}, 100)
