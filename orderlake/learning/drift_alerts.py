@@ -2,12 +2,13 @@
 
 A fixed threshold against the previous run misses small faults, and fires twice for each spike. Here each
 run is compared with a fitted trend and yearly season, in units of the metric's own normal scatter.
+
+The curve has the same form for any history. A ridge penalty holds the season at zero as far as the runs show none.
 """
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,27 +28,28 @@ MAX_SCORE = 4.5
 
 _SECONDS_PER_YEAR = 365.25 * 24 * 3600
 _CYCLES_PER_YEAR = (1, 2)
-# A short history gets a simpler curve, which cannot mistake its noise for a season.
-_RUNS_PER_TERM = 12
+# What is believed before any run is seen, on the logarithmic scale: how large a wave of the season and the scatter
+# are likely to be, and a yearly growth so large that it leaves the trend free.
+_PRIOR_WAVE = 0.03
+_PRIOR_SCATTER = 0.01
+_PRIOR_GROWTH = 1e5
 _FITS = 3
 # Runs further than this many scatters from one fit are left out of the next.
 _TRIM = 3.5
 # The standard deviation of a normal distribution is this many times its median absolute deviation.
 _MAD_TO_SCATTER = 1.4826
-# A metric that never varied must still move by more than a hundredth of a percent to count as moved.
-_MIN_SCATTER = 1e-4
 
 
 def observations(history: DataFrame) -> DataFrame:
-    """One row per run and run metric, with the run's time in `years`. Runs whose id is not a time are left out."""
+    """One row per run and run metric, with the run's time in `years`. Either is null where it cannot be read."""
     years = epoch_seconds(parse_run_id(F.col("run_id"))) / _SECONDS_PER_YEAR
     runs = stored_metrics(history).withColumn("years", years)
-    return runs.unpivot(["run_id", "years"], RUN_METRICS, "metric", "metric_value").dropna()
+    return runs.unpivot(["run_id", "years"], RUN_METRICS, "metric", "metric_value")
 
 
-def _terms() -> list[Column]:
+def _terms(origin: float) -> list[Column]:
     waves = [wave(F.col("years") * (2 * math.pi * cycles)) for cycles in _CYCLES_PER_YEAR for wave in (F.sin, F.cos)]
-    return [F.col("years"), *waves]
+    return [F.lit(1.0), F.col("years") - origin, *waves]
 
 
 def _level() -> Column:
@@ -56,32 +58,37 @@ def _level() -> Column:
 
 
 def _expected_level(curve: dict) -> Column:
-    return sum((term * slope for term, slope in zip(_terms(), curve["slopes"])), F.lit(curve["intercept"]))
+    return sum(term * factor for term, factor in zip(_terms(curve["origin"]), curve["factors"]))
+
 
+def _with_scatter(rows: DataFrame, origin: float, factors: list[float], freedom: float) -> dict:
+    """A curve with the scatter of the runs around it. The prior counts as one run, and the fit has used up some."""
+    curve = {"origin": origin, "factors": factors}
+    runs, deviation = rows.agg(F.count("*"), F.percentile_approx(F.abs(_level() - _expected_level(curve)), 0.5)).first()
+    variance = (_PRIOR_SCATTER**2 + runs * (_MAD_TO_SCATTER * deviation) ** 2) / (1 + runs - freedom)
+    return {**curve, "scatter": math.sqrt(variance)}
 
-def _median(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.percentile_approx(value, 0.5)).first()[0]
+
+def _refit(rows: DataFrame, curve: dict) -> dict:
+    """Ridge regression on the runs that lie near a curve. Only the sums of their products leave the executors."""
+    terms = _terms(curve["origin"])
+    normal = rows.where(F.abs(_level() - _expected_level(curve)) <= _TRIM * curve["scatter"])
+    sums = normal.agg(*[F.sum(one * other) for one in [*terms, _level()] for other in terms]).first()
+    *products, moments = np.reshape(sums, (-1, len(terms)))
+    priors = np.array([math.inf, _PRIOR_GROWTH, *[_PRIOR_WAVE] * (len(terms) - 2)])
+    inverse = np.linalg.inv(products + np.diag((curve["scatter"] / priors) ** 2))
+    return _with_scatter(rows, curve["origin"], (inverse @ moments).tolist(), freedom=np.trace(inverse @ products))
 
 
 def _fit_curve(rows: DataFrame) -> dict | None:
     """Fit one metric by trimmed least squares, starting from its median, so that faulty runs do not bend the curve."""
-    rows = rows.where(finite(F.col("metric_value")).isNotNull())
-    runs = rows.count()
-    if not runs:
+    rows = rows.where(finite(F.col("metric_value")).isNotNull() & F.col("years").isNotNull())
+    origin, median = rows.agg(F.percentile_approx("years", 0.5), F.percentile_approx(_level(), 0.5)).first()
+    if origin is None:
         return None
-    terms = _terms()[: runs // _RUNS_PER_TERM]
-
-    def with_scatter(intercept: float, slopes: list[float]) -> dict:
-        curve = {"intercept": intercept, "slopes": slopes}
-        deviation = _median(rows, F.abs(_level() - _expected_level(curve)))
-        return {**curve, "scatter": max(_MAD_TO_SCATTER * deviation, _MIN_SCATTER)}
-
-    curve = with_scatter(_median(rows, _level()), [])
-    for _ in range(_FITS if terms else 0):
-        normal = rows.where(F.abs(_level() - _expected_level(curve)) <= _TRIM * curve["scatter"])
-        examples = normal.select(array_to_vector(F.array(*terms)).alias("features"), _level().alias("label"))
-        fitted = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
-        curve = with_scatter(fitted.intercept, fitted.coefficients.toArray().tolist())
+    curve = _with_scatter(rows, origin, [median], freedom=1)
+    for _ in range(_FITS):
+        curve = _refit(rows, curve)
     return curve
 
 
@@ -94,7 +101,10 @@ def train_drift_model(warehouse: Warehouse, observed: DataFrame) -> None:
 
 
 def score_runs(warehouse: Warehouse, observed: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
-    """Rate `observations`, old or new, by the stored curves. `score` is the signed distance in normal scatters."""
+    """Rate `observations`, old or new, by the stored curves. `score` is the signed distance in normal scatters.
+
+    A metric that a run lacks, or a run whose id is no time, has no score and is an alert.
+    """
     level = scatter = F.lit(None).cast("double")
     for metric, curve in warehouse.snapshot().note(DRIFT_MODEL).items():
         level = F.when(F.col("metric") == metric, _expected_level(curve)).otherwise(level)

@@ -4,18 +4,19 @@ Both models learn from earlier cut-offs, whose following six months had ended by
 later order can leak into a prediction. What really happened is returned next to it, for judging the model.
 """
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.learning.registry import load_model, save_model
+from orderlake.functions.times import months_apart
+from orderlake.learning.registry import load_model, model_settings, save_model
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
+from orderlake.sources.schemas import MONEY_TOTAL
 from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import Warehouse
 
@@ -25,37 +26,50 @@ SPEND_MODEL = "spend_model"
 DEFAULT_CUTOFF = date(2023, 12, 31)
 PERIOD_MONTHS = 6
 _PERIOD_DAYS = PERIOD_MONTHS * 365.25 / 12
-_TRAINING_PERIODS = 3
-_STEADY_ORDERS = 300
+REORDER_PERIODS = 3
+STEADY_ORDERS = 300
 _PRIOR_WEIGHT = 1e-6
 
 
-def customer_snapshots(orders: DataFrame, cutoff: date, periods_back: Iterable[int] = (0,)) -> DataFrame:
-    """Each customer's record at the cut-off moved back by so many periods, and their orders in the period after."""
-    steps = F.explode(F.lit(list(periods_back))).alias("periods_back")
-    dated = orders.dropna(subset=["customer_key", "orderdate"]).select("customer_key", "orderdate", "totalprice", steps)
+def customer_snapshots(orders: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer's record at the cut-off and any number of `periods_back`, and their orders in the period after.
 
-    def start_of(period: int) -> Column:
-        return F.add_months(F.date_add(F.lit(cutoff), 1), (period - F.col("periods_back")) * PERIOD_MONTHS)
-
-    def orders_and_spend(name: str, is_included: Column) -> list[Column]:
-        spend = F.coalesce(F.sum(F.when(is_included, F.col("totalprice"))), F.lit(0))
-        return [F.count_if(is_included).alias(f"{name}_orders"), spend.alias(f"{name}_spend")]
+    Orders are totalled per customer and period first. Period 0 is the one that follows the cut-off.
+    """
+    period = F.col("period")
 
-    def is_in(period: int) -> Column:
-        return (F.col("orderdate") >= start_of(period)) & (F.col("orderdate") < start_of(period + 1))
+    def start_of(number: Column) -> Column:
+        return F.add_months(F.date_add(F.lit(cutoff), 1), number * PERIOD_MONTHS)
 
-    is_known = F.col("orderdate") < start_of(0)
-    age = F.when(is_known, F.datediff(start_of(0), "orderdate") - 1)
-    snapshots = dated.groupBy("customer_key", "periods_back").agg(
-        F.min(age).alias("recency_days"),
-        F.max(age).alias("tenure_days"),
-        *orders_and_spend("lifetime", is_known),
-        *orders_and_spend("earlier", is_in(-2)),
-        *orders_and_spend("past", is_in(-1)),
-        *orders_and_spend("actual", is_in(0)),
+    by_month = F.floor(months_apart(start_of(F.lit(0)), F.col("orderdate")) / PERIOD_MONTHS).cast("int")
+    own_period = by_month - (F.col("orderdate") < start_of(by_month)).cast("int")
+    dated = orders.dropna(subset="customer_key").withColumn("period", own_period).where(period <= 0)
+    totals = dated.groupBy("customer_key", "period").agg(
+        F.expr("struct(count(*) AS orders, sum(totalprice) AS spend, min(orderdate) AS first, max(orderdate) AS last)")
     )
-    return snapshots.where("lifetime_orders > 0")
+    in_time = Window.partitionBy("customer_key").orderBy("period")
+    active = totals.toDF("customer_key", "period", "own").withColumn("next", F.lead("period", default=1).over(in_time))
+    quiet_too = active.select("customer_key", "own", F.posexplode(F.sequence(period, F.col("next") - 1)))
+    periods = quiet_too.selectExpr("customer_key", "col AS period", "IF(pos = 0, own, NULL) AS own")
+    last_day = F.date_sub(start_of(period + 1), 1)
+    spans = {
+        "lifetime": lambda total: F.sum(total).over(in_time),
+        "earlier": lambda total: F.lag(total).over(in_time),
+        "past": F.col,
+        "actual": lambda total: F.lead(total).over(in_time),
+    }
+    figures = [
+        F.coalesce(over(f"own.{name}"), F.lit(0)).cast(data_type).alias(f"{span}_{name}")
+        for span, over in spans.items()
+        for name, data_type in (("orders", "long"), ("spend", MONEY_TOTAL))
+    ]
+    return periods.select(
+        "customer_key",
+        (-1 - period).alias("periods_back"),
+        F.datediff(last_day, F.max("own.last").over(in_time)).alias("recency_days"),
+        F.datediff(last_day, F.min("own.first").over(in_time)).alias("tenure_days"),
+        *figures,
+    ).where("periods_back >= 0")
 
 
 def _missed_orders() -> Column:
@@ -85,28 +99,40 @@ def _vector(features: list[Column]) -> Column:
     return array_to_vector(F.array(*features)).alias("features")
 
 
-def _examples(orders: DataFrame, cutoff: date, features: list[Column], label: Column, weight: Column) -> DataFrame:
-    """Training rows from orders through the cut-off only.
+def _past(orders: DataFrame, cutoff: date) -> DataFrame:
+    """The snapshots whose following period had ended by the cut-off, from orders through the cut-off only."""
+    return customer_snapshots(orders.where(F.col("orderdate") <= cutoff), cutoff).where("periods_back > 0")
+
+
+def _present(orders: DataFrame, cutoff: date, features: list[Column]) -> DataFrame:
+    return customer_snapshots(orders, cutoff).where("periods_back = 0").select("*", _vector(features))
+
+
+def _examples(snapshots: DataFrame, features: list[Column], label: Column, weight: Column) -> DataFrame:
+    """Training rows.
 
     A faint prior, with one row for each of the labels 0 and 1, keeps the fit defined for a history that is
     too short or all of one outcome.
     """
-    snapshots = customer_snapshots(orders.where(F.col("orderdate") <= cutoff), cutoff, range(1, _TRAINING_PERIODS + 1))
     observed = snapshots.select(_vector(features), label.cast("double").alias("label"), weight.alias("weight"))
-    labels = orders.sparkSession.range(2, numPartitions=1)
+    labels = snapshots.sparkSession.range(2, numPartitions=1)
     prior = labels.select(_vector([F.lit(0.0)] * len(features)), "id", F.lit(_PRIOR_WEIGHT))
     return stage(observed.union(prior))
 
 
-def train_reorder_model(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> None:
-    examples = _examples(orders, cutoff, _reorder_features(), F.col("actual_orders") > 0, F.lit(1.0))
+def train_reorder_model(
+    warehouse: Warehouse, orders: DataFrame, cutoff: date, training_periods: int | None = REORDER_PERIODS
+) -> None:
+    past = _past(orders, cutoff)
+    recent = past if training_periods is None else past.where(F.col("periods_back") <= training_periods)
+    examples = _examples(recent, _reorder_features(), F.col("actual_orders") > 0, F.lit(1.0))
     learner = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4)
     save_model(warehouse, REORDER_MODEL, learner.fit(examples))
 
 
 def score_reorders(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> DataFrame:
     model = load_model(warehouse, REORDER_MODEL, LogisticRegressionModel)
-    return model.transform(customer_snapshots(orders, cutoff).select("*", _vector(_reorder_features()))).select(
+    return model.transform(_present(orders, cutoff, _reorder_features())).select(
         "customer_key",
         "recency_days",
         (F.col("actual_orders") > 0).alias("reordered"),
@@ -114,38 +140,56 @@ def score_reorders(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> Dat
     )
 
 
-def train_spend_model(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> None:
+def train_spend_model(
+    warehouse: Warehouse, orders: DataFrame, cutoff: date, steady_orders: int = STEADY_ORDERS
+) -> None:
     # Spend varies more the larger it is. Without these weights one huge account would decide the whole fit.
     weight = 1 / (1 + F.col("earlier_orders") + F.col("past_orders"))
-    examples = _examples(orders, cutoff, _spend_features(), F.col("actual_spend"), weight)
+    examples = _examples(_past(orders, cutoff), _spend_features(), F.col("actual_spend"), weight)
     learner = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")
-    save_model(warehouse, SPEND_MODEL, learner.fit(examples))
+    save_model(warehouse, SPEND_MODEL, learner.fit(examples), steady_orders=steady_orders)
 
 
 def score_spend(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> DataFrame:
     model = load_model(warehouse, SPEND_MODEL, LinearRegressionModel)
     # The model learns from ordinary accounts that high spend is partly luck. Thousands of orders are not luck,
     # so the more an account has, the more its own last period counts.
-    steadiness = F.col("past_orders") / (F.col("past_orders") + _STEADY_ORDERS)
+    steadiness = F.col("past_orders") / (F.col("past_orders") + model_settings(warehouse, SPEND_MODEL)["steady_orders"])
     forecast = steadiness * F.col("past_spend") + (1 - steadiness) * F.col("prediction")
-    return model.transform(customer_snapshots(orders, cutoff).select("*", _vector(_spend_features()))).select(
+    return model.transform(_present(orders, cutoff, _spend_features())).select(
         "customer_key", "past_spend", "actual_spend", F.greatest(forecast, F.lit(0.0)).alias("predicted_spend")
     )
 
 
 def reorder_propensity(
-    spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_root: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    training_periods: int | None = REORDER_PERIODS,
 ) -> DataFrame:
-    """Learn and store how likely a customer is to order within six months, and score everyone at the cut-off."""
+    """Learn and store how likely a customer is to order within six months, and score everyone at the cut-off.
+
+    Features cover all orders. Labels come from the last `training_periods` half years, or from all for None, because
+    the share of customers who have left grows over the years and the probabilities should fit the present.
+    """
     orders, warehouse = Model(spark, source).fct_orders, Warehouse(spark, warehouse_root)
-    train_reorder_model(warehouse, orders, cutoff)
+    train_reorder_model(warehouse, orders, cutoff, training_periods)
     return score_reorders(warehouse, orders, cutoff)
 
 
 def customer_spend_forecast(
-    spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_root: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    steady_orders: int = STEADY_ORDERS,
 ) -> DataFrame:
-    """Learn and store what a customer spends in the next six months, and score everyone at the cut-off."""
+    """Learn from every past half year what a customer spends in the next one, and score everyone at the cut-off.
+
+    An account with `steady_orders` in its last half year is forecast half from the model and half from that period.
+    The number is stored with the model.
+    """
     orders, warehouse = Model(spark, source).fct_orders, Warehouse(spark, warehouse_root)
-    train_spend_model(warehouse, orders, cutoff)
+    train_spend_model(warehouse, orders, cutoff, steady_orders)
     return score_spend(warehouse, orders, cutoff)

@@ -1,8 +1,9 @@
 """Product offers from what like-minded customers have bought.
 
 A customer belongs to the circle of each of their few favourite products, and to the circle of everyone. The
-model ranks the products of each circle by the share of its members who bought them. Both learning and scoring
-grow with the number of purchases; no customer is ever compared with all products or all other customers.
+model ranks the products of each circle by the share of its members who bought them. A product's score for
+a customer is the sum of these shares over the customer's circles. The best are found exactly, by reading the
+rankings only until nothing further down could beat them (Fagin's threshold algorithm).
 """
 
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.learning.outlook import DEFAULT_CUTOFF
 from orderlake.marts.products import purchases
-from orderlake.operators.frames import count_up
+from orderlake.operators.frames import count_up, union_all
 from orderlake.operators.joins import balanced_join
 from orderlake.operators.ordered import SumBefore, scan_in_order, top_per_group
 from orderlake.plans.model import Model
@@ -22,21 +23,23 @@ from orderlake.sources.warehouse import Warehouse
 
 RANKINGS_TABLE = "circle_product_rankings"
 
-_FAVOURITES = 3
+FAVOURITES = 3
 # Affinities are whole numbers, so that their sums do not depend on the order of rows.
 _AFFINITY_UNITS = 1e12
 # Products with equally many buyers are ranked in this many separate slices.
 _TIE_SLICES = 256
 # Rankings are joined to their readers in pages of this many products.
 _PAGE_SIZE = 32
+# Customers whose offers are not yet certain read this many times as deep in the next pass.
+_DEEPENING = 4
 
 
-def circles(bought: DataFrame) -> DataFrame:
+def circles(bought: DataFrame, favourites: int = FAVOURITES) -> DataFrame:
     """One row per customer and `circle`, a favourite product or null for everyone, with their `products_bought`."""
     # Ties are broken by a hash, so that low product keys do not become everybody's favourite.
     most_ordered = [F.desc("order_count"), F.xxhash64("customer_key", "partkey"), "partkey"]
-    favourites = top_per_group(bought, "customer_key", most_ordered, _FAVOURITES, "position")
-    listed = favourites.groupBy("customer_key").agg(F.collect_list("partkey").alias("favourites"))
+    liked = top_per_group(bought, "customer_key", most_ordered, favourites, "position")
+    listed = liked.groupBy("customer_key").agg(F.collect_list("partkey").alias("favourites"))
     counted = listed.join(bought.groupBy("customer_key").agg(F.count("*").alias("products_bought")), "customer_key")
     circle = F.explode(F.array_append("favourites", F.lit(None)))
     return counted.select("customer_key", "products_bought", circle.alias("circle"))
@@ -58,20 +61,41 @@ def learn_rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
     return ranked.select("circle", (F.col("ahead") + 1).alias("position"), "partkey", "affinity")
 
 
+def _best_on_pages(rankings: DataFrame, bought: DataFrame, readers: DataFrame, offers: int) -> DataFrame:
+    """The best new products on the first `pages` of each reader's rankings, scored over all the reader's circles."""
+    paged = rankings.withColumn("page", F.ceil(F.col("position") / _PAGE_SIZE))
+    wanted = count_up(readers, F.col("pages"), "page")
+    seen = balanced_join(wanted, paged, ["circle", "page"], "inner", nulls_match=True)
+    candidates = seen.select("customer_key", "partkey").distinct().join(bought, ["customer_key", "partkey"], "anti")
+    asked = stage(candidates.join(readers.select("customer_key", "circle"), "customer_key"))
+    rated = balanced_join(asked, rankings, ["circle", "partkey"], "inner", nulls_match=True)
+    scores = rated.groupBy("customer_key", "partkey").agg(F.sum("affinity").alias("score"))
+    return top_per_group(scores, "customer_key", [F.desc("score"), "partkey"], offers, "offer_rank")
+
+
+def _uncertain(rankings: DataFrame, readers: DataFrame, best: DataFrame) -> DataFrame:
+    """The customers for whom a product that comes next in all their rankings would beat one of the `best`."""
+    next_places = readers.withColumn("position", F.col("pages") * _PAGE_SIZE + 1)
+    unread = balanced_join(next_places, rankings, ["circle", "position"], "inner", nulls_match=True)
+    ceilings = unread.groupBy("customer_key").agg(F.sum("affinity").alias("ceiling"))
+    weakest = best.groupBy("customer_key").agg(F.min("score").alias("score"))
+    return ceilings.join(weakest, "customer_key").where("ceiling > score").select("customer_key")
+
+
 def recommend(rankings: DataFrame, bought: DataFrame, members: DataFrame, offers: int) -> DataFrame:
     """The products that each customer has not bought and that their circles favour most.
 
-    Each ranking is read as deep as the customer's purchases plus the offers. The ranking of everyone holds all
-    products, so that depth is sure to yield a full set of offers, or every product that is left to offer.
+    The first pass reads each ranking as deep as the customer's purchases plus the offers. The ranking of everyone holds
+    all products, so that is sure to yield a full set of offers, or every product that is left to offer.
     """
-    depth = F.col("products_bought") + offers
-    wanted = count_up(members, F.ceil(depth / _PAGE_SIZE), "page")
-    paged = rankings.withColumn("page", F.ceil(F.col("position") / _PAGE_SIZE))
-    seen = balanced_join(wanted, paged, ["circle", "page"], "inner", nulls_match=True).where(F.col("position") <= depth)
-    scores = seen.groupBy("customer_key", "partkey").agg(F.sum("affinity").alias("score"))
-    new = scores.join(bought, ["customer_key", "partkey"], "anti")
-    best = top_per_group(new, "customer_key", [F.desc("score"), "partkey"], offers, "offer_rank")
-    return best.select("customer_key", "offer_rank", "partkey")
+    readers = members.withColumn("pages", F.ceil((F.col("products_bought") + offers) / _PAGE_SIZE))
+    settled = []
+    while not settled or not readers.isEmpty():
+        best = stage(_best_on_pages(rankings, bought, readers, offers))
+        going_on = readers.join(_uncertain(rankings, readers, best), "customer_key", "semi")
+        readers = stage(going_on.withColumn("pages", F.col("pages") * _DEEPENING))
+        settled.append(best.join(readers, "customer_key", "anti"))
+    return union_all(settled).select("customer_key", "offer_rank", "partkey")
 
 
 def product_recommendations(
@@ -80,11 +104,15 @@ def product_recommendations(
     warehouse_root: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     offers: int = 10,
+    favourites: int = FAVOURITES,
 ) -> DataFrame:
-    """Learn and store the rankings from purchases through the cut-off, and pick new products for each buyer."""
+    """Learn and store the rankings from purchases through the cut-off, and pick new products for each buyer.
+
+    A customer belongs to the circles of their `favourites` most ordered products.
+    """
     model = Model(spark, source, "orders", "lineitem")
     known_orders = model.fct_orders.where(F.col("orderdate") <= cutoff)
     bought = stage(purchases(known_orders, model.fct_lineitem).drop("list_value"))
-    members = stage(circles(bought))
+    members = stage(circles(bought, favourites))
     rankings = Warehouse(spark, warehouse_root).replace(RANKINGS_TABLE, learn_rankings(bought, members))
     return recommend(rankings, bought, members, offers)

@@ -9,9 +9,15 @@ from orderlake.sources.warehouse import Warehouse
 Stored = TypeVar("Stored", bound=MLReadable)
 
 
-def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
+def save_model(warehouse: Warehouse, name: str, model: MLWritable, **settings: float) -> None:
+    """Store a model together with any `settings` that its scores depend on."""
     with warehouse.change() as draft:
         model.save(draft.new_folder(name))
+        draft.set_note(f"{name}.settings", settings)
+
+
+def model_settings(warehouse: Warehouse, name: str) -> dict[str, float]:
+    return warehouse.snapshot().note(f"{name}.settings")
 
 
 def load_model(warehouse: Warehouse, name: str, model_class: type[Stored]) -> Stored:

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -164,3 +165,37 @@ def test_a_short_or_constant_history_raises_no_alert(spark, source_of, days):
     history = [(f"2024-01-{day + 1:02}-00-00", json.dumps(dict(zip(RUN_METRICS, [0, 7])))) for day in range(days)]
     scored = drift_alerts.learned_drift_alerts(spark, source_of(run_metadata=history))
     assert [row.is_alert for row in scored.collect()] == [False] * 2 * days
+
+
+@pytest.mark.parametrize("runs, minutes_apart", [(11, 1440), (12, 1440), (30, 20_000), (60, 1)])
+def test_a_spike_and_unreadable_runs_are_flagged_at_any_length_of_history(spark, source_of, runs, minutes_apart):
+    chance = random.Random(runs)
+    ids = [f"{datetime(2020, 1, 1) + timedelta(minutes=minutes_apart * at):%Y-%m-%d-%H-%M}" for at in range(runs + 3)]
+    # Runs made up for this test: 3% growth per run with one spike of 20%, and then three that hold no metrics.
+    levels = [1000 * 1.03**at * chance.gauss(1, 0.002) * (1.2 if at == 6 else 1) for at in range(runs)]
+    payloads = [*(json.dumps(dict.fromkeys(RUN_METRICS, level)) for level in levels), None, "{}", '{"cut off']
+    scored = drift_alerts.learned_drift_alerts(spark, source_of(run_metadata=list(zip(ids, payloads)))).collect()
+    assert len(scored) == 2 * len(ids)
+    assert sorted(row.run_id for row in scored if row.is_alert) == sorted(2 * [ids[6], *ids[runs:]])
+
+
+def test_offers_are_the_best_by_their_score_over_all_circles(spark, tiny, warehouse, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PAGE_SIZE", 1)
+    recommend = Mock(wraps=recommendations.recommend)
+    monkeypatch.setattr(recommendations, "recommend", recommend)
+    offers = recommendations.product_recommendations(spark, tiny, warehouse.root).collect()
+    rankings, _, members, _ = recommend.call_args.args
+    scores, ranked = defaultdict(Counter), rankings.collect()
+    for member in members.collect():
+        scores[member.customer_key].update({row.partkey: row.affinity for row in ranked if row.circle == member.circle})
+    for customer, own in bought_by_customer(tiny, "<= '2023-12-31'").items():
+        best = [score for part, score in scores[customer].most_common() if part not in own][:10]
+        assert [scores[customer][part] for key, _, part in sorted(offers) if key == customer] == best
+
+
+def test_snapshots_reach_back_to_a_customers_first_period_and_cover_quiet_ones(spark):
+    orders = [(1, date(2021, 3, 15), 10), (1, date(2021, 3, 16), 20), (1, date(2022, 9, 15), 40)]
+    table = frame(spark, "customer_key long, orderdate date, totalprice decimal(15,2)", orders)
+    snapshots = outlook.customer_snapshots(table, date(2022, 3, 15)).orderBy("periods_back")
+    figures = snapshots.select("recency_days", "lifetime_orders", "earlier_spend", "past_spend", "actual_spend")
+    assert figures.collect() == [(364, 2, 20, 0, 40), (183, 2, 10, 20, 0), (0, 1, 0, 10, 20)]
