@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.changes.feeds import is_delete, winning_changes
-from orderlake.functions.times import epoch_hours
 from orderlake.operators.joins import balanced_join
-from orderlake.operators.ordered import Next, Previous, SumBefore, as_of_join, scan_in_order
+from orderlake.operators.ordered import Next, Previous, SumBefore, as_of_join, scan_in_order, time_slice
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.scratch import stage
@@ -30,7 +29,7 @@ def _changed_states(changes: DataFrame) -> DataFrame:
 
 def _numbered_versions(states: DataFrame) -> DataFrame:
     """The states that differ from the one before, each with the number of `earlier_versions` and its `valid_to`."""
-    timeline = ("customer_key", ["changed_at"], epoch_hours(F.col("changed_at")))
+    timeline = ("customer_key", ["changed_at"], time_slice(F.col("changed_at")))
     compared = scan_in_order(states, *timeline, previous=Previous(F.col("state")))
     turning_points = stage(compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous"))
     numbered = scan_in_order(
@@ -74,7 +73,8 @@ def with_customer_as_of(order_changes: DataFrame, customers: DataFrame, customer
     """Each order insert or update, once, with its customer's attributes at the moment that it happened."""
     columns = ["feed_id", "order_key", "customer_key", "changed_at"]
     events = order_changes.where(~is_delete()).select(*columns).distinct()
-    with_changes = as_of_join(events, _changed_states(customer_changes), "customer_key", "changed_at", "state")
+    probe = order_changes.select("customer_key").union(customer_changes.select("customer_key"))
+    with_changes = as_of_join(events, _changed_states(customer_changes), "customer_key", "changed_at", "state", probe)
     extracted = customers.select("customer_key", _state(F.lit(True)).alias("extracted"))
     state = F.coalesce("state", "extracted")
     return balanced_join(with_changes, extracted, "customer_key", probe=order_changes).select(

@@ -15,13 +15,14 @@ _RUN_ID_PATTERN = r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{2})-([0-9]{2})
 _EPOCH = datetime(1970, 1, 1)
 
 
-def _in_utc(moment: datetime) -> datetime:
+def in_utc(moment: datetime) -> datetime:
+    """The same moment in UTC and without a zone. A naive one is taken as UTC."""
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def timestamp_literal(moment: datetime) -> Column:
     """A constant zoneless timestamp. A naive `moment` is taken as UTC."""
-    return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -45,11 +46,6 @@ def floor_to_seconds(moment: Column, seconds: int = 1) -> Column:
     return from_epoch_seconds(elapsed - F.pmod(elapsed, F.lit(seconds)))
 
 
-def epoch_hours(moment: Column) -> Column:
-    """Whole hours from 1970 to a zoneless timestamp."""
-    return F.unix_date(moment.cast("date")).cast("long") * 24 + F.hour(moment)
-
-
 def months_apart(earlier: Column, later: Column) -> Column:
     """Calendar months from one date's month to another's."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
@@ -57,7 +53,7 @@ def months_apart(earlier: Column, later: Column) -> Column:
 
 def run_id_at(moment: datetime | None = None) -> str:
     """The id of a run made at `moment`, by default now. A naive `moment` is taken as UTC."""
-    return _in_utc(moment or datetime.now(timezone.utc)).strftime(RUN_ID_FORMAT)
+    return in_utc(moment or datetime.now(timezone.utc)).strftime(RUN_ID_FORMAT)
 
 
 def time_of_run(run_id: str) -> datetime | None:

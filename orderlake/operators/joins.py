@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 # How much of the input is looked at to find hot keys.
 _SAMPLE_BYTES = 32 * 1024 * 1024
+_SAMPLE_ROWS = 1_000_000
 # A key is hot if its rows would fill more than this share of an average partition.
 _HOT_SHARE = 1 / 4
 # It is cut into pieces of this share of a partition, so that several may meet in a task without harm.
@@ -38,14 +39,19 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def sample_fraction(df: DataFrame) -> float:
+    """The share of `df` that makes a sample of fixed size. If Spark does not know its bytes, its rows are counted."""
+    size = input_bytes(df)
+    return min(1.0, _SAMPLE_ROWS / max(df.count(), 1) if size is None else _SAMPLE_BYTES / max(size, 1))
+
+
 def hot_key_pieces(df: DataFrame, keys: Keys) -> dict[int, int]:
     """For the hash of each key that would overload a task, the number of pieces to cut it into.
 
     There are fewer such keys than four times the shuffle partitions, however large the data.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    fraction = min(1.0, _SAMPLE_BYTES / (input_bytes(df) or 1))
-    hashes = df.select(F.xxhash64(*key_list(keys)).alias("key_hash")).sample(fraction, seed=0)
+    hashes = df.select(F.xxhash64(*key_list(keys)).alias("key_hash")).sample(sample_fraction(df), seed=0)
     total_then_keys = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
     counts = dict(total_then_keys.limit(1 + math.ceil(partitions / _HOT_SHARE)).collect())
     partition_rows = counts.pop(None, 0) / partitions

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import epoch_hours
-from orderlake.operators.joins import Keys, balanced_join, join_on_keys, key_list
+from orderlake.functions.times import epoch_seconds
+from orderlake.operators.joins import Keys, balanced_join, hot_key_pieces, join_on_keys, key_list
+from orderlake.operators.sizes import is_small
+from orderlake.sources.scratch import stage
 
 _VALUES_PER_SLICE = 10_000
+_SECONDS_PER_SLICE = 4
 
 
 def top_per_group(df: DataFrame, keys: Keys, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
@@ -95,18 +98,43 @@ def scan_in_order(
     return joined.withColumns(scanned).drop("_slice", "_cell", *carries.values())
 
 
-def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
-    """Give each event the `state` that its key last took on at or before the event's time; null if none.
+def time_slice(moment: Column) -> Column:
+    """Slices for distinct moments. Each has room for only so many microseconds, however sharp a burst is."""
+    return F.floor(epoch_seconds(moment) / _SECONDS_PER_SLICE)
 
-    `states` has at most one row per key and time. The distinct moments of both sides are merged into one timeline
-    and scanned once, so a key with many events and many states never produces their product.
-    """
+
+def _as_of_in_one_window(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    timeline = events.withColumn("_is_asked", F.lit(True)).unionByName(states, allowMissingColumns=True)
+    latest = F.last(state, ignorenulls=True).over(_rows_before([key], [time, "_is_asked"]))
+    is_placed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    return timeline.withColumn(state, F.when(is_placed, latest)).where("_is_asked").drop("_is_asked")
+
+
+def _as_of_in_slices(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
     asked = events.select(key, time).distinct().withColumn("_is_asked", F.lit(True))
     known = states.select(key, time, F.lit(False).alias("_is_asked"), F.col(state).alias("_state"))
-    timeline = asked.unionByName(known, allowMissingColumns=True)
+    timeline = stage(asked.unionByName(known, allowMissingColumns=True))
     latest = {state: Previous(F.col("_state"))}
-    scanned = scan_in_order(timeline, key, [time, "_is_asked"], epoch_hours(F.col(time)), **latest)
-    return balanced_join(events, scanned.where("_is_asked").select(key, time, state), [key, time])
+    scanned = scan_in_order(timeline, key, [time, "_is_asked"], time_slice(F.col(time)), **latest)
+    return balanced_join(events, stage(scanned.where("_is_asked").select(key, time, state)), [key, time])
+
+
+def as_of_join(
+    events: DataFrame, states: DataFrame, key: str, time: str, state: str, probe: DataFrame | None = None
+) -> DataFrame:
+    """Give each event the `state` that its key last took on at or before the event's time; null if none.
+
+    `states` has at most one row per key and time. Both sides are merged into one timeline and scanned once, so a key
+    with many events and many states never produces their product. An ordinary key takes a single shuffle, and only
+    the timelines of hot keys are cut into slices. For `probe`, which stands for both sides, see `balanced_join`.
+    """
+    states = states.select(key, time, state)
+    probe = events.select(key).union(states.select(key)) if probe is None else probe
+    if is_small(probe) or not (hot := hot_key_pieces(probe, key)):
+        return _as_of_in_one_window(events, states, key, time, state)
+    is_hot = F.xxhash64(F.col(key).cast(probe.schema[key].dataType)).isin(*hot)
+    ordinary = _as_of_in_one_window(events.where(~is_hot), states.where(~is_hot), key, time, state)
+    return ordinary.unionByName(_as_of_in_slices(stage(events.where(is_hot)), states.where(is_hot), key, time, state))
 
 
 def quantile_scores(df: DataFrame, levels: int, **measures: Column) -> DataFrame:

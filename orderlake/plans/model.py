@@ -54,10 +54,11 @@ class Model:
     def outreach_mart(self) -> DataFrame:
         """The wide orders with the item counts of the wide lines, rolled up per customer.
 
-        The two left joins commute. Counting first leaves the rows partitioned by customer, which saves a shuffle.
+        The lookup that widens the orders commutes with the roll-up. Done last, it meets one row per customer, so no
+        customer is hot and nothing needs salting.
         """
         counted = outreach.with_item_counts(self.fct_orders, self.wide_lineitem)
-        return outreach.roll_up(gold.wide_orders(counted, self.dim_customer, probe=self.fct_orders))
+        return outreach.named_mart(outreach.order_metrics(counted, "customer_key"), self.dim_customer)
 
     @cached_property
     def counted_orders(self) -> DataFrame:

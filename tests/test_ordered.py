@@ -34,7 +34,10 @@ def test_a_sliced_scan_equals_a_walk_along_each_key(spark, slice_length):
     )
 
 
-def test_as_of_join_takes_the_last_state_at_or_before_each_event(spark):
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"], ids=["one window", "hot key in slices"])
+def test_as_of_join_takes_the_last_state_at_or_before_each_event(request, session):
+    spark = request.getfixturevalue(session)
+
     def at(minutes):
         return datetime(2024, 1, 1) + timedelta(minutes=minutes)
 

@@ -6,13 +6,17 @@ import pytest
 
 from orderlake.changes import timeline
 from orderlake.history import monitoring
+from orderlake.jobs import layers
 from orderlake.marts import loyalty, products, rollups
+from orderlake.operators import joins
 from orderlake.operators.incremental import narrowed_to_batch
+from orderlake.operators.ordered import as_of_join
 from orderlake.plans import gold
 from orderlake.plans.model import Model
 from orderlake.profiling import approximate, exact
 from orderlake.quality import audit, inputs, reconcile
 from orderlake.sources.catalog import Source
+from orderlake.sources.warehouse import Warehouse
 from tests.support import assert_rows, physical_plan
 
 
@@ -58,6 +62,30 @@ def test_facts_bucketed_by_order_key_are_counted_and_joined_without_a_shuffle(sp
     assert_rows(counted, Model(spark_at_scale, tiny).counted_orders)
 
 
+def test_the_mart_takes_four_unsalted_shuffles_beside_those_of_its_dimension(spark_at_scale, sample):
+    plan = physical_plan(Model(spark_at_scale, sample).outreach_mart)
+    keys = [re.findall(r"(\w+)#", shuffle) for shuffle in re.findall(r"Exchange hashpartitioning\(.*", plan)]
+    of_the_mart = [key for key in keys if key[0] not in ("nationkey", "regionkey")]
+    assert sorted(of_the_mart) == [["customer_key"], ["customer_key"], ["order_key"], ["order_key"]]
+
+
+def test_an_as_of_join_without_hot_keys_takes_one_shuffle(spark_at_scale):
+    events = spark_at_scale.range(5000).selectExpr("id % 1000 AS key", "TIMESTAMP_NTZ '2024-01-01' AS time")
+    states = spark_at_scale.range(1000).selectExpr("id AS key", "TIMESTAMP_NTZ '2023-01-01' AS time", "id AS state")
+    assert physical_plan(as_of_join(events, states, "key", "time", "state")).count("Exchange") == 1
+
+
+def test_orders_are_not_shuffled_to_meet_a_small_dimension(spark, sample, monkeypatch):
+    monkeypatch.setattr(Warehouse, "replace", lambda _, name, rows: rows)
+    assert "Exchange hashpartitioning" not in physical_plan(layers.wide_orders(spark, sample))
+
+
+def test_a_table_of_unknown_size_is_only_sampled_for_hot_keys(spark, monkeypatch):
+    spark.range(1000).selectExpr("id", "id % 2 AS half").write.partitionBy("half").saveAsTable("without_statistics")
+    monkeypatch.setattr(joins, "_SAMPLE_ROWS", 100)
+    assert joins.sample_fraction(spark.table("without_statistics")) == 0.1
+
+
 def test_filters_reach_the_scan(spark_at_scale, sample):
     assert "EqualTo(run_id,2018-01-01-00-00)" in physical_plan(monitoring.run_history_by_id(spark_at_scale, sample))
     batch = spark_at_scale.range(5, 9).toDF("feed_id")
