@@ -6,18 +6,18 @@ twice or in any order gives the same table.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import from_epoch_seconds
-from orderlake.operators.incremental import in_periods, time_cuts, time_span
+from orderlake.operators.incremental import in_periods, narrowed_to_batch, time_cuts, time_span, unseen_rows
 from orderlake.operators.joins import Keys, join_on_keys
 from orderlake.operators.ordered import top_per_group
-from orderlake.session import map_concurrently
+from orderlake.session import map_concurrently, run_concurrently
 from orderlake.sources.schemas import CHANGE_HEADER
-from orderlake.sources.scratch import with_true_size
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.scratch import stage, with_true_size
+from orderlake.sources.warehouse import Snapshot, Warehouse
 
 VERSION_COLUMNS = ["feed_id", "change_type", "changed_at"]
 DEFAULT_BATCHES = 3
@@ -65,8 +65,18 @@ def before_and_after(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame
     return old.unionByName(new)
 
 
-def _landed_since(feed: DataFrame, second: int | None) -> DataFrame:
-    return feed if second is None else feed.where(F.col("landed_at") >= from_epoch_seconds(F.lit(second)))
+def after_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """An extract as it stands after all changes."""
+    untouched = join_on_keys(rows, changes.select(key).distinct(), key, "anti")
+    return untouched.unionByName(live_rows(winning_changes(changes, key)).select(*rows.columns))
+
+
+def _unapplied(snapshot: Snapshot, ledger: str, feed: DataFrame) -> DataFrame:
+    """The changes whose id the ledger lacks. Only ids are compared; whole rows are fetched for the new ones alone."""
+    if ledger not in snapshot:
+        return feed
+    new_ids = stage(unseen_rows(feed.select("feed_id"), snapshot.read(ledger), "feed_id"))
+    return stage(join_on_keys(narrowed_to_batch(feed, new_ids, "feed_id"), new_ids, "feed_id", "semi"))
 
 
 def apply_in_batches(
@@ -74,17 +84,15 @@ def apply_in_batches(
 ) -> None:
     """Cut feeds into periods of landing time and call `apply(draft, *batch_of_each_feed)` for each, oldest first.
 
-    A batch is one commit, which also notes how far each feed has been read. A later call goes on from there, to
-    resume a stopped job or to take in what has landed since. One feed may lag behind another, but within a feed
-    no change may turn up with an earlier `landed_at` than those already there.
+    A batch is one commit, which also adds the ids of its changes to a ledger per feed. A later call takes every change
+    that is not in the ledger, whatever its `landed_at`, to resume a stopped job or to take in what has turned up since.
     """
-    resume_points = [f"{job}.feed_{number}.resume_from" for number in range(len(feeds))]
-    feeds = list(map(_landed_since, feeds, map(warehouse.snapshot().note, resume_points)))
+    ledgers = [f"{job}.applied_from_feed_{number}" for number in range(len(feeds))]
+    feeds = list(map(partial(_unapplied, warehouse.snapshot()), ledgers, feeds))
     spans = map_concurrently(warehouse.spark, lambda feed: time_span(feed, "landed_at"), feeds)
     cuts = time_cuts([moment for span in spans for moment in span], batches)
-    for end, has_landed in zip(cuts[1:], in_periods("landed_at", cuts)):
+    for has_landed in in_periods("landed_at", cuts) if cuts else []:
+        batch = [with_true_size(feed.where(has_landed)) for feed in feeds]
         with warehouse.change() as draft:
-            apply(draft, *[with_true_size(feed.where(has_landed)) for feed in feeds])
-            for resume_point, span in zip(resume_points, spans):
-                if span:
-                    draft.set_note(resume_point, max(span[0], min(end, span[1])))
+            entries = [partial(draft.append, ledger, own.select("feed_id")) for ledger, own in zip(ledgers, batch)]
+            run_concurrently(warehouse.spark, partial(apply, draft, *batch), *entries)

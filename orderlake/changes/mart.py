@@ -28,19 +28,16 @@ ITEM_COUNTS_TABLE = "incremental_outreach_item_counts"
 
 def put_orders(draft: Draft, orders: KeyedTable, effective_changes: DataFrame) -> DataFrame:
     """Store order changes, and return the customers whom a changed order belonged to before or belongs to now."""
-    before = draft.frozen()
+    before = orders.read(draft)
     applied = orders.put(draft, effective_changes)
-    former = orders.read(before, lambda rows: join_on_keys(rows, applied.select("order_key"), "order_key", "semi"))
+    former = join_on_keys(narrowed_to_batch(before, applied, "order_key"), applied, "order_key", "semi")
     return former.select("customer_key").union(live_rows(applied).select("customer_key"))
 
 
 def recomputed_metrics(snapshot: Snapshot, orders: KeyedTable, customers: DataFrame) -> DataFrame:
     """The metrics of some customers from all their orders, since a minimum or maximum cannot be taken back."""
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return balanced_join(rows, customers, "customer_key", "semi", nulls_match=True)
-
-    return order_metrics(orders.read(snapshot, only=theirs), "customer_key")
+    theirs = balanced_join(orders.read(snapshot), customers, "customer_key", "semi", nulls_match=True)
+    return order_metrics(theirs, "customer_key")
 
 
 def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
@@ -48,10 +45,10 @@ def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: Data
 
     def load_orders() -> None:
         counts = draft.replace(ITEM_COUNTS_TABLE, item_counts(lines).select("order_key", "num_lineitems"))
-        ORDERS.load(draft, join_on_keys(orders.select(*ORDER_VALUE_COLUMNS), counts, "order_key", "left"))
+        ORDERS.load(draft, join_on_keys(orders.select(*ORDER_VALUE_COLUMNS), counts, "order_key", "left"), keys=orders)
 
     run_concurrently(draft.spark, load_orders, lambda: NAMES.load(draft, customers.select("customer_key", "name")))
-    MART.load(draft, named_mart(order_metrics(ORDERS.read(draft), "customer_key"), customers))
+    MART.load(draft, stage(named_mart(order_metrics(ORDERS.read(draft), "customer_key"), customers)))
     enforce(checks.unique(MART.read(draft), "customer_key", MART.name))
 
 
@@ -63,7 +60,7 @@ def refresh_mart(draft: Draft, order_changes: DataFrame, customer_changes: DataF
         draft.spark, lambda: put_orders(draft, ORDERS, counted_changes), lambda: NAMES.merge(draft, customer_changes)
     )
     touched = stage(by_orders.union(by_names.select("customer_key")).distinct())
-    names = NAMES.read(draft, lambda rows: join_on_keys(rows, touched, "customer_key", "semi"))
+    names = join_on_keys(NAMES.read(draft), touched, "customer_key", "semi")
     recomputed = MART.replace_keys(draft, touched, named_mart(recomputed_metrics(draft, ORDERS, touched), names))
     enforce(checks.unique(recomputed, "customer_key", MART.name))
 

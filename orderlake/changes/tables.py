@@ -1,84 +1,64 @@
-"""Stored tables to which a batch of changes writes only the rows that it changes.
+"""Stored tables with one row per key, into which batches of changes are merged.
 
-Changes are scattered over all keys, so rewriting the partitions that they touch would mean rewriting nearly
-everything, every time. Instead a batch appends its rows as a patch, which hides the older rows of its keys.
-Once the patches weigh on readers, they are folded into the base.
+Such a table is partitioned by ranges of its key. A batch rewrites the ranges that it touches, with an anti join and a
+union, and leaves the files of all others alone. Readers just scan.
 """
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
-from orderlake.changes.feeds import VERSION_COLUMNS, is_delete, live_rows, newer_changes, unversioned
+from orderlake.changes.feeds import is_delete, live_rows, newer_changes, unversioned
 from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import join_on_keys
-from orderlake.operators.ordered import top_per_group
-from orderlake.operators.sizes import input_bytes, is_small
+from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import Draft, Snapshot
 
-# The session setting for how large the patches may grow, as a share of the base. Lower favours readers.
-PATCH_SHARE_SETTING = "spark.orderlake.maxPatchShare"
-_DEFAULT_PATCH_SHARE = 0.5
-
-RowFilter = Callable[[DataFrame], DataFrame]
-
-
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
+# The session setting for how many rows a range should hold. Fewer make merges cheaper and files smaller.
+RANGE_ROWS_SETTING = "spark.orderlake.rowsPerRange"
+_DEFAULT_RANGE_ROWS = 8_000_000
+# A table is partitioned anew when new keys have multiplied its ranges by this much.
+_MAX_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with at most one row per `key`. The key may be null, except in a change feed."""
+    """A warehouse table with at most one row per whole-numbered `key`. The key may be null, except in a change feed."""
 
     name: str
     key: str
 
-    @property
-    def base(self) -> str:
-        return f"{self.name}.base"
+    def exists(self, snapshot: Snapshot) -> bool:
+        return self.name in snapshot
 
-    @property
-    def patches(self) -> str:
-        return f"{self.name}.patches"
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows."""
+        return live_rows(self.read_versions(snapshot))
 
-    def exists(self, snapshot: Snapshot) -> bool:
-        return self.base in snapshot
-
-    def read(self, snapshot: Snapshot, only: RowFilter = _all_rows) -> DataFrame:
-        """The current rows. `only` selects some of them early, so that the rest of the base is never shuffled."""
-        return live_rows(self.read_versions(snapshot, only))
-
-    def read_versions(self, snapshot: Snapshot, only: RowFilter = _all_rows) -> DataFrame:
-        """The current rows with the change that made each, and a tombstone for each deleted key."""
-        base = only(snapshot.read(self.base))
-        if not snapshot.partitions(self.patches):
-            return base
-        patches = snapshot.read(self.patches)
-        patched = top_per_group(patches, self.key, [F.desc("patch")], 1, "_rank").drop("patch", "_rank")
-        unpatched = join_on_keys(base, patches.select(self.key), self.key, "anti", nulls_match=True)
-        return unpatched.unionByName(only(patched))
-
-    def load(self, draft: Draft, rows: DataFrame) -> None:
-        """Start the table from rows that are older than any change, unless it exists already."""
+    def read_versions(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows with the change that made each, and a tombstone for each key that a feed has deleted."""
+        return snapshot.read(self.name)
+
+    def load(self, draft: Draft, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Start the table from rows that are older than any change, unless it exists already.
+
+        `keys` is a frame with the same keys that is cheaper to scan, such as the rows before their lookups.
+        """
         if not self.exists(draft):
-            self._rebase(draft, unversioned(rows))
+            self._lay_out(draft, unversioned(rows), rows if keys is None else keys)
 
     def create(self, draft: Draft, like: DataFrame) -> None:
         """Start the table without rows and with the columns of `like`, unless it exists already."""
         if not self.exists(draft):
-            draft.create(self.base, unversioned(like).schema)
-            self._clear_patches(draft)
+            draft.create(self.name, unversioned(like).schema)
+            draft.set_note(self._layout, {"width": 1, "max_ranges": 0})
 
     def effective_changes(self, snapshot: Snapshot, changes: DataFrame) -> DataFrame:
         """Each key's last change in a batch, unless the table has seen that change or a later one."""
-        columns = [self.key, *VERSION_COLUMNS]
-        seen = snapshot.read(self.base).select(*columns).union(snapshot.read(self.patches).select(*columns))
-        versions = narrowed_to_batch(seen.where(F.col("changed_at").isNotNull()), changes, self.key)
-        return newer_changes(changes, versions, self.key)
+        changed_before = self.read_versions(snapshot).where(F.col("changed_at").isNotNull())
+        return newer_changes(changes, narrowed_to_batch(changed_before, changes, self.key), self.key)
 
     def merge(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Apply a batch of a change feed, and return the changes that took effect."""
@@ -91,27 +71,37 @@ class KeyedTable:
         return live_rows(self.put(draft, with_tombstones))
 
     def put(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        """Make `rows`, in the form of `read_versions`, the current ones of their keys. Returns them as stored."""
-        number = draft.note(f"{self.name}.last_patch", 0) + 1
-        draft.set_note(f"{self.name}.last_patch", number)
-        numbered = rows.withColumn("patch", F.lit(number)).select(*draft.schema(self.patches).names)
-        written = draft.append(self.patches, numbered)
-        if self._is_due_for_folding(draft):
-            self.fold(draft)
-        return written.drop("patch")
-
-    def fold(self, draft: Draft) -> None:
-        """Rewrite the base with all patches applied. The tombstones of a feed stay, to hold off late changes."""
-        self._rebase(draft, self.read_versions(draft).where(~is_delete() | F.col("changed_at").isNotNull()))
-
-    def _is_due_for_folding(self, snapshot: Snapshot) -> bool:
-        patches = snapshot.read(self.patches)
-        share = float(snapshot.spark.conf.get(PATCH_SHARE_SETTING, str(_DEFAULT_PATCH_SHARE)))
-        return not is_small(patches) and input_bytes(patches) > share * input_bytes(snapshot.read(self.base))
-
-    def _rebase(self, draft: Draft, rows: DataFrame) -> None:
-        draft.replace(self.base, rows)
-        self._clear_patches(draft)
-
-    def _clear_patches(self, draft: Draft) -> None:
-        draft.create(self.patches, draft.schema(self.base).add("patch", IntegerType()))
+        """Make `rows`, in the form of `read_versions`, the current ones of their keys, and return them.
+
+        The tombstones of a feed are stored, to hold off older changes that land later.
+        """
+        rows = stage(rows.select(*draft.schema(self.name).names))
+        worth_storing = rows.where(~is_delete() | F.col("changed_at").isNotNull())
+
+        def merged_into(stored: DataFrame) -> DataFrame:
+            return join_on_keys(stored, rows.select(self.key), self.key, "anti", nulls_match=True).union(worth_storing)
+
+        layout = draft.note(self._layout)
+        label = self._range(layout["width"])
+        touched = {row[0] for row in rows.select(label).distinct().head(layout["max_ranges"] + 1)}
+        if len(touched | draft.partitions(self.name).keys()) > layout["max_ranges"]:
+            stored = draft.read(self.name)
+            self._lay_out(draft, merged_into(stored), keys=stored.union(rows))
+        elif touched:
+            draft.replace_partitions(self.name, merged_into(draft.read(self.name, touched)), label, touched)
+        return rows
+
+    @property
+    def _layout(self) -> str:
+        return f"{self.name}.layout"
+
+    def _range(self, width: int) -> Column:
+        return F.expr(f"coalesce(string(`{self.key}` div {width}), 'none')")
+
+    def _lay_out(self, draft: Draft, rows: DataFrame, keys: DataFrame) -> None:
+        """Write all rows, in ranges that are as wide as the density of the keys calls for."""
+        range_rows = int(draft.spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
+        count, least, greatest = keys.agg(F.count(self.key), F.min(self.key), F.max(self.key)).first()
+        width = min((greatest - least + 1) * range_rows // count + 1, 2**63 - 1) if count else range_rows
+        draft.replace(self.name, rows, self._range(width))
+        draft.set_note(self._layout, {"width": width, "max_ranges": _MAX_GROWTH * (math.ceil(count / range_rows) + 1)})

@@ -44,7 +44,7 @@ def dim_customer_upsert(
     model = Model(spark, source, "customer", "nation", "region", "customer_feed")
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.change() as first:
-        DIM_CUSTOMER.load(first, model.dim_customer)
+        DIM_CUSTOMER.load(first, model.dim_customer, keys=model.bronze("customer"))
 
     def merge(draft: Draft, changes: DataFrame) -> None:
         _merge_customers(draft, DIM_CUSTOMER, changes, model)
@@ -60,11 +60,12 @@ def _rewiden_orders(draft: Draft, order_changes: DataFrame, changed_customers: D
     """
     changed_orders = WIDE_ORDERS.effective_changes(draft, order_changes).drop("landed_at")
     customer_keys = changed_customers.select("customer_key")
-    reached = WIDE_ORDERS.read_versions(draft, lambda rows: balanced_join(rows, customer_keys, "customer_key", "semi"))
+    stored = WIDE_ORDERS.read_versions(draft)
+    reached = balanced_join(stored, customer_keys, "customer_key", "semi")
     orders = winning_changes(reached.select(*changed_orders.columns).unionByName(changed_orders), "order_key")
-    probe = draft.read(WIDE_ORDERS.base).select("customer_key").union(order_changes.select("customer_key"))
+    probe = stored.select("customer_key").union(order_changes.select("customer_key"))
     needed = customer_keys.union(order_changes.select("customer_key"))
-    customers = WIDE_CUSTOMERS.read(draft, lambda rows: narrowed_to_batch(rows, needed, "customer_key"))
+    customers = narrowed_to_batch(WIDE_CUSTOMERS.read(draft), needed, "customer_key")
     WIDE_ORDERS.put(draft, gold.wide_orders(orders, customers, probe))
 
 
@@ -80,8 +81,8 @@ def wide_orders_upsert(
     with warehouse.change() as first:
         run_concurrently(
             spark,
-            lambda: WIDE_CUSTOMERS.load(first, model.dim_customer),
-            lambda: WIDE_ORDERS.load(first, model.wide_orders),
+            lambda: WIDE_CUSTOMERS.load(first, model.dim_customer, keys=model.bronze("customer")),
+            lambda: WIDE_ORDERS.load(first, model.wide_orders, keys=model.fct_orders),
         )
 
     def merge(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -53,6 +54,19 @@ def awkward(source_of) -> str:
     return source_of(**awkward_rows(seed=1))
 
 
+@pytest.fixture(scope="session")
+def awkward_earlier(source_of):
+    """Makes the awkward source as it was before a third of some tables had turned up, regardless of their times."""
+
+    def without_a_third(*tables: str) -> str:
+        rows = awkward_rows(seed=1)
+        for table in tables:
+            del rows[table][::3]
+        return source_of(**rows)
+
+    return without_a_third
+
+
 @pytest.fixture(scope="session")
 def empty(source_of) -> str:
     return source_of()

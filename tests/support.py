@@ -21,7 +21,7 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 # Settings under which small tables take the paths meant for huge ones, in a session unlike the default.
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.orderlake.maxPatchShare": "0.3",
+    "spark.orderlake.rowsPerRange": "50",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.ansi.enabled": "false",
 }

@@ -1,14 +1,25 @@
 import random
 from datetime import datetime
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
-from orderlake.changes import mart, restatement, upserts
+from orderlake.changes import capture, mart, restatement, upserts
 from orderlake.changes.tables import KeyedTable
 from orderlake.definitions import sql_definition
 from orderlake.plans.model import Model
 from orderlake.sources.warehouse import Draft, Warehouse
-from tests.support import Stop, assert_matches_sql, assert_rows, frame, nth_call, stop_on_call
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    nth_call,
+    physical_plan,
+    started_together,
+    stop_on_call,
+)
 
 TABLE = KeyedTable("things", "key")
 CHANGES = "feed_id long, change_type string, changed_at timestamp_ntz, key long, value string"
@@ -40,16 +51,26 @@ def test_neither_the_order_of_batches_nor_repeats_matter(request, tmp_path, sess
     assert_rows(TABLE.read(warehouse.snapshot()), [(2, "back again"), (3, None), (4, "extract"), (8, "never inserted")])
 
 
-def test_a_batch_leaves_the_base_alone_and_a_folded_delete_still_holds(spark, warehouse):
-    with warehouse.change() as draft:
-        TABLE.load(draft, frame(spark, "key long, value string", [(1, "a"), (2, "b")]))
-        base = draft.partitions(TABLE.base)
+def test_a_batch_rewrites_only_its_key_ranges_and_readers_just_scan(spark_at_scale, tmp_path):
+    spark = spark_at_scale
+    with Warehouse(spark, str(tmp_path)).change() as draft:
+        TABLE.load(draft, frame(spark, "key long, value string", [(key, "extract") for key in range(200)]))
+        before = draft.partitions(TABLE.name)
         assert TABLE.merge(draft, frame(spark, CHANGES, [(1, "D", at(5), 1)])).count() == 1
-        assert draft.partitions(TABLE.base) == base
-        TABLE.fold(draft)
-        assert draft.read(TABLE.patches).count() == 0
+        after = draft.partitions(TABLE.name)
+        assert len(after) == 4 and [label for label in after if after[label] != before[label]] == ["0"]
         assert TABLE.merge(draft, frame(spark, CHANGES, [(1, "D", at(5), 1), (2, "U", at(4), 1, "late")])).count() == 0
-    assert_rows(TABLE.read(warehouse.snapshot()), [(2, "b")])
+        assert draft.partitions(TABLE.name) == after
+    assert "Exchange" not in physical_plan(TABLE.read(draft))
+    assert_rows(TABLE.read(draft), [(key, "extract") for key in range(200) if key != 1])
+
+
+def test_scattered_new_keys_do_not_get_a_range_each(spark, warehouse):
+    far_apart = [(number, "I", at(1), number * 2**58, "new") for number in range(-31, 32)]
+    with warehouse.change() as draft:
+        TABLE.load(draft, frame(spark, "key long, value string", [(1, "a"), (2, "b")]))
+        TABLE.merge(draft, frame(spark, CHANGES, far_apart))
+    assert len(draft.partitions(TABLE.name)) == 1 and TABLE.read(draft).count() == 65
 
 
 def test_replaced_keys_without_a_new_row_disappear(spark, warehouse):
@@ -61,24 +82,40 @@ def test_replaced_keys_without_a_new_row_disappear(spark, warehouse):
     assert_rows(TABLE.read(warehouse.snapshot()), [(None, "new"), (2, "c")])
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        upserts.fct_orders_upsert,
-        upserts.dim_customer_upsert,
-        upserts.wide_orders_upsert,
-        mart.outreach_incremental_refresh,
-    ],
-)
+FEED_JOBS = [
+    upserts.fct_orders_upsert,
+    upserts.dim_customer_upsert,
+    upserts.wide_orders_upsert,
+    mart.outreach_incremental_refresh,
+]
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
 def test_a_job_stopped_within_a_batch_resumes_with_other_batches(spark, awkward, warehouse, monkeypatch, job):
-    is_third = nth_call(3)
-    stop_on_call(monkeypatch, Draft, "set_note", lambda _, name, value: name.endswith("resume_from") and is_third())
+    is_second = nth_call(2)
+    stop_on_call(monkeypatch, Draft, "append", lambda _, name, rows: name.endswith("from_feed_0") and is_second())
     with pytest.raises(Stop):
         job(spark, awkward, warehouse.root, batches=8)
     monkeypatch.undo()
     assert_matches_sql(job(spark, awkward, warehouse.root, batches=1), sql_definition(job), awkward)
 
 
+@pytest.fixture(scope="module")
+def reruns(spark, awkward, awkward_earlier, tmp_path_factory):
+    earlier = awkward_earlier("order_feed", "customer_feed")
+
+    def rerun(job, root):
+        job(spark, earlier, root, batches=1)
+        return job(spark, awkward, root, batches=1)
+
+    yield from started_together({job: partial(rerun, job, str(tmp_path_factory.mktemp("rerun"))) for job in FEED_JOBS})
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_a_rerun_takes_in_changes_that_turn_up_with_an_older_landing_time(reruns, awkward, job):
+    assert_matches_sql(reruns[job].result(), sql_definition(job), awkward)
+
+
 def test_a_later_run_takes_in_a_feed_that_lagged_behind_the_other(spark, source_of, warehouse):
     tables = {"src_orders": [(10, 1)], "order_feed": [(1, "I", at(9), at(9), 20, 2)]}
     renames = [(1, "U", at(1), at(1), 1, "Ada"), (2, "I", at(2), at(2), 2, "Bo")]
@@ -87,11 +124,31 @@ def test_a_later_run_takes_in_a_feed_that_lagged_behind_the_other(spark, source_
     assert_rows(result.select("order_key", "name"), [(10, "Ada"), (20, "Bo")])
 
 
-def test_a_moved_order_recomputes_just_its_former_and_its_new_customer(spark, source_of, warehouse):
+def test_a_moved_order_recomputes_just_its_former_and_its_new_customer(spark, source_of, monkeypatch):
+    recompute = Mock(wraps=mart.recomputed_metrics)
+    monkeypatch.setattr(mart, "recomputed_metrics", recompute)
     source = source_of(src_orders=[(10, 1), (20, 2), (30, 3)], order_feed=[(1, "U", at(1), at(1), 10, 2)])
-    result = mart.outreach_incremental_refresh(spark, source, warehouse.root)
-    assert_rows(result.select("customer_key"), [(2,), (3,)])
-    assert_rows(warehouse.read(mart.MART.patches).select("customer_key"), [(1,), (2,)])
+    assert_rows(mart.outreach_incremental_refresh(spark, source).select("customer_key"), [(2,), (3,)])
+    assert_rows(recompute.call_args.args[-1], [(1,), (2,)])
+
+
+def test_captured_changes_turn_one_extract_into_the_next_and_are_stored_once(spark, source_of, warehouse):
+    old = source_of(src_orders=[(1, None, "F"), (2, 7, "F"), (3, 7, "F", None, None, None, ""), (4,)])
+    new = source_of(src_orders=[(1, None, "F"), (2, None, "f"), (3, 7, "F"), (5,)])
+    for _ in range(2):
+        changes = capture.capture_order_extract(spark, new, old, at(1), warehouse.root)
+    assert_rows(
+        changes.select("order_key", "change_type", "changed_columns"),
+        [(2, "U", "customer_key,orderstatus"), (3, "U", "clerk"), (4, "D", None), (5, "I", None)],
+    )
+    with warehouse.change() as draft:
+        upserts.FCT_ORDERS.load(draft, Model(spark, old).fct_orders)
+        upserts.FCT_ORDERS.merge(draft, draft.read(capture.CAPTURED_FEED_TABLE))
+    assert_rows(upserts.FCT_ORDERS.read(draft), Model(spark, new).fct_orders)
+    assert capture.capture_order_extract(spark, new, new, at(2), warehouse.root).isEmpty()
+    capture.capture_order_extract(spark, old, new, at(3), warehouse.root)
+    feed = warehouse.read(capture.CAPTURED_FEED_TABLE)
+    assert feed.count() == feed.select("feed_id").distinct().count() == 8
 
 
 def test_restating_replaces_only_changed_months_and_only_once(spark, sample, warehouse):
