@@ -67,12 +67,16 @@ class Folder:
         if name in self or not self._fs.rename(self._child(pending), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _fill(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path_class(path), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a file in place. A reader may find it half written."""
+        self._fill(f"{self.path}/{name}", text)
+
     def write_text_once(self, name: str, text: str) -> None:
-        def write(path: str) -> None:
-            stream = self._fs.create(self._path_class(path), False)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
-
-        self.write_once(name, write)
+        self.write_once(name, lambda path: self._fill(path, text))

@@ -12,10 +12,11 @@ import logging
 import threading
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import chain
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,10 +29,17 @@ log = logging.getLogger(__name__)
 _PARTITION = "partition_label"
 _UNPARTITIONED = ""
 _COMMIT_LOCK = threading.Lock()
+_HINT = "recent-version"
+# Scheduled jobs compact a table once its appends have made more folders than this.
+MAX_FOLDERS = 64
 # Compaction rewrites a folder only if it is at most this many times the size of what was appended after it.
 _COMPACTION_RATIO = 4
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _new_folder(name: str) -> str:
     return f"{name}/{uuid.uuid4().hex}"
 
@@ -103,10 +111,6 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.root, dict(base.entries))
         self.base = base
 
-    def frozen(self) -> Snapshot:
-        """The draft as it stands, unaffected by its later changes."""
-        return Snapshot(self.spark, self.root, dict(self.entries))
-
     def _write(self, name: str, df: DataFrame, partition: Column | None) -> dict[str, list[str]]:
         folder = _new_folder(name)
         if partition is None:
@@ -206,9 +210,18 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
         self._commits = Folder(spark, f"{self.root}/commits")
 
+    def _hinted_version(self) -> int:
+        """A recent version. The commits are listed only if the hint is missing, half written or out of date."""
+        with suppress(Py4JJavaError, ValueError):
+            if _HINT in self._commits and _commit_name(hinted := int(self._commits.read_text(_HINT))) in self._commits:
+                return hinted
+        return int((self._commits.last_name("*.json") or "0").removesuffix(".json"))
+
     def _latest(self) -> tuple[int, dict[str, dict]]:
-        name = self._commits.last_name("*.json")
-        return (int(name.removesuffix(".json")), json.loads(self._commits.read_text(name))) if name else (0, {})
+        version = self._hinted_version()
+        while _commit_name(version + 1) in self._commits:
+            version += 1
+        return version, json.loads(self._commits.read_text(_commit_name(version))) if version else {}
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root, self._latest()[1])
@@ -228,7 +241,8 @@ class Warehouse:
             version, entries = self._latest()
             if clashes := [name for name in changed if entries.get(name) != draft.base.entries.get(name)]:
                 raise ConcurrentChange(f"changed by another writer: {', '.join(clashes)}")
-            self._commits.write_text_once(f"{version + 1:012d}.json", json.dumps(entries | changed))
+            self._commits.write_text_once(_commit_name(version + 1), json.dumps(entries | changed))
+            self._commits.write_text(_HINT, str(version + 1))
         log.info("commit %d to %s: %s", version + 1, self.root, ", ".join(changed))
 
     def replace(self, name: str, df: DataFrame, partition: Column | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import create_autospec
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,9 +93,20 @@ def test_a_file_is_written_only_once(spark, tmp_path):
     assert folder.read_text("note.txt") == "första"
 
 
+def test_commits_are_listed_only_when_the_hint_is_of_no_use(spark, warehouse, monkeypatch):
+    for number in range(3):
+        with warehouse.change() as draft:
+            draft.set_note("number", number)
+    listing = create_autospec(Folder.last_name, side_effect=Folder.last_name)
+    monkeypatch.setattr(Folder, "last_name", listing)
+    for hint, listings in [("3", 0), ("1", 0), ("", 1), ("9", 2)]:
+        Folder(spark, f"{warehouse.root}/commits").write_text("recent-version", hint)
+        assert (warehouse.snapshot().note("number"), listing.call_count) == (2, listings)
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     files = stage(spark.range(3)).inputFiles()
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert files and all(Folder(spark, file).uri().startswith(Folder(spark, shared).uri()) for file in files)
 
 
