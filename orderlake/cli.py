@@ -15,28 +15,28 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.changes import mart, restatement, timeline, upserts
+from orderlake.changes import capture, mart, restatement, timeline, upserts
 from orderlake.history import metrics, monitoring, recording, replay
 from orderlake.history.store import RunRefused
-from orderlake.jobs import analyst, ingest, layers, outreach, publish
+from orderlake.jobs import analyst, current, handover, ingest, layers, outreach, publish
 from orderlake.learning import drift_alerts, outlook, recommendations, segments
-from orderlake.marts import call_lists, firms, loyalty, orders, products, rollups
+from orderlake.marts import backlog, call_lists, firms, loyalty, orders, products, rollups
 from orderlake.profiling import approximate, discovery, exact
 from orderlake.quality import audit, inputs, quarantine, reconcile
-from orderlake.quality.gate import CheckFailed, enforce
+from orderlake.quality.gate import CheckFailed, enforce, first_failures
 from orderlake.session import build_session
 from orderlake.sources.catalog import DEFAULT_TABLE_NAMES, Source
 from orderlake.sources.scratch import stage
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import MAX_FOLDERS, Warehouse
 from orderlake.streaming import order_feed, refresh, shipments
 
 _JOB_MODULES = [
-    *(outreach, analyst, ingest, layers, publish),
+    *(outreach, analyst, ingest, layers, publish, current, handover),
     *(audit, inputs, quarantine, reconcile),
     *(metrics, recording, monitoring, replay),
-    *(upserts, mart, restatement, timeline),
+    *(upserts, mart, restatement, timeline, capture),
     *(refresh, order_feed, shipments),
-    *(orders, rollups, call_lists, loyalty, products, firms),
+    *(orders, rollups, call_lists, loyalty, products, firms, backlog),
     *(exact, discovery, approximate),
     *(segments, outlook, recommendations, drift_alerts),
 ]
@@ -115,7 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     maintain = commands.add_parser("maintain", help="Compact appended tables and list unused paths.")
     maintain.set_defaults(run=_maintain)
     maintain.add_argument("--warehouse-root", required=True)
-    maintain.add_argument("--max-folders", type=int, default=64, help="compact tables with more (default: 64)")
+    maintain.add_argument(
+        "--max-folders", type=int, default=MAX_FOLDERS, help="compact tables with more (default: %(default)s)"
+    )
     return parser
 
 
@@ -132,7 +134,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.enforce:
         # A result without verdicts, such as that of check_order_totals, lists only offenders.
         report = result if "passed" in result.columns else result.selectExpr("*", "false AS passed")
-        enforce(report.where("NOT passed").limit(_MAX_FAILURES))
+        enforce(first_failures(report, _MAX_FAILURES))
 
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,20 +1,31 @@
-"""Reports on recorded runs: what they hold, how they moved, and when they failed to happen."""
+"""Reports on recorded runs: what they hold, how they moved, and when they failed to happen.
 
-from collections.abc import Callable
+The source of these jobs is either a warehouse, for the runs that were published there, or has a `run_metadata` table.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import is_under, percentage_difference, truncate_to_long
-from orderlake.functions.times import format_run_id, parse_run_id, seconds_between
+from orderlake.functions.times import format_run_id, parse_run_id, seconds_between, timestamp_literal
 from orderlake.history import store
-from orderlake.history.metrics import DRIFT_THRESHOLD, RUN_METRICS
-from orderlake.operators.ordered import Previous, scan_in_order
+from orderlake.history.metrics import DRIFT_THRESHOLD, ITEMS_METRIC, RUN_METRICS, VALUE_METRIC
+from orderlake.operators.ordered import Next, Previous, scan_in_order
 from orderlake.operators.sizes import shuffle_partitions
+from orderlake.plans.outreach import MART_TABLE
+from orderlake.quality.checks import MAX_AGE_HOURS
+from orderlake.quality.gate import report_columns
 from orderlake.sources.catalog import SourceLike
 
 # The job is expected to run at least this often.
 MAX_GAP_MINUTES = 12 * 60
+# A run must start this long before the mart would go stale.
+RUN_HOURS = 2
+# A smaller difference, in percent, is rounding.
+_NOISE = 1e-6
 
 
 def _day_of_run() -> Column:
@@ -89,6 +100,44 @@ def gaps_between_runs(history: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES
     return gaps.where(F.col("gap_minutes") > max_gap_minutes)
 
 
+def publication_report(history: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """Each run with its metrics, how far and how long after the run before it they came, and whether it is the last."""
+    neighbours = {"previous": Previous(F.struct("run_id", *RUN_METRICS)), "following": Next(F.col("run_id"))}
+    runs = scan_in_order(store.comparable_metrics(history), [], ["run_id"], _day_of_run(), **neighbours)
+    gap = (seconds_between(parse_run_id(F.col("previous.run_id")), parse_run_id(F.col("run_id"))) / 60).cast("long")
+
+    def drift(metric: str) -> Column:
+        difference = percentage_difference(F.col(metric), F.col("previous")[metric])
+        return F.when(difference < _NOISE, 0.0).otherwise(difference)
+
+    return runs.select(
+        "run_id",
+        truncate_to_long(F.col(VALUE_METRIC)).alias(VALUE_METRIC),
+        ITEMS_METRIC,
+        F.col("previous.run_id").alias("previous_run_id"),
+        drift(VALUE_METRIC).alias("value_pct_diff"),
+        drift(ITEMS_METRIC).alias("items_pct_diff"),
+        gap.alias("gap_minutes"),
+        F.coalesce(gap > max_gap_minutes, F.lit(False)).alias("sla_breached"),
+        F.col("following").isNull().alias("is_latest"),
+    )
+
+
+def mart_ages(history: DataFrame, check_times: Sequence[datetime], max_age_hours: float = MAX_AGE_HOURS) -> DataFrame:
+    """Observes, for each check time, the hours since the last run at or before it. Without such a run it fails."""
+    ran_at, checked_at = F.col("ran_at"), F.col("checked_at")
+    moments = map(timestamp_literal, dict.fromkeys(check_times))
+    latest = F.array(*[F.struct(moment, F.max(F.when(ran_at <= moment, ran_at))) for moment in moments])
+    summary = history.select(parse_run_id(F.col("run_id")).alias("ran_at")).agg(latest.alias("latest"))
+    hours = seconds_between(ran_at, checked_at).cast("double") / 3600
+    return summary.select(F.inline("latest").alias("checked_at", "ran_at")).select(
+        *report_columns("freshness", F.lit(MART_TABLE), hours, max_age_hours),
+        checked_at,
+        format_run_id(ran_at).alias("latest_run_id"),
+        (ran_at + F.make_dt_interval(secs=F.lit(round((max_age_hours - RUN_HOURS) * 3600)))).alias("next_run_due"),
+    )
+
+
 def run_history_decode(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The stored JSON of all runs as metric rows, showing which runs are empty or corrupt."""
     return metric_rows(store.source_history(spark, source))
@@ -118,3 +167,16 @@ def run_history_drift(spark: SparkSession, source: SourceLike, threshold: float
 def run_sla_breaches(spark: SparkSession, source: SourceLike, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """The periods in which the job did not run often enough, and from when the mart was stale."""
     return gaps_between_runs(store.source_history(spark, source), max_gap_minutes)
+
+
+def published_runs(spark: SparkSession, source: SourceLike, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """Every published run with its metrics, drift and gap since the one before, and which is the current version."""
+    return publication_report(store.source_history(spark, source), max_gap_minutes)
+
+
+def check_mart_freshness(
+    spark: SparkSession, source: SourceLike, as_of: datetime | Sequence[datetime], max_age_hours: float = MAX_AGE_HOURS
+) -> DataFrame:
+    """Report how old the published mart is at `as_of` (UTC), so that a job that has stopped running is noticed."""
+    history = store.source_history(spark, source, missing_ok=True)
+    return mart_ages(history, [as_of] if isinstance(as_of, datetime) else as_of, max_age_hours)

@@ -10,7 +10,7 @@ from orderlake.functions.metrics_json import metrics_from_json, metrics_to_json
 from orderlake.functions.numbers import truncate
 from orderlake.history.metrics import RUN_METRICS, VALUE_METRIC
 from orderlake.operators.frames import empty_frame, one_row
-from orderlake.sources.catalog import SourceLike, as_source
+from orderlake.sources.catalog import CATALOG, SourceLike, as_source
 from orderlake.sources.schemas import RUN_HISTORY
 from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -38,9 +38,15 @@ def read_history(snapshot: Snapshot) -> DataFrame:
 
 
 def source_history(spark: SparkSession, source: SourceLike, missing_ok: bool = False) -> DataFrame:
-    """The runs that a source lists in its `run_metadata` table. With `missing_ok`, no such table means no runs."""
+    """The runs that a source lists in its `run_metadata` table or, if it is a warehouse, that were published there.
+
+    With `missing_ok`, having neither means no runs.
+    """
+    source = as_source(source)
+    if source.format != CATALOG and HISTORY_TABLE in (stored := Warehouse(spark, source.location).snapshot()):
+        return read_history(stored)
     try:
-        return as_source(source).read(spark, "run_metadata")
+        return source.read(spark, "run_metadata")
     except AnalysisException as error:
         if not missing_ok or error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
             raise

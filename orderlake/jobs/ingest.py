@@ -61,15 +61,19 @@ def parse_lines(records: DataFrame, schema: StructType = LINE_SCHEMA, required:
 
 
 def load_line_export(warehouse: Warehouse, records: DataFrame) -> None:
-    """Add each record that is not loaded yet to the typed line table or, with its text, to the quarantine."""
+    """Add each record that is not loaded yet to the typed line table or, with its text, to the quarantine.
+
+    A typed line keeps the `line_digest` of its text, by which one that was sent again can be told.
+    """
     is_rejected = F.col("reason").isNotNull()
     with warehouse.change() as draft:
         if EXPORTED_LINES_TABLE in draft:
             records = unseen_rows(records, loaded_records(draft), "record_id")
-        parsed = parse_lines(records).withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
+        digested = parse_lines(records).withColumn("line_digest", F.unhex(F.md5("raw_line")))
+        parsed = digested.withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))
         if EXPORTED_LINES_TABLE not in draft:
             draft.create(EXPORTED_LINES_TABLE, parsed.drop("raw_line", "reason").schema)
-            draft.create(REJECTED_LINES_TABLE, parsed.drop(*LINE_SCHEMA.names).schema)
+            draft.create(REJECTED_LINES_TABLE, parsed.drop(*LINE_SCHEMA.names, "line_digest").schema)
         draft.append_routed(parsed, F.when(is_rejected, REJECTED_LINES_TABLE).otherwise(EXPORTED_LINES_TABLE))
 
 

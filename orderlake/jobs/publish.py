@@ -1,5 +1,8 @@
 """Write, audit, publish: readers see a new mart only after its checks have passed."""
 
+import time
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,13 @@ UNASSIGNED_ORDERS_TABLE = "orders_without_customer"
 PUBLISHED_RUN = f"{PUBLISHED_TABLE}.run_id"
 
 
+def next_run_id(snapshot: Snapshot, run_time: datetime | None = None) -> str:
+    """The id of a run at `run_time`, or else now. If this minute has its publication already, wait for the next."""
+    while run_time is None and run_id_at() == snapshot.note(PUBLISHED_RUN):
+        time.sleep(1)
+    return run_id_at(run_time)
+
+
 def require_newest_run(snapshot: Snapshot, run_id: str) -> None:
     """Refuse a run id that would not become the latest, or that is not a time and so might stay the latest for good."""
     if time_of_run(run_id) is None:
@@ -61,14 +71,16 @@ def write_audit_publish(
 ) -> None:
     """One publishing run. Orders without a customer key go to a quarantine and the others into the mart.
 
-    The quarantine is kept even if the audit fails, as it may explain why. A run that failed or was stopped
-    can be retried under its id.
+    Each run has its own partition of the quarantine, which is kept even if the audit fails, as it may explain why.
+    A run that failed or was stopped can be retried under its id, and then replaces only that partition.
     """
     require_newest_run(warehouse.snapshot(), run_id)
     has_customer = F.col("customer_key").isNotNull()
-    # Rebalanced, or these few rows would make one tiny file for every input task.
-    unassigned = orders.where(~has_customer).withColumn("run_id", F.lit(run_id)).hint("rebalance")
-    warehouse.replace(UNASSIGNED_ORDERS_TABLE, unassigned)
+    unassigned = orders.where(~has_customer).withColumn("run_id", F.lit(run_id))
+    with warehouse.change() as draft:
+        if UNASSIGNED_ORDERS_TABLE not in draft:
+            draft.create(UNASSIGNED_ORDERS_TABLE, unassigned.schema)
+        draft.replace_partitions(UNASSIGNED_ORDERS_TABLE, unassigned, F.col("run_id"), [run_id])
     metrics = order_metrics(with_item_counts(orders.where(has_customer), lines), "customer_key")
     with warehouse.change() as draft:
         publish_mart(draft, named_mart(metrics, customers), run_id, threshold)

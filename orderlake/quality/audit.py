@@ -90,16 +90,20 @@ def repeated_mart_rows(customer_metrics: DataFrame, customers: DataFrame) -> Dat
     return balanced_join(ambiguous, customer_metrics, "customer_key", "inner", probe=customers).select(*MART_COLUMNS)
 
 
-def validate_outreach(spark: SparkSession, source: SourceLike, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
-    """Report on the mart's keys and on its drift against the latest run in the source's history."""
+def validate_outreach(
+    spark: SparkSession, source: SourceLike, threshold: float = DRIFT_THRESHOLD, warehouse_root: str | None = None
+) -> DataFrame:
+    """Report on the mart's keys and on its drift against the latest run: of the warehouse, or else of the source."""
     model = Model(spark, source, "customer", "orders", "lineitem")
     mart = named_mart(model.customer_metrics, model.bronze("customer"))
-    history = store.source_history(spark, source, missing_ok=True)
+    history = store.source_history(spark, warehouse_root or source, missing_ok=True)
     return audit_mart(mart, history, threshold).select(*REPORT_COLUMNS)
 
 
-def check_drift(spark: SparkSession, source: SourceLike, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
+def check_drift(
+    spark: SparkSession, source: SourceLike, threshold: float = DRIFT_THRESHOLD, warehouse_root: str | None = None
+) -> DataFrame:
     """Report on drift alone, which needs only the two facts."""
     metrics = Model(spark, source, "orders", "lineitem").customer_metrics
-    history = store.source_history(spark, source, missing_ok=True)
+    history = store.source_history(spark, warehouse_root or source, missing_ok=True)
     return audit_mart(metrics, history, threshold, key_checks=()).select(*REPORT_COLUMNS)

@@ -32,6 +32,13 @@ def report_columns(check_name: str, subject: Column, observed: Column, at_most:
     ]
 
 
+def first_failures(report: DataFrame, count: int) -> DataFrame:
+    """The most basic failures of a report that may be too long to fetch, the same ones every time."""
+    name = F.col("check_name") if "check_name" in report.columns else F.lit(None)
+    precedence = F.coalesce(*[F.when(name == check, place) for check, place in _PRECEDENCE.items()])
+    return report.where("NOT passed").orderBy(precedence.asc_nulls_last(), F.struct(*report.columns)).limit(count)
+
+
 def enforce(report: DataFrame) -> list[Row]:
     """Run the checks behind a report and return its rows, or raise `CheckFailed` if any has not `passed`."""
     findings = report.collect()

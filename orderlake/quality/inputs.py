@@ -80,10 +80,7 @@ def check_accepted_values(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def check_freshness(
-    spark: SparkSession,
-    source: SourceLike,
-    as_of: datetime = datetime(2024, 10, 1, 6),
-    max_age_hours: float = checks.MAX_AGE_HOURS,
+    spark: SparkSession, source: SourceLike, as_of: datetime, max_age_hours: float = checks.MAX_AGE_HOURS
 ) -> DataFrame:
     """Report how old each input is at `as_of` (UTC), against the service level."""
     model = Model(spark, source, *TIME_COLUMNS)

@@ -1,14 +1,17 @@
 """What the batch jobs leave in the warehouse when they are repeated, refused or stopped."""
 
+from datetime import datetime
+
 import pytest
 
-from orderlake.history import store
-from orderlake.jobs import ingest, layers, publish
+from orderlake.history import monitoring, store
+from orderlake.jobs import current, ingest, layers, publish
 from orderlake.jobs.outreach import customer_outreach_metrics
 from orderlake.marts import call_lists, rollups
 from orderlake.operators.columns import ColumnError
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import MART_TABLE
+from orderlake.quality import audit
 from orderlake.quality.gate import CheckFailed
 from orderlake.sources.catalog import Source
 from orderlake.sources.files import Folder
@@ -54,12 +57,64 @@ def test_a_failed_audit_publishes_nothing_until_the_threshold_is_lifted(spark, t
     assert_rows(publish.published_mart(warehouse), first)
     assert run_ids(warehouse) == ["2024-07-01-00-00"]
     unassigned = Model(spark, sample).fct_orders.where("customer_key IS NULL")
-    assert_rows(warehouse.read(publish.UNASSIGNED_ORDERS_TABLE).drop("run_id"), unassigned)
+    quarantine = warehouse.read(publish.UNASSIGNED_ORDERS_TABLE)
+    assert_rows(quarantine.where("run_id = '2024-07-02-00-00'").drop("run_id"), unassigned)
 
     second = publish.publish_outreach(spark, sample, warehouse.root, "2024-07-02-00-00", threshold=None)
     assert second.first().run_id == run_ids(warehouse)[-1] == "2024-07-02-00-00"
 
 
+def test_a_refused_run_takes_no_order_out_of_the_quarantine(spark, sample, warehouse):
+    model = Model(spark, sample)
+
+    def run(run_id, extract):
+        orders = model.fct_orders.where(extract)
+        publish.write_audit_publish(warehouse, orders, model.fct_lineitem, model.dim_customer, run_id)
+
+    run("2024-07-01-00-00", "orderdate <= '2024-05-31'")
+    run("2024-07-01-10-00", "true")
+    with pytest.raises(CheckFailed):
+        run("2024-07-01-20-00", "orderdate <= '2020-12-31'")
+    quarantined = warehouse.read(publish.UNASSIGNED_ORDERS_TABLE).drop("run_id").distinct()
+    assert quarantined.count() == 18
+    assert_rows(quarantined, model.fct_orders.where("customer_key IS NULL"))
+
+
+def test_the_monitors_see_the_runs_that_publishing_recorded(spark, source_of, warehouse):
+    assert not monitoring.check_mart_freshness(spark, warehouse.root, datetime(2024, 7, 1)).first().passed
+    first, second = "2024-07-01-00-00", "2024-07-01-12-01"
+    for run_id, price in ((first, 99), (second, 101)):
+        source = source_of(src_orders=[(1, 1, "F", price)], src_lineitem=[(1, 1, 1, 1)])
+        publish.publish_outreach(spark, source, warehouse.root, run_id)
+    latest = monitoring.run_history_latest(spark, warehouse.root)
+    assert_rows(latest.select("run_id", "metric_long"), [(second, 1), (second, 101)])
+    assert_rows(monitoring.compare_runs(spark, warehouse.root, first).select("pct_diff"), [(0.0,), (2.0,)])
+    assert_rows(monitoring.run_sla_breaches(spark, warehouse.root), [(second, first, 721, datetime(2024, 7, 1, 12))])
+    assert_rows(
+        monitoring.published_runs(spark, warehouse.root),
+        [(first, 99, 1.0, None, None, None, None, False, False), (second, 101, 1.0, first, 2.0, 0.0, 721, True, True)],
+    )
+    ages = monitoring.check_mart_freshness(spark, warehouse.root, [datetime(2024, 7, 2, 0, 1, at) for at in (0, 1)])
+    due = datetime(2024, 7, 1, 22, 1)
+    assert_rows(ages.select("passed", "latest_run_id", "next_run_due"), [(True, second, due), (False, second, due)])
+    report = audit.validate_outreach(spark, source_of(src_orders=[(1, 1, "F", 303)]), warehouse_root=warehouse.root)
+    assert_rows(report.where("NOT passed").select("observed"), [(100.0,), (100.0,)])
+
+
+def test_a_resent_line_counts_once_and_a_rerun_takes_in_what_has_turned_up(spark, source_of, warehouse):
+    def line(record_id, day, text):
+        return record_id, "lines.txt", datetime(2024, 7, day), text + "|" * 12
+
+    now = datetime(2024, 7, 9)
+    tables = {"src_orders": [(1, 1)], "src_lineitem": [(1, 1, 1, 1)] * 2, "order_feed": [(1, "I", now, now, 2, 2)]}
+    records = [line(1, 5, "2|1|1|1"), line(2, 6, "2|1|1|1"), line(3, 6, "2|1|1|x"), line(4, 1, "2|1|1|01")]
+    for count, items in ((3, 1.0), (4, 2.0)):
+        source = source_of(**tables, line_export=records[:count])
+        mart = current.outreach_with_exported_lines(spark, source, warehouse.root, now.replace(hour=count), None)
+        assert_rows(mart.select("customer_key", "avg_num_items_per_order"), [(1, 2.0), (2, items)])
+    assert_rows(warehouse.read(ingest.REJECTED_LINES_TABLE).select("record_id"), [(3,)])
+
+
 def test_a_stopped_publication_can_be_retried_but_a_finished_or_older_one_cannot(spark, tiny, warehouse, monkeypatch):
     stop_on_call(monkeypatch, store, "record_run", lambda *_: True)
     with pytest.raises(Stop):

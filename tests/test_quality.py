@@ -3,10 +3,11 @@ from decimal import Decimal
 
 import pytest
 
+from orderlake.jobs import handover
 from orderlake.plans.model import Model
 from orderlake.quality import checks, inputs, quarantine
 from orderlake.quality.audit import audit_mart, repeated_mart_rows, validate_outreach
-from orderlake.quality.gate import CheckFailed, enforce
+from orderlake.quality.gate import CheckFailed, enforce, first_failures
 from orderlake.sources.catalog import Source
 from orderlake.sources.schemas import RUN_HISTORY
 from tests.support import assert_rows, frame
@@ -70,7 +71,8 @@ def test_freshness_at_its_boundary(spark_at_scale, age, passes):
 
 
 @pytest.mark.parametrize(
-    "check", [inputs.check_unique, inputs.check_not_null, inputs.check_freshness, inputs.check_foreign_keys]
+    "check",
+    [inputs.check_unique, inputs.check_not_null, handover.input_freshness_at_handover, inputs.check_foreign_keys],
 )
 def test_each_input_report_can_stop_a_run(spark, awkward, check):
     with pytest.raises(CheckFailed):
@@ -104,3 +106,9 @@ def test_only_a_customer_with_several_names_repeats_in_the_mart(spark, awkward):
     )
     assert_rows(repeated.select("customer_key", "customer_name"), names[:3])
     assert repeated.drop("customer_name").distinct().count() == 1
+
+
+def test_a_long_report_is_cut_to_its_most_basic_failures(spark):
+    rows = [("drift", str(number), False) for number in range(50)] + [("unique", "b", False), ("unique", "a", True)]
+    report = frame(spark, "check_name string, subject string, passed boolean", rows).repartition(5)
+    assert first_failures(report, 2).collect() == [("unique", "b", False), ("drift", "0", False)]
