@@ -8,18 +8,21 @@ their state in warehouse tables instead, which can grow to any size and be prune
 """
 
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.operators.frames import count_up
 from orderlake.operators.incremental import in_periods, time_cuts, time_span
 from orderlake.plans.bronze import standard_names
-from orderlake.session import map_concurrently
+from orderlake.session import map_concurrently, run_concurrently
 from orderlake.sources import schemas
 from orderlake.sources.files import Folder
+from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import Draft, Warehouse
 
 # The inputs that can arrive as files: their declared schema, and the column by which they usually arrive.
@@ -34,6 +37,10 @@ BATCH_BYTES_SETTING = "spark.orderlake.batchBytes"
 _DEFAULT_BATCH_BYTES = 1024**4
 
 
+class ArchiveChanged(RuntimeError):
+    """Rows that a backfill has delivered were altered or removed, which a stream cannot take back."""
+
+
 def _arriving_rows(spark: SparkSession, folder: Folder, role: str) -> DataFrame:
     schema, _ = _ARRIVING[role]
     reader = spark.readStream.schema(schema).options(
@@ -82,30 +89,40 @@ def take_in(
     writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoints.path}/{stream}").awaitTermination()
 
 
+def _undelivered(archived: DataFrame, folder: Folder, delivered: list[str]) -> DataFrame:
+    """The rows of an archive beyond those in the deliveries so far, repeats counted."""
+    if not delivered:
+        return archived
+    landed = archived.sparkSession.read.schema(archived.schema).parquet(*[f"{folder.path}/{one}" for one in delivered])
+    signed = archived.withColumn("_copies", F.lit(1)).union(landed.withColumn("_copies", F.lit(-1)))
+    balance = stage(signed.groupBy(*archived.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0"))
+    if not balance.where("_copies < 0").isEmpty():
+        raise ArchiveChanged(f"rows delivered to {folder.path} are no longer in the archive; backfill a new warehouse")
+    return count_up(balance, F.col("_copies"), "_copy").select(*archived.columns)
+
+
 def backfill(
-    warehouse: Warehouse, job: str, archived: Mapping[str, DataFrame], run: Callable[[str], None], deliveries: int
-) -> None:
-    """Bring a streaming job up to date from archived raw tables, the same way that it takes in live files.
+    warehouse: Warehouse, job: str, archived: Mapping[str, DataFrame], deliveries: int
+) -> Iterator[tuple[str, int]]:
+    """Feed a streaming job from archived raw tables, the same way that it takes in live files.
 
-    Each table is delivered in time order to a landing folder in the warehouse, and `run(landing)` is called
-    after each delivery. A stopped backfill can be repeated: it keeps its cuts and makes no delivery twice.
+    Each table is delivered in time order to a landing folder in the warehouse. After each delivery, and at least once,
+    this yields that folder and how many deliveries will follow. A repeated backfill delivers just the rows that have
+    not been delivered, whether it was stopped or the archive has grown. One that has lost rows raises `ArchiveChanged`.
     """
     spark = warehouse.spark
     landing = f"{warehouse.root}/landing/{job}"
 
-    def plan(role: str) -> list[DataFrame]:
-        table, time, cuts = archived[role], _ARRIVING[role][1], f"{job}-{role}.backfill_cuts"
-        with warehouse.change() as draft:
-            if cuts not in draft:
-                draft.set_note(cuts, time_cuts(time_span(table, time), deliveries))
-        return [table.where(period) for period in in_periods(time, draft.note(cuts))]
-
-    def deliver(role: str, number: int) -> None:
-        folder, name = Folder(spark, f"{landing}/{role}"), f"backfill-{number}"
-        if number < len(planned[role]) and name not in folder:
-            folder.write_once(name, planned[role][number].write.parquet)
-
-    planned = dict(zip(archived, map_concurrently(spark, plan, archived)))
-    for number in range(max(map(len, planned.values()))):
-        map_concurrently(spark, partial(deliver, number=number), archived)
-        run(landing)
+    def plan(role: str) -> list[Callable[[], None]]:
+        folder, time = Folder(spark, f"{landing}/{role}"), _ARRIVING[role][1]
+        delivered = [name for name in folder.names() if name.startswith("backfill-")]
+        rest = _undelivered(archived[role], folder, delivered)
+        if delivered and rest.isEmpty():
+            return []
+        periods = enumerate(in_periods(time, time_cuts(time_span(rest, time), deliveries)), len(delivered))
+        return [partial(folder.write_once, f"backfill-{at}", rest.where(cut).write.parquet) for at, cut in periods]
+
+    rounds = list(zip_longest(*map_concurrently(spark, plan, archived))) or [()]
+    for done, writes in enumerate(rounds, 1):
+        run_concurrently(spark, *filter(None, writes))
+        yield landing, len(rounds) - done

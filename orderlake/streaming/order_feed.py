@@ -23,7 +23,7 @@ from orderlake.quality.checks import MAX_AGE_HOURS
 from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.scratch import stage
-from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
+from orderlake.sources.warehouse import MAX_FOLDERS, Draft, Snapshot, Warehouse
 from orderlake.streaming.intake import backfill, take_in
 
 BRONZE_TABLE = "bronze_order_feed"
@@ -112,6 +112,7 @@ def follow_order_feed(spark: SparkSession, source: SourceLike, warehouse_root: s
     update_enriched = partial(update_new_orders, dim_customer=customers)
     updates = [update_bronze_feed, update_enriched, update_order_values, update_lateness]
     map_concurrently(spark, lambda update: update(warehouse, landing), updates)
+    warehouse.compact(MAX_FOLDERS)
     return warehouse.snapshot().read_or_empty(LATENESS_TABLE, StructType.fromDDL(_LATENESS_COLUMNS))
 
 
@@ -119,7 +120,8 @@ def _backfilled(
     model: Model, warehouse_root: str | None, job: str, update: Callable[[Warehouse, str], None], deliveries: int
 ) -> Snapshot:
     warehouse = Warehouse(model.spark, warehouse_root)
-    backfill(warehouse, job, {"order_feed": model.raw("order_feed")}, partial(update, warehouse), deliveries)
+    for landing, _ in backfill(warehouse, job, {"order_feed": model.raw("order_feed")}, deliveries):
+        update(warehouse, landing)
     return warehouse.snapshot()
 
 

@@ -1,18 +1,19 @@
 """The scheduled refresh: take in new order and line files, then audit and publish the mart.
 
-Orders and lines only ever arrive, so each batch adds to per-customer totals and no refresh reads the old
-lines again. Whichever of an order and its lines comes second adds the items to the customer.
+Orders and lines only ever arrive, so each batch appends its own per-customer totals, a publication combines
+them, and no refresh reads the old lines again. Whichever of an order and its lines comes second adds the items.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.times import run_id_at, time_of_run
+from orderlake.functions.times import run_id_at
 from orderlake.history.metrics import DRIFT_THRESHOLD
-from orderlake.jobs.publish import PUBLISHED_RUN, PUBLISHED_TABLE, publish_mart
+from orderlake.jobs.publish import PUBLISHED_RUN, PUBLISHED_TABLE, next_run_id, publish_mart
+from orderlake.operators.frames import empty_frame
 from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import join_on_keys
 from orderlake.plans.bronze import CORE_ROLES, LINE_SCHEMA, ORDER_SCHEMA
@@ -27,7 +28,7 @@ from orderlake.plans.outreach import (
 )
 from orderlake.quality.audit import UNIQUE_KEY_ONLY
 from orderlake.sources.catalog import SourceLike
-from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
+from orderlake.sources.warehouse import MAX_FOLDERS, Draft, Warehouse
 from orderlake.streaming.intake import backfill, take_in
 
 JOB = "refresh_outreach"
@@ -35,7 +36,9 @@ ORDERS_TABLE = "arrived_orders"
 LINES_TABLE = "arrived_lineitem"
 # One row per order and batch of lines.
 _ITEM_COUNTS_TABLE = "arrived_item_counts"
-_TOTALS_TABLE = "arrived_customer_totals"
+# One row per customer as last published, and one more for each batch since that touched the customer.
+TOTALS_TABLE = "arrived_customer_totals"
+_IS_PUBLISHED = f"{TOTALS_TABLE}.is_published"
 
 
 def _create_tables(draft: Draft) -> None:
@@ -43,12 +46,13 @@ def _create_tables(draft: Draft) -> None:
     draft.create(LINES_TABLE, LINE_SCHEMA)
     draft.create(_ITEM_COUNTS_TABLE, StructType.fromDDL("order_key long, num_lineitems long"))
     no_orders = with_item_counts(draft.read(ORDERS_TABLE), draft.read(LINES_TABLE))
-    draft.create(_TOTALS_TABLE, order_totals(no_orders, "customer_key").schema)
+    draft.create(TOTALS_TABLE, order_totals(no_orders, "customer_key").schema)
 
 
 def _add_to_totals(draft: Draft, added: DataFrame) -> None:
-    totals = draft.read(_TOTALS_TABLE).unionByName(added, allowMissingColumns=True)
-    draft.replace(_TOTALS_TABLE, totals.groupBy("customer_key").agg(*combined_totals(totals)))
+    all_columns = empty_frame(draft.spark, draft.schema(TOTALS_TABLE))
+    draft.append(TOTALS_TABLE, all_columns.unionByName(added, allowMissingColumns=True))
+    draft.set_note(_IS_PUBLISHED, False)
 
 
 def _add_lines(draft: Draft, batch: DataFrame) -> None:
@@ -74,31 +78,24 @@ def _add_orders(draft: Draft, batch: DataFrame) -> None:
     _add_to_totals(draft, order_totals(join_on_keys(orders, counts, "order_key", "left"), "customer_key"))
 
 
-def _next_run_id(snapshot: Snapshot) -> str:
-    """The current minute, or the minute after the last publication if that is later."""
-    published = snapshot.note(PUBLISHED_RUN)
-    if published is None:
-        return run_id_at()
-    return max(run_id_at(), run_id_at(time_of_run(published) + timedelta(minutes=1)))
-
-
-def refresh(
-    warehouse: Warehouse, landing: str, dim_customer: DataFrame, threshold: float | None = DRIFT_THRESHOLD
-) -> DataFrame:
-    """One refresh from the files under `<landing>/orders` and `<landing>/lineitem`. Returns the published mart.
-
-    However many refreshes were missed, one call catches up and publishes once. If the audit fails, the new rows
-    stay in bronze, readers keep the earlier mart, and `CheckFailed` is raised.
-    """
+def take_in_files(warehouse: Warehouse, landing: str) -> bool:
+    """Take in what is new under `<landing>/orders` and `<landing>/lineitem`. Says whether the published mart lags."""
     with warehouse.change() as draft:
-        if _TOTALS_TABLE not in draft:
+        if TOTALS_TABLE not in draft:
             _create_tables(draft)
     take_in(warehouse, JOB, "lineitem", landing, _add_lines)
     take_in(warehouse, JOB, "orders", landing, _add_orders)
+    return not warehouse.snapshot().note(_IS_PUBLISHED)
+
+
+def _publish(warehouse: Warehouse, customers: DataFrame, run_time: datetime | None, threshold: float | None) -> None:
     with warehouse.change() as draft:
-        mart = named_mart(with_means(draft.read(_TOTALS_TABLE)), dim_customer)
-        publish_mart(draft, mart, _next_run_id(draft), threshold, UNIQUE_KEY_ONLY)
-    return draft.read(PUBLISHED_TABLE)
+        totals = draft.read(TOTALS_TABLE)
+        if not draft.note(_IS_PUBLISHED):
+            totals = draft.replace(TOTALS_TABLE, totals.groupBy("customer_key").agg(*combined_totals(totals)))
+            draft.set_note(_IS_PUBLISHED, True)
+        mart = named_mart(with_means(totals), customers)
+        publish_mart(draft, mart, next_run_id(draft, run_time), threshold, UNIQUE_KEY_ONLY)
 
 
 def scheduled_refresh(
@@ -107,10 +104,19 @@ def scheduled_refresh(
     warehouse_root: str,
     landing: str,
     threshold: float | None = DRIFT_THRESHOLD,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """The entry point for a scheduler: one refresh from a landing folder, with the source's customers."""
-    customers = Model(spark, source, "customer", "nation", "region").dim_customer
-    return refresh(Warehouse(spark, warehouse_root), landing, customers, threshold)
+    """The entry point for a scheduler: one refresh from a landing folder, with the source's customers.
+
+    However many refreshes were missed, one call catches up and publishes once, as of `run_time` or else now. Repeating
+    a finished run changes nothing. If the audit fails, the new rows stay in bronze, readers keep the earlier mart, and
+    `CheckFailed` is raised. Returns the published mart.
+    """
+    warehouse = Warehouse(spark, warehouse_root)
+    if take_in_files(warehouse, landing) or run_id_at(run_time) != warehouse.snapshot().note(PUBLISHED_RUN):
+        _publish(warehouse, Model(spark, source, "customer", "nation", "region").dim_customer, run_time, threshold)
+    warehouse.compact(MAX_FOLDERS)
+    return warehouse.read(PUBLISHED_TABLE)
 
 
 def refresh_outreach(
@@ -119,16 +125,19 @@ def refresh_outreach(
     warehouse_root: str | None = None,
     deliveries: int = 2,
     threshold: float | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """The first load: backfill the refresh from the archived orders and lines, publishing after each delivery.
+    """The first load: backfill the refresh from the archived orders and lines, publishing after each new delivery.
 
-    The drift check is lifted by default, because the mart is expected to grow in leaps.
+    The last is published as of `run_time`, or else now. A minute has only one run, so the others take the minutes
+    before, as far as those are free. The drift check is lifted by default, because the mart will grow in leaps.
     """
     model = Model(spark, source, *CORE_ROLES)
     warehouse = Warehouse(spark, warehouse_root)
-
-    def run(landing: str) -> None:
-        refresh(warehouse, landing, model.dim_customer, threshold)
-
-    backfill(warehouse, JOB, {role: model.raw(role) for role in ("orders", "lineitem")}, run, deliveries)
+    archived = {role: model.raw(role) for role in ("orders", "lineitem")}
+    for landing, to_follow in backfill(warehouse, JOB, archived, deliveries):
+        earlier = (run_time or datetime.now(timezone.utc)) - timedelta(minutes=to_follow)
+        is_free = run_id_at(earlier) > warehouse.snapshot().note(PUBLISHED_RUN, "")
+        if take_in_files(warehouse, landing) and (is_free or not to_follow):
+            _publish(warehouse, model.dim_customer, earlier if to_follow else run_time, threshold)
     return warehouse.read(PUBLISHED_TABLE)

@@ -1,10 +1,9 @@
 """Matching orders and their lines as both arrive, in either order and with any delay.
 
-Only three columns of each order are remembered, and a line only for as long as its order is missing.
+Three columns are remembered of each order, and of each line that came before its order. An order arrives only once,
+so it meets its early lines only once, and no table is ever rewritten.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,11 +12,11 @@ from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import balanced_join
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
-from orderlake.sources.warehouse import Draft, Warehouse
+from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
 from orderlake.streaming.intake import backfill, take_in
 
 SHIPMENTS_TABLE = "prompt_shipments"
-WAITING_LINES_TABLE = "prompt_shipments_waiting_lines"
+EARLY_LINES_TABLE = "prompt_shipments_waiting_lines"
 _ORDERS_TABLE = "prompt_shipments_orders"
 
 _ORDER_COLUMNS = "order_key long, customer_key long, orderdate date"
@@ -27,26 +26,29 @@ _MATCH_COLUMNS = "order_key long, linenumber int, customer_key long, orderdate d
 MAX_DAYS_TO_SHIP = 30
 
 
-def _match(draft: Draft, lines: DataFrame, orders: DataFrame) -> None:
-    """Append the lines that shipped promptly, and let those whose order is not among `orders` wait."""
-    is_waiting = F.col("has_order").isNull()
-    joined = balanced_join(lines, orders.withColumn("has_order", F.lit(True)), "order_key")
+def _with_orders(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    """The lines that shipped promptly, and in a left join also those without an order, whose `has_order` is null."""
+    joined = balanced_join(lines, orders.withColumn("has_order", F.lit(True)), "order_key", how)
     timed = joined.withColumn("days_to_ship", F.datediff("shipdate", "orderdate"))
-    kept = timed.where(is_waiting | F.col("days_to_ship").between(0, MAX_DAYS_TO_SHIP))
-    draft.append_routed(kept, F.when(is_waiting, WAITING_LINES_TABLE).otherwise(SHIPMENTS_TABLE))
+    return timed.where(F.col("has_order").isNull() | F.col("days_to_ship").between(0, MAX_DAYS_TO_SHIP))
 
 
 def _add_orders(draft: Draft, batch: DataFrame) -> None:
     orders = draft.append(_ORDERS_TABLE, batch)
-    if draft.partitions(WAITING_LINES_TABLE):
-        waiting = draft.read(WAITING_LINES_TABLE)
-        draft.create(WAITING_LINES_TABLE, waiting.schema)
-        _match(draft, waiting, orders)
+    if draft.partitions(EARLY_LINES_TABLE):
+        early = narrowed_to_batch(draft.read(EARLY_LINES_TABLE), orders, "order_key")
+        draft.append(SHIPMENTS_TABLE, _with_orders(early, orders, "inner").select(*draft.schema(SHIPMENTS_TABLE).names))
 
 
 def _add_lines(draft: Draft, batch: DataFrame) -> None:
     lines = batch.where(F.col("shipdate").isNotNull())
-    _match(draft, lines, narrowed_to_batch(draft.read(_ORDERS_TABLE), lines, "order_key"))
+    kept = _with_orders(lines, narrowed_to_batch(draft.read(_ORDERS_TABLE), lines, "order_key"), "left")
+    draft.append_routed(kept, F.when(F.col("has_order"), SHIPMENTS_TABLE).otherwise(EARLY_LINES_TABLE))
+
+
+def waiting_lines(snapshot: Snapshot) -> DataFrame:
+    """The shipped lines whose order has not arrived yet."""
+    return balanced_join(snapshot.read(EARLY_LINES_TABLE), snapshot.read(_ORDERS_TABLE), "order_key", "anti")
 
 
 def update_shipments(warehouse: Warehouse, landing: str) -> None:
@@ -54,10 +56,10 @@ def update_shipments(warehouse: Warehouse, landing: str) -> None:
     with warehouse.change() as draft:
         if SHIPMENTS_TABLE not in draft:
             draft.create(_ORDERS_TABLE, StructType.fromDDL(_ORDER_COLUMNS))
-            draft.create(WAITING_LINES_TABLE, StructType.fromDDL(_LINE_COLUMNS))
+            draft.create(EARLY_LINES_TABLE, StructType.fromDDL(_LINE_COLUMNS))
             draft.create(SHIPMENTS_TABLE, StructType.fromDDL(_MATCH_COLUMNS))
     take_in(warehouse, SHIPMENTS_TABLE, "orders", landing, _add_orders, draft.schema(_ORDERS_TABLE).names)
-    take_in(warehouse, SHIPMENTS_TABLE, "lineitem", landing, _add_lines, draft.schema(WAITING_LINES_TABLE).names)
+    take_in(warehouse, SHIPMENTS_TABLE, "lineitem", landing, _add_lines, draft.schema(EARLY_LINES_TABLE).names)
 
 
 def stream_order_line_match(
@@ -70,5 +72,6 @@ def stream_order_line_match(
         "orders": model.raw("orders").select("o_orderkey", "o_custkey", "o_orderdate"),
         "lineitem": model.raw("lineitem").select("l_orderkey", "l_linenumber", "l_shipdate"),
     }
-    backfill(warehouse, SHIPMENTS_TABLE, archived, partial(update_shipments, warehouse), deliveries)
+    for landing, _ in backfill(warehouse, SHIPMENTS_TABLE, archived, deliveries):
+        update_shipments(warehouse, landing)
     return warehouse.read(SHIPMENTS_TABLE)

@@ -34,10 +34,9 @@ def test_ad_hoc_sql_can_be_written_out(spark, tiny, tmp_path):
 
 def test_a_scheduler_can_refresh_and_maintain_a_warehouse(spark, tiny, warehouse, tmp_path, capsys):
     place = ["--warehouse-root", warehouse.root]
-    for _ in range(2):
-        assert main(
-            ["scheduled_refresh", "--source", tiny, *place, "--landing", str(tmp_path), "--threshold", "none"]
-        ) == 0
+    refresh = ["scheduled_refresh", "--source", tiny, *place, "--landing", str(tmp_path), "--threshold", "none"]
+    assert [main([*refresh, "--run-time", f"2024-07-01T00:0{minute}"]) for minute in (1, 2, 2, 0)] == [0, 0, 0, 1]
+    assert warehouse.read("run_history").count() == 2
     assert main(["maintain", *place, "--max-folders", "1"]) == 0
     assert "compacted run_history" in capsys.readouterr().out
 

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlake.definitions import sql_definition
+from orderlake.functions.times import run_id_at
 from orderlake.history.store import HISTORY_TABLE
 from orderlake.jobs.publish import PUBLISHED_TABLE
 from orderlake.quality.gate import CheckFailed
@@ -17,7 +19,20 @@ from orderlake.sources.catalog import Source
 from orderlake.sources.files import Folder
 from orderlake.sources.warehouse import Draft, Warehouse
 from orderlake.streaming import intake, order_feed, refresh, shipments
-from tests.support import assert_matches_sql, assert_rows, settings, stop_on_call
+from tests.support import assert_matches_sql, assert_rows, settings, started_together, stop_on_call
+
+BACKFILLS = [
+    refresh.refresh_outreach,
+    order_feed.stream_order_feed_bronze,
+    order_feed.stream_wide_orders,
+    order_feed.stream_customer_order_values,
+    order_feed.stream_feed_lateness,
+    shipments.stream_order_line_match,
+]
+
+
+def at(minute):
+    return datetime(2024, 7, 1, 0, minute)
 
 
 @pytest.fixture
@@ -54,29 +69,34 @@ def test_all_feed_tables_end_right_after_shuffled_and_repeated_deliveries(spark,
 
 
 def test_lines_may_come_before_with_or_after_their_order(spark, awkward, warehouse, landing, deliver):
-    for files in [{"lineitem": 0}, {"orders": 1, "lineitem": 1}, {"orders": 0}, {"orders": 2, "lineitem": 2}, {}]:
+    arrivals = [{"lineitem": 0}, {"orders": 1, "lineitem": 1}, {"orders": 0}, {"orders": 2, "lineitem": 2}, {}]
+    early_files = set()
+    for minute, files in enumerate(arrivals):
         for role, third in files.items():
             deliver(role, third)
         shipments.update_shipments(warehouse, landing)
-        published = refresh.scheduled_refresh(spark, awkward, warehouse.root, landing, threshold=None)
+        assert early_files <= (early_files := set(warehouse.read(shipments.EARLY_LINES_TABLE).inputFiles()))
+        published = refresh.scheduled_refresh(spark, awkward, warehouse.root, landing, None, at(minute))
     assert_matches_sql(published, sql_definition(refresh.refresh_outreach), awkward)
     assert_rows(warehouse.read(refresh.LINES_TABLE), Source(awkward).read(spark, "lineitem"))
     assert warehouse.read(HISTORY_TABLE).count() == 5
     assert_matches_sql(
         warehouse.read(shipments.SHIPMENTS_TABLE), sql_definition(shipments.stream_order_line_match), awkward
     )
-    assert_rows(warehouse.read(shipments.WAITING_LINES_TABLE).select("order_key").distinct(), [(9001,)])
+    assert_rows(shipments.waiting_lines(warehouse.snapshot()).select("order_key").distinct(), [(9001,)])
 
 
 def test_a_refresh_that_drifts_keeps_its_rows_but_not_its_mart(spark, awkward, warehouse, landing, deliver):
     deliver("orders", 0)
-    first = refresh.scheduled_refresh(spark, awkward, warehouse.root, landing)
+    first = refresh.scheduled_refresh(spark, awkward, warehouse.root, landing, run_time=at(0))
+    published_totals = set(warehouse.read(refresh.TOTALS_TABLE).inputFiles())
     deliver("lineitem", 0)
     with pytest.raises(CheckFailed, match="drift"):
         refresh.scheduled_refresh(spark, awkward, warehouse.root, landing)
     assert_rows(warehouse.read(PUBLISHED_TABLE), first)
     assert warehouse.read(HISTORY_TABLE).count() == 1
     assert warehouse.read(refresh.LINES_TABLE).count() > 0
+    assert published_totals < set(warehouse.read(refresh.TOTALS_TABLE).inputFiles())
 
 
 @pytest.fixture
@@ -160,3 +180,32 @@ def test_a_backfilled_job_can_go_on_from_a_live_folder(spark, tiny, warehouse, l
     feed.union(feed.withColumn("feed_id", -F.col("feed_id"))).write.parquet(f"{landing}/order_feed")
     order_feed.update_bronze_feed(warehouse, landing)
     assert warehouse.read(order_feed.BRONZE_TABLE).count() == 2 * archived
+
+
+@pytest.fixture(scope="module")
+def reruns(spark, awkward, awkward_earlier, tmp_path_factory):
+    earlier = awkward_earlier("order_feed", "src_orders", "src_lineitem")
+
+    def rerun(job, root):
+        job(spark, earlier, root, deliveries=1, **{"run_time": at(0)} if job is refresh.refresh_outreach else {})
+        return job(spark, awkward, root, deliveries=1)
+
+    yield from started_together({job: partial(rerun, job, str(tmp_path_factory.mktemp("rerun"))) for job in BACKFILLS})
+
+
+@pytest.mark.parametrize("job", BACKFILLS)
+def test_a_backfill_from_a_grown_archive_equals_a_fresh_one(reruns, awkward, job):
+    assert_matches_sql(reruns[job].result(), sql_definition(job), awkward)
+
+
+def test_a_backfill_from_an_archive_that_has_lost_rows_is_refused(spark, awkward, awkward_earlier, warehouse):
+    order_feed.stream_order_feed_bronze(spark, awkward, warehouse.root, deliveries=1)
+    with pytest.raises(intake.ArchiveChanged):
+        order_feed.stream_order_feed_bronze(spark, awkward_earlier("order_feed"), warehouse.root)
+
+
+def test_a_repeated_first_load_publishes_nothing_and_no_run_lies_in_the_future(spark, tiny, warehouse):
+    for _ in range(2):
+        refresh.refresh_outreach(spark, tiny, warehouse.root, deliveries=2)
+    runs = [run.run_id for run in warehouse.read(HISTORY_TABLE).collect()]
+    assert len(runs) == 2 and max(runs) <= run_id_at()
