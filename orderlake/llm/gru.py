@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from orderlake.llm.arrays import offsets_of, ranges, row_sums
+from orderlake.llm.arrays import ranges, row_sums
 
 # The symbol that ends each text, and is fed in before its first word.
 END = 0
