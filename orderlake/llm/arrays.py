@@ -3,6 +3,8 @@
 A ragged array is a flat array of values together with `offsets`: row i is `values[offsets[i]:offsets[i + 1]]`.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -13,9 +15,22 @@ import pyarrow.compute as pc
 # How much text a task turns into arrays at a time. Its working memory is some twenty times that.
 SLICE_BYTES = 4 * 1024 * 1024
 
+# The numbers of glibc's options M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and their values in bytes.
+_ALLOCATOR_OPTIONS = {-1: 256 * 1024 * 1024, -3: 32 * 1024 * 1024}
+
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def reuse_freed_memory() -> None:
+    """Let a worker keep the memory of freed arrays for the next ones.
+
+    By default it goes back to the system at once, and faulting it in again can cost more than the arithmetic.
+    """
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "mallopt"):
+        for option, value in _ALLOCATOR_OPTIONS.items():
+            libc.mallopt(option, value)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])
@@ -92,6 +107,7 @@ def unpack(column: ArrowColumn, dtype: type) -> tuple[np.ndarray, np.ndarray]:
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about `size` bytes of a column."""
+    reuse_freed_memory()
     for batch in batches:
         before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(before // size)):

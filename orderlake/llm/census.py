@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import SLICE_BYTES, look_up, pack, row_sums, run_offsets, sum_by_key, unpack
+from orderlake.llm.arrays import (
+    SLICE_BYTES,
+    look_up,
+    pack,
+    reuse_freed_memory,
+    row_sums,
+    run_offsets,
+    sum_by_key,
+    unpack,
+)
 
 BALLOTS = "bucket int, block int, keys binary, counts binary"
 
@@ -119,11 +128,20 @@ class Blocks:
 
     def apply(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call `function` with the number and the rows of each block."""
-        return self._groups.applyInArrow(lambda key, rows: function(key[0].as_py(), rows), schema)
+
+        def call(key: tuple, rows: pa.Table) -> pa.Table:
+            reuse_freed_memory()
+            return function(key[0].as_py(), rows)
+
+        return self._groups.applyInArrow(call, schema)
 
     def apply_with(
         self, answers: DataFrame, function: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call `function` with the number and the rows of each block, and the answers to its ballots."""
-        together = self._groups.cogroup(_one_task_each(answers, "block", self.count))
-        return together.applyInArrow(lambda key, rows, own: function(key[0].as_py(), rows, own), schema)
+
+        def call(key: tuple, rows: pa.Table, own_answers: pa.Table) -> pa.Table:
+            reuse_freed_memory()
+            return function(key[0].as_py(), rows, own_answers)
+
+        return self._groups.cogroup(_one_task_each(answers, "block", self.count)).applyInArrow(call, schema)

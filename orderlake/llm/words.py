@@ -14,6 +14,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+# Hashing takes many passes over its values, so it takes only as many at a time as the processor's cache holds.
+_VALUES_IN_CACHE = 16_384
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -29,7 +31,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The fingerprints of ordered pairs."""
-    return scramble(first.astype(np.uint64, copy=False) * GOLDEN + second)
+    combined = np.empty(len(first), np.uint64)
+    for start in range(0, len(first), _VALUES_IN_CACHE):
+        part = slice(start, start + _VALUES_IN_CACHE)
+        combined[part] = scramble(first[part].astype(np.uint64, copy=False) * GOLDEN + second[part])
+    return combined
 
 
 def span_fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -68,7 +74,7 @@ def covered_by(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     steps = np.zeros(size + 1, np.int32)
     steps[starts] = 1
     steps[starts + length] -= 1
-    return np.cumsum(steps[:-1]) > 0
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
 class Words:
@@ -96,9 +102,9 @@ class Words:
         offsets = np.searchsorted(kept, self.offsets)
         starts, ends = self.starts[kept], self.ends[kept] + 1
         ends[offsets[offsets > 0] - 1] -= 1
-        steps = np.zeros(len(self.data) + 1, np.int8)
-        steps[starts] = 1
-        steps[ends] -= 1
-        spaced = np.where(self.in_word, self.data, np.uint8(0x20))
-        data = spaced[np.cumsum(steps[:-1], dtype=np.int8).view(bool)]
+        # Neighbours that one space parts are copied as one stretch.
+        is_gap = np.append(starts, -1) != np.append(-1, ends)
+        stretches = np.diff(np.stack([starts[is_gap[:-1]], ends[is_gap[1:]]], axis=1).ravel(), prepend=0)
+        is_copied = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
+        data = np.maximum(self.data, ~self.in_word * np.uint8(0x20))[: len(is_copied)][is_copied]
         return pack(data, offsets_of(ends - starts)[offsets]).cast(pa.string(), safe=False)
