@@ -5,12 +5,15 @@ into blocks of bounded size. Each block adds up its own fingerprints and sends t
 range of fingerprints each. A bucket adds up what it gets and answers every block. However frequent a fingerprint is,
 its bucket receives it once per block.
 
+With very many buckets a block would have next to nothing for each. It then sends to far fewer relays, each of which
+adds up a range of fingerprints for many blocks, passes that on like a block, and hands the answers back.
+
 All passes of one plan read the same shuffle of the texts, and a lost task is simply computed again.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +32,14 @@ from orderlake.llm.arrays import (
 )
 
 BALLOTS = "bucket int, block int, keys binary, counts binary"
+_NO_CEILING = np.iinfo(np.int64).max
+# Blocks send straight to at most two to this power of buckets.
+_DIRECT_BITS = 13
 
 
 @dataclass(frozen=True)
 class Census:
-    """How fingerprints are dealt to `2 ** bucket_bits` buckets.
+    """How fingerprints are dealt to `2 ** bucket_bits` buckets, of which a relay serves `2 ** relay_bits`.
 
     A `coarse` census sends only 32 more bits of each fingerprint. That halves the shuffle, and about one count in
     some thousands comes out too high, but none too low. Counts are reported up to `ceiling`.
@@ -41,7 +47,8 @@ class Census:
 
     bucket_bits: int
     coarse: bool = False
-    ceiling: int = np.iinfo(np.int64).max
+    ceiling: int = _NO_CEILING
+    relay_bits: int = 0
 
     def _types(self) -> tuple[type, type]:
         return np.uint32 if self.coarse else np.uint64, np.min_scalar_type(self.ceiling).type
@@ -70,19 +77,24 @@ class Census:
         return keys, unpack(ballots["counts"], count_type)[0].astype(np.int64), offsets
 
     def ballots(self, block: int, fingerprints: np.ndarray, weights: np.ndarray | None = None) -> pa.Table:
-        """What a block sends: its distinct fingerprints with their counts, one row per bucket."""
+        """What a block sends: its distinct fingerprints with their counts, one row per bucket or relay."""
         keys, counts = sum_by_key(self._keys(fingerprints), weights)
-        buckets = keys >> np.uint64(self._key_bits())
+        buckets = keys >> np.uint64(self._key_bits() + self.relay_bits)
         offsets = run_offsets(buckets)
         return self._table(buckets[offsets[:-1]], np.full(len(offsets) - 1, block), keys, counts, offsets)
 
-    def answers(self, ballots: pa.Table, at_least: int) -> pa.Table:
-        """What a bucket sends back: the same rows with totals for counts, less the keys that are too rare."""
-        keys, counts, offsets = self.read(ballots)
+    def own_totals(self, ballots: pa.Table) -> np.ndarray:
+        """For each key in some ballots, its count in all of them."""
+        keys, counts, _ = self.read(ballots)
         order = np.argsort(keys)
         runs = run_offsets(keys[order])
         totals = np.empty_like(counts)
         totals[order] = np.repeat(row_sums(counts[order], runs), np.diff(runs))
+        return totals
+
+    def answers(self, ballots: pa.Table, totals: np.ndarray, at_least: int) -> pa.Table:
+        """What goes back to the blocks: the same rows with totals for counts, less the keys that are too rare."""
+        keys, offsets = unpack(ballots["keys"], self._types()[0])
         frequent = np.flatnonzero(totals >= at_least)
         offsets = np.searchsorted(frequent, offsets)
         table = self._table(ballots["bucket"], ballots["block"], keys[frequent], totals[frequent], offsets)
@@ -100,10 +112,33 @@ def _one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
     return rows.repartitionById(count, F.col(number)).groupBy(number)
 
 
+def _in_buckets(census: Census, ballots: DataFrame) -> tuple[GroupedData, GroupedData | None]:
+    """The ballots as the buckets receive them, and as the relays do if there are any."""
+    if not census.relay_bits:
+        return _one_task_each(ballots, "bucket", 2**census.bucket_bits), None
+
+    def pass_on(relay: tuple, received: pa.Table) -> pa.Table:
+        return replace(census, relay_bits=0).ballots(relay[0].as_py(), *census.read(received)[:2])
+
+    number = F.col("bucket") * 2**census.relay_bits + F.col("block") % 2**census.relay_bits
+    relays = _one_task_each(ballots.withColumn("relay", number), "relay", 2**census.bucket_bits)
+    return _one_task_each(relays.applyInArrow(pass_on, BALLOTS), "bucket", 2**census.bucket_bits), relays
+
+
 def tally(census: Census, ballots: DataFrame, at_least: int) -> DataFrame:
     """The answers to all ballots, for the fingerprints that occur `at_least` times."""
-    buckets = _one_task_each(ballots, "bucket", 2**census.bucket_bits)
-    return buckets.applyInArrow(lambda received: census.answers(received, at_least), BALLOTS)
+
+    def answer(received: pa.Table) -> pa.Table:
+        return census.answers(received, census.own_totals(received), at_least)
+
+    def hand_back(received: pa.Table, answered: pa.Table) -> pa.Table:
+        return census.answers(received, census.totals(answered, census.read(received)[0]), at_least)
+
+    buckets, relays = _in_buckets(census, ballots)
+    answers = buckets.applyInArrow(answer, BALLOTS)
+    if relays is None:
+        return answers
+    return relays.cogroup(_one_task_each(answers, "block", 2**census.bucket_bits)).applyInArrow(hand_back, BALLOTS)
 
 
 def grand_totals(census: Census, ballots: DataFrame) -> DataFrame:
@@ -113,7 +148,7 @@ def grand_totals(census: Census, ballots: DataFrame) -> DataFrame:
         keys, counts = sum_by_key(*census.read(received)[:2])
         return pa.table({"fingerprint": keys.view(np.int64), "count": counts})
 
-    return _one_task_each(ballots, "bucket", 2**census.bucket_bits).applyInArrow(add_up, "fingerprint long, count long")
+    return _in_buckets(census, ballots)[0].applyInArrow(add_up, "fingerprint long, count long")
 
 
 class Blocks:
@@ -122,10 +157,14 @@ class Blocks:
     def __init__(self, texts: DataFrame, block_bytes: int = SLICE_BYTES):
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self.count = max(1, math.ceil(size / block_bytes))
-        self.bucket_bits = max(1, self.count.bit_length() - 1)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._groups = _one_task_each(texts.withColumn("block", block), "block", self.count)
 
+    def census(self, coarse: bool = False, ceiling: int = _NO_CEILING) -> Census:
+        """A census with about as many buckets as there are blocks. One that needs relays is never coarse."""
+        bits = max(1, self.count.bit_length() - 1)
+        return Census(bits, coarse, ceiling) if bits <= _DIRECT_BITS else Census(bits, False, ceiling, bits // 2)
+
     def apply(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call `function` with the number and the rows of each block."""
 

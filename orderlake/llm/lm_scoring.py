@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ class _Vocabulary:
 def _vocabulary(training: DataFrame, census: Census, shape: Architecture) -> _Vocabulary:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
-            yield from census.ballots(0, _tokens(batch["text"])[0]).to_batches()
+            yield from census.ballots(TaskContext.get().partitionId(), _tokens(batch["text"])[0]).to_batches()
 
     counts = stage(grand_totals(census, training.select("text").mapInArrow(vote, BALLOTS)))
     is_word = F.col("fingerprint") != _END_FINGERPRINT
@@ -149,7 +150,7 @@ def score_documents(
     is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), is_held_out)
     blocks = Blocks(texts, block_bytes)
-    census = Census(blocks.bucket_bits)
+    census = blocks.census()
     vocabulary = _vocabulary(texts.where(~F.col("held_out")), census, shape)
     encoded = stage(_encode(blocks, census, vocabulary, shape))
     weights = docs.sparkSession.sparkContext.broadcast(_train(encoded, vocabulary, shape, syncs, seed))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import ArrowColumn, offsets_of, pack, ranges, row_sums, rows_of
-from orderlake.llm.census import BALLOTS, Blocks, Census, tally
+from orderlake.llm.census import BALLOTS, Blocks, tally
 from orderlake.llm.documents import texts_of
 from orderlake.llm.words import Words, scramble, window_fingerprints, window_starts
 
@@ -71,7 +71,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int, percent: int, block_bytes:
     """
     blocks = Blocks(texts_of(docs).withColumn("text_hash", F.xxhash64("text")), block_bytes)
     # A frequency that is too high keeps a needless shingle or moves it in the order, which changes no result.
-    census = Census(blocks.bucket_bits, coarse=True, ceiling=2**32 - 1)
+    census = blocks.census(coarse=True, ceiling=2**32 - 1)
 
     def vote(block: int, rows: pa.Table) -> pa.Table:
         return census.ballots(block, _distinct_shingles(rows["text"], shingle_words)[0])

@@ -98,10 +98,8 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     blocks = Blocks(texts_of(docs), block_bytes)
     # Before the last level, a count that is too high only lets a needless candidate live longer.
-    levels = [
-        (length, Census(blocks.bucket_bits, coarse=length < window, ceiling=2))
-        for length in _level_lengths(window, shortest_level)
-    ]
+    lengths = _level_lengths(window, shortest_level)
+    levels = [(length, blocks.census(coarse=length < window, ceiling=2)) for length in lengths]
     repeats = tally(levels[0][1], blocks.apply(_first_level(*levels[0]), BALLOTS), at_least=2)
     for (half, before), (length, census) in pairwise(levels):
         ballots = blocks.apply_with(repeats, _next_level(half, before, length, census), BALLOTS)
