@@ -106,7 +106,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
         raise ValueError("a run needs at least one line")
     texts = texts_of(docs)
     deletions = stage(_deletions(stage(_repeated_lines(stage(_lines(texts)), min_lines, min_chars))))
-    joined = balanced_join(texts.withColumn("key", document_key()), deletions, "key")
+    joined = texts.withColumn("key", document_key()).join(deletions, "key", "left")
     split = joined.withColumns({"lines": F.split("text", "\n"), "removed": F.coalesce("removed", F.array())})
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     return split.select(

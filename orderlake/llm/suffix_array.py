@@ -16,6 +16,8 @@ from orderlake.sources.scratch import stage
 
 # Scans along ranks sort at most two to this power of them in one place.
 SLICE_BITS = 14
+# Common prefixes are measured in digits of this base, a power of two, with one join for each digit.
+_RADIX = 16
 
 
 @dataclass(frozen=True)
@@ -37,34 +39,60 @@ def _stretches(symbols: DataFrame) -> DataFrame:
     return symbols.withColumn("lag", lag).withColumns(sizes).drop("lag")
 
 
-def _refine(rows: DataFrame) -> DataFrame:
-    """Split each `rank` by `next`. Equal suffixes are counted first, so only distinct ones are sorted.
+def _split_by_counting(rows: DataFrame) -> DataFrame:
+    """Within each `rank`, count the rows with a `smaller` and with the same `next`, sorting only distinct suffixes.
 
     Both sides of the join are plain shuffles, so adaptive execution shares a very frequent suffix among tasks.
     """
-    counts = rows.groupBy("rank", "next").count()
-    split = scan_in_order(counts, "rank", ["next"], F.shiftright("next", SLICE_BITS), smaller=SumBefore(F.col("count")))
-    ranked = rows.join(split, ["rank", "next"])
-    return stage(ranked.selectExpr("sequence", "position", "length", "stretch", "rank + smaller AS rank"))
+    counts = rows.groupBy("rank", "next").agg(F.count("*").alias("same"))
+    split = scan_in_order(counts, "rank", ["next"], F.shiftright("next", SLICE_BITS), smaller=SumBefore(F.col("same")))
+    return rows.join(split, ["rank", "next"])
 
 
-def _double(level: DataFrame, depth: int) -> DataFrame:
-    ahead = F.lead("rank", depth).over(Window.partitionBy("sequence").orderBy("position"))
-    further = F.when(F.col("length") > depth, ahead).otherwise(-1)
-    return _refine(level.where(F.col("stretch") >= depth).withColumn("next", further))
+def _split_by_sorting(rows: DataFrame) -> DataFrame:
+    """The same in a single shuffle, for ranks whose rows fit in a slice."""
+    ties = Window.partitionBy("rank").orderBy("next")
+    return rows.withColumns({"smaller": F.rank().over(ties) - 1, "same": F.count("*").over(ties.rangeBetween(0, 0))})
+
 
+def _store_level(split: DataFrame) -> DataFrame:
+    """Each suffix with its new rank, the number `tied` there, and whether it `leads` those with its first symbol."""
+    ranked = ["rank + smaller AS rank", "same AS tied", "leads"]
+    return stage(split.selectExpr("sequence", "position", "length", "stretch", *ranked))
 
-def _common_prefixes(pairs: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """The `lcp` of suffixes `a` and `b`, digit by binary digit: from the deepest level on, skip what has equal rank."""
-    pairs = pairs.withColumn("lcp", F.lit(0))
-    for depth in sorted(levels, reverse=True):
-        ranks = levels[depth].where(F.col("length") >= depth).select("sequence", "position", "rank")
-        for side in "ab":
-            reached = pairs.selectExpr("*", f"{side}.sequence", f"{side}.position + lcp AS position")
-            found = reached.join(ranks.withColumnRenamed("rank", f"{side}_rank"), ["sequence", "position"], "left")
-            pairs = found.drop("sequence", "position")
-        pairs = pairs.selectExpr("rank", "a", "b", f"lcp + IF(a_rank = b_rank, {depth}, 0) AS lcp")
-    return pairs.select("rank", "lcp")
+
+def _double(level: DataFrame, depth: int, has_large_ties: bool) -> DataFrame:
+    ahead = F.lead("rank", depth).over(Window.partitionBy("sequence").orderBy("position"))
+    further = F.when(F.col("length") > depth, ahead).otherwise(-1)
+    rows, is_large = level.where(F.col("stretch") >= depth).withColumn("next", further), F.col("tied") > 2**SLICE_BITS
+    split = _split_by_sorting(rows.where(~is_large))
+    if has_large_ties:
+        split = split.unionByName(_split_by_counting(rows.where(is_large)))
+    return _store_level(split.withColumn("leads", F.expr("leads AND smaller = 0")))
+
+
+def _skip_equal_blocks(pairs: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    """Add to the `lcp` of the suffixes `a` and `b` the further blocks of `depth` symbols that have equal ranks."""
+    blocks = F.expr(f"least({_RADIX - 1}, (shorter - lcp) div {depth})")
+    offsets = pairs.withColumn("offset", F.explode(F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0)))))
+    probes = offsets.select("*", F.posexplode(F.array("a", "b")).alias("side", "start"))
+    placed = probes.selectExpr("*", "start.sequence", f"int(start.position + lcp + offset * {depth}) AS position")
+    found = placed.join(level.selectExpr("sequence", "position", "rank AS block"), ["sequence", "position"], "left")
+    of_a, of_b = (F.collect_list(F.when(F.col("side") == side, F.struct("offset", "block"))) for side in (0, 1))
+    are_equal = F.zip_with(F.sort_array(of_a), F.sort_array(of_b), lambda one, other: one["block"] == other["block"])
+    unequal = F.array_position(F.array_append(F.transform(are_equal, lambda same: same.eqNullSafe(True)), False), False)
+    compared = found.groupBy(*pairs.columns).agg(unequal.alias("unequal"))
+    return compared.withColumn("lcp", F.col("lcp") + depth * F.least(blocks, F.col("unequal") - 1)).drop("unequal")
+
+
+def _with_common_prefixes(entries: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
+    """An entry that leads has nothing in common with the one before. The others are compared, largest blocks first."""
+    before = entries.selectExpr("rank + count AS rank", "a AS b", "length AS length_before")
+    neighbours = entries.where("NOT leads").join(before, "rank")
+    pairs = neighbours.selectExpr("rank", "a", "b", "least(length, length_before) AS shorter", "1 AS lcp")
+    for depth in sorted(levels)[:: _RADIX.bit_length() - 1][::-1]:
+        pairs = _skip_equal_blocks(pairs, levels[depth], depth)
+    return entries.join(pairs, "rank", "left").selectExpr("rank", "length", "int(coalesce(lcp, 0)) AS lcp")
 
 
 def suffix_array(symbols: DataFrame) -> SuffixArray:
@@ -72,14 +100,15 @@ def suffix_array(symbols: DataFrame) -> SuffixArray:
 
     A suffix ends with its sequence or at the first gap in the positions. Symbols should lie close together.
     """
-    levels = {1: _refine(stage(_stretches(symbols).withColumns({"rank": F.lit(0), "next": F.col("symbol")})))}
-    longest = levels[1].agg(F.max("stretch")).first()[0] or 0
+    unranked = _stretches(symbols).withColumns({"rank": F.lit(0), "next": F.col("symbol"), "leads": F.lit(True)})
+    levels = {1: _store_level(_split_by_counting(stage(unranked)))}
+    longest, has_large_ties = levels[1].agg(F.max("stretch")).first()[0] or 0, True
     while (depth := max(levels)) < longest:
-        levels[2 * depth] = _double(levels[depth], depth)
+        has_large_ties = has_large_ties and not levels[depth].where(F.col("tied") > 2**SLICE_BITS).isEmpty()
+        levels[2 * depth] = _double(levels[depth], depth, has_large_ties)
     suffixes = union_all(level.where(F.lit(own == depth) | (F.col("stretch") < own)) for own, level in levels.items())
 
+    alike = [F.min(name).alias(name) for name in ("length", "leads")]
     example = F.min(F.struct("sequence", "position")).alias("a")
-    entries = stage(suffixes.groupBy("rank").agg(F.count("*").alias("count"), F.min("length").alias("length"), example))
-    neighbours = entries.join(entries.selectExpr("rank + count AS rank", "a AS b"), "rank").select("rank", "a", "b")
-    with_lcp = entries.join(_common_prefixes(neighbours, levels), "rank", "left").fillna(0, "lcp")
-    return SuffixArray(suffixes.select("sequence", "position", "rank"), stage(with_lcp.select("rank", "length", "lcp")))
+    entries = stage(suffixes.groupBy("rank").agg(F.count("*").alias("count"), *alike, example))
+    return SuffixArray(suffixes.select("sequence", "position", "rank"), _with_common_prefixes(entries, levels))

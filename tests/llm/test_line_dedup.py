@@ -28,6 +28,7 @@ def brute_force(rows, min_lines, min_chars):
 
 def test_the_suffix_array_equals_a_plain_sort(spark, monkeypatch):
     monkeypatch.setattr(suffix_array, "SLICE_BITS", 3)
+    monkeypatch.setattr(suffix_array, "_RADIX", 4)
     rng = random.Random(0)
     stretches = [[1] * 13, [0, 1] * 6, *(rng.choices(range(3), k=rng.randrange(1, 10)) for _ in range(30))]
     suffixes = {
