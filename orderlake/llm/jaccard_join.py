@@ -68,12 +68,14 @@ def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataF
 def _unsettled(postings: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """The sets that have two entries or more in lists of several groups, as the overlap join takes them."""
     entries = _with_root(postings, "set", roots, "group")
-    groups = entries.groupBy("element", "group").agg((F.max("length") - F.count("*")).alias("strangers"))
-    contested = entries.join(groups.where("strangers > 0"), ["element", "group"])
+    by_list = entries.groupBy("element", "group").count().groupBy("element")
+    lists = by_list.agg(F.max(F.struct("count", "group")).alias("major"), F.count("*").alias("groups"))
+    contested = balanced_join(entries, lists.where("groups > 1"), "element", "inner", probe=postings)
+    skipped = F.when(F.col("group") == F.col("major.group"), F.col("major.count")).otherwise(0)
     gathered = contested.groupBy("set").agg(
         F.max("group").alias("group"),
         F.sort_array(F.collect_list(F.struct("element", "room"))).alias("elements"),
-        F.sum("strangers").alias("scan_cost"),
+        F.sum(F.col("length") - skipped).alias("scan_cost"),
     )
     traits = sets.select("set", F.struct("size", "unshared", "parity").alias("traits"))
     return gathered.where(F.size("elements") >= 2).join(traits, "set")
