@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import pack, unpack
+from orderlake.llm.documents import dealt_evenly
 
 # How many copies of the weights meet in one place.
 _FAN_IN = 16
@@ -41,12 +42,12 @@ def train_and_average(
         local = start.value.copy()
         return _as_row(own["shard"][0].as_py(), train(local, own.sort_by("draw")), local)
 
-    dealt = rows.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, F.col("shard"))
-    trained = dealt.groupBy("shard").applyInArrow(train_shard, _TRAINED)
+    numbered = rows.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+    trained = dealt_evenly(numbered, "shard", shards).applyInArrow(train_shard, _TRAINED)
     while shards > _FAN_IN:
         shards = math.ceil(shards / _FAN_IN)
         grouped = trained.withColumn("group", F.expr(f"int(shard div {_FAN_IN})"))
-        trained = grouped.repartitionById(shards, F.col("group")).groupBy("group").applyInArrow(_average, _TRAINED)
+        trained = dealt_evenly(grouped, "group", shards).applyInArrow(_average, _TRAINED)
     last = trained.toArrow()
     start.unpersist()
     return unpack(_average(last)["weights"], np.float32)[0].copy() if len(last) else weights

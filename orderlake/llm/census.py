@@ -30,6 +30,7 @@ from orderlake.llm.arrays import (
     sum_by_key,
     unpack,
 )
+from orderlake.llm.documents import dealt_evenly
 
 BALLOTS = "bucket int, block int, keys binary, counts binary"
 _NO_CEILING = np.iinfo(np.int64).max
@@ -108,21 +109,17 @@ class Census:
         return look_up(self._keys(fingerprints), keys, counts, missing=0)
 
 
-def _one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
-    return rows.repartitionById(count, F.col(number)).groupBy(number)
-
-
 def _in_buckets(census: Census, ballots: DataFrame) -> tuple[GroupedData, GroupedData | None]:
     """The ballots as the buckets receive them, and as the relays do if there are any."""
     if not census.relay_bits:
-        return _one_task_each(ballots, "bucket", 2**census.bucket_bits), None
+        return dealt_evenly(ballots, "bucket", 2**census.bucket_bits), None
 
     def pass_on(relay: tuple, received: pa.Table) -> pa.Table:
         return replace(census, relay_bits=0).ballots(relay[0].as_py(), *census.read(received)[:2])
 
     number = F.col("bucket") * 2**census.relay_bits + F.col("block") % 2**census.relay_bits
-    relays = _one_task_each(ballots.withColumn("relay", number), "relay", 2**census.bucket_bits)
-    return _one_task_each(relays.applyInArrow(pass_on, BALLOTS), "bucket", 2**census.bucket_bits), relays
+    relays = dealt_evenly(ballots.withColumn("relay", number), "relay", 2**census.bucket_bits)
+    return dealt_evenly(relays.applyInArrow(pass_on, BALLOTS), "bucket", 2**census.bucket_bits), relays
 
 
 def tally(census: Census, ballots: DataFrame, at_least: int) -> DataFrame:
@@ -138,7 +135,7 @@ def tally(census: Census, ballots: DataFrame, at_least: int) -> DataFrame:
     answers = buckets.applyInArrow(answer, BALLOTS)
     if relays is None:
         return answers
-    return relays.cogroup(_one_task_each(answers, "block", 2**census.bucket_bits)).applyInArrow(hand_back, BALLOTS)
+    return relays.cogroup(dealt_evenly(answers, "block", 2**census.bucket_bits)).applyInArrow(hand_back, BALLOTS)
 
 
 def grand_totals(census: Census, ballots: DataFrame) -> DataFrame:
@@ -158,7 +155,7 @@ class Blocks:
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self.count = max(1, math.ceil(size / block_bytes))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._groups = _one_task_each(texts.withColumn("block", block), "block", self.count)
+        self._groups = dealt_evenly(texts.withColumn("block", block), "block", self.count)
 
     def census(self, coarse: bool = False, ceiling: int = _NO_CEILING) -> Census:
         """A census with about as many buckets as there are blocks. One that needs relays is never coarse."""
@@ -183,4 +180,4 @@ class Blocks:
             reuse_freed_memory()
             return function(key[0].as_py(), rows, own_answers)
 
-        return self._groups.cogroup(_one_task_each(answers, "block", self.count)).applyInArrow(call, schema)
+        return self._groups.cogroup(dealt_evenly(answers, "block", self.count)).applyInArrow(call, schema)

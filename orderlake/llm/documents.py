@@ -7,10 +7,13 @@ text counts as an empty one. Other columns may have any name; operators ignore t
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.sizes import shuffle_partitions
+
 WORD = r"[^\x20\x09-\x0D]+"
+_MOST_GROUPS_PER_TASK = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +57,9 @@ def first_per_key(rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
     others = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(*order, others))
     return rows.withColumn("place", place).where("place = 1").drop("place")
+
+
+def dealt_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by a `number` below `count`, and deal these groups, which are of a few megabytes, to tasks in turn."""
+    tasks = min(count, max(shuffle_partitions(rows.sparkSession), count // _MOST_GROUPS_PER_TASK))
+    return rows.repartitionById(tasks, F.col(number)).groupBy(number)
