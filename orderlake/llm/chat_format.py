@@ -40,7 +40,9 @@ def _contents(rows: DataFrame, key: Column) -> DataFrame:
     return top_per_group(escaped, "key", ["role", "text"], 1, "place").drop("place")
 
 
-def _format(paths: DataFrame, contents: DataFrame, trained_role: str) -> DataFrame:
+def _format(paths: DataFrame, rows: DataFrame, key: Column, trained_role: str) -> DataFrame:
+    # With exactly the type of the paths' key, the texts need no further shuffle for the join.
+    contents = _contents(rows, key.cast(paths.schema["key"].dataType))
     turns = paths.join(contents, "key").select("node.conv_id", "branch", "score", "position", "role", "text")
     turn = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END))
     end = F.sum(F.length(turn)).over(Window.partitionBy("conv_id", "branch").orderBy("position")) - len(TURN_END)
@@ -65,7 +67,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     An id that repeats has its least role and text. Other columns are ignored, and no rows give no rows.
     """
     paths = best_paths(messages.select("conv_id", "message_id", "parent_id", "score"), branches)
-    return _format(paths.withColumn("key", F.col("node")), _contents(messages, message_key()), trained_role)
+    return _format(paths.withColumn("key", F.col("node")), messages, message_key(), trained_role)
 
 
 def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -81,7 +83,7 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     chain = stage(keys.select("conv_id", "key", F.row_number().over(order).alias("message_id")))
     paths = best_paths(chain.selectExpr("*", "message_id - 1 AS parent_id", "0 AS score"))
     keyed = paths.join(chain.select(message_key().alias("node"), "key"), "node")
-    return _format(keyed, _contents(turns, key), trained_role)
+    return _format(keyed, turns, key, trained_role)
 
 
 def parse_turns(formatted: Column) -> Column:
