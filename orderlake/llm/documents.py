@@ -34,9 +34,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
-def document_key() -> Column:
-    """Tells documents apart even where ids are null or repeat. Rows with the same id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+def document_key(*labels: str) -> Column:
+    """Tells documents apart even where ids are null or repeat. Rows with the same id, text and `labels` share a key.
+
+    All fields are declared nullable, like those of a stored key. A join would otherwise cast it, and shuffle again.
+    """
+    fields = ["doc_id: long", "text_hash: long", *[f"{name}: string" for name in labels]]
+    return F.struct("doc_id", F.xxhash64(text_or_empty()), *labels).cast(f"struct<{', '.join(fields)}>")
 
 
 def seniority() -> Column:

@@ -31,10 +31,6 @@ def cyclic_weights(weights: Sequence[float]) -> Column:
     return F.lit([float(weight) for weight in weights])[place % len(weights)]
 
 
-def _key() -> Column:
-    return document_key().withField("source", F.col("source").cast("string"))
-
-
 @dataclass(frozen=True)
 class Mix:
     """A planned mix of `docs`: `placed` has a row for each of theirs, `draws` one for each copy in the shards."""
@@ -53,7 +49,8 @@ class Mix:
 
     def rows(self) -> DataFrame:
         """The input's rows, each as often as it is drawn. Every partition is one shard, in its shuffled order."""
-        drawn = first_per_key(boxed(self.docs, key=_key())).join(self.draws.select("key", "shard", "order"), "key")
+        distinct = first_per_key(boxed(self.docs, key=document_key("source")))
+        drawn = distinct.join(self.draws.select("key", "shard", "order"), "key")
         return drawn.repartitionById(self.shards, F.col("shard")).sortWithinPartitions("order").select("row.*")
 
 
@@ -123,7 +120,7 @@ def mix_sources(
     each other; their other columns are handed on from one of them. An empty corpus gives an empty mix.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    sized = stage(docs.select(_key().alias("key"), size.alias("size")).withColumn("source", F.col("key.source")))
+    sized = stage(docs.select(document_key("source").alias("key"), size.alias("size")).select("*", "key.source"))
     sources = stage(_targets(sized, weight, share, max_epochs))
     placed = stage(_place(sized, sources, seed))
     shards = max(min_shards, math.ceil((sources.agg(F.sum("target")).first()[0] or 0) / shard_words))

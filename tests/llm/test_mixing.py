@@ -1,14 +1,16 @@
 import math
+import re
 import statistics
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.llm.documents import read_table
 from orderlake.llm.mixing import cyclic_weights, fixed_weights, mix_sources
 from orderlake.llm.splitting_tree import deal_blocks, hypergeometric
 from tests.llm.corpora import corpus, odd_rows, prose, words_of
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -63,3 +65,10 @@ def test_awkward_corpora(spark, texts):
     assert_rows(mix.usage().select("doc_id", "size", "taken"), expected)
     assert mix.rows().dtypes == docs.dtypes
     assert_rows(mix.rows().select("doc_id", "text"), 2 * [row for row in texts if words_of(row[1])])
+
+
+def test_texts_are_shuffled_once_to_meet_their_draws_and_once_into_shards(spark_at_scale, tiny):
+    mixed = mix_sources(read_table(spark_at_scale, tiny, "documents"), F.sqrt("source_size")).rows()
+    plan = physical_plan(mixed, "formatted")
+    assert sum("row#" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan)) == 2
+    assert not re.search("Python|Arrow|Pandas", plan)
