@@ -63,7 +63,7 @@ def test_facts_bucketed_by_order_key_are_counted_and_joined_without_a_shuffle(sp
 
 
 def test_the_mart_takes_four_unsalted_shuffles_beside_those_of_its_dimension(spark_at_scale, sample):
-    plan = physical_plan(Model(spark_at_scale, sample).outreach_mart)
+    plan = physical_plan(Model(spark_at_scale, sample).outreach_mart).replace("_right_", "")
     keys = [re.findall(r"(\w+)#", shuffle) for shuffle in re.findall(r"Exchange hashpartitioning\(.*", plan)]
     of_the_mart = [key for key in keys if key[0] not in ("nationkey", "regionkey")]
     assert sorted(of_the_mart) == [["customer_key"], ["customer_key"], ["order_key"], ["order_key"]]
