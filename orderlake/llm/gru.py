@@ -19,6 +19,7 @@ END = 0
 
 _LANES = 256
 _FEWEST_UPDATES = 200
+_SAFE_LOGIT = 60
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ class Architecture:
         layers, masses = self.layers(weights), np.maximum(masses, 1e-20)
         word_masses = masses[: self.words].reshape(self.word_classes, self.class_size)
         layers["classes"][:], layers["words"][:] = 0, 0
-        layers["classes"][:, -1] = np.log(np.append(word_masses.sum(axis=1), masses[self.words :]))
-        layers["words"][:, :, -1] = np.log(word_masses)
+        layers["classes"][:, -1] = np.log(np.append(word_masses.sum(axis=1), masses[self.words :]) / masses.sum())
+        layers["words"][:, :, -1] = np.log(word_masses / word_masses.sum(axis=1, keepdims=True))
         # The units start with memories that range from a word to some dozens of words.
         layers["bias"][self.hidden : 2 * self.hidden, 0] = np.linspace(-0.5, 2, self.hidden)
         return weights
@@ -77,15 +78,20 @@ class _Window(NamedTuple):
     after: np.ndarray
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray, with_error: bool) -> np.ndarray:
-    """The log probability of each column's target. The logits are used up, or become the gradient of its negative."""
-    chosen = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    chosen_logits = logits.ravel()[chosen]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+def _softmax(logits: np.ndarray, layer: np.ndarray, targets: np.ndarray, with_error: bool) -> np.ndarray:
+    """The log probability of each column's target. The logits are used up, or become the gradient of its negative.
+
+    States lie between -1 and 1 and the greatest bias is near 0, so only a layer of huge weights can leave the range of
+    the exponential. Only then are the logits shifted.
+    """
+    if (np.abs(layer[..., :-1]) @ np.ones(layer.shape[-1] - 1, layer.dtype)).max() > _SAFE_LOGIT:
+        logits -= logits.max(axis=0)
+    chosen, flat = targets.astype(np.intp) * len(targets) + np.arange(len(targets)), logits.ravel()
+    chosen_logits = flat.take(chosen)
+    totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
     if with_error:
         logits *= 1 / totals
-        logits.ravel()[chosen] -= 1
+        flat.put(chosen, flat.take(chosen) - 1)
     return chosen_logits - np.log(totals)
 
 
@@ -104,17 +110,19 @@ class Gru:
         gates += layers["bias"]
         recurrent = np.empty_like(gates)
         before, after = np.empty((2, len(inputs), *state.shape), gates.dtype)
-        for step, goes_on in enumerate((inputs != END).astype(gates.dtype)):
-            previous = np.multiply(state, goes_on, out=before[step])
-            carried = np.matmul(layers["recurrent"], previous, out=recurrent[step])
-            switches, candidate = gates[step, : 2 * hidden], gates[step, 2 * hidden :]
-            switches += carried[: 2 * hidden]
+        both, last = slice(2 * hidden), slice(2 * hidden, None)
+        steps = zip((inputs != END).astype(gates.dtype), before, recurrent, gates[:, both], gates[:, last], after)
+        for goes_on, previous, carried, switches, candidate, new in steps:
+            np.dot(layers["recurrent"], np.multiply(state, goes_on, out=previous), out=carried)
+            switches += carried[both]
             np.tanh(switches, out=switches)
             switches *= 0.5
             switches += 0.5
-            candidate += switches[:hidden] * carried[2 * hidden :]
+            candidate += np.multiply(switches[:hidden], carried[last], out=new)
             np.tanh(candidate, out=candidate)
-            state = np.add((previous - candidate) * switches[hidden:], candidate, out=after[step])
+            state = np.subtract(previous, candidate, out=new)
+            state *= switches[hidden:]
+            state += candidate
         return _Window(embedded, before, recurrent, gates, after)
 
     def _predict(
@@ -128,7 +136,7 @@ class Gru:
         is_word = symbols < shape.words
         classes = np.where(is_word, symbols // shape.class_size, symbols - (shape.words - shape.word_classes))
         class_errors = layers["classes"] @ states.T
-        scores = _softmax(class_errors, classes, learning)
+        scores = _softmax(class_errors, layers["classes"], classes, learning)
 
         words = np.argsort(classes, kind="stable")[: np.count_nonzero(is_word)]
         word_states = states.take(words, axis=0)
@@ -137,7 +145,7 @@ class Gru:
         word_errors = np.empty((shape.class_size, len(words)), states.dtype)
         for number, own in members:
             np.matmul(layers["words"][number], word_states[own].T, out=word_errors[:, own])
-        scores[words] += _softmax(word_errors, symbols[words] % shape.class_size, learning)
+        scores[words] += _softmax(word_errors, layers["words"], symbols[words] % shape.class_size, learning)
         if not learning:
             return scores.reshape(targets.shape), None
 
@@ -152,11 +160,13 @@ class Gru:
     def _backpropagate(self, inputs: np.ndarray, window: _Window, pulls: np.ndarray, gradients: dict) -> None:
         layers, hidden = self._layers, self.architecture.hidden
         reset, update, candidate = np.split(window.gates, 3, axis=1)
-        by_candidate = (1 - update) * (1 - candidate * candidate)
-        by_carried = by_candidate * reset
-        by_reset = by_carried * window.recurrent[:, 2 * hidden :] * (2 - 2 * reset)
-        by_update = (window.after - candidate) * (2 - 2 * update)
-        slopes = np.stack([by_reset, by_update, by_carried], axis=1)
+        slopes = np.empty((len(inputs), 3, *pulls.shape[1:]), pulls.dtype)
+        renewed = 1 - update
+        by_candidate = (1 - candidate * candidate) * renewed
+        by_carried = np.multiply(by_candidate, reset, out=slopes[:, 2])
+        np.multiply((1 - reset) * by_carried, window.recurrent[:, 2 * hidden :], out=slopes[:, 0])
+        np.multiply(window.after - candidate, renewed, out=slopes[:, 1])
+        slopes[:, :2] *= 2
         errors = slopes.reshape(window.gates.shape)
         goes_on = (inputs != END).astype(pulls.dtype)
         for step in reversed(range(len(inputs))):
@@ -182,16 +192,17 @@ class Gru:
         self._backpropagate(inputs, window, pulls, gradients)
         return -scores.sum(), flat, window.after[-1]
 
-    def _windows(self, stream: np.ndarray, lanes: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _windows(self, stream: np.ndarray, lanes: int, steps: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Cut a stream of targets into equal lanes, and those into windows of inputs and targets."""
         inputs, targets = (symbols.reshape(lanes, -1).T.copy() for symbols in (np.insert(stream[:-1], 0, END), stream))
-        cuts = range(self.architecture.window, len(targets), self.architecture.window)
+        cuts = range(steps, len(targets), steps)
         return list(zip(np.split(inputs, cuts), np.split(targets, cuts)))
 
     def train(self, symbols: np.ndarray, learning_rate: float) -> None:
         """One pass of truncated backpropagation with Adam over texts laid end to end. The rate falls to zero."""
         lanes = int(np.clip(len(symbols) // (_FEWEST_UPDATES * self.architecture.window), 8, _LANES))
-        windows = self._windows(np.resize(symbols, math.ceil(len(symbols) / lanes) * lanes), lanes)
+        stream = np.resize(symbols, math.ceil(len(symbols) / lanes) * lanes)
+        windows = self._windows(stream, lanes, self.architecture.window)
         state = np.zeros((self.architecture.hidden, lanes), self.weights.dtype)
         mean, square = np.zeros((2, len(self.weights)), self.weights.dtype)
         for done, (inputs, targets) in enumerate(windows):
@@ -213,7 +224,7 @@ class Gru:
         stream = np.full(lanes * lane_length, END, symbols.dtype)
         stream[places] = symbols
         state, scores = np.zeros((self.architecture.hidden, lanes), self.weights.dtype), []
-        for inputs, targets in self._windows(stream, lanes):
+        for inputs, targets in self._windows(stream, lanes, max(1, self.architecture.window * _LANES // lanes)):
             window = self._advance(inputs, state)
             state = window.after[-1]
             scores.append(self._predict(window, targets)[0])
