@@ -19,5 +19,7 @@ links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
 ),
-reached(doc_id, one) AS (SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+reached(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
 SELECT doc_id, n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
