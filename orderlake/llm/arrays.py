@@ -6,6 +6,7 @@ A ragged array is a flat array of values together with `offsets`: row i is `valu
 import ctypes
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -16,21 +17,35 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 * 1024 * 1024
 
 # The numbers of glibc's options M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and their values in bytes.
-_ALLOCATOR_OPTIONS = {-1: 256 * 1024 * 1024, -3: 32 * 1024 * 1024}
+_ALLOCATOR_OPTIONS = {-1: 128 * 1024 * 1024, -3: 32 * 1024 * 1024}
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def _glibc() -> ctypes.CDLL | None:
+    libc = ctypes.CDLL(None) if sys.platform == "linux" else None
+    return libc if hasattr(libc, "malloc_trim") else None
+
+
 def reuse_freed_memory() -> None:
-    """Let a worker keep the memory of freed arrays for the next ones.
+    """Let a worker keep the memory of freed arrays for the next ones, in one heap for numpy and Arrow.
 
     By default it goes back to the system at once, and faulting it in again can cost more than the arithmetic.
     """
-    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "mallopt"):
+    if libc := _glibc():
+        pa.set_memory_pool(pa.system_memory_pool())
         for option, value in _ALLOCATOR_OPTIONS.items():
             libc.mallopt(option, value)
 
 
+@contextmanager
+def working_memory() -> Iterator[None]:
+    """Give the freed memory back after a long piece of work, so that an idle worker is small."""
+    yield
+    if libc := _glibc():
+        libc.malloc_trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])
@@ -112,3 +127,9 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_
         before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(before // size)):
             yield batch.slice(start, end - start)
+
+
+def task_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """`in_slices` for the whole input of a task, after which the worker gives its working memory back."""
+    with working_memory():
+        yield from in_slices(batches, column, size)

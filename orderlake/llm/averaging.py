@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import pack, unpack
+from orderlake.llm.arrays import pack, unpack, working_memory
 from orderlake.llm.documents import dealt_evenly
 
 # How many copies of the weights meet in one place.
@@ -40,7 +40,8 @@ def train_and_average(
 
     def train_shard(own: pa.Table) -> pa.Table:
         local = start.value.copy()
-        return _as_row(own["shard"][0].as_py(), train(local, own.sort_by("draw")), local)
+        with working_memory():
+            return _as_row(own["shard"][0].as_py(), train(local, own.sort_by("draw")), local)
 
     numbered = rows.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
     trained = dealt_evenly(numbered, "shard", shards).applyInArrow(train_shard, _TRAINED)

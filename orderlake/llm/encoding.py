@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from orderlake.llm.arrays import ArrowColumn, bytes_of, offsets_of, pack, unpack
 
-_REMEMBERED_CHUNKS = 1_000_000
+_REMEMBERED_CHUNKS = 500_000
 _CHUNKS_PER_CALL = 64
 
 

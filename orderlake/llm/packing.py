@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import SLICE_BYTES, in_slices, offsets_of, pack
+from orderlake.llm.arrays import offsets_of, pack, task_slices
 from orderlake.llm.documents import texts_of
 from orderlake.llm.encoding import Encoder
 
@@ -45,7 +45,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 1024,
     shipped = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in task_slices(batches, "text"):
             # Kept with a worker's copy of the broadcast, the encoder remembers words from one task to the next.
             if "encoder" not in shipped.value:
                 shipped.value["encoder"] = Encoder(shipped.value["definition"])

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import in_slices, row_sums, rows_of, run_offsets
+from orderlake.llm.arrays import row_sums, rows_of, run_offsets, task_slices
 from orderlake.llm.documents import boxed, text_or_empty, texts_of
 from orderlake.llm.quality_model import QualityModel, probabilities
 from orderlake.llm.words import Words, combine, covered_by, span_fingerprints, window_fingerprints, window_starts
@@ -67,7 +67,7 @@ def _signals(spark: SparkSession, model: QualityModel) -> Column:
 
     @F.arrow_udf(_SIGNALS)
     def signals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in in_slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
+        for batch in task_slices((pa.record_batch({"text": texts}) for texts in batches), "text"):
             columns = {**_counts(batch["text"]), "probability": probabilities(batch["text"], *shipped.value)}
             yield pa.record_batch(columns).to_struct_array()
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from orderlake.llm.arrays import ArrowColumn, in_slices, offsets_of, pack, row_sums, unpack
+from orderlake.llm.arrays import ArrowColumn, offsets_of, pack, row_sums, task_slices, unpack
 from orderlake.llm.documents import texts_of
 
 # A step merges one pair of each pre-token, so steps cost the square of its length. Longer ones use a heap.
@@ -149,7 +149,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = None
-        for batch in in_slices(batches, "text"):
+        for batch in task_slices(batches, "text"):
             counter = counter or TokenCounter(SentencePieceProcessor(model_proto=shipped.value[0]), shipped.value[1])
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch(
