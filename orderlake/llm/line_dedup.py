@@ -90,12 +90,12 @@ def _deletions(repeated: DataFrame) -> DataFrame:
     return deleted.agg(F.sort_array(F.collect_list("line")).alias("removed"), F.max("run").alias("longest_run"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 60) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 60) -> DataFrame:
     """Delete each run of lines that is long enough and occurs earlier, as far as it agrees with its first occurrence.
 
-    A run is long enough once it has `min_lines` lines or `min_chars` characters, so a short line that recurs alone
-    stays. Earlier means in a document of lesser id, or higher up in the same one. Lines end at line feeds and are
-    compared unchanged, by 96-bit digests. Lines without a word are skipped over and stay.
+    A run is long enough once it has `min_lines` lines or `min_chars` characters. By default every run is, so only the
+    first copy of a line stays. Earlier means in a document of lesser id, or higher up in the same one. Lines end at
+    line feeds and are compared unchanged, by 96-bit digests. Lines without a word are skipped over and stay.
 
     Every row gives its `doc_id`, the `text` that is left, its `n_lines`, the numbers from 0 of its `removed_lines`,
     and the `longest_run` deleted. A null text is an empty one, which has one line. Null ids come last, and texts that

@@ -1,7 +1,10 @@
 import random
+from hashlib import sha256
 from os.path import commonprefix
 
-from orderlake.llm import line_dedup, suffix_array
+import pytest
+
+from orderlake.llm import line_dedup, queries, suffix_array
 from orderlake.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import corpus, odd_rows, prose, words_of
 from tests.support import assert_rows, frame
@@ -53,10 +56,20 @@ def test_random_runs(spark, monkeypatch):
     assert_rows(remove_repeated_lines(corpus(spark, rows), min_lines=3, min_chars=8), brute_force(rows, 3, 8))
 
 
-def test_awkward_rows(spark):
+def test_a_short_footer_stays_only_in_the_first_document(spark, tmp_path):
+    # The pages and their footer are made up for the test.
+    rows = [(number, f"page {number}\nBack to top") for number in range(40)]
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = [(0, 0, rows[0][1]), *((number, 1, f"page {number}") for number in range(1, 40))]
+    found = queries.repeated_lines(spark, str(tmp_path)).select("doc_id", "n_removed", "kept_sha256")
+    assert_rows(found, [(number, removed, sha256(text.encode()).hexdigest()) for number, removed, text in kept])
+
+
+@pytest.mark.parametrize("min_lines, left", [(1, "yes\nno\nmaybe"), (2, "yes\nno\nyes\nmaybe")])
+def test_awkward_rows(spark, min_lines, left):
     rows = odd_rows() + [(10, "yes\nno\nyes\nmaybe"), (11, "head\nyes\n\nno\ntail")]
-    changed = {(None, prose(1, 60)): "", rows[-1]: "head\n\ntail"}
-    cleaned = remove_repeated_lines(corpus(spark, rows)).select("doc_id", "text")
+    changed = {(None, prose(1, 60)): "", rows[-2]: left, rows[-1]: "head\n\ntail"}
+    cleaned = remove_repeated_lines(corpus(spark, rows), min_lines).select("doc_id", "text")
     assert_rows(cleaned, [(row[0], changed.get(row, row[1] or "")) for row in rows])
 
 
