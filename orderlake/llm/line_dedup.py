@@ -1,42 +1,20 @@
 """Deleting later copies of runs of lines, found in a suffix array over the documents' line ids.
 
 A line that occurs once can be in no repeated run, so only the others get an id. Suffixes that begin with the same run
-are neighbours in the suffix array, and the longest common prefixes say where such an interval ends and how far each
-member agrees with the interval's earliest occurrence. All sorting and scanning is over distinct suffixes in slices,
-so a run that a third of all documents share is one row there.
+are neighbours in the suffix array, and the longest common prefixes say how far each agrees with any earlier one. All
+sorting and scanning is over distinct suffixes in slices, so a run that a third of all documents share is one row there.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import WORD, document_key, seniority, texts_of
 from orderlake.llm.suffix_array import SLICE_BITS, suffix_array
+from orderlake.operators.frames import union_all
 from orderlake.operators.joins import balanced_join
-from orderlake.operators.ordered import Previous, scan_in_order
 from orderlake.sources.scratch import stage
 
 
-@dataclass(frozen=True)
-class _Least:
-    """A measure for `scan_in_order`: the least value in all earlier rows, or in all later ones."""
-
-    value: Column
-    later: bool = False
-
-    def summarize(self, position: Column) -> Column:
-        return F.min(self.value)
-
-    def scan(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
-        rows = Window.partitionBy(*partition).orderBy(*map(F.desc if self.later else F.asc, order))
-        return F.min(value).over(rows.rowsBetween(Window.unboundedPreceding, -1))
-
-    def combine(self, own_slice: Column, other_slices: Column) -> Column:
-        return F.least(own_slice, other_slices)
-
-
 def _lines(texts: DataFrame) -> DataFrame:
     """Each distinct document's lines that have a word: `position` among those, `line` among all, digest and size."""
 
@@ -62,28 +40,57 @@ def _repeated_lines(lines: DataFrame, min_lines: int, min_chars: int) -> DataFra
     return repeated.select("doc_id", "text_hash", "sequence", "position", "line", "symbol", needs.alias("needs"))
 
 
-def _agreement_with_originals(entries: DataFrame) -> DataFrame:
-    """For each entry that is long enough, the `original` of its interval and the length of the `run` they share."""
-    by_rank = F.shiftright("rank", SLICE_BITS)
-    opens = F.when(F.col("lcp") < F.col("needs"), F.col("rank"))
-    scanned = scan_in_order(entries.where("length >= needs"), [], ["rank"], by_rank, opened=Previous(opens))
-    members = stage(scanned.withColumn("interval", F.coalesce(opens, "opened")))
-    originals = members.groupBy("interval").agg(F.min(F.struct("earliest", "rank")).alias("original"))
-    is_behind, lcp = F.col("rank") > F.col("original.rank"), F.col("lcp")
-    between = {"since": _Least(F.when(is_behind, lcp)), "until": _Least(F.when(~is_behind, lcp), later=True)}
-    beside = stage(balanced_join(members.select("rank", "length", "lcp", "interval"), originals, "interval", "inner"))
-    scanned = scan_in_order(beside, "interval", ["rank"], by_rank, **between)
-    run = F.when(is_behind, F.least("lcp", "since")).otherwise(F.least("length", "until"))
-    return scanned.select("rank", F.col("original.earliest").alias("original"), run.alias("run"))
+def _merge_halves(entries: DataFrame, bit: int) -> DataFrame:
+    """Merge the blocks of ranks that differ in `bit`, and extend each `run` by the earlier entries of the other half.
+
+    An entry shares `lcp` lines with the last entry before its block, and `to_end` lines with the last entry in it.
+    """
+    block = Window.partitionBy("block", "slice").orderBy("earliest")
+    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_upper = F.getbit("rank", F.lit(bit)) == 1
+    lower_lcp, upper_lcp = F.when(~is_upper, F.col("lcp")), F.when(is_upper, F.col("lcp"))
+    best_lower, best_upper = F.max(F.when(~is_upper, F.col("to_end"))).over(earlier), F.max(upper_lcp).over(earlier)
+    best_other = F.coalesce(F.when(is_upper, best_lower).otherwise(best_upper), F.lit(0))
+    return entries.withColumn("block", F.shiftright("rank", bit + 1)).withColumns(
+        {
+            "run": F.greatest("run", F.least(F.coalesce(upper_lcp, "to_end"), best_other)),
+            "lcp": F.least("lcp", F.when(is_upper, F.min(lower_lcp).over(whole))),
+            "to_end": F.least("to_end", F.when(~is_upper, F.min(upper_lcp).over(whole))),
+        }
+    )
+
+
+def _longest_earlier_runs(entries: DataFrame) -> DataFrame:
+    """By `rank`, the longest `run` that an entry shares with one that occurs earlier. It may be missing if that is 0.
+
+    Blocks of ranks double until one holds them all. After each shuffle, an entry leaves if its run is as long as any
+    that it could share beyond its block. Of the others a block has at most two for each length, however frequent.
+    """
+    bits = (entries.agg(F.max("rank")).first()[0] or 1).bit_length()
+    next_lcp = F.lead("lcp", default=1).over(Window.partitionBy("slice").orderBy("rank"))
+    is_settled = F.col("run") >= F.greatest("lcp", "to_end")
+    unsettled, settled = entries.selectExpr("rank", "earliest", "lcp", "length AS to_end", "0 AS run"), []
+    for lowest in range(0, bits, SLICE_BITS):
+        rows = unsettled.withColumn("slice", F.shiftright("rank", min(lowest + SLICE_BITS, bits)))
+        if lowest == 0:
+            rows = rows.withColumn("next_lcp", next_lcp).where("lcp > 0 OR next_lcp > 0").drop("next_lcp")
+        for bit in range(lowest, min(lowest + SLICE_BITS, bits)):
+            rows = _merge_halves(rows, bit)
+        merged = stage(rows)
+        settled.append(merged.where(is_settled))
+        unsettled = merged.where(~is_settled)
+    return union_all([*settled, unsettled]).select("rank", "run")
 
 
 def _deletions(repeated: DataFrame) -> DataFrame:
     array = suffix_array(repeated.select("sequence", "position", "symbol"))
     place = F.struct(seniority().alias("document"), "position")
     suffixes = stage(repeated.join(array.suffixes, ["sequence", "position"]).drop("sequence", "symbol"))
-    firsts = suffixes.groupBy("rank").agg(F.min(place).alias("earliest"), F.min("needs").alias("needs"))
-    compared = balanced_join(suffixes, _agreement_with_originals(stage(array.entries.join(firsts, "rank"))), "rank")
-    key, run = F.struct("doc_id", "text_hash").alias("key"), F.when(place > F.col("original"), F.col("run"))
+    entries = stage(array.entries.join(suffixes.groupBy("rank").agg(F.min(place).alias("earliest")), "rank"))
+    compared = balanced_join(suffixes, stage(entries.join(_longest_earlier_runs(entries), "rank", "left")), "rank")
+    shared = F.when(place > F.col("earliest"), F.col("length")).otherwise(F.col("run"))
+    key, run = F.struct("doc_id", "text_hash").alias("key"), F.when(shared >= F.col("needs"), shared)
     copied_until = F.max(F.col("position") + F.col("run")).over(Window.partitionBy("key").orderBy("position"))
     marked = compared.select(key, "position", "line", run.alias("run")).withColumn("until", copied_until)
     deleted = marked.where("position < until").groupBy("key")
@@ -91,7 +98,7 @@ def _deletions(repeated: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 60) -> DataFrame:
-    """Delete each run of lines that is long enough and occurs earlier, as far as it agrees with its first occurrence.
+    """Delete each run of lines that is long enough and occurs earlier, as far as it agrees with any earlier copy.
 
     A run is long enough once it has `min_lines` lines or `min_chars` characters. By default every run is, so only the
     first copy of a line stays. Earlier means in a document of lesser id, or higher up in the same one. Lines end at

@@ -11,20 +11,17 @@ from tests.support import assert_rows, frame
 
 
 def brute_force(rows, min_lines, min_chars):
-    firsts = {}
+    earlier = []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         numbers = [number for number, line in enumerate(lines) if words_of(line)]
         removed, longest = set(), 0
         for at in range(len(numbers)):
             suffix = tuple(lines[number] for number in numbers[at:])
-            runs = (suffix[:count] for count in range(1, len(suffix) + 1))
-            run = next((run for run in runs if len(run) >= min_lines or len("".join(run)) >= min_chars), None)
-            if run in firsts:
-                shared = len(commonprefix([suffix, firsts[run]]))
-                removed, longest = removed | set(numbers[at : at + shared]), max(longest, shared)
-            elif run:
-                firsts[run] = suffix
+            run = max((commonprefix([suffix, other]) for other in earlier), key=len, default=())
+            if len(run) >= min_lines or len("".join(run)) >= min_chars:
+                removed, longest = removed | set(numbers[at : at + len(run)]), max(longest, len(run))
+            earlier.append(suffix)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield doc_id, kept, len(lines), sorted(removed), longest
 
@@ -47,13 +44,21 @@ def test_the_suffix_array_equals_a_plain_sort(spark, monkeypatch):
     assert_rows(array.entries, [(ordered.index(a), len(a), len(commonprefix([a, b]))) for a, b in neighbours])
 
 
-def test_random_runs(spark, monkeypatch):
+@pytest.mark.parametrize("min_lines", [1, 3])
+def test_random_runs(spark, monkeypatch, min_lines):
     monkeypatch.setattr(line_dedup, "SLICE_BITS", 2)
     rng = random.Random(1)
     lines = ["a", "b", "c", "a ", "four", "a long line", "", " \t"]
     texts = [rng.choices([*lines, f"own {number}"], k=rng.randrange(11)) for number in range(120)]
     rows = list(enumerate(map("\n".join, texts + texts[:10])))
-    assert_rows(remove_repeated_lines(corpus(spark, rows), min_lines=3, min_chars=8), brute_force(rows, 3, 8))
+    assert_rows(remove_repeated_lines(corpus(spark, rows), min_lines, min_chars=8), brute_force(rows, min_lines, 8))
+
+
+def test_a_run_goes_as_far_as_any_earlier_copy(spark):
+    long = "L" * 60
+    rows = [(1, f"{long}\nx"), (2, f"{long}\ns"), (3, f"{long}\ns")]
+    cleaned = remove_repeated_lines(corpus(spark, rows), min_lines=2).select("doc_id", "text", "longest_run")
+    assert_rows(cleaned, [(*rows[0], 0), (2, "s", 1), (3, "", 2)])
 
 
 def test_a_short_footer_stays_only_in_the_first_document(spark, tmp_path):
