@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in jobs().items():
         _add_job_command(commands, name, job)
-    maintain = commands.add_parser("maintain", help="Compact appended tables and list unused paths.")
+    maintain = commands.add_parser("maintain", help="Compact appended tables.")
     maintain.set_defaults(run=_maintain)
     maintain.add_argument("--warehouse-root", required=True)
     maintain.add_argument(
@@ -141,8 +141,6 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse_root)
     for table in warehouse.compact(arguments.max_folders):
         print(f"compacted {table}")
-    for path in warehouse.unused_paths():
-        print(f"unused {path}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

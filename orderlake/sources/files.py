@@ -41,10 +41,6 @@ class Folder:
         """The names of everything in the folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child("*")) or []]
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._fs.getContentSummary(self._path_class(self.path)).getLength()
-
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         matches = self._fs.globStatus(self._child(pattern))

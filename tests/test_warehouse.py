@@ -72,17 +72,19 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     assert_rows(warehouse.read("a"), [(key,) for key in [*range(10), 15]])
 
 
-def test_compaction_merges_small_appends_and_leaves_a_large_one_alone(spark, warehouse):
+def test_compaction_rewrites_an_appended_table_into_one_folder(spark, warehouse):
     with warehouse.change() as draft:
         draft.replace("partitioned", spark.range(20), F.col("id") % 2)
-        large = draft.append("appended", spark.range(2, 50_000)).inputFiles()
+        draft.append("appended", spark.range(2, 50_000))
         for _ in range(3):
             draft.append("appended", spark.range(2))
-    assert warehouse.unused_paths() == []
+    before = warehouse.snapshot()
+    assert warehouse.compact(max_folders=4) == []
     assert warehouse.compact() == ["appended"]
-    assert set(large) < set(warehouse.read("appended").inputFiles())
-    assert_rows(warehouse.read("appended").where("id < 3"), [(0,), (1,)] * 3 + [(2,)])
-    assert [Path(path).parent.name for path in warehouse.unused_paths()] == ["commits"] + ["appended"] * 3
+    assert [len(folders) for folders in warehouse.snapshot().partitions("appended").values()] == [1]
+    assert warehouse.compact() == []
+    for snapshot in (before, warehouse.snapshot()):
+        assert_rows(snapshot.read("appended"), [(key,) for key in [0, 1] * 3 + list(range(2, 50_000))])
 
 
 def test_a_file_is_written_only_once(spark, tmp_path):
