@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row of the mix into sequences of at most 1024 tokens, and list them."""
+    """Cut every row of the mix into sequences of at most 1024 tokens, and list them with their token ids."""
     return piece_manifest(docs)
 
 

@@ -23,15 +23,15 @@ _CONTEXT_TOKENS = 4096
 
 
 def piece_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents and list where each piece lies, with a checksum of its ids. A piece fills its sequence."""
+    """Pack documents and list where each piece lies, with its `ids` and their checksum. A piece fills its sequence."""
     pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), max_length=1024, end_id=0)
     checksum, offset = F.crc32("ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "bucket")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "bucket", "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of at most 1024 tokens."""
-    return piece_manifest(read_table(spark, folder, "documents"))
+    return piece_manifest(read_table(spark, folder, "documents")).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,15 @@
 from collections import Counter
+from zlib import crc32
 
 import pytest
 
 import corpus_pipeline
 from orderlake.llm.documents import read_table
+from orderlake.llm.queries import packed_pieces
 from orderlake.sources.scratch import stage
-from tests.llm.corpora import corpus, odd_rows
+from tests.llm.corpora import corpus, odd_rows, prose
 from tests.llm.test_jaccard_join import brute_force as near_groups
+from tests.llm.test_packing import expected_pieces
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -31,6 +34,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny):
     assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_the_last_stage_stores_the_token_ids(spark, tiny):
+    rows = [(1, prose(1, 700)), (2, prose(2, 30)), (2, prose(2, 30))]
+    _, pack = corpus_pipeline.STAGES[-1]
+    packed = stage(pack(spark, corpus(spark, rows), tiny))
+    assert packed.columns == [*packed_pieces(spark, tiny).columns, "ids"]
+    pieces = packed.collect()
+    found = Counter((row.doc_id, row.start, row.length, row.doc_tokens, bytes(row.ids)) for row in pieces)
+    assert found == Counter(expected_pieces(rows, 1024))
+    assert all(row.ids_crc32 == crc32(row.ids) for row in pieces)
+
+
 @pytest.mark.parametrize("rows, survivors", [(odd_rows(), {7, 9, None}), ([], set())], ids=["odd", "empty"])
 def test_awkward_corpora_without_labels(spark, tmp_path, rows, survivors):
     corpus(spark, rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
