@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import epoch_seconds
 from orderlake.operators.joins import Keys, balanced_join, hot_key_pieces, join_on_keys, key_list
-from orderlake.operators.sizes import is_small
+from orderlake.operators.sizes import is_small, shuffle_partitions
 from orderlake.sources.scratch import stage
 
 _VALUES_PER_SLICE = 10_000
 _SECONDS_PER_SLICE = 4
+# How many partial lists of best rows are merged in one task.
+_LISTS_PER_MERGE = 16
+# `monotonically_increasing_id` counts a partition's rows in so many low bits, and names the partition above them.
+_ROW_BITS = 33
 
 
 def top_per_group(df: DataFrame, keys: Keys, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
@@ -25,6 +30,25 @@ def top_per_group(df: DataFrame, keys: Keys, order: Sequence[Column | str], limi
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
 
+def top_per_large_group(df: DataFrame, keys: Keys, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
+    """`top_per_group` for any limit. Each group is dealt over all tasks, whose best rows are merged step by step."""
+    lists = shuffle_partitions(df.sparkSession)
+    while lists > 1:
+        dealt = df.withColumn("_list", F.pmod(F.xxhash64(*df.columns), F.lit(lists)))
+        df = top_per_group(dealt, [*key_list(keys), "_list"], order, limit, rank).drop("_list", rank)
+        lists //= _LISTS_PER_MERGE
+    return top_per_group(df, keys, order, limit, rank)
+
+
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Store the rows with their place in `order`, from 1. Each range is sorted by itself, and only its size fetched."""
+    placed = stage(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    own_range = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(own_range).count().collect())
+    firsts = list(accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1))
+    return placed.withColumn(name, F.lit(firsts)[own_range] + F.col(name) % 2**_ROW_BITS)
+
+
 def _rows_before(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -98,6 +122,16 @@ def scan_in_order(
     return joined.withColumns(scanned).drop("_slice", "_cell", *carries.values())
 
 
+def scan_in_ranges(df: DataFrame, keys: Keys, order: Sequence[str], **measures: Previous | SumBefore) -> DataFrame:
+    """`scan_in_order` for values of unknown spread: the slices are ranges that hold about equally many rows.
+
+    `df` is read twice and should be stored. Spark picks the ranges from a sample, which affects no result.
+    """
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *key_list(keys), *order)
+    sliced = stage(ranges.withColumn("_range", F.spark_partition_id()))
+    return scan_in_order(sliced, keys, order, F.col("_range"), **measures).drop("_range")
+
+
 def time_slice(moment: Column) -> Column:
     """Slices for distinct moments. Each has room for only so many microseconds, however sharp a burst is."""
     return F.floor(epoch_seconds(moment) / _SECONDS_PER_SLICE)

@@ -11,9 +11,11 @@ from orderlake.operators.ordered import (
     Previous,
     SumBefore,
     as_of_join,
+    numbered,
     quantile_scores,
     scan_in_order,
     top_per_group,
+    top_per_large_group,
 )
 from tests.support import assert_rows, frame, physical_plan, settings
 
@@ -94,3 +96,19 @@ def test_a_stored_table_is_narrowed_as_far_as_is_cheap(spark, broadcast_limit, k
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         narrowed = narrowed_to_batch(spark.range(1000), frame(spark, "id long", [(3,), (7,), (7,), (None,)]), "id")
         assert_rows(narrowed, [(key,) for key in kept])
+
+
+@pytest.mark.parametrize("count", [0, 5000])
+def test_rows_are_numbered_across_ranges(spark, count):
+    rows = spark.range(count).select(F.xxhash64("id").alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places = numbered(rows, [F.desc("value")], "place")
+    assert_rows(places, [(row.value, at) for at, row in enumerate(sorted(rows.collect(), reverse=True), 1)])
+
+
+def test_the_top_of_large_groups_is_merged_from_many_lists(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 > 0, "hot").alias("key"), "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        best = top_per_large_group(rows, "key", ["id"], 1500, "rank").collect()
+    ids = {"hot": [number for number in range(9000) if number % 3], None: range(0, 9000, 3)}
+    assert_rows(best, [(key, number, rank) for key in ids for rank, number in enumerate(ids[key][:1500], 1)])
