@@ -1,6 +1,7 @@
-"""Token ids from a `tokenizers` file, with the library asked only once about each word."""
+"""Token ids for batches of texts, with the tokenizer's library asked only once about each word."""
 
 import json
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -41,32 +42,25 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return is_visible & (padded[3:] == 0x20)
 
 
-class Encoder:
-    """Gives the ids that the library gives, without added special tokens, truncation or padding.
+class ChunkedEncoder:
+    """Gives the ids that `ids_of` gives for each text.
 
-    Under a byte-level tokenizer, a text is cut into chunks of about one word, and only chunks that were not seen
-    before are encoded. Any other tokenizer gets the whole texts.
+    If the tokenizer `can_cut`, because it keeps every byte and starts anew at a space after a visible character, a
+    text is cut into chunks of about one word, and only chunks that were not seen before are encoded. `token_bytes`
+    says how many bytes each id stands for. Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._can_cut = _splits_before_spaces(json.loads(definition))
-        # A byte-level vocabulary writes each byte as one character.
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        for number, added in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[number] = len(added.content.encode())
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self._token_bytes[list(sizes)] = list(sizes.values())
+    def __init__(self, ids_of: Callable[[str], list[int]], token_bytes: np.ndarray, can_cut: bool):
+        self._ids_of = ids_of
+        self._token_bytes = token_bytes
+        self._can_cut = can_cut
         self._forget()
 
     def _forget(self) -> None:
         self._chunks = self._chunk_ids = pa.array([], pa.binary())
 
     def _ask_library(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = pack(data, offsets).cast(pa.string()).to_pylist()
-        encoded = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        encoded = list(map(self._ids_of, pack(data, offsets).cast(pa.string()).to_pylist()))
         return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(np.fromiter(map(len, encoded), int))
 
     def _learn(self, chunks: pa.Array) -> None:
@@ -95,3 +89,23 @@ class Encoder:
         self._learn(numbered.dictionary[known:])
         ids, id_offsets = unpack(self._chunk_ids.take(numbered.indices[known:]), np.uint32)
         return ids, id_offsets[np.searchsorted(chunk_offsets, text_offsets)]
+
+
+class Encoder(ChunkedEncoder):
+    """Gives the ids that `tokenizers` gives, without added special tokens, truncation or padding."""
+
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # A byte-level vocabulary writes each byte as one character.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        token_bytes = np.zeros(max(sizes) + 1, np.int64)
+        token_bytes[list(sizes)] = list(sizes.values())
+
+        def ids_of(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        super().__init__(ids_of, token_bytes, _splits_before_spaces(json.loads(definition)))
