@@ -3,9 +3,11 @@
 These return digests in place of texts and ids, so that two runs or two versions of a corpus are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.character_models import train_randomness_model
+from orderlake.llm.collocations import frequent_phrases, top_collocations
 from orderlake.llm.documents import read_table, tokenizer_path
 from orderlake.llm.exact_dedup import find_exact_duplicates
 from orderlake.llm.jaccard_join import near_duplicate_groups
@@ -15,7 +17,10 @@ from orderlake.llm.mixing import cyclic_weights, mix_sources
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.quality_model import train_quality_model
 from orderlake.llm.quality_rules import assess_quality
+from orderlake.llm.secret_samples import labelled_samples
+from orderlake.llm.secret_scan import RULES, scan_secrets
 from orderlake.llm.substring_dedup import remove_repeated_passages
+from orderlake.llm.token_alignment import align_tokenizers
 from orderlake.llm.token_counts import count_tokens
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -78,3 +83,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality signals and the verdict of each document, by a model learned from the folder's labels."""
     docs = read_table(spark, folder, "documents")
     return assess_quality(docs, train_quality_model(docs, read_table(spark, folder, "labels")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two to four words, of those that occur 30 times."""
+    return top_collocations(frequent_phrases(read_table(spark, folder, "documents"), max_words=4, min_count=30), 2000)
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer line up in each document."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return align_tokenizers(read_table(spark, folder, "documents"), *files).documents
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of those that the rules find, and the spans of all."""
+    docs = read_table(spark, folder, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return scan_secrets(docs, train_randomness_model(labelled_samples(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES],
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
