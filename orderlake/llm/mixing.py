@@ -9,15 +9,19 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import WORD, boxed, document_key, first_per_key, text_or_empty
 from orderlake.llm.splitting_tree import deal_blocks
 from orderlake.operators.joins import balanced_join
-from orderlake.operators.ordered import SumBefore, scan_in_order
+from orderlake.operators.ordered import SumBefore, scan_in_order, top_per_group
 from orderlake.sources.scratch import stage
 
+# More rows than any file holds.
+_ROWS_PER_FILE = 2**40
+
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Column:
     """Weights by the name of the source. Any other source is left out of the mix."""
@@ -41,11 +45,13 @@ class Mix:
     shards: int
 
     def usage(self) -> DataFrame:
-        """For each input row: `doc_id`, `size`, its source's `source_size` and `target`, and the words `taken`."""
-        copies = self.draws.groupBy("stream", "before").agg(F.count("*").alias("copies"))
-        taken = (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken")
-        used = balanced_join(self.placed, copies, ["stream", "before"])
-        return used.select("key.doc_id", "size", "source_size", "target", taken, "key.source")
+        """For each input row: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, its
+        `source`, and the `shards` that its copies go to."""
+        copies = self.draws.groupBy("stream", "before").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        shards = F.coalesce(F.when(F.col("size") > 0, F.col("shards")), F.array())
+        used = balanced_join(self.placed, copies, ["stream", "before"]).withColumn("shards", shards)
+        taken = (F.col("size") * F.size("shards")).alias("taken")
+        return used.select("key.doc_id", "size", "source_size", "target", taken, "key.source", "shards")
 
     def rows(self) -> DataFrame:
         """The input's rows, each as often as it is drawn. Every partition is one shard, in its shuffled order."""
@@ -54,6 +60,21 @@ class Mix:
         return drawn.repartitionById(self.shards, F.col("shard")).sortWithinPartitions("order").select("row.*")
 
 
+def with_shard_places(stored_mix: DataFrame) -> DataFrame:
+    """Give a mix that was written as Parquet and read back each row's `shard`, and as `shard_row` its order there.
+
+    Spark writes each partition of `Mix.rows` to files named by its number, so the mix needs no columns for either.
+    Any other frame is stored first, and its partitions count as shards. Columns of these two names are replaced.
+    """
+    try:
+        origin = stored_mix.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_shard_places(stage(stored_mix))
+    shard, file = (F.regexp_extract(origin["file_name"], pattern, 1) for pattern in (r"^part-(\d+)", r"c(\d+)\."))
+    shard, file = (F.coalesce(number.try_cast("int"), F.lit(0)) for number in (shard, file))
+    return stored_mix.withColumns({"shard": shard, "shard_row": file * _ROWS_PER_FILE + origin["row_index"]})
+
+
 def _targets(sized: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
     """One row per source. The windows see only these rows.
 
@@ -82,21 +103,61 @@ def _place(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return placed.drop("source", "source_rows", "draw")
 
 
-def _copies(placed: DataFrame) -> DataFrame:
-    """A row for each copy that the mix takes, with its `start` in its source's stream.
+def _topped_up() -> Column:
+    """Fill a stream from `filled` up to `rest` words out of `sizes`, the numbers of spare documents by falling size.
 
-    After the whole epochs come the documents that still fit, and then the one other that best fills what is left.
+    Each size gives as many as still fit. The smallest that is left over comes last, if that ends closer to the target.
     """
-    rows = placed.where("size > 0").withColumn("rest", F.expr("target - epochs * source_size"))
-    fits, gap = F.expr("before + size <= rest"), F.col("rest") - F.col("filled")
-    ends = stage(rows.where(~fits).groupBy("stream").agg(F.min("before").alias("filled")))
-    rows = balanced_join(rows, ends, "stream")
-    closest = F.min(F.struct(F.abs(gap - F.col("size")), "before")).getField("before").alias("filler")
-    fillers = stage(rows.where(~fits & (F.col("size") < 2 * gap)).groupBy("stream").agg(closest))
-    copies = F.col("epochs") + (fits | F.col("before").eqNullSafe(F.col("filler"))).cast("int")
-    drawn = balanced_join(rows, fillers, "stream", probe=placed).where(copies > 0)
-    start = F.expr("epoch * source_size + IF(epoch < epochs, before, least(before, filled))")
-    return drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1))).withColumn("start", start)
+
+    def taking(state: Column, size: Column, count: Column) -> Column:
+        pick = F.struct(size.alias("size"), count.alias("count"), state["filled"].alias("first_start"))
+        picks = F.when(count > 0, F.array_append(state["picks"], pick)).otherwise(state["picks"])
+        return state.withField("picks", picks).withField("filled", state["filled"] + size * count)
+
+    def step(state: Column, spare: Column) -> Column:
+        count = F.least(spare["count"], F.floor((F.col("rest") - state["filled"]) / spare["size"]))
+        left_over = F.when(count < spare["count"], spare["size"]).otherwise(state["left_over"])
+        return taking(state, spare["size"], count).withField("left_over", left_over)
+
+    def finish(state: Column) -> Column:
+        is_closer = F.coalesce(state["left_over"] < 2 * (F.col("rest") - state["filled"]), F.lit(False))
+        return taking(state, state["left_over"], is_closer.cast("long"))
+
+    no_picks = F.array().cast("array<struct<size: long, count: long, first_start: long>>").alias("picks")
+    return F.aggregate("sizes", F.struct("filled", no_picks, F.lit(None).cast("long").alias("left_over")), step, finish)
+
+
+def _last_epochs(rows: DataFrame) -> DataFrame:
+    """For each stream, the `room` that its last epoch fills in shuffled order, and the `picks` that top it up.
+
+    A long document at the cut can leave a gap that all later ones cannot close. So a second plan stops early enough
+    for that document to fit, and the closer plan wins. A source of n words has at most √(2n) different sizes.
+    """
+    at_cut = rows.where("before <= rest AND before + size > rest")
+    rooms = stage(at_cut.selectExpr("stream", "explode(array_distinct(array(rest, greatest(rest - size, 0)))) AS room"))
+    spare = balanced_join(rows, rooms, "stream", "inner").where("before + size > room")
+    by_size = spare.groupBy("stream", "rest", "room", "size").agg(F.count("*").alias("count"), F.min("before"))
+    sizes = F.sort_array(F.collect_list(F.struct("size", "count")), asc=False)
+    offers = by_size.groupBy("stream", "rest", "room").agg(sizes.alias("sizes"), F.min("min(before)").alias("filled"))
+    closest = F.min_by(F.struct("room", "plan.picks"), F.expr("struct(abs(rest - plan.filled), -room)")).alias("best")
+    return offers.withColumn("plan", _topped_up()).groupBy("stream").agg(closest).select("stream", "best.*")
+
+
+def _copies(placed: DataFrame) -> DataFrame:
+    """A row for each copy that the mix takes, with its `epoch` and its `start` in its source's stream."""
+    rows = placed.where("size > 0").withColumn("rest", F.expr("greatest(target - epochs * source_size, 0)"))
+    plans = stage(_last_epochs(rows))
+    rows = balanced_join(rows, plans.drop("picks"), "stream").withColumn("fits", F.expr("before + size <= room"))
+    copies = F.col("epochs") + F.col("fits").cast("int")
+    in_order = rows.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
+
+    by_size = plans.select("stream", F.inline("picks")).groupBy("stream", "size")
+    picks = stage(by_size.agg(F.sum("count").alias("count"), F.min("first_start").alias("first_start")))
+    offered = balanced_join(rows.where("NOT fits"), picks, ["stream", "size"], "inner", probe=placed)
+    earliest = top_per_group(offered, ["stream", "size"], ["before"], picks.agg(F.max("count")).first()[0] or 1, "turn")
+    picked = earliest.where("turn <= count").selectExpr("*", "epochs AS epoch", "first_start + (turn - 1) * size AS at")
+    drawn = in_order.withColumn("at", F.col("before")).unionByName(picked, allowMissingColumns=True)
+    return drawn.selectExpr("key", "stream", "before", "epoch", "epoch * source_size + at AS start")
 
 
 def mix_sources(
@@ -113,7 +174,8 @@ def mix_sources(
 
     `weight` is an expression of a source's `source` and `source_size`, such as `fixed_weights` or a power of the size.
     No source is taken more than `max_epochs` times; what it cannot give is shared among the others by weight. Documents
-    are taken whole, and those of one source equally often, give or take one.
+    are taken whole, however long, and those of one source equally often, give or take one. A source misses its target
+    by less than the smallest document that its last epoch leaves out.
 
     A null source is a source of its own, and a null or negative weight is 0. A text without words, or a null one, is
     never drawn. Repeated rows and null ids count like any other. Rows that agree in id, text and source stand in for
@@ -126,5 +188,5 @@ def mix_sources(
     shards = max(min_shards, math.ceil((sources.agg(F.sum("target")).first()[0] or 0) / shard_words))
     dealt = stage(deal_blocks(sources.withColumn("quota", F.ceil(F.col("target") / block_words)), shards, seed))
     draws = _copies(placed).withColumn("block", F.expr(f"start div {block_words}")).join(dealt, ["stream", "block"])
-    order = F.xxhash64("stream", "start", F.lit(seed)).alias("order")
+    order = F.xxhash64("stream", "before", "epoch", F.lit(seed)).alias("order")
     return Mix(docs, placed, draws.select("key", "stream", "before", "shard", order), shards)

@@ -5,16 +5,17 @@ sequence of its own, and sequences of equal length form a bucket from which batc
 two documents and none needs padding. See Pouransari et al., "Dataset Decomposition" (2024).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.llm.arrays import offsets_of, pack, task_slices
-from orderlake.llm.documents import texts_of
+from orderlake.llm.documents import text_or_empty
 from orderlake.llm.encoding import Encoder
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, bucket int, ids binary"
@@ -30,15 +31,18 @@ def decompose(lengths: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndar
     return cells // len(buckets), buckets[cells % len(buckets)]
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, max_length: int = 1024, end_id: int = 0, carry: Sequence[str] = ()
+) -> DataFrame:
     """Tokenize each document, append `end_id`, and cut it into sequences whose lengths are powers of two.
 
     There is one row per sequence: `doc_id`, its `start` among the document's `doc_tokens` ids, its `length`, the
     `bucket`, the `ids` as little-endian unsigned 32-bit numbers, and a `sequence_id`. That is unique and sorts by
     bucket, but depends on how the input is partitioned. Nothing is shuffled.
 
-    A null or empty text is the end id alone. A repeated row is packed again, as a mix with repeats requires. Ids are
-    only handed on, null or not, and other columns are ignored. `tokenizer_file` is read here and sent to the executors.
+    A null or empty text is the end id alone, and a text of any length is packed whole. A repeated row is packed again,
+    as a mix with repeats requires. An empty corpus gives no rows. Ids are only handed on, null or not, and so are the
+    columns in `carry`; all others are ignored. `tokenizer_file` is read here and sent to the executors.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
@@ -61,11 +65,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 1024,
                     "doc_tokens": doc_tokens[rows],
                     "bucket": buckets.astype(np.int32),
                     "ids": pack(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), piece_offsets),
+                    **{name: batch[name].take(rows) for name in carry},
                 }
             )
 
     sequence_id = F.shiftleft(F.col("bucket").cast("long"), _BUCKET_SHIFT) + F.monotonically_increasing_id()
-    return texts_of(docs).mapInArrow(cut, _PIECES).withColumn("sequence_id", sequence_id)
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *carry)
+    schema = StructType([*StructType.fromDDL(_PIECES), *(texts.schema[name] for name in carry)])
+    return texts.mapInArrow(cut, schema).withColumn("sequence_id", sequence_id)
 
 
 def bucket_sizes(sequences: DataFrame) -> DataFrame:

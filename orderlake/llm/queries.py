@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.character_models import train_randomness_model
+from orderlake.llm.chat_format import conversation_digests, format_turns
 from orderlake.llm.collocations import frequent_phrases, top_collocations
 from orderlake.llm.documents import read_table, tokenizer_path
 from orderlake.llm.exact_dedup import find_exact_duplicates
@@ -27,11 +28,12 @@ SOURCE_WEIGHTS = (1, 2, 3)
 _CONTEXT_TOKENS = 4096
 
 
-def piece_manifest(docs: DataFrame) -> DataFrame:
+def piece_manifest(docs: DataFrame, *carry: str) -> DataFrame:
     """Pack documents and list where each piece lies, with its `ids` and their checksum. A piece fills its sequence."""
-    pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), max_length=1024, end_id=0)
+    pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), max_length=1024, end_id=0, carry=carry)
     checksum, offset = F.crc32("ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "bucket", "ids")
+    places = ["doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "bucket"]
+    return pieces.select(*places, "ids", *carry)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +48,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
-    return mix_sources(read_table(spark, folder, "documents"), cyclic_weights(SOURCE_WEIGHTS)).usage()
+    usage = mix_sources(read_table(spark, folder, "documents"), cyclic_weights(SOURCE_WEIGHTS)).usage()
+    return usage.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +59,16 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.withColumns(digests).drop("text", "removed_lines")
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format logged turns, and read each conversation's sizes and digests back from its formatted text."""
+    return conversation_digests(format_turns(turns))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The `chat_digests` of all conversations."""
+    return chat_digests(read_table(spark, folder, "conversations"))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each document under a model that is trained on nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0

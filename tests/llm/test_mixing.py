@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import statistics
 from collections import Counter
@@ -55,6 +56,40 @@ def test_capped_sources_pass_their_share_on_and_reruns_agree(spark):
     assert again.rows().select("doc_id", F.spark_partition_id()).collect() == mixed
 
 
+def water_filled(sizes, weights):
+    """The targets by sharing out all words again and again, each time without the sources that are full."""
+    full = {}
+    while True:
+        rate = (sum(sizes.values()) - sum(full.values())) / sum(weights[name] for name in sizes.keys() - full.keys())
+        over = {name: 3 * size for name, size in sizes.items() if name not in full and rate * weights[name] > 3 * size}
+        if not over:
+            return {name: full.get(name, rate * weights[name]) for name in sizes}
+        full |= over
+
+
+def uneven_sources():
+    rng = random.Random(3)
+    return [[int(rng.lognormvariate(3, 1.8)) for _ in range(rng.choice([2, 9, 60]))] for _ in range(25)]
+
+
+@pytest.mark.parametrize(
+    "sources, tolerance", [([[20_000] + [50] * 400] * 9, 0.01), (uneven_sources(), 1)], ids=["one long text", "uneven"]
+)
+def test_no_source_misses_its_target_by_a_document_that_it_leaves_out(spark, sources, tolerance):
+    named = {f"s{number:02}": own for number, own in enumerate(sources)}
+    texts = [("w " * size, name) for name, own in named.items() for size in own]
+    docs = corpus(spark, [(number, *text) for number, text in enumerate(texts)], COLUMNS)
+    usage = mix_sources(docs, cyclic_weights([1, 2, 3]), block_words=500).usage().collect()
+    weights = {name: 1 + place % 3 for place, name in enumerate(named)}
+    for name, target in water_filled({name: sum(own) for name, own in named.items()}, weights).items():
+        own = [row for row in usage if row.source == name and row.size]
+        epochs, miss = target // sum(named[name]), abs(sum(row.taken for row in own) - target)
+        assert own[0].target == pytest.approx(target) and miss <= tolerance * target
+        assert all(row.taken / row.size == len(row.shards) and len(row.shards) - epochs in (0, 1) for row in own)
+        left_out = [row.size for row in own if len(row.shards) == epochs]
+        assert miss <= min(left_out, default=max(named[name])) / 2
+
+
 @pytest.mark.parametrize("texts", [odd_rows(), []], ids=["odd", "empty"])
 def test_awkward_corpora(spark, texts):
     rows = [(*row, None) for row in texts] + [(*row, "unwanted") for row in texts]

@@ -2,6 +2,7 @@ from collections import Counter
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm.documents import read_table
@@ -38,13 +39,21 @@ def test_the_last_stage_stores_the_token_ids(spark, tiny):
     rows = [(1, prose(1, 700)), (2, prose(2, 30)), (2, prose(2, 30))]
     _, pack = corpus_pipeline.STAGES[-1]
     packed = stage(pack(spark, corpus(spark, rows), tiny))
-    assert packed.columns == [*packed_pieces(spark, tiny).columns, "ids"]
+    assert packed.columns == [*packed_pieces(spark, tiny).columns, "ids", "shard", "shard_row"]
     pieces = packed.collect()
     found = Counter((row.doc_id, row.start, row.length, row.doc_tokens, bytes(row.ids)) for row in pieces)
     assert found == Counter(expected_pieces(rows, 1024))
     assert all(row.ids_crc32 == crc32(row.ids) for row in pieces)
 
 
+def test_the_packed_table_keeps_the_shards_of_the_mix_and_their_order(spark, tiny):
+    mixed = corpus_pipeline.mix(spark, read_table(spark, tiny, "documents"), tiny)
+    packed = stage(corpus_pipeline.pack(spark, stage(mixed), tiny).repartition(3))
+    in_order = packed.where("start = 0").orderBy("shard", "shard_row").select("doc_id", "shard").collect()
+    assert in_order == mixed.select("doc_id", F.spark_partition_id()).collect()
+    assert len({row.shard for row in in_order}) == 8
+
+
 @pytest.mark.parametrize("rows, survivors", [(odd_rows(), {7, 9, None}), ([], set())], ids=["odd", "empty"])
 def test_awkward_corpora_without_labels(spark, tmp_path, rows, survivors):
     corpus(spark, rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
