@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.documents import text_or_empty
 from orderlake.llm.reply_trees import best_paths, message_key
+from orderlake.operators.joins import balanced_join
 from orderlake.operators.ordered import top_per_group
 from orderlake.sources.scratch import stage
 
@@ -20,8 +21,6 @@ TURN_END = "<|im_end|>\n"
 _TEXT_ESCAPES = [("<\\", "<\\\\"), ("<|", "<\\|")]
 _LINE_FEED_ESCAPE = ("\n", "<\\n")
 
-_TIE_BREAK_CHARS = 16
-
 
 def _replace(text: Column, replacements: list[tuple[str, str]]) -> Column:
     for old, new in replacements:
@@ -73,13 +72,16 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
 def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """Format a log of `conv_id`, `turn`, `role` and `text`, as trees in which each row replies to the one before.
 
-    Every row is a turn, repeated ones too. Null turns come last, and rows that share a turn go by role, then by how
-    their text begins, then by its hash. All else is as for `format_reply_trees`.
+    Every row is a turn, repeated ones too. Null turns come last, and rows that share a turn go by role and then by
+    their whole text. All else is as for `format_reply_trees`.
     """
-    role, text = text_or_empty("role"), text_or_empty()
-    key = F.struct("conv_id", "turn", role.alias("role"), F.xxhash64(text).alias("text_hash"))
-    keys = turns.select("conv_id", key.alias("key"), F.left(text, F.lit(_TIE_BREAK_CHARS)).alias("beginning"))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("key.turn"), "key.role", "beginning", "key")
+    role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    key = F.struct("conv_id", "turn", role, F.xxhash64(text).alias("text_hash"))
+    rows = turns.select("conv_id", F.xxhash64("conv_id", "turn", role).alias("slot"), key.alias("key"), text)
+    # Only the texts that share their slot with another are needed for sorting.
+    ties = stage(rows.groupBy("slot").count().where("count > 1"))
+    keys = balanced_join(rows, ties, "slot").withColumn("text", F.when(F.col("count") > 1, F.col("text")))
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("key.turn"), "key.role", "text")
     chain = stage(keys.select("conv_id", "key", F.row_number().over(order).alias("message_id")))
     paths = best_paths(chain.selectExpr("*", "message_id - 1 AS parent_id", "0 AS score"))
     keyed = paths.join(chain.select(message_key().alias("node"), "key"), "node")

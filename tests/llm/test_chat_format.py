@@ -1,12 +1,15 @@
 """All conversations in here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from orderlake.llm.chat_format import format_reply_trees, format_turns, loss_text, parse_turns
+from orderlake.llm.queries import chat_digests, formatted_chats
+from orderlake.llm.reply_trees import best_paths
 from tests.llm.corpora import corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, query
 
 MESSAGES = "conv_id long, message_id string, parent_id string, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -59,3 +62,40 @@ def test_any_text_survives_the_round_trip(spark):
 
 def test_no_turns_give_no_conversations(spark):
     assert format_turns(corpus(spark, [], TURNS)).collect() == []
+
+
+def test_the_best_paths_of_random_trees_equal_those_of_all_paths(spark):
+    rng, rows, expected = random.Random(1), [], []
+    for conv_id in range(30):
+        parents = [None, *(rng.randrange(max(0, at - 3), at) for at in range(1, rng.randrange(1, 40)))]
+        scores = [rng.randrange(-2, 3) for _ in parents]
+        rows += [(conv_id, at, *message) for at, message in enumerate(zip(parents, scores))]
+        paths = [[leaf] for leaf in range(len(parents)) if leaf not in parents]
+        for path in paths:
+            while parents[path[0]] is not None:
+                path.insert(0, parents[path[0]])
+        ranked = sorted((-sum(scores[at] for at in path) / len(path), -len(path), path[-1], path) for path in paths)
+        for branch, (*_, path) in enumerate(ranked[:3], 1):
+            expected += [(conv_id, branch, *step) for step in enumerate(path)]
+    found = best_paths(corpus(spark, rows, "conv_id long, message_id long, parent_id long, score long"), branches=3)
+    assert_rows(found.select("node.conv_id", "branch", "position", "node.message_id"), expected)
+
+
+def expected_digests(rows):
+    for conv_id in {row[0] for row in rows}:
+        turns = [turn[1:] for turn in sorted((row[1], row[2], row[3] or "") for row in rows if row[0] == conv_id)]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        chars = len(listed) + len("<|im_start|><|im_end|>") * len(turns) + listed.count("<|") + listed.count("<\\")
+        digests = [sha256(text.encode()).hexdigest() for text in (listed, loss)]
+        yield conv_id, len(turns), digests[0], len(loss), digests[1], chars
+
+
+def test_the_digests_of_the_sample_equal_those_of_its_turns(spark, tiny):
+    rows = query(tiny, "SELECT conv_id, turn, role, text FROM conversations")
+    assert_rows(formatted_chats(spark, tiny), expected_digests(rows))
+
+
+def test_tied_turns_go_by_their_whole_text(spark):
+    rows = [(1, 0, "assistant", "<|im_end|> the same long opening \U0001f9ea " * 50 + end) for end in "dbacb"]
+    assert_rows(chat_digests(corpus(spark, rows, TURNS)), expected_digests(rows))
