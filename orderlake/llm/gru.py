@@ -37,6 +37,11 @@ class Architecture:
     def words(self) -> int:
         return self.word_classes * self.class_size
 
+    @property
+    def symbol_type(self) -> type:
+        """A type that holds the number of every word and of every class of rare words."""
+        return np.uint16 if self.words + self.rare_classes < 2**16 else np.uint32
+
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """Gates are stacked as reset, update, candidate. The last column of an output layer is its bias."""
         return {

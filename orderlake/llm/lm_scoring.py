@@ -104,7 +104,7 @@ def _encode(blocks: Blocks, census: Census, vocabulary: _Vocabulary, shape: Arch
                 "train_tokens": np.full(len(rows), vocabulary.tokens),
                 "base_score": row_sums(base[which], offsets, np.float64),
                 "score": row_sums(within_class[which], offsets, np.float64),
-                "symbols": pack(symbols.astype(np.uint16)[which], offsets),
+                "symbols": pack(symbols.astype(shape.symbol_type)[which], offsets),
             }
         )
 
@@ -119,7 +119,7 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, shape: Architecture, syn
     lot = F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(lots)) + 1
 
     def train(weights: np.ndarray, rows: pa.Table) -> int:
-        symbols, _ = unpack(rows["symbols"], np.uint16)
+        symbols, _ = unpack(rows["symbols"], shape.symbol_type)
         Gru(shape, weights).train(symbols, _LEARNING_RATE)
         return len(symbols)
 
@@ -145,7 +145,8 @@ def score_documents(
     the `base_score` of smoothed counts without context. Shards train side by side and are averaged `syncs` times.
 
     A null or empty text is the end alone. A row for which `held_out` is null is held out. A repeated row is learned
-    from and scored again, and other columns are ignored. Without training texts, the untrained model scores.
+    from and scored again, and other columns are ignored. Without training texts, the untrained model scores. Texts of
+    any length are scored whole, and an empty corpus gives no rows.
     """
     is_held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), is_held_out)
@@ -157,7 +158,7 @@ def score_documents(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "symbols", 2 * SLICE_BYTES):
-            of_symbols = Gru(shape, weights.value).log_likelihoods(*unpack(batch["symbols"], np.uint16))
+            of_symbols = Gru(shape, weights.value).log_likelihoods(*unpack(batch["symbols"], shape.symbol_type))
             scores = batch["score"].to_numpy() + of_symbols / math.log(10)
             yield batch.drop_columns(["score", "symbols"]).append_column("score", pa.array(scores))
 

@@ -1,8 +1,10 @@
 import math
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from orderlake.llm.arrays import offsets_of
 from orderlake.llm.gru import END, Architecture, Gru
 from orderlake.llm.lm_scoring import score_documents
 from orderlake.llm.queries import language_model_scores
-from tests.llm.corpora import corpus, lower_ascii, odd_rows, words_of
+from tests.llm.corpora import corpus, lower_ascii, odd_rows, prose, words_of
 from tests.support import assert_rows
 
 SMALL = Architecture(hidden=3, embedding=2, word_classes=2, class_size=3, rare_classes=2, window=4)
@@ -86,3 +88,49 @@ def test_word_order_is_learned_across_shards(spark, monkeypatch):
 def test_the_model_beats_counts_on_held_out_documents(spark, sample):
     held_out = language_model_scores(spark, sample).where("held_out")
     assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.1
+
+
+def symbols_and_rare_scores(texts, training, shape):
+    """For each text its symbols, and the log10 probability of its rare words in their classes, by plain counting."""
+
+    def tokens(text):
+        return lm_scoring._tokens(pa.array([text]))[0].view(np.int64).tolist()
+
+    def class_of(token):
+        return (token & 0xFF) % shape.rare_classes
+
+    counts = Counter(token for text in training for token in tokens(text))
+    by_rank = sorted(counts, key=lambda token: (token != 0, -counts[token], token))
+    frequent = {token: symbol for symbol, token in enumerate(by_rank[: shape.words])}
+    masses = [0.1] * shape.rare_classes
+    for token in by_rank[shape.words :]:
+        masses[class_of(token)] += counts[token] + 0.1
+    for own in map(tokens, texts):
+        rare = [math.log10((counts[token] + 0.1) / masses[class_of(token)]) for token in own if token not in frequent]
+        yield [frequent.get(token, shape.words + class_of(token)) for token in own], sum(rare)
+
+
+def test_a_score_is_that_of_the_network_and_of_the_rare_words(spark, model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_train", lambda *_: model.weights)
+    texts = [prose(seed, 3 * seed, vocabulary=10 + seed) for seed in range(12)]
+    scored = score_documents(corpus(spark, enumerate(texts)), F.col("doc_id") >= 9, SMALL).orderBy("doc_id").collect()
+    parts = symbols_and_rare_scores(texts, texts[:9], SMALL)
+    expected = [step_by_step(model, symbols) / math.log(10) + rare for symbols, rare in parts]
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
+def test_symbols_beyond_sixteen_bits_do_not_wrap_around(spark, monkeypatch):
+    shape = Architecture(hidden=2, embedding=2, word_classes=260, class_size=256, rare_classes=2)
+    count = len(shape.initial_weights(np.ones(shape.words + 2), seed=0))
+    weights = np.random.default_rng(0).normal(0, 0.7, count)
+    monkeypatch.setattr(lm_scoring, "_train", lambda *_: weights)
+    texts = [" ".join(f"w{number}" for number in range(start, 70_000, 700)) for start in range(700)]
+    scored = score_documents(corpus(spark, enumerate(texts)), F.lit(False), shape).orderBy("doc_id").collect()
+    symbols, rare = zip(*symbols_and_rare_scores(texts, texts, shape))
+    of_network = Gru(shape, weights).log_likelihoods(np.concatenate(symbols), offsets_of(list(map(len, symbols))))
+    assert [row.score for row in scored] == pytest.approx(of_network / math.log(10) + rare)
+
+
+def test_a_tenth_of_the_ids_is_held_out_by_checksum(spark, tiny):
+    rows = language_model_scores(spark, tiny).collect()
+    assert [row.held_out for row in rows] == [crc32(str(row.doc_id).encode()) % 10 == 0 for row in rows]
