@@ -3,9 +3,9 @@
 With all shingles in one order, rarest first, two similar sets must share two shingles among their first few. That
 turns the similarity join into the overlap join of `overlap_join`, whose candidates are then compared in full.
 
-Two steps before it keep large groups of copies from being paired off. Equal sets are joined once. And every set is
-first compared with the most typical set of each of its inverted lists: what that links needs no more comparing, so
-only the lists that still hold more than one group go on. No link between different groups is lost.
+Two steps before it keep large groups of copies from being paired off. Equal sets are joined once. And the sets on a
+long inverted list are first compared with its most typical one, since what that links needs no more comparing. All
+other links come from the overlap join, and none between different groups is lost.
 """
 
 from functools import partial
@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import SLICE_BYTES
+from orderlake.llm.bloom import possibly_repeated
 from orderlake.llm.documents import boxed, document_key, first_per_key, seniority
+from orderlake.llm.exact_dedup import MAX_FILTER_BYTES
 from orderlake.llm.overlap_join import SUBSET_COST, overlapping_pairs
 from orderlake.llm.shingle_sets import PARITY_WORDS, shingle_sets
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import balanced_join
 from orderlake.sources.scratch import stage
 
+# The sets on an inverted list of more entries than this are compared with its pivot before they are paired.
+_LONG_LIST = 64
+
 
 def _distinct_sets(described: DataFrame) -> DataFrame:
     alike = [F.first(name).alias(name) for name in ("size", "shared", "commonness", "parity")]
@@ -83,7 +88,8 @@ def _unsettled(postings: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFr
 
 def _grouped_sets(sets: DataFrame, percent: int, subset_cost: float) -> DataFrame:
     postings = stage(_postings(sets, percent))
-    with_pivots = postings.where("set != pivot").groupBy("set", F.col("pivot").alias("partner")).count()
+    crowded = postings.where(f"set != pivot AND length > {_LONG_LIST}")
+    with_pivots = crowded.groupBy("set", F.col("pivot").alias("partner")).count()
     roots = connected_components(_links(stage(with_pivots.where("count >= 2").drop("count")), sets, percent))
     grouped = _with_root(sets.select("set", "digest", "senior"), "set", roots, "group")
 
@@ -121,7 +127,8 @@ def near_duplicate_groups(
 
     A text without words, or a null one, has an empty set and links with nothing. Repeated rows and ids are documents
     like any other. A null id passes links on, and names a group only if that has no other. Other columns are ignored.
-    `block_bytes` and `subset_cost` affect the cost alone.
+    Texts of any length count whole, and an empty corpus gives no rows. `block_bytes` and `subset_cost` affect the cost
+    alone.
     """
     rows = _with_seniors(docs, shingle_words, percent, block_bytes, subset_cost)
     return rows.selectExpr("doc_id", "size AS n_shingles", "senior.doc_id AS component_id")
@@ -130,8 +137,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each of the `near_duplicate_groups`, one with the least id, with all its columns unchanged.
 
-    Rows that are equal in id and text count once, also if they have no words.
+    Rows that are equal in id and text count once, also if they have no words. A Bloom filter picks out the rows that
+    may have to go, and all others pass through without a shuffle.
     """
     rows = _with_seniors(docs, shingle_words, percent, SLICE_BYTES, SUBSET_COST)
-    juniors = rows.where(F.col("senior") != seniority()).select(F.struct("doc_id", "text_hash").alias("key"))
-    return first_per_key(boxed(docs, key=document_key())).join(juniors.distinct(), "key", "anti").select("row.*")
+    is_junior = (F.col("senior") != seniority()).alias("is_junior")
+    keys = stage(rows.select(F.struct("doc_id", "text_hash").alias("key"), is_junior))
+    juniors = keys.where("is_junior")
+    # Listed a second time, a junior counts as repeated.
+    is_suspect = possibly_repeated(keys.union(juniors), F.xxhash64("key"), MAX_FILTER_BYTES)
+    keyed = boxed(docs, key=document_key())
+    cleared = first_per_key(keyed.where(is_suspect)).join(juniors.distinct(), "key", "anti")
+    return keyed.where(~is_suspect).unionByName(cleared).select("row.*")

@@ -4,7 +4,8 @@ from itertools import combinations
 
 import pytest
 
-from orderlake.llm import overlap_join
+from orderlake.llm import jaccard_join, overlap_join
+from orderlake.llm.documents import read_table
 from orderlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from orderlake.llm.overlap_join import choose_boundary, overlapping_pairs
 from tests.llm.corpora import corpus, lower_ascii, odd_rows, prose, words_of
@@ -40,8 +41,9 @@ def drifting_copies(families: int, size: int) -> list[tuple[int, str]]:
     return list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize("shingle_words, percent, subset_cost", [(4, 85, 1), (1, 70, 0.3)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, shingle_words, percent, subset_cost):
+@pytest.mark.parametrize("shingle_words, percent, subset_cost, long_list", [(4, 85, 1, 64), (1, 70, 0.3, 8)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, shingle_words, percent, subset_cost, long_list):
+    monkeypatch.setattr(jaccard_join, "_LONG_LIST", long_list)
     monkeypatch.setattr(overlap_join, "_TILE_ENTRIES", 4)
     # With four-word shingles, the first two share 17 of 20, exactly 85%, and the last two 16 of 19.
     edge = [(50, prose(50, 23)), (51, prose(50, 20)), (52, prose(52, 22)), (53, prose(52, 19)), (54, "two words")]
@@ -50,6 +52,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, shingle_words, perc
     assert_rows(groups, brute_force(rows, shingle_words, percent))
 
 
+def test_pivots_link_only_a_crowd_and_the_overlap_join_links_all_else(spark, sample, monkeypatch):
+    verify, links = jaccard_join._links, []
+
+    def recording(*arguments):
+        links.append(verify(*arguments))
+        return links[-1]
+
+    monkeypatch.setattr(jaccard_join, "_links", recording)
+    crowd = frame(spark, "doc_id long, text string", [(-at, f"{prose(0, 200)} own{at}") for at in range(1, 301)])
+    docs = read_table(spark, sample, "documents").select("doc_id", "text")
+    groups = near_duplicate_groups(docs.union(crowd), 4, 85)
+    by_pivots, by_overlap = (found.count() for found in links)
+    assert groups.where("component_id = -300").count() == 300
+    assert by_pivots == 299 and by_overlap > 0
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = odd_rows() + [(30, prose(7, 200)), (20, prose(7, 199) + " changed")]
     docs = corpus(spark, rows)
