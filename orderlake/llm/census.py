@@ -31,11 +31,14 @@ from orderlake.llm.arrays import (
     unpack,
 )
 from orderlake.llm.documents import dealt_evenly
+from orderlake.operators.frames import count_up
 
 BALLOTS = "bucket int, block int, keys binary, counts binary"
 _NO_CEILING = np.iinfo(np.int64).max
 # Blocks send straight to at most two to this power of buckets.
 _DIRECT_BITS = 13
+# What a row weighs without its text.
+_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -149,13 +152,21 @@ def grand_totals(census: Census, ballots: DataFrame) -> DataFrame:
 
 
 class Blocks:
-    """Rows with a `doc_id` and a `text`, dealt by both into blocks of about `block_bytes` of text."""
+    """Rows with a `doc_id` and a `text`, dealt by both into blocks of about `block_bytes` of text.
+
+    If equal rows could overfill a block, they are counted first and then dealt by the number of each copy as well.
+    """
 
     def __init__(self, texts: DataFrame, block_bytes: int = SLICE_BYTES):
-        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        self.count = max(1, math.ceil(size / block_bytes))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._groups = dealt_evenly(texts.withColumn("block", block), "block", self.count)
+        alike = texts.groupBy("doc_id", F.octet_length("text").alias("bytes")).count()
+        size, repeated = alike.selectExpr("sum(bytes * count)", f"max((bytes + {_ROW_BYTES}) * (count - 1))").first()
+        self.count = max(1, math.ceil((size or 0) / block_bytes))
+        lot = F.xxhash64("doc_id", "text")
+        if (repeated or 0) > block_bytes:
+            distinct = texts.groupBy(*texts.columns).agg(F.count("*").alias("copies"))
+            texts, lot = count_up(distinct, F.col("copies"), "copy"), F.xxhash64(lot, "copy")
+        dealt = texts.withColumn("block", F.pmod(lot, F.lit(self.count)).cast("int")).drop("copies", "copy")
+        self._groups = dealt_evenly(dealt, "block", self.count)
 
     def census(self, coarse: bool = False, ceiling: int = _NO_CEILING) -> Census:
         """A census with about as many buckets as there are blocks. One that needs relays is never coarse."""

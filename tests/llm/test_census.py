@@ -32,6 +32,13 @@ def test_every_document_learns_the_corpus_counts_of_its_words(spark, monkeypatch
     assert_rows(grand_totals(of_words, ballots).select("count"), [(count,) for count in counts.values()])
 
 
+def test_equal_rows_are_spread_over_the_blocks(spark):
+    rows = [(None, prose(0, 20))] * 1000 + [(None, prose(number, 20)) for number in range(1, 2001)]
+    blocks = Blocks(texts_of(corpus(spark, rows)), block_bytes=12_000)
+    sizes = [row.size for row in blocks.apply(lambda _, own: pa.table({"size": [len(own)]}), "size long").collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 1.5 * len(rows) / blocks.count
+
+
 def test_fingerprints_take_in_every_byte_and_the_length():
     words = [base[:at] + new + base[at + 1 :] for base in ("a" * 8, "a" * 41) for at in range(42) for new in "b\0"]
     assert len(set(Words(pa.array([" ".join(words)])).fingerprints())) == len(set(words))
