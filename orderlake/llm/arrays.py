@@ -4,6 +4,7 @@ A ragged array is a flat array of values together with `offsets`: row i is `valu
 """
 
 import ctypes
+import os
 import sys
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 # How much text a task turns into arrays at a time. Its working memory is some twenty times that.
 SLICE_BYTES = 4 * 1024 * 1024
 
+# Set this variable to 0 on the executors, through `spark.executorEnv`, to leave the workers' allocators untouched.
+ALLOCATOR_VARIABLE = "ORDERLAKE_TUNE_ALLOCATOR"
 # The numbers of glibc's options M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and their values in bytes.
 _ALLOCATOR_OPTIONS = {-1: 128 * 1024 * 1024, -3: 32 * 1024 * 1024}
 
@@ -23,14 +26,15 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 
 def _glibc() -> ctypes.CDLL | None:
-    libc = ctypes.CDLL(None) if sys.platform == "linux" else None
+    libc = ctypes.CDLL(None) if sys.platform == "linux" and os.environ.get(ALLOCATOR_VARIABLE) != "0" else None
     return libc if hasattr(libc, "malloc_trim") else None
 
 
 def reuse_freed_memory() -> None:
     """Let a worker keep the memory of freed arrays for the next ones, in one heap for numpy and Arrow.
 
-    By default it goes back to the system at once, and faulting it in again can cost more than the arithmetic.
+    By default it goes back to the system at once, and faulting it in again can cost more than the arithmetic. Spark
+    reuses workers, so later UDFs of the application inherit this, unless `ALLOCATOR_VARIABLE` turns it off.
     """
     if libc := _glibc():
         pa.set_memory_pool(pa.system_memory_pool())

@@ -21,7 +21,8 @@ def find_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
 
     Texts are compared whole and unchanged, and a null text equals an empty one. Of equal texts, exactly one row is
     kept: that with the largest id, a null id counting as smallest, and just one of them if that id repeats. Other
-    columns are ignored. `max_filter_bytes` bounds the broadcast filter and affects only how many rows are shuffled.
+    columns are ignored, and an empty corpus gives no rows. `max_filter_bytes` bounds the broadcast filter and affects
+    only how many rows are shuffled.
     """
     digests = stage(texts_of(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
     is_suspect = possibly_repeated(digests, F.xxhash64("digest"), max_filter_bytes)

@@ -107,7 +107,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     Every row gives its `doc_id`, the `text` that is left, its `n_lines`, the numbers from 0 of its `removed_lines`,
     and the `longest_run` deleted. A null text is an empty one, which has one line. Null ids come last, and texts that
     share an id are ordered by hash. Rows equal in id and text are one document and get the same answer. Other columns
-    are ignored.
+    are ignored. Texts and lines of any length are compared whole, and an empty corpus gives no rows.
     """
     if min_lines < 1:
         raise ValueError("a run needs at least one line")

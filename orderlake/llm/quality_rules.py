@@ -94,7 +94,7 @@ def assess_quality(docs: DataFrame, model: QualityModel, thresholds: Thresholds
     - `kept`: not failed, and the model's `probability` reaches the threshold
 
     A null or empty text has no words and so fails. Each row is judged by itself, whatever its id and however long its
-    text, and other columns are ignored.
+    text, and other columns are ignored. An empty corpus gives no rows.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = _judged(texts_of(docs), model, thresholds)

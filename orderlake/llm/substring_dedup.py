@@ -92,7 +92,8 @@ def remove_repeated_passages(
 
     A null or empty text has no words, and a text shorter than the window stays whole. A repeated row is another
     occurrence. Ids are only handed on, null or not, and other columns are ignored. Windows are compared by 64-bit
-    fingerprints. `shortest_level` and `block_bytes` affect the cost alone.
+    fingerprints. Texts of any length are searched whole, and an empty corpus gives no rows. `shortest_level` and
+    `block_bytes` affect the cost alone.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

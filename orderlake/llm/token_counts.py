@@ -139,7 +139,8 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     No begin or end token is counted, and a null or empty text has no tokens. Each row is counted by itself, whatever
     its id and however long its text, other columns are ignored, and nothing is shuffled. `model_file` must be a BPE
-    model with byte fallback and no user-defined symbols. It is read here and sent to the executors.
+    model with byte fallback and no user-defined symbols. It is read here and sent to the executors. An empty corpus
+    gives no rows.
     """
     model = SentencePieceProcessor(model_file=model_file)
     tables = merge_tables(model)

@@ -2,11 +2,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm.documents import read_table
-from orderlake.llm.quality_model import QualityModel, platt_scaling, train_quality_model
+from orderlake.llm.quality_model import QualityModel, _features, platt_scaling, train_quality_model
 from orderlake.llm.quality_rules import Thresholds, assess_quality, drop_low_quality
+from orderlake.llm.words import GOLDEN, Words
 from tests.llm.corpora import corpus, odd_rows, prose, words_of
 from tests.support import assert_rows, frame, physical_plan
 
@@ -91,3 +93,23 @@ def test_a_stored_model_is_the_same(spark, trained, tmp_path):
     trained.save(spark, str(tmp_path / "model"))
     loaded = QualityModel.load(spark, str(tmp_path / "model"))
     assert np.array_equal(loaded.weights, trained.weights) and loaded.bias == trained.bias
+
+
+def test_features_are_the_hashed_n_grams_of_each_text_by_itself():
+    def hashed(gram):
+        code = 0
+        for value in gram:
+            code = (code + value) * int(GOLDEN) % 2**64
+        return code >> 46
+
+    texts = [text or "" for _, text in odd_rows()]
+    found = [
+        dict(zip(features[start:end].tolist(), values[start:end].tolist()))
+        for features, values, offsets in _features(pa.array(texts))
+        for start, end in zip(offsets, offsets[1:])
+    ]
+    for text, features in zip(texts, found, strict=True):
+        units = [(Words(pa.array([text])).fingerprints().tolist(), (1, 2)), (list(map(ord, text)), (1, 2, 3))]
+        grams = Counter(hashed(own[at : at + n]) for own, sizes in units for n in sizes for at in range(len(own) - n + 1))
+        total = grams.total()
+        assert features == pytest.approx({feature: (count / total) ** 0.5 for feature, count in grams.items()})
