@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix, and pack.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of the corpus.
+Each stage takes a session, the documents that the stage before kept, and the folder of the corpus. All of them read
+texts of any length whole and give no rows for no rows. All but the last hand on every column, whatever its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.llm.documents import read_table
 from orderlake.llm.exact_dedup import drop_exact_duplicates
 from orderlake.llm.jaccard_join import drop_near_duplicates
-from orderlake.llm.mixing import cyclic_weights, mix_sources
+from orderlake.llm.mixing import cyclic_weights, mix_sources, with_shard_places
 from orderlake.llm.quality_model import train_quality_model
 from orderlake.llm.quality_rules import drop_low_quality
 from orderlake.llm.queries import SOURCE_WEIGHTS, piece_manifest
@@ -16,28 +17,44 @@ from orderlake.sources.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or junk by a model learned from the folder's labels."""
+    """Drop what is too short, too repetitive, or junk by a model learned from the folder's labels.
+
+    Null and empty texts are too short. Each row is judged by itself, repeated or not. Without labels only rules apply.
+    """
     return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep that with the largest id."""
+    """Of identical texts, keep that with the largest id.
+
+    A null text equals an empty one, a null id is the smallest, and one of several rows with the same id stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep that with the least id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep that with the least id.
+
+    Null and empty texts link with nothing, a null id comes last, and rows equal in id and text count once.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its weight. A document that is drawn twice is two rows with the same id."""
+    """Thin out or repeat each source to its weight, into one shuffled shard per partition, and so per written file.
+
+    A document that is drawn twice is two rows. A null source is one of its own, and null or empty texts are not drawn.
+    """
     return mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS)).rows()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row of the mix into sequences of at most 1024 tokens, and list them with their token ids."""
-    return piece_manifest(docs)
+    """Cut every row of the mix into sequences of at most 1024 tokens, and list them with their token ids.
+
+    `shard`, `shard_row` and `start` put them in the order of the mix. A null or empty text is the end id alone, a
+    repeated row is packed again, and the documents' other columns end here.
+    """
+    return piece_manifest(with_shard_places(docs), "shard", "shard_row")
 
 
 STAGES = [
