@@ -110,6 +110,7 @@ def test_features_are_the_hashed_n_grams_of_each_text_by_itself():
     ]
     for text, features in zip(texts, found, strict=True):
         units = [(Words(pa.array([text])).fingerprints().tolist(), (1, 2)), (list(map(ord, text)), (1, 2, 3))]
-        grams = Counter(hashed(own[at : at + n]) for own, sizes in units for n in sizes for at in range(len(own) - n + 1))
+        runs = (own[at : at + n] for own, sizes in units for n in sizes for at in range(len(own) - n + 1))
+        grams = Counter(map(hashed, runs))
         total = grams.total()
         assert features == pytest.approx({feature: (count / total) ** 0.5 for feature, count in grams.items()})
