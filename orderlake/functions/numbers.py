@@ -1,5 +1,7 @@
 """Arithmetic for money and run metrics."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
@@ -44,6 +46,13 @@ def mean_of_total(total: Column, count: Column, total_type: DataType) -> Column:
     return F.try_divide((total * units).cast("double"), count * float(units))
 
 
+def rounded_mean(total: Column, count: Column) -> Column:
+    """The exact mean of whole cents, rounded once to the cent with halves away from zero; null for a count of 0."""
+    cents, count = (total * 100).cast("decimal(30,0)"), F.nullif(count, F.lit(0))
+    rounded = F.call_function("div", 2 * cents + F.when(cents < 0, -count).otherwise(count), 2 * count)
+    return (rounded * Decimal("0.01")).cast("decimal(18,2)")
+
+
 def differs(a: Column, b: Column, tolerance: float = 1e-6) -> Column:
     """Whether two numbers are further apart than the tolerance, or only one of them is null."""
     return F.coalesce(F.abs(a - b) > tolerance, a.isNull() != b.isNull())

@@ -37,7 +37,7 @@ def comparable_phone(phone: Column) -> Column:
     return F.when(is_dialable(phone), F.regexp_replace(phone, "[^0-9]", ""))
 
 
-def comparable_address(address: Column) -> Column:
-    """An address without outer spaces and with A to Z lowered; null if nothing is left."""
-    lowered = F.translate(F.trim(address), string.ascii_uppercase, string.ascii_lowercase)
+def comparable_text(text: Column) -> Column:
+    """A name or an address without outer spaces and with A to Z lowered; null if nothing is left."""
+    lowered = F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
     return F.nullif(lowered, F.lit(""))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import comparable_address, comparable_phone
+from orderlake.functions.text import comparable_phone, comparable_text
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import balanced_join, join_on_keys
 from orderlake.plans.model import Model
@@ -17,7 +17,7 @@ def account_links(customers: DataFrame) -> DataFrame:
     details = customers.select(
         "customer_key",
         comparable_phone(F.col("phone")).alias("phone"),
-        comparable_address(F.col("address")).alias("address"),
+        comparable_text(F.col("address")).alias("address"),
     )
     contacts = details.unpivot("customer_key", ["phone", "address"], "kind", "contact").dropna()
     shared = contacts.groupBy("kind", "contact").agg(F.min("customer_key").alias("first"), F.count("*").alias("uses"))

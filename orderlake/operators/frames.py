@@ -3,23 +3,38 @@
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlake.operators.sizes import shuffle_partitions
 
 _RUN_LENGTH = 10_000
 
+Schema = StructType | str
+
+
+def _parsed(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
 
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     """Constant columns as a frame."""
     return spark.range(1, numPartitions=1).select(*columns)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return one_row(spark, F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return one_row(spark, F.lit(None).cast(_parsed(schema)).alias("row")).select("row.*").limit(0)
+
+
+def small_frame(spark: SparkSession, schema: Schema, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows that were worked out here, such as those of a report, in one partition."""
+    schema = _parsed(schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def labelled(df: DataFrame, **labels: str) -> DataFrame:

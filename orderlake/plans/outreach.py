@@ -47,10 +47,10 @@ def with_item_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return join_on_keys(orders, item_counts(lines), "order_key", "left")
 
 
-def order_totals(orders: DataFrame, *keys: str | Column) -> DataFrame:
+def order_totals(orders: DataFrame, *keys: str | Column, also: Iterable[Column] = ()) -> DataFrame:
     """Reduce orders to one row of totals per group. Item totals are included if `num_lineitems` is there.
 
-    A floating-point price that is NaN or infinite counts as missing.
+    A floating-point price that is NaN or infinite counts as missing. `also` are further aggregates to take.
     """
     price = F.col("totalprice")
     if isinstance(orders.schema["totalprice"].dataType, (DoubleType, FloatType)):
@@ -64,7 +64,7 @@ def order_totals(orders: DataFrame, *keys: str | Column) -> DataFrame:
     ]
     if "num_lineitems" in orders.columns:
         totals += [F.sum("num_lineitems").alias("item_sum"), F.count("num_lineitems").alias("orders_with_lines")]
-    return orders.groupBy(*keys).agg(*totals)
+    return orders.groupBy(*keys).agg(*totals, *also)
 
 
 def combined_totals(totals: DataFrame) -> list[Column]:

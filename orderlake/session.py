@@ -1,11 +1,12 @@
 """Starting a Spark session, and running independent actions side by side in one."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,6 +26,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, which so cannot affect the caller's other queries."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def moved_to(session: SparkSession, df: DataFrame) -> DataFrame:
+    """The same plan as a frame of another session of the application."""
+    view = f"moving_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item at once, so that a small table does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

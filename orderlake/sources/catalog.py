@@ -49,9 +49,13 @@ class Source:
 
     def read(self, spark: SparkSession, role: str) -> DataFrame:
         """Scan one input with its stored schema."""
+        return self.read_named(spark, self.table_name(role))
+
+    def read_named(self, spark: SparkSession, table: str) -> DataFrame:
+        """Scan any table that lies here, by its own name."""
         if self.format == CATALOG:
-            return spark.table(f"{self.location}.{self.table_name(role)}")
-        return spark.read.load(f"{self.location}/{self.table_name(role)}.{self.format}", format=self.format)
+            return spark.table(f"{self.location}.{table}")
+        return spark.read.load(f"{self.location}/{table}.{self.format}", format=self.format)
 
 
 SourceLike = Source | str

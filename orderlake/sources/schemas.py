@@ -22,6 +22,17 @@ def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+CUSTOMER = _columns(
+    c_custkey=KEY,
+    c_name=TEXT,
+    c_address=TEXT,
+    c_nationkey=KEY,
+    c_phone=TEXT,
+    c_acctbal=MONEY,
+    c_mktsegment=TEXT,
+    c_comment=TEXT,
+)
+
 ORDERS = _columns(
     o_orderkey=KEY,
     o_custkey=KEY,
@@ -57,5 +68,8 @@ LINEITEM = _columns(
 CHANGE_HEADER = _columns(feed_id=KEY, change_type=TEXT, changed_at=TimestampNTZType(), landed_at=TimestampNTZType())
 
 ORDER_FEED = StructType(CHANGE_HEADER.fields + ORDERS.fields)
+CUSTOMER_FEED = StructType(CHANGE_HEADER.fields + CUSTOMER.fields)
+
+LINE_EXPORT = _columns(record_id=KEY, file_name=TEXT, landed_at=TimestampNTZType(), raw_line=TEXT)
 
 RUN_HISTORY = _columns(run_id=TEXT, metadata=TEXT)
