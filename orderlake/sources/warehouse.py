@@ -19,7 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlake.operators.frames import empty_frame
+from orderlake.operators.frames import Schema, empty_frame
 from orderlake.sources.files import Folder
 from orderlake.sources.scratch import scratch_folder
 
@@ -29,7 +29,7 @@ _PARTITION = "partition_label"
 _UNPARTITIONED = ""
 _COMMIT_LOCK = threading.Lock()
 _HINT = "recent-version"
-# Scheduled jobs compact a table once its appends have made more folders than this.
+# Scheduled jobs compact a table's latest appends once these have made more folders than this.
 MAX_FOLDERS = 64
 
 
@@ -88,7 +88,7 @@ class Snapshot:
         wanted = stored.values() if partitions is None else [stored.get(label, []) for label in partitions]
         return self._scan(self.schema(name), wanted)
 
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+    def read_or_empty(self, name: str, schema: Schema) -> DataFrame:
         """Read a table that the first run of a job has yet to create."""
         return self.read(name) if name in self else empty_frame(self.spark, schema)
 
@@ -145,10 +145,15 @@ class Draft(Snapshot):
         self.entries[name] = {"schema": df.schema.jsonValue(), "partitions": self._write(name, df, partition)}
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return only the added rows, as stored."""
+    def append(self, name: str, df: DataFrame, new_columns_ok: bool = False) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return only the added rows, as stored.
+
+        With `new_columns_ok`, Spark reads the earlier files with the columns and types of `df` from now on.
+        """
         if name not in self:
             return self.replace(name, df)
+        if new_columns_ok:
+            self.entries[name] = {**self.entries[name], "schema": df.schema.jsonValue()}
         self._require_same_columns(name, df)
         written = self._write(name, df, None)
         self._add_folders(name, written[_UNPARTITIONED])
@@ -171,6 +176,15 @@ class Draft(Snapshot):
         self.entries[name] = {**self.entries[name], "partitions": kept | written}
         return self._scan(df.schema, written.values())
 
+    def rewrite_appends(self, name: str, max_folders: int, whole: bool) -> None:
+        """One table's part of `Warehouse.compact`."""
+        folders = self.partitions(name).get(_UNPARTITIONED, [])
+        settled = 0 if whole else self.entries[name].get("settled", 0)
+        if len(folders) - settled > max_folders:
+            written = self._write(name, self._scan(self.schema(name), [folders[settled:]]), None)
+            partitions = {_UNPARTITIONED: folders[:settled] + written[_UNPARTITIONED]}
+            self.entries[name] = {**self.entries[name], "partitions": partitions, "settled": settled + 1}
+
     def share(self, name: str, as_name: str) -> None:
         """Offer the current rows of a table under a second name, without copying them."""
         self.entries[as_name] = self._entry(name)
@@ -236,10 +250,12 @@ class Warehouse:
         with self.change() as draft:
             return draft.replace(name, df, partition)
 
-    def compact(self, max_folders: int = 1) -> list[str]:
-        """Rewrite each table that appends have spread over more than `max_folders` folders, and return their names."""
+    def compact(self, max_folders: int = 1, whole: bool = False) -> list[str]:
+        """Rewrite as one the folders appended to a table since this was last done, if they are more than `max_folders`.
+
+        So a row is rewritten only once, unless the `whole` table is asked for. Returns the names of these tables.
+        """
         with self.change() as draft:
             for name in draft.tables():
-                if len(draft.partitions(name).get(_UNPARTITIONED, [])) > max_folders:
-                    draft.replace(name, draft.read(name))
+                draft.rewrite_appends(name, max_folders, whole)
         return sorted(draft.changed_entries())
