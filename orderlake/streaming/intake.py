@@ -11,13 +11,16 @@ import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.operators.columns import column
 from orderlake.operators.frames import count_up
 from orderlake.operators.incremental import in_periods, time_cuts, time_span
+from orderlake.operators.joins import balanced_join
 from orderlake.plans.bronze import standard_names
 from orderlake.session import map_concurrently, run_concurrently
 from orderlake.sources import schemas
@@ -25,12 +28,23 @@ from orderlake.sources.files import Folder
 from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import Draft, Warehouse
 
-# The inputs that can arrive as files: their declared schema, and the column by which they usually arrive.
-_ARRIVING: dict[str, tuple[StructType, str]] = {
-    "orders": (schemas.ORDERS, "o_orderdate"),
-    "lineitem": (schemas.LINEITEM, "l_shipdate"),
-    "order_feed": (schemas.ORDER_FEED, "landed_at"),
+
+class Arriving(NamedTuple):
+    """An input that can arrive as files: its declared schema, and the column by which it usually arrives."""
+
+    schema: StructType
+    time: str
+
+
+ARRIVING = {
+    "orders": Arriving(schemas.ORDERS, "o_orderdate"),
+    "lineitem": Arriving(schemas.LINEITEM, "l_shipdate"),
+    "order_feed": Arriving(schemas.ORDER_FEED, "landed_at"),
+    "customer_feed": Arriving(schemas.CUSTOMER_FEED, "landed_at"),
+    "line_export": Arriving(schemas.LINE_EXPORT, "landed_at"),
 }
+# By default Spark would ignore a late file that was written a week before the newest one.
+FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 # The session setting that cuts a long backlog into several commits, so that a stop loses little work.
 BATCH_BYTES_SETTING = "spark.orderlake.batchBytes"
@@ -41,14 +55,18 @@ class ArchiveChanged(RuntimeError):
     """Rows that a backfill has delivered were altered or removed, which a stream cannot take back."""
 
 
+def landing_folder(spark: SparkSession, landing: str, role: str) -> Folder:
+    """Where an input's files arrive. That may be yet to happen, but a missing landing folder is taken for a mistake."""
+    if not Folder(spark, landing).exists():
+        raise FileNotFoundError(f"there is no landing folder {landing}")
+    folder = Folder(spark, f"{landing}/{role}")
+    folder.create()
+    return folder
+
+
 def _arriving_rows(spark: SparkSession, folder: Folder, role: str) -> DataFrame:
-    schema, _ = _ARRIVING[role]
-    reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)),
-        # By default Spark would ignore a late file that was written a week before the newest one.
-        maxFileAge="36500d",
-    )
+    schema, batch_bytes = ARRIVING[role].schema, spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+    reader = spark.readStream.schema(schema).options(**FILE_OPTIONS, maxBytesPerTrigger=batch_bytes)
     # A file of another kind would be read as rows of nulls, so a missing key stops the batch before it commits.
     key = schema.names[0]
     complaint = F.raise_error(F.concat(F.lit(f"rows without {key} in "), "_metadata.file_path"))
@@ -70,9 +88,7 @@ def take_in(
     with rows that lack their key fails every call until it is corrected or taken out of the folder.
     """
     spark = warehouse.spark
-    if not Folder(spark, landing).exists():
-        raise FileNotFoundError(f"there is no landing folder {landing}")
-    folder, checkpoints = Folder(spark, f"{landing}/{role}"), Folder(spark, f"{warehouse.root}/streams")
+    folder, checkpoints = landing_folder(spark, landing, role), Folder(spark, f"{warehouse.root}/streams")
     stream = f"{job}-{role}-{hashlib.sha256(folder.uri().encode()).hexdigest()[:12]}"
     last_batch = f"{stream}.last_batch"
     if last_batch in warehouse.snapshot() and stream not in checkpoints:
@@ -84,21 +100,34 @@ def take_in(
                 apply(draft, rows)
                 draft.set_note(last_batch, batch_number)
 
-    folder.create()
     writer = _arriving_rows(spark, folder, role).select(*columns).writeStream.foreachBatch(commit_batch)
     writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoints.path}/{stream}").awaitTermination()
 
 
+def _row_digest(rows: DataFrame) -> Column:
+    """128 bits of a whole row. The hash skips nulls, so each value is preceded by whether it is one."""
+    values = [part for name in rows.columns for part in (column(name).isNull(), column(name))]
+    return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(seed) for seed in ("high", "low")]).alias("_digest")
+
+
 def _undelivered(archived: DataFrame, folder: Folder, delivered: list[str]) -> DataFrame:
-    """The rows of an archive beyond those in the deliveries so far, repeats counted."""
+    """The rows of an archive beyond those in the deliveries so far, repeats counted.
+
+    Only digests are compared, and whole rows are fetched just for those that are missing.
+    """
     if not delivered:
         return archived
     landed = archived.sparkSession.read.schema(archived.schema).parquet(*[f"{folder.path}/{one}" for one in delivered])
-    signed = archived.withColumn("_copies", F.lit(1)).union(landed.withColumn("_copies", F.lit(-1)))
-    balance = stage(signed.groupBy(*archived.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0"))
-    if not balance.where("_copies < 0").isEmpty():
+    digest = _row_digest(archived)
+    signed = archived.select(digest, F.lit(1).alias("_copies")).union(landed.select(digest, F.lit(-1)))
+    balance = stage(signed.groupBy("_digest").agg(F.sum("_copies").alias("_copies")).where("_copies != 0"))
+    least = balance.agg(F.min("_copies")).first()[0]
+    if least is None:
+        return archived.limit(0)
+    if least < 0:
         raise ArchiveChanged(f"rows delivered to {folder.path} are no longer in the archive; backfill a new warehouse")
-    return count_up(balance, F.col("_copies"), "_copy").select(*archived.columns)
+    missing = balanced_join(archived.select("*", digest), balance, "_digest", "inner").dropDuplicates(["_digest"])
+    return count_up(stage(missing), F.col("_copies"), "_copy").select(*archived.columns)
 
 
 def backfill(
@@ -114,7 +143,7 @@ def backfill(
     landing = f"{warehouse.root}/landing/{job}"
 
     def plan(role: str) -> list[Callable[[], None]]:
-        folder, time = Folder(spark, f"{landing}/{role}"), _ARRIVING[role][1]
+        folder, time = Folder(spark, f"{landing}/{role}"), ARRIVING[role].time
         delivered = [name for name in folder.names() if name.startswith("backfill-")]
         rest = _undelivered(archived[role], folder, delivered)
         if delivered and rest.isEmpty():
