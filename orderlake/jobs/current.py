@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.changes.feeds import after_changes
+from orderlake.functions.times import run_id_at
 from orderlake.history.metrics import DRIFT_THRESHOLD
 from orderlake.jobs.ingest import EXPORTED_LINES_TABLE, load_line_export
-from orderlake.jobs.publish import PUBLISHED_TABLE, next_run_id, publish_mart
+from orderlake.jobs.publish import PUBLISHED_TABLE, publish_mart
 from orderlake.plans.model import Model
 from orderlake.plans.outreach import named_mart, order_metrics, with_item_counts
 from orderlake.quality.audit import UNIQUE_KEY_ONLY
@@ -36,5 +37,5 @@ def outreach_with_exported_lines(
     customers = after_changes(model.bronze("customer"), model.bronze("customer_feed"), "customer_key")
     mart = named_mart(order_metrics(with_item_counts(orders, lines), "customer_key"), customers)
     with warehouse.change() as draft:
-        publish_mart(draft, mart, next_run_id(draft, run_time), threshold, UNIQUE_KEY_ONLY)
+        publish_mart(draft, mart, run_id_at(run_time), threshold, UNIQUE_KEY_ONLY)
     return draft.read(PUBLISHED_TABLE)

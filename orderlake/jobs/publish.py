@@ -1,18 +1,16 @@
 """Write, audit, publish: readers see a new mart only after its checks have passed."""
 
-import time
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import run_id_at, time_of_run
 from orderlake.history import store
 from orderlake.history.metrics import DRIFT_THRESHOLD
+from orderlake.jobs.accounting import ACCOUNTS_TABLE, AccountedMart, run_account
 from orderlake.plans.bronze import CORE_ROLES
 from orderlake.plans.model import Model
-from orderlake.plans.outreach import named_mart, order_metrics, with_item_counts
 from orderlake.quality.audit import ALL_KEY_CHECKS, audit_mart, measured_metrics
+from orderlake.quality.distribution import compare_marts
 from orderlake.quality.gate import enforce
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
@@ -22,13 +20,6 @@ UNASSIGNED_ORDERS_TABLE = "orders_without_customer"
 PUBLISHED_RUN = f"{PUBLISHED_TABLE}.run_id"
 
 
-def next_run_id(snapshot: Snapshot, run_time: datetime | None = None) -> str:
-    """The id of a run at `run_time`, or else now. If this minute has its publication already, wait for the next."""
-    while run_time is None and run_id_at() == snapshot.note(PUBLISHED_RUN):
-        time.sleep(1)
-    return run_id_at(run_time)
-
-
 def require_newest_run(snapshot: Snapshot, run_id: str) -> None:
     """Refuse a run id that would not become the latest, or that is not a time and so might stay the latest for good."""
     if time_of_run(run_id) is None:
@@ -43,14 +34,18 @@ def publish_mart(
     run_id: str,
     threshold: float | None = DRIFT_THRESHOLD,
     key_checks: tuple[str, ...] = ALL_KEY_CHECKS,
+    max_shift: float | None = None,
 ) -> None:
     """Write a mart to a draft, audit the written rows, and add the run's metrics to the same draft.
 
-    Committing the draft publishes both together. A failed audit raises `CheckFailed`, which discards it.
+    Committing the draft publishes both together. A failed audit raises `CheckFailed`, which discards it. With
+    `max_shift`, the distribution of each metric must also be less than that distance from the published mart's.
     """
     require_newest_run(draft, run_id)
     written = draft.replace(PUBLISHED_TABLE, mart)
     findings = enforce(audit_mart(written, store.read_history(draft), threshold, key_checks))
+    if max_shift is not None and PUBLISHED_TABLE in draft.base:
+        enforce(compare_marts(draft.base.read(PUBLISHED_TABLE), written, max_shift))
     store.record_run(draft, run_id, measured_metrics(findings))
     draft.set_note(PUBLISHED_RUN, run_id)
 
@@ -65,25 +60,27 @@ def write_audit_publish(
     warehouse: Warehouse,
     orders: DataFrame,
     lines: DataFrame,
-    customers: DataFrame,
+    dim_customer: DataFrame,
     run_id: str,
     threshold: float | None = DRIFT_THRESHOLD,
+    max_shift: float | None = None,
 ) -> None:
     """One publishing run. Orders without a customer key go to a quarantine and the others into the mart.
 
     Each run has its own partition of the quarantine, which is kept even if the audit fails, as it may explain why.
-    A run that failed or was stopped can be retried under its id, and then replaces only that partition.
+    A run that failed or was stopped can be retried under its id, and then replaces only that partition. The mart is
+    published together with the run's metrics and its account of rows.
     """
     require_newest_run(warehouse.snapshot(), run_id)
-    has_customer = F.col("customer_key").isNotNull()
-    unassigned = orders.where(~has_customer).withColumn("run_id", F.lit(run_id))
+    unassigned = orders.where("customer_key IS NULL").withColumn("run_id", F.lit(run_id))
     with warehouse.change() as draft:
         if UNASSIGNED_ORDERS_TABLE not in draft:
             draft.create(UNASSIGNED_ORDERS_TABLE, unassigned.schema)
         draft.replace_partitions(UNASSIGNED_ORDERS_TABLE, unassigned, F.col("run_id"), [run_id])
-    metrics = order_metrics(with_item_counts(orders.where(has_customer), lines), "customer_key")
+    accounted = AccountedMart(orders, lines, dim_customer)
     with warehouse.change() as draft:
-        publish_mart(draft, named_mart(metrics, customers), run_id, threshold)
+        publish_mart(draft, accounted.mart, run_id, threshold, max_shift=max_shift)
+        draft.append(ACCOUNTS_TABLE, accounted.account(run_id))
 
 
 def publish_outreach(
@@ -92,10 +89,24 @@ def publish_outreach(
     warehouse_root: str | None = None,
     run_id: str | None = None,
     threshold: float | None = DRIFT_THRESHOLD,
+    max_shift: float | None = None,
 ) -> DataFrame:
     """Publish the mart of a source and return it. The run id defaults to the current minute."""
     model = Model(spark, source, *CORE_ROLES)
     warehouse = Warehouse(spark, warehouse_root)
-    run_id = run_id or run_id_at()
-    write_audit_publish(warehouse, model.fct_orders, model.fct_lineitem, model.dim_customer, run_id, threshold)
+    inputs = model.fct_orders, model.fct_lineitem, model.dim_customer
+    write_audit_publish(warehouse, *inputs, run_id or run_id_at(), threshold, max_shift)
     return published_mart(warehouse)
+
+
+def publish_row_accounting(
+    spark: SparkSession,
+    source: SourceLike,
+    warehouse_root: str | None = None,
+    run_id: str = "2024-07-01-00-00",
+    threshold: float | None = DRIFT_THRESHOLD,
+) -> DataFrame:
+    """Publish the mart, and return how many rows entered each step of that run, left it or were incomplete."""
+    root = Warehouse(spark, warehouse_root).root
+    publish_outreach(spark, source, root, run_id, threshold)
+    return run_account(spark, root, run_id)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.times import run_id_at
 from orderlake.history.metrics import DRIFT_THRESHOLD
-from orderlake.jobs.publish import PUBLISHED_RUN, PUBLISHED_TABLE, next_run_id, publish_mart
+from orderlake.jobs.publish import PUBLISHED_RUN, PUBLISHED_TABLE, publish_mart
 from orderlake.operators.frames import empty_frame
 from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import join_on_keys
@@ -95,7 +95,7 @@ def _publish(warehouse: Warehouse, customers: DataFrame, run_time: datetime | No
             totals = draft.replace(TOTALS_TABLE, totals.groupBy("customer_key").agg(*combined_totals(totals)))
             draft.set_note(_IS_PUBLISHED, True)
         mart = named_mart(with_means(totals), customers)
-        publish_mart(draft, mart, next_run_id(draft, run_time), threshold, UNIQUE_KEY_ONLY)
+        publish_mart(draft, mart, run_id_at(run_time), threshold, UNIQUE_KEY_ONLY)
 
 
 def scheduled_refresh(
@@ -110,7 +110,8 @@ def scheduled_refresh(
 
     However many refreshes were missed, one call catches up and publishes once, as of `run_time` or else now. Repeating
     a finished run changes nothing. If the audit fails, the new rows stay in bronze, readers keep the earlier mart, and
-    `CheckFailed` is raised. Returns the published mart.
+    `CheckFailed` is raised. A minute has only one run, so new files in the minute of the last publication raise
+    `RunRefused`, and the next run publishes them. Returns the published mart.
     """
     warehouse = Warehouse(spark, warehouse_root)
     if take_in_files(warehouse, landing) or run_id_at(run_time) != warehouse.snapshot().note(PUBLISHED_RUN):

@@ -1,6 +1,7 @@
 """Streaming results do not depend on how files are split, ordered or interrupted."""
 
 import os
+import re
 import shutil
 from datetime import datetime
 from functools import partial
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 
 from orderlake.definitions import sql_definition
 from orderlake.functions.times import run_id_at
-from orderlake.history.store import HISTORY_TABLE
+from orderlake.history.store import HISTORY_TABLE, RunRefused
 from orderlake.jobs.publish import PUBLISHED_TABLE
 from orderlake.quality.gate import CheckFailed
 from orderlake.sources.catalog import Source
 from orderlake.sources.files import Folder
 from orderlake.sources.warehouse import Draft, Warehouse
 from orderlake.streaming import intake, order_feed, refresh, shipments
-from tests.support import assert_matches_sql, assert_rows, settings, started_together, stop_on_call
+from tests.support import assert_matches_sql, assert_rows, physical_plan, settings, started_together, stop_on_call
 
 BACKFILLS = [
     refresh.refresh_outreach,
@@ -209,3 +210,28 @@ def test_a_repeated_first_load_publishes_nothing_and_no_run_lies_in_the_future(s
         refresh.refresh_outreach(spark, tiny, warehouse.root, deliveries=2)
     runs = [run.run_id for run in warehouse.read(HISTORY_TABLE).collect()]
     assert len(runs) == 2 and max(runs) <= run_id_at()
+
+
+def test_the_schedule_rewrites_no_row_twice_and_waits_for_no_minute(
+    spark, awkward, warehouse, landing, deliver, monkeypatch
+):
+    monkeypatch.setattr(refresh, "MAX_FOLDERS", 1)
+    run, files = partial(refresh.scheduled_refresh, spark, awkward, warehouse.root, landing, None), []
+    for minute in range(4):
+        deliver("lineitem", 0)
+        run(at(minute))
+        files.append(set(warehouse.read(refresh.LINES_TABLE).inputFiles()))
+    assert not files[0] <= files[1] and not files[2] <= files[3] and files[1] < files[3]
+    deliver("lineitem", 0)
+    with pytest.raises(RunRefused):
+        run(at(3))
+    assert warehouse.read(refresh.LINES_TABLE).count() == spark.read.parquet(f"{landing}/lineitem").count()
+
+
+def test_a_repeated_backfill_shuffles_only_digests(spark, awkward, warehouse, monkeypatch):
+    archived, plans, stage = {"orders": Source(awkward).read(spark, "orders")}, [], intake.stage
+    list(intake.backfill(warehouse, "copy", archived, 2))
+    monkeypatch.setattr(intake, "stage", lambda df: plans.append(physical_plan(df, "formatted")) or stage(df))
+    list(intake.backfill(warehouse, "copy", archived, 2))
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert "_digest" in shuffled and "o_" not in shuffled
