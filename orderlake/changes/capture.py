@@ -2,16 +2,30 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.changes.feeds import apply_in_batches
+from orderlake.changes.mart import MART, load_mart, refresh_mart
 from orderlake.functions.times import in_utc, timestamp_literal
 from orderlake.plans.model import Model
+from orderlake.session import run_concurrently
 from orderlake.sources.catalog import SourceLike, as_source
 from orderlake.sources.warehouse import Warehouse
 
 CAPTURED_FEED_TABLE = "captured_order_feed"
+CAPTURED_CUSTOMER_FEED_TABLE = "captured_customer_feed"
+_FEED_BY_KEY = {"order_key": CAPTURED_FEED_TABLE, "customer_key": CAPTURED_CUSTOMER_FEED_TABLE}
+
+
+class Extract(NamedTuple):
+    """All orders and all customers at one time, under their standard names."""
+
+    orders: DataFrame
+    customers: DataFrame
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -28,22 +42,39 @@ def changes_between(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return different.select(kind.alias("change_type"), key, "new.*", listed.alias("changed_columns"))
 
 
-def capture_changes(warehouse: Warehouse, old: DataFrame, new: DataFrame, extracted_at: datetime) -> DataFrame:
-    """Add the changes from one order extract to the next to the captured feed, and return them as stored.
+def capture_changes(
+    warehouse: Warehouse, old: DataFrame, new: DataFrame, extracted_at: datetime, key: str = "order_key"
+) -> DataFrame:
+    """Add the changes from one extract of orders or customers to the next to their feed, and return them as stored.
 
     They count as made and landed at `extracted_at`. An extract of a time that is captured already adds nothing.
     """
     label, moment = in_utc(extracted_at).strftime("%Y-%m-%d-%H-%M-%S-%f"), timestamp_literal(extracted_at)
     header = {"feed_id": F.monotonically_increasing_id(), "changed_at": moment, "landed_at": moment}
-    changes = changes_between(old, new, "order_key").withColumns(header)
+    feed, changes = _FEED_BY_KEY[key], changes_between(old, new, key).withColumns(header)
     with warehouse.change() as draft:
-        if CAPTURED_FEED_TABLE not in draft:
-            draft.create(CAPTURED_FEED_TABLE, changes.schema)
-        if label not in draft.partitions(CAPTURED_FEED_TABLE):
-            last_id = draft.read(CAPTURED_FEED_TABLE).agg(F.max("feed_id")).first()[0] or 0
+        if feed not in draft:
+            draft.create(feed, changes.schema)
+        if label not in draft.partitions(feed):
+            last_id = draft.read(feed).agg(F.max("feed_id")).first()[0] or 0
             numbered = changes.withColumn("feed_id", F.col("feed_id") + last_id + 1)
-            draft.replace_partitions(CAPTURED_FEED_TABLE, numbered, F.lit(label), [label])
-    return draft.read(CAPTURED_FEED_TABLE, [label])
+            draft.replace_partitions(feed, numbered, F.lit(label), [label])
+    return draft.read(feed, [label])
+
+
+def follow_extracts(warehouse: Warehouse, old: Extract, new: Extract, lines: DataFrame, at: datetime) -> DataFrame:
+    """Capture what changed up to the extract taken `at` a time, apply just that to the stored mart, and return it.
+
+    The first call stores the mart of the old extract, with the item counts of `lines`. Each later one must be given the
+    extract before as `old`.
+    """
+    with warehouse.change() as draft:
+        load_mart(draft, old.orders, lines, old.customers)
+    captures = [partial(capture_changes, warehouse, *both, at, key) for *both, key in zip(old, new, _FEED_BY_KEY)]
+    run_concurrently(warehouse.spark, *captures)
+    feeds = list(map(warehouse.read, _FEED_BY_KEY.values()))
+    apply_in_batches(warehouse, f"{MART.name}.captured", feeds, refresh_mart, batches=1)
+    return MART.read(warehouse.snapshot())
 
 
 def capture_order_extract(
@@ -52,3 +83,12 @@ def capture_order_extract(
     """Store how the source's orders differ from those of the extract in `previous`, as a feed for the order merge."""
     old, new = (Model(spark, one).fct_orders for one in (replace(as_source(source), location=previous), source))
     return capture_changes(Warehouse(spark, warehouse_root), old, new, extracted_at)
+
+
+def outreach_from_extracts(
+    spark: SparkSession, source: SourceLike, previous: str, extracted_at: datetime, warehouse_root: str | None = None
+) -> DataFrame:
+    """Keep the stored mart current by how the source's orders and customers differ from those in `previous`."""
+    models = [Model(spark, one) for one in (replace(as_source(source), location=previous), source)]
+    old, new = (Extract(model.fct_orders, model.bronze("customer")) for model in models)
+    return follow_extracts(Warehouse(spark, warehouse_root), old, new, models[1].fct_lineitem, extracted_at)

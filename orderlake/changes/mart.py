@@ -3,77 +3,69 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, before_and_after, live_rows
+from orderlake.changes.feeds import DEFAULT_BATCHES, VERSION_COLUMNS, apply_in_batches, before_and_after, live_rows
 from orderlake.changes.tables import KeyedTable
+from orderlake.changes.totals import CustomerTotals
 from orderlake.operators.incremental import narrowed_to_batch
-from orderlake.operators.joins import balanced_join, join_on_keys
+from orderlake.operators.joins import join_on_keys
 from orderlake.plans.model import Model
-from orderlake.plans.outreach import item_counts, named_mart, order_metrics, with_item_counts
+from orderlake.plans.outreach import item_counts, named_mart, with_item_counts
 from orderlake.quality import checks
 from orderlake.quality.gate import enforce
 from orderlake.quality.reconcile import means_differ, means_side_by_side
 from orderlake.session import run_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.scratch import stage
-from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
+from orderlake.sources.warehouse import Draft, Warehouse
 
 ORDER_VALUE_COLUMNS = ["order_key", "customer_key", "totalprice"]
 
-# The mart, and the few columns of its inputs that are needed to recompute a customer.
+# The mart, and the few columns of its inputs that are needed to update a customer.
 MART = KeyedTable("incremental_outreach", "customer_key")
 ORDERS = KeyedTable("incremental_outreach_orders", "order_key")
+TOTALS = CustomerTotals(ORDERS, KeyedTable("incremental_outreach_totals", "customer_key"))
 NAMES = KeyedTable("incremental_outreach_names", "customer_key")
-ITEM_COUNTS_TABLE = "incremental_outreach_item_counts"
-
-
-def put_orders(draft: Draft, orders: KeyedTable, effective_changes: DataFrame) -> DataFrame:
-    """Store order changes, and return the customers whom a changed order belonged to before or belongs to now."""
-    before = orders.read(draft)
-    applied = orders.put(draft, effective_changes)
-    former = join_on_keys(narrowed_to_batch(before, applied, "order_key"), applied, "order_key", "semi")
-    return former.select("customer_key").union(live_rows(applied).select("customer_key"))
-
-
-def recomputed_metrics(snapshot: Snapshot, orders: KeyedTable, customers: DataFrame) -> DataFrame:
-    """The metrics of some customers from all their orders, since a minimum or maximum cannot be taken back."""
-    theirs = balanced_join(orders.read(snapshot), customers, "customer_key", "semi", nulls_match=True)
-    return order_metrics(theirs, "customer_key")
+ITEM_COUNTS = KeyedTable("incremental_outreach_item_counts", "order_key")
 
 
 def load_mart(draft: Draft, orders: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
-    """Store the first mart and what later batches need. This is the only time that the lines are read."""
+    """Store the first mart and what later batches need, unless it exists. Only this ever reads the lines."""
+    if MART.exists(draft):
+        return
 
     def load_orders() -> None:
-        counts = draft.replace(ITEM_COUNTS_TABLE, item_counts(lines).select("order_key", "num_lineitems"))
-        ORDERS.load(draft, join_on_keys(orders.select(*ORDER_VALUE_COLUMNS), counts, "order_key", "left"), keys=orders)
+        ITEM_COUNTS.load(draft, item_counts(lines).select("order_key", "num_lineitems"), keys=orders)
+        counted = join_on_keys(orders.select(*ORDER_VALUE_COLUMNS), ITEM_COUNTS.read(draft), "order_key", "left")
+        ORDERS.load(draft, counted, keys=orders)
+        TOTALS.load(draft)
 
     run_concurrently(draft.spark, load_orders, lambda: NAMES.load(draft, customers.select("customer_key", "name")))
-    MART.load(draft, stage(named_mart(order_metrics(ORDERS.read(draft), "customer_key"), customers)))
+    MART.load(draft, named_mart(TOTALS.metrics(draft), customers), keys=TOTALS.metrics(draft))
     enforce(checks.unique(MART.read(draft), "customer_key", MART.name))
 
 
 def refresh_mart(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:
-    """Apply one batch of both feeds, recompute the customers that it touches, and check their keys."""
-    counts = narrowed_to_batch(draft.read(ITEM_COUNTS_TABLE), order_changes, "order_key")
-    counted_changes = join_on_keys(ORDERS.effective_changes(draft, order_changes), counts, "order_key", "left")
+    """Apply one batch of both feeds, update the customers that it touches, and check their keys."""
+    order_changes = order_changes.select(*ORDER_VALUE_COLUMNS, *VERSION_COLUMNS)
+    counts = narrowed_to_batch(live_rows(ITEM_COUNTS.read_around(draft, order_changes)), order_changes, "order_key")
+    counted = join_on_keys(ORDERS.effective_changes(draft, order_changes), counts, "order_key", "left")
     by_orders, by_names = run_concurrently(
-        draft.spark, lambda: put_orders(draft, ORDERS, counted_changes), lambda: NAMES.merge(draft, customer_changes)
+        draft.spark, lambda: TOTALS.put_orders(draft, counted), lambda: NAMES.merge(draft, customer_changes)
     )
     touched = stage(by_orders.union(by_names.select("customer_key")).distinct())
-    names = join_on_keys(NAMES.read(draft), touched, "customer_key", "semi")
-    recomputed = MART.replace_keys(draft, touched, named_mart(recomputed_metrics(draft, ORDERS, touched), names))
-    enforce(checks.unique(recomputed, "customer_key", MART.name))
+    names = join_on_keys(live_rows(NAMES.read_around(draft, touched)), touched, "customer_key", "semi")
+    updated = MART.replace_keys(draft, touched, named_mart(TOTALS.metrics(draft, touched), names))
+    enforce(checks.unique(updated, "customer_key", MART.name))
 
 
 def outreach_incremental_refresh(
     spark: SparkSession, source: SourceLike, warehouse_root: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Update the stored mart from both feeds, recomputing only touched customers. It ends equal to a full rebuild."""
+    """Update the stored mart from both feeds, for just the touched customers. It ends equal to a full rebuild."""
     model = Model(spark, source, "customer", "orders", "lineitem", "order_feed", "customer_feed")
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.change() as draft:
-        if not MART.exists(draft):
-            load_mart(draft, model.fct_orders, model.fct_lineitem, model.bronze("customer"))
+        load_mart(draft, model.fct_orders, model.fct_lineitem, model.bronze("customer"))
     feeds = [model.bronze("order_feed"), model.bronze("customer_feed")]
     apply_in_batches(warehouse, MART.name, feeds, refresh_mart, batches)
     return MART.read(warehouse.snapshot())

@@ -1,26 +1,41 @@
 """Stored tables with one row per key, into which batches of changes are merged.
 
-Such a table is partitioned by ranges of its key. A batch rewrites the ranges that it touches, with an anti join and a
-union, and leaves the files of all others alone. Readers just scan.
+Such a table is partitioned by ranges of its key, cut at quantiles so that they hold about equally many rows however the
+keys are spread. A batch reads and rewrites the ranges that it touches, with an anti join and a union, and leaves the
+files of all others alone. Readers just scan.
 """
 
 import math
+from collections import ChainMap
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.changes.feeds import is_delete, live_rows, newer_changes, unversioned
 from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import join_on_keys
+from orderlake.session import map_concurrently
 from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import Draft, Snapshot
 
 # The session setting for how many rows a range should hold. Fewer make merges cheaper and files smaller.
 RANGE_ROWS_SETTING = "spark.orderlake.rowsPerRange"
 _DEFAULT_RANGE_ROWS = 8_000_000
-# A table is partitioned anew when new keys have multiplied its ranges by this much.
-_MAX_GROWTH = 4
+# A range is cut up once it may have grown to so many times that.
+_MAX_GROWTH = 2
+# A cut is off by at most one in so many rows of a range.
+_ACCURACY_PER_RANGE = 50
+
+
+def _constant_array(numbers: Iterable[float], sql_type: str) -> Column:
+    """Sent as one text, since each literal of its own would be a call to the JVM."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{sql_type}>")
+
+
+def _range_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -41,23 +56,31 @@ class KeyedTable:
         """The current rows with the change that made each, and a tombstone for each key that a feed has deleted."""
         return snapshot.read(self.name)
 
+    def read_around(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """`read_versions` of only the ranges in which some keys lie."""
+        sizes = snapshot.note(self._layout)
+        labels = sizes if len(sizes) == 1 else [row[0] for row in keys.select(self._range(sizes)).distinct().collect()]
+        return snapshot.read(self.name, labels)
+
     def load(self, draft: Draft, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Start the table from rows that are older than any change, unless it exists already.
 
         `keys` is a frame with the same keys that is cheaper to scan, such as the rows before their lookups.
         """
         if not self.exists(draft):
-            self._lay_out(draft, unversioned(rows), rows if keys is None else keys)
+            sizes = self._cut(rows if keys is None else keys)
+            draft.replace(self.name, unversioned(rows), self._range(sizes))
+            draft.set_note(self._layout, sizes)
 
     def create(self, draft: Draft, like: DataFrame) -> None:
         """Start the table without rows and with the columns of `like`, unless it exists already."""
         if not self.exists(draft):
             draft.create(self.name, unversioned(like).schema)
-            draft.set_note(self._layout, {"width": 1, "max_ranges": 0})
+            draft.set_note(self._layout, {"0": 0})
 
     def effective_changes(self, snapshot: Snapshot, changes: DataFrame) -> DataFrame:
         """Each key's last change in a batch, unless the table has seen that change or a later one."""
-        changed_before = self.read_versions(snapshot).where(F.col("changed_at").isNotNull())
+        changed_before = self.read_around(snapshot, changes).where(F.col("changed_at").isNotNull())
         return newer_changes(changes, narrowed_to_batch(changed_before, changes, self.key), self.key)
 
     def merge(self, draft: Draft, changes: DataFrame) -> DataFrame:
@@ -75,33 +98,53 @@ class KeyedTable:
 
         The tombstones of a feed are stored, to hold off older changes that land later.
         """
-        rows = stage(rows.select(*draft.schema(self.name).names))
+        return self.put_stored(draft, stage(rows.select(*draft.schema(self.name).names)))
+
+    def put_stored(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """`put` for rows that are cheap to read several times."""
+        rows = rows.select(*draft.schema(self.name).names)
+        sizes = dict(draft.note(self._layout))
+        own_range = self._range(sizes)
+        touched = {label: sizes[label] + added for label, added in rows.groupBy(own_range).count().collect()}
+        if not touched:
+            return rows
+
+        def cut_up(label: str) -> dict[str, int]:
+            keys = draft.read(self.name, [label]).union(rows.where(own_range == label)).select(self.key)
+            return self._cut(keys.distinct(), int(label))
+
+        overgrown = [label for label, size in touched.items() if size > _MAX_GROWTH * _range_rows(draft.spark)]
+        pieces = dict(ChainMap(*map_concurrently(draft.spark, cut_up, overgrown)))
+        sizes = {label: size for label, size in (sizes | touched).items() if label not in overgrown} | pieces
+        kept = join_on_keys(draft.read(self.name, touched), rows.select(self.key), self.key, "anti", nulls_match=True)
         worth_storing = rows.where(~is_delete() | F.col("changed_at").isNotNull())
-
-        def merged_into(stored: DataFrame) -> DataFrame:
-            return join_on_keys(stored, rows.select(self.key), self.key, "anti", nulls_match=True).union(worth_storing)
-
-        layout = draft.note(self._layout)
-        label = self._range(layout["width"])
-        touched = {row[0] for row in rows.select(label).distinct().head(layout["max_ranges"] + 1)}
-        if len(touched | draft.partitions(self.name).keys()) > layout["max_ranges"]:
-            stored = draft.read(self.name)
-            self._lay_out(draft, merged_into(stored), keys=stored.union(rows))
-        elif touched:
-            draft.replace_partitions(self.name, merged_into(draft.read(self.name, touched)), label, touched)
+        draft.replace_partitions(self.name, kept.union(worth_storing), self._range(sizes), touched | pieces)
+        draft.set_note(self._layout, sizes)
         return rows
 
     @property
     def _layout(self) -> str:
-        return f"{self.name}.layout"
+        """The note that has, for the first key of each range, how many rows the range may hold by now."""
+        return f"{self.name}.ranges"
+
+    def _range(self, labels: Iterable[str]) -> Column:
+        """The label of a row's range, by binary search. The first range also takes null and all lesser keys."""
+        starts = sorted(map(int, labels))
+        listed = _constant_array(starts, "long")
+
+        def advance(place: Column, step: Column) -> Column:
+            return F.when(F.get(listed, place + step) <= F.col(self.key), place + step).otherwise(place)
 
-    def _range(self, width: int) -> Column:
-        return F.expr(f"coalesce(string(`{self.key}` div {width}), 'none')")
+        steps = F.lit([2**bit for bit in reversed(range(len(starts).bit_length()))])
+        return listed[F.aggregate(steps, F.lit(0), advance) if len(starts) > 1 else 0].cast("string")
 
-    def _lay_out(self, draft: Draft, rows: DataFrame, keys: DataFrame) -> None:
-        """Write all rows, in ranges that are as wide as the density of the keys calls for."""
-        range_rows = int(draft.spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
+    def _cut(self, keys: DataFrame, start: int = 0) -> dict[str, int]:
+        """The labels and sizes of ranges for some keys. The first begins at `start` or before."""
         count, least, greatest = keys.agg(F.count(self.key), F.min(self.key), F.max(self.key)).first()
-        width = min((greatest - least + 1) * range_rows // count + 1, 2**63 - 1) if count else range_rows
-        draft.replace(self.name, rows, self._range(width))
-        draft.set_note(self._layout, {"width": width, "max_ranges": _MAX_GROWTH * (math.ceil(count / range_rows) + 1)})
+        starts, ranges = {min(start, least) if count else start}, math.ceil(count / _range_rows(keys.sparkSession))
+        if ranges > 1:
+            shares = _constant_array((number / ranges for number in range(1, ranges)), "double")
+            cuts = keys.agg(F.approx_percentile(self.key, shares, _ACCURACY_PER_RANGE * ranges)).first()[0]
+            # Quantiles pass through floating point, which can carry a huge key outside the keys' own span.
+            starts.update(cut for cut in cuts if least < cut <= greatest)
+        return dict.fromkeys(map(str, starts), math.ceil(count / len(starts)))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.changes.feeds import VERSION_COLUMNS
-from orderlake.changes.mart import ORDER_VALUE_COLUMNS, put_orders, recomputed_metrics
+from orderlake.changes.mart import ORDER_VALUE_COLUMNS
 from orderlake.changes.tables import KeyedTable
+from orderlake.changes.totals import CustomerTotals
 from orderlake.functions.times import floor_to_seconds, seconds_between
 from orderlake.operators.incremental import narrowed_to_batch, unseen_rows
 from orderlake.plans import gold
@@ -22,7 +23,6 @@ from orderlake.plans.outreach import VALUE_METRICS
 from orderlake.quality.checks import MAX_AGE_HOURS
 from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
-from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import MAX_FOLDERS, Draft, Snapshot, Warehouse
 from orderlake.streaming.intake import backfill, take_in
 
@@ -32,6 +32,7 @@ LATENESS_TABLE = "order_feed_lateness"
 _TIMED_CHANGES_TABLE = "order_feed_lateness_changes"
 ORDER_VALUES = KeyedTable("live_order_values", "customer_key")
 _ORDER_STATES = KeyedTable("live_order_values_orders", "order_key")
+_TOTALS = CustomerTotals(_ORDER_STATES, KeyedTable("live_order_values_totals", "customer_key"))
 
 _LATENESS_COLUMNS = "window_start timestamp_ntz, change_count long, late_count long, max_delay_seconds long"
 _WINDOW_SECONDS = 12 * 3600
@@ -95,12 +96,11 @@ def update_order_values(warehouse: Warehouse, landing: str) -> None:
 
     def apply(draft: Draft, changes: DataFrame) -> None:
         _ORDER_STATES.create(draft, like=changes.select(*ORDER_VALUE_COLUMNS))
-        effective = _ORDER_STATES.effective_changes(draft, changes)
-        touched = stage(put_orders(draft, _ORDER_STATES, effective).distinct())
-        metrics = recomputed_metrics(draft, _ORDER_STATES, touched)
-        recomputed = metrics.select("customer_key", "order_count", *VALUE_METRICS)
-        ORDER_VALUES.create(draft, like=recomputed)
-        ORDER_VALUES.replace_keys(draft, touched, recomputed)
+        _TOTALS.load(draft)
+        touched = _TOTALS.put_orders(draft, _ORDER_STATES.effective_changes(draft, changes))
+        updated = _TOTALS.metrics(draft, touched).select("customer_key", "order_count", *VALUE_METRICS)
+        ORDER_VALUES.create(draft, like=updated)
+        ORDER_VALUES.replace_keys(draft, touched, updated)
 
     take_in(warehouse, ORDER_VALUES.name, "order_feed", landing, apply, [*ORDER_VALUE_COLUMNS, *VERSION_COLUMNS])
 

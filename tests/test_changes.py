@@ -1,15 +1,16 @@
 import random
 from datetime import datetime
 from functools import partial
-from unittest.mock import Mock
+from unittest.mock import create_autospec
 
 import pytest
 
-from orderlake.changes import capture, mart, restatement, upserts
+from orderlake.changes import capture, mart, restatement, totals, upserts
 from orderlake.changes.tables import KeyedTable
+from orderlake.changes.totals import CustomerTotals
 from orderlake.definitions import sql_definition
 from orderlake.plans.model import Model
-from orderlake.sources.warehouse import Draft, Warehouse
+from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -73,6 +74,20 @@ def test_scattered_new_keys_do_not_get_a_range_each(spark, warehouse):
     assert len(draft.partitions(TABLE.name)) == 1 and TABLE.read(draft).count() == 65
 
 
+def test_far_keys_leave_the_ranges_balanced_and_only_an_overgrown_range_is_cut(spark_at_scale, tmp_path):
+    spark, keys = spark_at_scale, [-(2**63), *range(500), 2**50, 2**63 - 1]
+    added = range(2**40, 2**40 + 300)
+    with Warehouse(spark, str(tmp_path)).change() as draft:
+        TABLE.load(draft, frame(spark, "key long, value string", zip(keys)))
+        before = draft.partitions(TABLE.name)
+        TABLE.merge(draft, frame(spark, CHANGES, [(key, "I", at(1), key) for key in added]))
+    after = draft.partitions(TABLE.name)
+    assert len(before) == 11 and sum(after.get(label) != before[label] for label in before) == 1
+    assert max(row[1] for row in draft.read(TABLE.name).groupBy("_metadata.file_path").count().collect()) <= 55
+    assert len(after) == 17
+    assert_rows(TABLE.read(draft).select("key"), zip([*keys, *added]))
+
+
 def test_replaced_keys_without_a_new_row_disappear(spark, warehouse):
     with warehouse.change() as draft:
         TABLE.load(draft, frame(spark, "key long, value string", [(None, "a"), (1, "b"), (2, "c")]))
@@ -124,12 +139,53 @@ def test_a_later_run_takes_in_a_feed_that_lagged_behind_the_other(spark, source_
     assert_rows(result.select("order_key", "name"), [(10, "Ada"), (20, "Bo")])
 
 
-def test_a_moved_order_recomputes_just_its_former_and_its_new_customer(spark, source_of, monkeypatch):
-    recompute = Mock(wraps=mart.recomputed_metrics)
-    monkeypatch.setattr(mart, "recomputed_metrics", recompute)
+def test_a_moved_order_updates_just_its_former_and_its_new_customer(spark, source_of, monkeypatch):
+    metrics = create_autospec(CustomerTotals.metrics, side_effect=CustomerTotals.metrics)
+    monkeypatch.setattr(CustomerTotals, "metrics", metrics)
     source = source_of(src_orders=[(10, 1), (20, 2), (30, 3)], order_feed=[(1, "U", at(1), at(1), 10, 2)])
     assert_rows(mart.outreach_incremental_refresh(spark, source).select("customer_key"), [(2,), (3,)])
-    assert_rows(recompute.call_args.args[-1], [(1,), (2,)])
+    assert_rows(metrics.call_args.args[-1], [(1,), (2,)])
+
+
+def test_a_batch_reads_only_the_ranges_of_its_own_orders(spark_at_scale, source_of, tmp_path, monkeypatch):
+    tables = {"src_orders": [(key, key % 3, "F", key) for key in range(300)], "src_lineitem": [(0, 1, 1, 1), (200,)]}
+    mart.outreach_incremental_refresh(spark_at_scale, source_of(**tables), str(tmp_path))
+    read = create_autospec(Snapshot.read, side_effect=Snapshot.read)
+    monkeypatch.setattr(Snapshot, "read", read)
+    source = source_of(**tables, order_feed=[(1, "D", at(1), at(1), 0), (2, "U", at(1), at(1), 1, 2, "F", 999)])
+    result = mart.outreach_incremental_refresh(spark_at_scale, source, str(tmp_path))
+    assert_matches_sql(result, sql_definition(mart.outreach_incremental_refresh), source)
+    per_order = mart.ORDERS.name, mart.ITEM_COUNTS.name
+    scans = [call.args[2:] for call in read.call_args_list if call.args[1] in per_order]
+    assert scans and all(ranges and list(ranges[0]) == ["0"] for ranges in scans)
+
+
+def test_extremes_are_found_again_once_all_kept_prices_are_gone(spark, source_of, monkeypatch):
+    monkeypatch.setattr(totals, "_KEPT_PRICES", 1)
+    recounted = create_autospec(CustomerTotals.recounted, side_effect=CustomerTotals.recounted)
+    monkeypatch.setattr(CustomerTotals, "recounted", recounted)
+    rng = random.Random(0)
+
+    def order(key):
+        return key, rng.choice([None, *range(12)]), "F", rng.choice([None, *range(-3, 9)])
+
+    feed = [(number, rng.choice("UUD"), *[at(number // 30)] * 2, *order(rng.randrange(90))) for number in range(120)]
+    source = source_of(src_orders=list(map(order, range(80))), order_feed=feed)
+    result = mart.outreach_incremental_refresh(spark, source, batches=4)
+    assert_matches_sql(result, sql_definition(mart.outreach_incremental_refresh), source)
+    assert recounted.called
+
+
+def test_the_mart_follows_full_extracts_and_the_same_one_changes_nothing(spark, source_of, warehouse):
+    lines = {"src_lineitem": [(10, 1, 1, 1), (30, 1, 1, 1), (30, 1, 1, 2)]}
+    old = source_of(**lines, src_orders=[(10, 1, "F", 5), (20, 2, "F", 7)], src_customer=[(1, "Ada"), (2, "Bo")])
+    new = source_of(**lines, src_orders=[(10, 2, "F", 5), (30, None, "F", 9)], src_customer=[(2, "bo")])
+    expected = [(2, "bo", 5, 5, 5.0, 1.0), (None, None, 9, 9, 9.0, 2.0)]
+    assert_rows(capture.outreach_from_extracts(spark, new, old, at(1), warehouse.root), expected)
+    before = warehouse.snapshot().entries
+    assert_rows(capture.outreach_from_extracts(spark, new, old, at(1), warehouse.root), expected)
+    assert warehouse.snapshot().entries == before
+    assert_rows(capture.outreach_from_extracts(spark, old, new, at(2), warehouse.root), Model(spark, old).outreach_mart)
 
 
 def test_captured_changes_turn_one_extract_into_the_next_and_are_stored_once(spark, source_of, warehouse):
