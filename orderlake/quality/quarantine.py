@@ -1,15 +1,22 @@
-"""Setting aside the orders that would distort the mart or fail its checks."""
+"""Setting aside the orders that would distort the mart or fail its checks, and releasing them once mended."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.changes.feeds import after_changes
+from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import balanced_join, join_on_keys
 from orderlake.plans.model import Model
 from orderlake.sources.catalog import SourceLike
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.scratch import stage
+from orderlake.sources.warehouse import Snapshot, Warehouse
 
 CLEAN_TABLE = "clean_orders"
 QUARANTINE_TABLE = "quarantined_orders"
+# The quarantine as it was before any retry, and the gist of the orders that retries have let out.
+_FIRST_QUARANTINE_TABLE = "first_quarantined_orders"
+_RELEASED_TABLE = "released_orders"
+_GIST = ["order_key", "customer_key", "totalprice", "reasons"]
 
 
 def with_broken_rules(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -39,4 +46,45 @@ def quarantine_orders(spark: SparkSession, source: SourceLike, warehouse_root: s
         draft.create(CLEAN_TABLE, model.fct_orders.schema)
         draft.create(QUARANTINE_TABLE, tested.schema)
         draft.append_routed(tested, destination)
-    return draft.read(QUARANTINE_TABLE).select("order_key", "customer_key", "totalprice", "reasons")
+        draft.share(QUARANTINE_TABLE, as_name=_FIRST_QUARANTINE_TABLE)
+        draft.create(_RELEASED_TABLE, tested.select(*_GIST).schema)
+    return draft.read(QUARANTINE_TABLE).select(*_GIST)
+
+
+def retry_quarantine(warehouse: Warehouse, order_changes: DataFrame, customers: DataFrame, lines: DataFrame) -> None:
+    """Test the stored quarantine again, with all order changes so far and against the current customers and lines.
+
+    In one commit, mended orders move to the clean table, deleted ones go, and the rest stay with their new values and
+    reasons. No clean order is read, and a retry that finds nothing new changes no table.
+    """
+    with warehouse.change() as draft:
+        held = draft.read(QUARANTINE_TABLE)
+        own_changes = balanced_join(order_changes, held.select("order_key"), "order_key", "semi")
+        current = stage(after_changes(held.drop("reasons"), own_changes, "order_key"))
+        tested = stage(with_broken_rules(current, customers, narrowed_to_batch(lines, current, "order_key")))
+        if not held.exceptAll(tested).isEmpty():
+            released = tested.where("reasons = ''")
+            draft.append(CLEAN_TABLE, released.drop("reasons"))
+            draft.append(_RELEASED_TABLE, released.select(*_GIST))
+            draft.replace(QUARANTINE_TABLE, tested.where("reasons != ''"))
+
+
+def quarantine_outcomes(snapshot: Snapshot) -> DataFrame:
+    """For each order first quarantined: whether it is released, deleted or held, and its reasons then and now."""
+    first = snapshot.read(_FIRST_QUARANTINE_TABLE).selectExpr("order_key", "reasons AS old_reasons")
+    remaining = snapshot.read(QUARANTINE_TABLE).select(*_GIST).union(snapshot.read(_RELEASED_TABLE))
+    status = "CASE WHEN reasons IS NULL THEN 'deleted' WHEN reasons = '' THEN 'released' ELSE 'held' END AS status"
+    return join_on_keys(first, remaining, "order_key", "left").selectExpr(
+        "order_key", status, "customer_key", "totalprice", "old_reasons", "nullif(reasons, '') AS new_reasons"
+    )
+
+
+def release_quarantined_orders(spark: SparkSession, source: SourceLike, warehouse_root: str | None = None) -> DataFrame:
+    """Retry the quarantine with both feeds applied, storing it first if need be, and return each order's outcome."""
+    model = Model(spark, source, "customer", "lineitem", "order_feed", "customer_feed")
+    warehouse = Warehouse(spark, warehouse_root)
+    if QUARANTINE_TABLE not in warehouse.snapshot():
+        quarantine_orders(spark, source, warehouse.root)
+    customers = after_changes(model.bronze("customer"), model.bronze("customer_feed"), "customer_key")
+    retry_quarantine(warehouse, model.bronze("order_feed"), customers, model.fct_lineitem)
+    return quarantine_outcomes(warehouse.snapshot())
