@@ -16,7 +16,6 @@ from orderlake.quality.gate import CheckFailed, enforce
 from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.schemas import MONEY_TOTAL
-from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import Snapshot, Warehouse
 
 _FINISHED_BUILDS = "layers.finished_builds"
@@ -138,8 +137,9 @@ def fct_lineitem(spark: SparkSession, source: SourceLike, warehouse_root: str |
 def wide_orders(spark: SparkSession, source: SourceLike, warehouse_root: str | None = None) -> DataFrame:
     """Store the wide order table: every order with all attributes of its customer, nation and region."""
     model = Model(spark, source, "customer", "nation", "region", "orders")
-    # Spark estimates a join at the product of its sides. Staged, a small dimension is known to be small.
-    wide = gold.wide_orders(model.fct_orders, stage(model.dim_customer))
+    # Spark estimates a join at the product of its sides. Looked up one by one, each table is judged by its files.
+    with_customers = gold.wide_orders(model.fct_orders, model.bronze("customer"))
+    wide = silver.dim_customer(with_customers, model.bronze("nation"), model.bronze("region"))
     return Warehouse(spark, warehouse_root).replace("wide_orders", wide)
 
 
