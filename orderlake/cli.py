@@ -18,26 +18,37 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.changes import capture, mart, restatement, timeline, upserts
 from orderlake.history import metrics, monitoring, recording, replay
 from orderlake.history.store import RunRefused
-from orderlake.jobs import analyst, current, handover, ingest, layers, outreach, publish
+from orderlake.jobs import (
+    accounting,
+    analyst,
+    current,
+    evolving,
+    handover,
+    ingest,
+    layers,
+    outreach,
+    publish,
+    stored_facts,
+)
 from orderlake.learning import drift_alerts, outlook, recommendations, segments
 from orderlake.marts import backlog, call_lists, firms, loyalty, orders, products, rollups
-from orderlake.profiling import approximate, discovery, exact
-from orderlake.quality import audit, inputs, quarantine, reconcile
+from orderlake.profiling import approximate, dependencies, discovery, exact, inclusion, json_paths
+from orderlake.quality import audit, distribution, inputs, near_repeats, quarantine, reconcile
 from orderlake.quality.gate import CheckFailed, enforce, first_failures
 from orderlake.session import build_session
 from orderlake.sources.catalog import DEFAULT_TABLE_NAMES, Source
 from orderlake.sources.scratch import stage
 from orderlake.sources.warehouse import MAX_FOLDERS, Warehouse
-from orderlake.streaming import order_feed, refresh, shipments
+from orderlake.streaming import order_feed, refresh, shipments, silences
 
 _JOB_MODULES = [
-    *(outreach, analyst, ingest, layers, publish, current, handover),
-    *(audit, inputs, quarantine, reconcile),
+    *(outreach, analyst, ingest, evolving, layers, stored_facts, publish, accounting, current, handover),
+    *(audit, inputs, quarantine, reconcile, distribution, near_repeats),
     *(metrics, recording, monitoring, replay),
     *(upserts, mart, restatement, timeline, capture),
-    *(refresh, order_feed, shipments),
+    *(refresh, order_feed, shipments, silences),
     *(orders, rollups, call_lists, loyalty, products, firms, backlog),
-    *(exact, discovery, approximate),
+    *(exact, discovery, approximate, inclusion, dependencies, json_paths),
     *(segments, outlook, recommendations, drift_alerts),
 ]
 
@@ -139,7 +150,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse_root)
-    for table in warehouse.compact(arguments.max_folders):
+    for table in warehouse.compact(arguments.max_folders, whole=True):
         print(f"compacted {table}")
 
 

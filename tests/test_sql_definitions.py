@@ -24,7 +24,8 @@ def comparisons(request):
     def compare(job):
         assert_matches_sql(job(session, folder), sql_definition(job), folder)
 
-    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    own_tests = [item for item in request.session.items if item.function is test_job_matches_its_definition]
+    selected = {item.callspec.params["name"] for item in own_tests}
     yield from started_together({name: partial(compare, job) for name, job in DEFINED.items() if name in selected})
 
 
