@@ -1,19 +1,33 @@
-"""Small Arrow tables as single compressed values, for what one task hands on to another through Spark."""
+"""Small Arrow tables without nulls as single compressed values, for what one task hands on to another through Spark.
 
+Whole numbers are stored byte by byte, all lowest bytes first, so that their nearly constant high bytes cost nothing.
+"""
+
+import numpy as np
 import pyarrow as pa
 
 from orderlake.llm.arrays import ArrowColumn
 
 
+def _transposed(table: pa.Table, back: bool = False) -> pa.Table:
+    def turn(values: np.ndarray) -> np.ndarray:
+        shape = (values.itemsize, len(values)) if back else (len(values), values.itemsize)
+        return values.view(np.uint8).reshape(shape).T.ravel().view(values.dtype)
+
+    columns = [turn(column.to_numpy()) if pa.types.is_integer(column.type) else column for column in table.columns]
+    return pa.table(columns, schema=table.schema)
+
+
 def parcel(table: pa.Table) -> bytes:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table)
+        writer.write_table(_transposed(table))
     return sink.getvalue().to_pybytes()
 
 
 def opened(value: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    reader = pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return _transposed(reader.read_all(), back=True)
 
 
 def all_opened(parcels: ArrowColumn) -> pa.Table:
