@@ -22,11 +22,13 @@ from orderlake.llm.parcels import all_opened, opened, parcel
 from orderlake.operators.ordered import numbered
 from orderlake.sources.scratch import stage
 
-_ENTRIES_PER_NODE = 2**19
+_ENTRIES_PER_NODE = 2**20
 # A tally is cut into at most so many parcels, and the wrapping of one weighs as much as so many entries.
 _MOST_PARCELS = 512
 _ENTRIES_PER_WRAPPING = 16
 
+_ADDRESSED = "node long, parcel binary"
+
 
 @dataclass(frozen=True)
 class KeyKind:
@@ -49,7 +51,7 @@ def _parcels_by_node(table: pa.Table, nodes: np.ndarray) -> dict[str, pa.Array]:
     order = np.argsort(nodes, kind="stable")
     table, offsets = table.take(order), run_offsets(nodes[order])
     parcels = [parcel(table[start:end]) for start, end in pairwise(offsets.tolist())]
-    return {"node": pa.array(nodes[order[offsets[:-1]]], pa.int32()), "parcel": pa.array(parcels, pa.binary())}
+    return {"node": pa.array(nodes[order[offsets[:-1]]], pa.int64()), "parcel": pa.array(parcels, pa.binary())}
 
 
 def _sent_on(tallies: DataFrame, kind: KeyKind, span: int) -> DataFrame:
@@ -64,7 +66,29 @@ def _sent_on(tallies: DataFrame, kind: KeyKind, span: int) -> DataFrame:
                 parcels = _parcels_by_node(tally, node - node % span + places)
                 yield pa.record_batch({**parcels, "sender": pa.repeat(sender, len(parcels["node"]))})
 
-    return tallies.mapInArrow(send, "node int, parcel binary, sender long")
+    return tallies.mapInArrow(send, f"{_ADDRESSED}, sender long")
+
+
+def _gathered(sent: DataFrame, kind: KeyKind, nodes: int, min_count: int) -> DataFrame:
+    """Store each node's `tally` of the keys that reach `min_count`, and which sender `asked` for which place in it."""
+
+    def gather(received: pa.Table) -> pa.Table:
+        parcels = list(map(opened, received["parcel"]))
+        entries = pa.concat_tables(parcels).combine_chunks()
+        totals = kind.add_up(entries)
+        tally = totals.filter(pc.greater_equal(totals["count"], min_count))
+        senders = np.repeat(received["sender"].to_numpy(), list(map(len, parcels)))
+        asked = pa.table({"sender": senders, "place": pc.index_in(entries["key"], tally["key"].combine_chunks())})
+        return pa.table({"node": received["node"][:1], "tally": [parcel(tally)], "asked": [parcel(asked.drop_null())]})
+
+    groups = dealt_evenly(sent.withColumn("group", F.col("node").cast("int")), "group", nodes)
+    return stage(groups.applyInArrow(gather, "node long, tally binary, asked binary"))
+
+
+def _unwrap_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, tally in zip(batch["node"], map(opened, batch["tally"])):
+            yield from tally.append_column("node", pa.repeat(node, len(tally))).to_batches()
 
 
 def _wrap_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,15 +96,14 @@ def _wrap_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_parcels_by_node(pa.table(batch).select(["key", "id"]), batch["node"].to_numpy()))
 
 
-def _answer(received: pa.Table, known: pa.Table) -> pa.Table:
-    """Send each sender the ids that a node knows of its keys."""
+def _answer(gathered: pa.Table, known: pa.Table) -> pa.Table:
+    """Address the ids that a node has learned to the senders of their keys."""
     if not known.num_rows:
-        return received.select(["sender", "parcel"])[:0]
-    ids, asked = all_opened(known["parcel"]), [opened(one)["key"].combine_chunks() for one in received["parcel"]]
-    found = pc.index_in(pa.concat_arrays(asked), ids["key"].combine_chunks())
-    bounds = pairwise(np.cumsum([0, *map(len, asked)]).tolist())
-    answers = [parcel(ids.take(found[start:end].drop_null())) for start, end in bounds]
-    return pa.table({"sender": received["sender"], "parcel": pa.array(answers, pa.binary())})
+        return known
+    ids, tally, asked = all_opened(known["parcel"]), opened(gathered["tally"][0]), opened(gathered["asked"][0])
+    rows = pc.index_in(tally["key"], ids["key"].combine_chunks()).take(asked["place"])
+    owed = pa.table({"sender": asked["sender"], "row": rows}).drop_null()
+    return pa.table(_parcels_by_node(ids.take(owed["row"]), owed["sender"].to_numpy()))
 
 
 def rank_by_frequency(blocks: DataFrame, kind: KeyKind, min_count: int) -> Ranking:
@@ -94,25 +117,14 @@ def rank_by_frequency(blocks: DataFrame, kind: KeyKind, min_count: int) -> Ranki
     fan_out = math.ceil(needed ** (1 / hops))
     nodes = fan_out**hops
 
-    def pass_on(received: pa.Table) -> pa.Table:
-        node, tally = received["node"][:1], kind.add_up(all_opened(received["parcel"]))
-        return pa.table({"sender": node.cast(pa.int64()), "node": node, "tally": [parcel(tally)]})
-
-    def keep_frequent(received: pa.Table) -> pa.Table:
-        totals = kind.add_up(all_opened(received["parcel"]))
-        frequent = totals.filter(pc.greater_equal(totals["count"], min_count))
-        return frequent.append_column("node", pa.repeat(received["node"][0], frequent.num_rows))
-
-    tallies = blocks.selectExpr("block AS sender", f"int(pmod(xxhash64(block), {nodes})) AS node", "tally")
-    route = []
+    tallies, route = blocks.selectExpr("block AS sender", f"pmod(xxhash64(block), {nodes}) AS node", "tally"), []
     for hop in range(1, hops + 1):
-        route.append(dealt_evenly(_sent_on(tallies, kind, fan_out**hop), "node", nodes))
-        tallies = route[-1].applyInArrow(pass_on, "sender long, node int, tally binary")
-    counted = stage(route[-1].applyInArrow(keep_frequent, f"key {kind.sql_type}, count long, node int"))
+        route.append(_gathered(_sent_on(tallies, kind, fan_out**hop), kind, nodes, min_count if hop == hops else 1))
+        tallies = route[-1].selectExpr("node AS sender", "node", "tally")
+    counted = stage(tallies.mapInArrow(_unwrap_tallies, f"key {kind.sql_type}, count long, node long"))
     ranked = numbered(counted, [F.desc("count"), "key"], "id")
 
-    ids = ranked.select("node", "key", "id").mapInArrow(_wrap_ids, "node int, parcel binary")
-    for received in reversed(route):
-        known = dealt_evenly(ids.withColumn("node", F.col("node").cast("int")), "node", nodes)
-        ids = received.cogroup(known).applyInArrow(_answer, "sender long, parcel binary").toDF("node", "parcel")
+    ids = ranked.select("node", "key", "id").mapInArrow(_wrap_ids, _ADDRESSED)
+    for gathered in reversed(route):
+        ids = gathered.groupBy("node").cogroup(ids.groupBy("node")).applyInArrow(_answer, _ADDRESSED)
     return Ranking(ranked.drop("node"), ids.toDF("block", "parcel"))
