@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.times import seconds_between, timestamp_literal
-from orderlake.operators.frames import empty_frame, labelled, union_all
+from orderlake.operators.frames import labelled, union_all
 from orderlake.plans.model import Model
 from orderlake.quality.checks import MAX_AGE_HOURS
 from orderlake.quality.gate import report_columns
@@ -60,7 +60,7 @@ def _follow(session: SparkSession, feed: str, files: Folder, stream: Folder, gap
 
 def _joined_up(windows: DataFrame, gap_micros: int) -> DataFrame:
     """Spells from session windows that may touch. They are sorted in one task: each lasts a gap, so there are few."""
-    in_order = Window.partitionBy(F.lit(0)).orderBy("start", "end")
+    in_order = Window.orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = windows.select("session_window.*", "count").withColumn("is_first", F.col("start") > reached)
     numbered = marked.withColumn("spell", F.count_if("is_first").over(in_order))
@@ -81,7 +81,9 @@ def update_spells(warehouse: Warehouse, landing: str, max_gap_hours: float, feed
         for replay in itertools.count(draft.note(f"{name}.replays", 0)):
             stream = Folder(session, f"{warehouse.root}/streams/{name}-{replay}")
             is_resumed = stream.exists()
-            windows = _follow(session, feed, files, stream, gap_micros) if landed else empty_frame(session, _SESSION)
+            if not (landed or is_resumed):
+                return
+            windows = _follow(session, feed, files, stream, gap_micros)
             spells = draft.replace(_table(feed), _joined_up(windows, gap_micros))
             if (spells.agg(F.sum("row_count")).first()[0] or 0) >= landed:
                 break

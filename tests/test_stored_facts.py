@@ -44,8 +44,8 @@ def test_both_facts_are_replaced_together_or_not_at_all(spark, source_of, wareho
     assert [fact.first().order_key for fact in (*earlier, *attach_facts(warehouse))] == [1, 1, 2, 2]
 
 
-def test_a_table_of_someone_else_is_not_replaced(spark, empty, warehouse):
-    spark.sql("CREATE DATABASE taken")
+def test_a_table_of_someone_else_is_not_replaced(spark, empty, warehouse, tmp_path):
+    spark.sql(f"CREATE DATABASE taken LOCATION '{tmp_path}/taken'")
     spark.range(3).write.saveAsTable(f"taken.{Facts._fields[0]}")
     with pytest.raises(bucketed.ForeignTable):
         fct_order_fulfilment(spark, empty, warehouse.root, "taken")
