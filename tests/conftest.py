@@ -6,7 +6,7 @@ import pytest
 from orderlake.session import build_session
 from orderlake.sources.warehouse import Warehouse
 from tests.made_up_tables import awkward_rows, write_tables
-from tests.support import LARGE_TABLE_SETTINGS
+from tests.support import LARGE_TABLE_SETTINGS, SESSION_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            **SESSION_SETTINGS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -26,6 +26,13 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.ansi.enabled": "false",
 }
 
+# Tests run thousands of tiny queries, for which the JVM's optimizing compiler costs more time than it saves.
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:

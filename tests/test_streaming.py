@@ -222,9 +222,10 @@ def test_the_schedule_rewrites_no_row_twice_and_waits_for_no_minute(
         run(at(minute))
         files.append(set(warehouse.read(refresh.LINES_TABLE).inputFiles()))
     assert not files[0] <= files[1] and not files[2] <= files[3] and files[1] < files[3]
-    deliver("lineitem", 0)
+    deliver("orders", 0)
     with pytest.raises(RunRefused):
         run(at(3))
+    assert warehouse.read(PUBLISHED_TABLE).isEmpty() and not run(at(4)).isEmpty()
     assert warehouse.read(refresh.LINES_TABLE).count() == spark.read.parquet(f"{landing}/lineitem").count()
 
 
