@@ -32,7 +32,7 @@ from orderlake.jobs import (
 )
 from orderlake.learning import drift_alerts, outlook, recommendations, segments
 from orderlake.marts import backlog, call_lists, firms, loyalty, orders, products, rollups
-from orderlake.profiling import approximate, dependencies, discovery, exact, inclusion, json_paths
+from orderlake.profiling import approximate, composite_keys, dependencies, discovery, exact, inclusion, json_paths
 from orderlake.quality import audit, distribution, inputs, near_repeats, quarantine, reconcile
 from orderlake.quality.gate import CheckFailed, enforce, first_failures
 from orderlake.session import build_session
@@ -48,7 +48,7 @@ _JOB_MODULES = [
     *(upserts, mart, restatement, timeline, capture),
     *(refresh, order_feed, shipments, silences),
     *(orders, rollups, call_lists, loyalty, products, firms, backlog),
-    *(exact, discovery, approximate, inclusion, dependencies, json_paths),
+    *(exact, discovery, approximate, inclusion, composite_keys, dependencies, json_paths),
     *(segments, outlook, recommendations, drift_alerts),
 ]
 

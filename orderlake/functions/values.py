@@ -1,5 +1,7 @@
 """Values of any type in one short form, for comparing them across columns or without shuffling them whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DoubleType, FloatType, MapType, StructType, TimestampType
@@ -26,3 +28,11 @@ def exact_bytes(value: Column, data_type: DataType) -> Column:
         value = F.to_json(value, _EXACT_JSON)
     written = value if isinstance(data_type, BinaryType) else value.cast("string").cast("binary")
     return F.when(F.length(written) < _DIGEST_BYTES, written).otherwise(F.unhex(F.sha2(written, 256)))
+
+
+def joined_bytes(parts: Sequence[Column]) -> Column:
+    """The `exact_bytes` of several values as those of one. It is null if any of them is."""
+    if len(parts) == 1:
+        return parts[0]
+    with_lengths = [F.concat(F.char(F.length(part)).cast("binary"), part) for part in parts[:-1]]
+    return exact_bytes(F.concat(*with_lengths, parts[-1]), BinaryType())

@@ -6,15 +6,16 @@ not grow with the number of pairs, and a dominant value is one entry per column
 and Naumann, "Scaling Out the Discovery of Inclusion Dependencies" (2015).
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from orderlake.functions.values import exact_bytes
+from orderlake.functions.values import exact_bytes, joined_bytes
 from orderlake.operators.columns import column
 from orderlake.operators.frames import union_all
 from orderlake.session import map_concurrently
@@ -22,28 +23,61 @@ from orderlake.sources.catalog import SourceLike, as_source
 from orderlake.sources.scratch import stage
 
 MIN_PERCENT = 90.0
+FIGURES = ["filled_rows", "matched_rows", "matched_keys", "parent_keys"]
 _EXTRACT_ROLES = ("region", "nation", "customer", "supplier", "part", "partsupp", "orders", "lineitem")
 
+Tables = Mapping[str, DataFrame]
+
+
+class Columns(NamedTuple):
+    """One or more columns of a table, in order. Together they have a value in each row where none is null."""
+
+    table: str
+    names: tuple[str, ...]
+
+    def fields(self, tables: Tables) -> list[StructField]:
+        return [tables[self.table].schema[name] for name in self.names]
+
+
+def single_columns(tables: Tables) -> list[Columns]:
+    return [Columns(table, (name,)) for table, df in tables.items() for name in df.columns]
+
 
 def _kind(field: StructField) -> str:
     return "integer" if isinstance(field.dataType, IntegralType) else field.dataType.simpleString()
 
 
-def _value_index(tables: Mapping[str, DataFrame], columns: list[tuple[str, StructField]]) -> DataFrame:
-    """For each distinct value its `holders`: the number of each column that has it, as `child`, with its `rows`."""
-    kinds = sorted({_kind(field) for _, field in columns})
+def value_counts(tables: Tables, compared: Sequence[Columns]) -> DataFrame:
+    """In how many `rows` each of `compared`, by its number as `child`, has each `value` of a `kind`."""
+    kinds = [list(map(_kind, columns.fields(tables))) for columns in compared]
+
+    def cell(number: int) -> Column:
+        parts = [exact_bytes(column(field.name), field.dataType) for field in compared[number].fields(tables)]
+        return F.struct(F.lit(kinds.index(kinds[number])), joined_bytes(parts), F.lit(number))
 
     def cells(table: str) -> DataFrame:
-        own = [
-            F.struct(F.lit(kinds.index(_kind(field))), exact_bytes(column(field.name), field.dataType), F.lit(number))
-            for number, (owner, field) in enumerate(columns)
-            if owner == table
-        ]
+        own = [cell(number) for number, columns in enumerate(compared) if columns.table == table]
         return tables[table].select(F.inline(F.array(*own))).toDF("kind", "value", "child")
 
-    counted = union_all(map(cells, tables)).dropna().groupBy("kind", "value", "child").agg(F.count("*").alias("rows"))
-    holders = F.sort_array(F.collect_list(F.struct("child", "rows")))
-    return counted.groupBy("kind", "value").agg(holders.alias("holders"))
+    filled = union_all(map(cells, dict.fromkeys(columns.table for columns in compared))).dropna()
+    return filled.groupBy("kind", "value", "child").agg(F.count("*").alias("rows"))
+
+
+def inclusions(tables: Tables, compared: Sequence[Columns], min_percent: float) -> DataFrame:
+    """Each `child` that has `min_percent` of its filled rows in a `parent`, with the `FIGURES` and if that `is_key`.
+
+    Both are numbers of entries of `compared`. Every entry that has a value is also its own parent.
+    """
+    holders = F.sort_array(F.collect_list(F.struct("child", "rows"))).alias("holders")
+    index = value_counts(tables, compared).groupBy("kind", "value").agg(holders)
+    entries = index.select(F.col("holders.child").alias("held_by"), F.inline("holders"))
+    totals = stage(entries.groupBy("held_by", "child").agg(F.sum("rows").alias("rows"), F.count("*").alias("keys")))
+    sizes = totals.groupBy("child").agg(F.sum("rows").alias("filled_rows"), F.sum("keys").alias("keys"))
+    parents = sizes.selectExpr("child AS parent", "keys AS parent_keys", "keys = filled_rows AS is_key")
+    shared = totals.withColumn("parent", F.explode("held_by")).groupBy("child", "parent")
+    overlaps = shared.agg(F.sum("rows").alias("matched_rows"), F.sum("keys").alias("matched_keys"))
+    pairs = overlaps.join(sizes, "child").join(parents, "parent").select("child", "parent", *FIGURES, "is_key")
+    return pairs.where(100 * F.col("matched_rows") >= F.col("filled_rows") * Decimal(str(min_percent)))
 
 
 def _coverage() -> Column:
@@ -53,30 +87,31 @@ def _coverage() -> Column:
     return F.expr(f"struct({scaled} div parent_keys, {remainder} div parent_keys)")
 
 
-def inclusion_dependencies(tables: Mapping[str, DataFrame], min_percent: float = MIN_PERCENT) -> DataFrame:
+def with_parent_rank(links: DataFrame, child: str, parent: str) -> DataFrame:
+    """Number the parents of each `child` by the share of their keys that it uses, and then by table and `parent`."""
+    by_fit = Window.partitionBy("child_table", child).orderBy(_coverage().desc(), "parent_table", parent)
+    return links.withColumn("parent_rank", F.row_number().over(by_fit))
+
+
+def inclusion_dependencies(tables: Tables, min_percent: float = MIN_PERCENT) -> DataFrame:
     """Every column of some named tables that has `min_percent` of its non-null rows in a key of another table.
 
     A key is a column that has values and none twice. Only columns of one type are compared, all integers being one
     type, and text compares exactly. Small numbers lie in many keys by chance, so `parent_rank` orders a column's
     parents by the share of their keys that it uses. All counts are exact, and nothing depends on the columns' names.
     """
-    columns = [(table, field) for table, df in tables.items() for field in df.schema]
-    entries = _value_index(tables, columns).select(F.col("holders.child").alias("held_by"), F.inline("holders"))
-    totals = stage(entries.groupBy("held_by", "child").agg(F.sum("rows").alias("rows"), F.count("*").alias("keys")))
-    sizes = totals.groupBy("child").agg(F.sum("rows").alias("filled_rows"), F.sum("keys").alias("keys"))
-    parents = sizes.where("keys = filled_rows").selectExpr("child AS parent", "keys AS parent_keys")
-    shared = totals.withColumn("parent", F.explode("held_by")).groupBy("child", "parent")
-    overlaps = shared.agg(F.sum("rows").alias("matched_rows"), F.sum("keys").alias("matched_keys"))
-
-    names = {"table": F.lit([table for table, _ in columns]), "column": F.lit([field.name for _, field in columns])}
+    columns = single_columns(tables)
+    names = {"table": F.lit([one.table for one in columns]), "column": F.lit([one.names[0] for one in columns])}
     named = [names[part][F.col(side)].alias(f"{side}_{part}") for side in ("child", "parent") for part in names]
-    figures = ["filled_rows", "matched_rows", "matched_keys", "parent_keys"]
-    pairs = overlaps.join(sizes, "child").join(parents, "parent").select(*named, *figures)
-    is_included = 100 * F.col("matched_rows") >= F.col("filled_rows") * Decimal(str(min_percent))
-    of_child = Window.partitionBy("child_table", "child_column")
-    by_fit = of_child.orderBy(_coverage().desc(), "parent_table", "parent_column")
-    links = pairs.where("child_table != parent_table").where(is_included)
-    return links.withColumn("parent_rank", F.row_number().over(by_fit))
+    links = inclusions(tables, columns, min_percent).where("is_key").select(*named, *FIGURES)
+    return with_parent_rank(links.where("child_table != parent_table"), "child_column", "parent_column")
+
+
+def named_tables(spark: SparkSession, source: SourceLike, tables: str | None) -> Tables:
+    """Any tables of a source by their names, joined by commas. By default they are the eight of the order system."""
+    source = as_source(source)
+    names = tables.split(",") if tables else list(map(source.table_name, _EXTRACT_ROLES))
+    return dict(zip(names, map_concurrently(spark, partial(source.read_named, spark), names)))
 
 
 def discover_foreign_keys(
@@ -86,7 +121,4 @@ def discover_foreign_keys(
 
     `tables` names any tables of the source, joined by commas. By default they are the eight of the order system.
     """
-    source = as_source(source)
-    names = tables.split(",") if tables else list(map(source.table_name, _EXTRACT_ROLES))
-    frames = map_concurrently(spark, partial(source.read_named, spark), names)
-    return inclusion_dependencies(dict(zip(names, frames)), min_percent)
+    return inclusion_dependencies(named_tables(spark, source, tables), min_percent)
