@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.incremental import in_periods, narrowed_to_batch, time_cuts, time_span, unseen_rows
+from orderlake.changes.ledger import Ledger, hourly_checksums
+from orderlake.operators.incremental import in_periods, time_cuts, time_span
 from orderlake.operators.joins import Keys, join_on_keys
 from orderlake.operators.ordered import top_per_group
 from orderlake.session import map_concurrently, run_concurrently
 from orderlake.sources.schemas import CHANGE_HEADER
-from orderlake.sources.scratch import stage, with_true_size
-from orderlake.sources.warehouse import Snapshot, Warehouse
+from orderlake.sources.scratch import with_true_size
+from orderlake.sources.warehouse import Warehouse
 
 VERSION_COLUMNS = ["feed_id", "change_type", "changed_at"]
 DEFAULT_BATCHES = 3
@@ -71,14 +72,6 @@ def after_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(live_rows(winning_changes(changes, key)).select(*rows.columns))
 
 
-def _unapplied(snapshot: Snapshot, ledger: str, feed: DataFrame) -> DataFrame:
-    """The changes whose id the ledger lacks. Only ids are compared; whole rows are fetched for the new ones alone."""
-    if ledger not in snapshot:
-        return feed
-    new_ids = stage(unseen_rows(feed.select("feed_id"), snapshot.read(ledger), "feed_id"))
-    return stage(join_on_keys(narrowed_to_batch(feed, new_ids, "feed_id"), new_ids, "feed_id", "semi"))
-
-
 def apply_in_batches(
     warehouse: Warehouse, job: str, feeds: Sequence[DataFrame], apply: Callable[..., object], batches: int
 ) -> None:
@@ -87,12 +80,17 @@ def apply_in_batches(
     A batch is one commit, which also adds the ids of its changes to a ledger per feed. A later call takes every change
     that is not in the ledger, whatever its `landed_at`, to resume a stopped job or to take in what has turned up since.
     """
-    ledgers = [f"{job}.applied_from_feed_{number}" for number in range(len(feeds))]
-    feeds = list(map(partial(_unapplied, warehouse.snapshot()), ledgers, feeds))
-    spans = map_concurrently(warehouse.spark, lambda feed: time_span(feed, "landed_at"), feeds)
+    spark, snapshot = warehouse.spark, warehouse.snapshot()
+    ledgers = [Ledger(f"{job}.applied_from_feed_{number}") for number in range(len(feeds))]
+    checksums = map_concurrently(spark, hourly_checksums, feeds)
+    feeds = [ledger.unapplied(snapshot, feed, sums) for ledger, feed, sums in zip(ledgers, feeds, checksums)]
+    spans = map_concurrently(spark, lambda feed: time_span(feed, "landed_at"), feeds)
     cuts = time_cuts([moment for span in spans for moment in span], batches)
-    for has_landed in in_periods("landed_at", cuts) if cuts else []:
+    periods = in_periods("landed_at", cuts) if cuts else []
+    for has_landed in periods:
         batch = [with_true_size(feed.where(has_landed)) for feed in feeds]
         with warehouse.change() as draft:
-            entries = [partial(draft.append, ledger, own.select("feed_id")) for ledger, own in zip(ledgers, batch)]
-            run_concurrently(warehouse.spark, partial(apply, draft, *batch), *entries)
+            entries = [partial(ledger.enter, draft, own) for ledger, own in zip(ledgers, batch)]
+            if has_landed is periods[-1]:
+                entries += [partial(ledger.settle, draft, sums) for ledger, sums in zip(ledgers, checksums)]
+            run_concurrently(spark, partial(apply, draft, *batch), *entries)
