@@ -24,6 +24,11 @@ KINDS = [*RULES, RANDOM]
 # What the model is asked about, and the log likelihood ratio from which it is believed: odds of about 400 to 1.
 _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 MIN_LOG_RATIO = 6.0
+# In a long path or name, ordinary words can outweigh a key. The model is then asked about each long part of it.
+_PART = r"[A-Za-z0-9]{16,}"
+
+# Spark finds a code point by counting from the start of its string, so texts are cut up from chunks of so many.
+_CHUNK = 1024
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,6 +86,22 @@ def _rule_spans(text: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: span["end"] - span["start"] >= least_length)
 
 
+def _random_spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
+    def believed(matches: Column) -> Column:
+        return F.filter(_scored_spans(matches, RANDOM, model), lambda span: span["log_ratio"] >= min_log_ratio)
+
+    def parts(match: Column) -> Column:
+        def moved(start: Column) -> Column:
+            return F.transform(_matches(match["value"], _PART), lambda part: part.withField("end", start + part["end"]))
+
+        return believed(_once(match["end"] - F.length(match["value"]), moved))
+
+    def whole_or_parts(match: Column) -> Column:
+        return _once(believed(F.array(match)), lambda whole: F.when(F.size(whole) > 0, whole).otherwise(parts(match)))
+
+    return F.flatten(F.transform(_matches(text, _CANDIDATE), whole_or_parts))
+
+
 def _reached(spans: Column) -> Column:
     """Before each of some ordered spans, and after the last, the greatest end so far."""
     return F.array_prepend(_running(spans["end"], F.greatest), 0)
@@ -88,8 +109,7 @@ def _reached(spans: Column) -> Column:
 
 def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
     """The secrets in a text that is not null, by `start` and then in the order of `KINDS`. See `scan_secrets`."""
-    candidates = _scored_spans(_matches(text, _CANDIDATE), RANDOM, model)
-    believed = F.filter(candidates, lambda span: span["log_ratio"] >= min_log_ratio)
+    believed = _random_spans(text, model, min_log_ratio)
 
     def without_repeats(spans: Column) -> Column:
         def if_new(span: Column, earlier_end: Column) -> Column:
@@ -105,6 +125,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 
     Every match of the `RULES` is a span, also where kinds overlap. The model adds, as the kind "random" and with its
     `log_ratio`, each run of 16 or more key characters that reaches `min_log_ratio` and lies within no other span.
+    Of a run that falls short, such as a path with a key in it, each part of 16 letters and digits is judged by itself.
 
     A null or empty text has no spans, and texts of any length are scanned whole. A repeated row is returned again. Ids
     are only handed on, null or not, and other columns are ignored. An empty corpus gives no rows.
@@ -114,6 +135,11 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     return texts_of(docs).select("doc_id", spans.alias("spans"))
 
 
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    first, last = (F.floor(place / _CHUNK).cast("int") for place in (start, end))
+    return F.substr(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start % _CHUNK + 1, end - start)
+
+
 def redact_secrets(
     docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO, marker: str = "[SECRET]"
 ) -> DataFrame:
@@ -123,12 +149,16 @@ def redact_secrets(
     """
     text = text_or_empty()
 
-    def blanked(spans: Column) -> Column:
+    def blanked(spans: Column, chunks: Column) -> Column:
         def up_to(start: Column, reached: Column) -> Column:
-            gap = F.when(start >= reached, F.concat(F.substr(text, reached + 1, start - reached), F.lit(marker)))
-            return F.when(start.isNull(), F.substr(text, reached + 1)).otherwise(gap)
+            gap = F.when(start >= reached, F.concat(_excerpt(chunks, reached, start), F.lit(marker)))
+            return F.when(start.isNull(), _excerpt(chunks, reached, F.length(text))).otherwise(gap)
 
         return F.array_join(F.zip_with(spans["start"], _reached(spans), up_to), "")
 
-    redacted = _once(secret_spans(text, model, min_log_ratio), blanked)
+    def without(spans: Column) -> Column:
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
+        return F.when(F.size(spans) > 0, _once(chunks, lambda cut: blanked(spans, cut))).otherwise(text)
+
+    redacted = _once(secret_spans(text, model, min_log_ratio), without)
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))

@@ -92,6 +92,25 @@ def test_the_model_adds_only_what_no_rule_covers_and_all_is_blanked_out(spark, m
     assert list(zip(found, (row.text for row in redacted.orderBy("doc_id").collect()))) == list(texts.values())
 
 
+def test_keys_are_found_within_long_paths_and_the_paths_left_alone(spark, model):
+    rng = random.Random(2)
+    names = [name for name in dir(DataFrame) if name.isalpha()]
+    paths = ["/".join(rng.sample(names, 12)) for _ in range(300)]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=24)) for _ in paths]
+    rows = [(len(path) + 3, f"\U0001f9ea {path}/{key}/raw") for path, key in zip(paths, keys)]
+    found = scan_secrets(corpus(spark, rows), model).collect()
+    assert sum(any(span.start <= at <= span.end - 24 for span in spans) for at, spans in found) > 0.97 * len(paths)
+    assert scan_secrets(corpus(spark, enumerate(paths)), model).where("size(spans) > 0").count() < 0.02 * len(paths)
+
+
+def test_long_texts_with_many_secrets_are_blanked_out_exactly(spark, model):
+    rng = random.Random(3)
+    gaps = ["".join(rng.choices("é\U0001f9ea \r\n", k=size)) for size in (0, 1009, 1023, 1024, 1025, 5000, 3)]
+    texts = ["token=12345678".join(gaps), "\U0001f9ea token=12345678" * 60_000]
+    expected = [(number, text.replace("12345678", "#")) for number, text in enumerate(texts)]
+    assert_rows(redact_secrets(corpus(spark, enumerate(texts)), model, marker="#").select("doc_id", "text"), expected)
+
+
 def test_an_empty_corpus_still_gives_a_model(spark):
     untrained = train_randomness_model(labelled_samples(corpus(spark, [])))
     assert scan_secrets(corpus(spark, []), untrained).collect() == []
