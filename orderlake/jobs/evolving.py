@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from orderlake.operators.columns import ColumnError, column
+from orderlake.operators.columns import ColumnError
 from orderlake.operators.frames import small_frame
 from orderlake.plans.bronze import standard_names
 from orderlake.session import run_concurrently
@@ -31,12 +31,6 @@ _REPORT = (
 )
 
 
-def _with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    present = {name.lower(): column(name) for name in rows.columns}
-    values = [present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
-    return rows.select(*values)
-
-
 def _agreeing_files(spark: SparkSession, root: str, files: list[str]) -> Iterator[tuple[list[str], DataFrame]]:
     """Read files with all the columns that any of them has. Those that disagree on a type are read apart."""
     try:
@@ -102,10 +96,10 @@ class EvolvingBronze:
         return rows, evolve(stored, rows.schema)
 
     def _append(self, draft: Draft, rows: DataFrame, evolution: Evolution) -> DataFrame:
-        schema = StructType([rows.schema[DELIVERY], *evolution.schema])
+        schema = StructType([rows.schema[DELIVERY], *evolution.schema]).toNullable()
         if any(change.needs_rewrite() for change in evolution.changes):
-            draft.replace(self.table, _with_schema(draft.read(self.table), schema))
-        return draft.append(self.table, _with_schema(rows, schema), new_columns_ok=True)
+            draft.replace(self.table, draft.read(self.table).to(schema))
+        return draft.append(self.table, rows.to(schema), new_columns_ok=True)
 
     def _take(self, draft: Draft, files: list[str], raw: DataFrame) -> None:
         number = draft.note(f"{self.table}.deliveries", 0) + 1
@@ -132,7 +126,8 @@ def load_evolving_bronze(
     """Append the new files under `<source>/<role>` to bronze, whatever their columns, and return the report.
 
     Of two types, bronze takes the one that holds all values of the other. If neither does, the whole delivery goes to a
-    quarantine, bronze stays as it is, and the load goes on.
+    quarantine, bronze stays as it is, and the load goes on. The members of structs, arrays and maps may change just as
+    columns may.
     """
     warehouse, bronze = Warehouse(spark, warehouse_root), EvolvingBronze(role)
     bronze.load(warehouse, as_source(source).location)

@@ -24,26 +24,18 @@ def _holds_numbers(wide: T.NumericType, narrow: T.NumericType) -> bool:
     return getattr(wide, "scale", 0) >= getattr(narrow, "scale", 0) and _whole_range(wide) >= _whole_range(narrow)
 
 
-def _members(kind: T.DataType) -> dict[str, T.DataType]:
-    if isinstance(kind, T.ArrayType):
-        return {"element": kind.elementType}
-    if isinstance(kind, T.MapType):
-        return {"key": kind.keyType, "value": kind.valueType}
-    return {field.name: field.dataType for field in kind} if isinstance(kind, T.StructType) else {}
-
-
 def holds(wide: T.DataType, narrow: T.DataType) -> bool:
-    """Whether every value of one type is exactly a value of the other. Nested types must have the same members."""
+    """Whether every value of one plain type is exactly a value of the other."""
     if isinstance(wide, T.NumericType) and isinstance(narrow, T.NumericType):
         return _holds_numbers(wide, narrow)
-    if type(wide) is type(narrow) and (members := _members(wide)):
-        others = _members(narrow)
-        return list(members) == list(others) and all(map(holds, members.values(), others.values()))
     return wide == narrow or (wide, narrow) == (T.TimestampNTZType(), T.DateType())
 
 
 class ColumnChange(NamedTuple):
-    """One column that is `ADDED`, `DROPPED`, `WIDENED` or `REFUSED`, with its stored and its delivered type."""
+    """One column that is `ADDED`, `DROPPED`, `WIDENED` or `REFUSED`, with its stored and its delivered type.
+
+    A member of a nested column is named by its path, as in `address.town`, `phones.element` or `limits.value`.
+    """
 
     name: str
     change: str
@@ -69,20 +61,38 @@ class Evolution:
         return all(change.change != REFUSED for change in self.changes)
 
 
-def evolve(stored: T.StructType, delivered: T.StructType) -> Evolution:
-    """Match columns by name, in any order and case. Stored columns keep their place, and added ones follow."""
-    arriving = {field.name.lower(): field for field in delivered}
-    types, changes = {}, []
-    for field in stored:
-        types[field.name] = old = field.dataType
-        new = arriving.pop(field.name.lower(), None)
-        if new is None:
-            changes.append(ColumnChange(field.name, DROPPED, old, None))
-        elif not holds(old, new.dataType):
-            types[field.name] = new.dataType
-            verdict = WIDENED if holds(new.dataType, old) else REFUSED
-            changes.append(ColumnChange(field.name, verdict, old, new.dataType))
+def _merged_type(path: str, old: T.DataType, new: T.DataType, changes: list[ColumnChange]) -> T.DataType:
+    """The type for both versions of a column. What differs between them is added to `changes`."""
+    match old, new:
+        case T.StructType(), T.StructType():
+            return _merged_fields(f"{path}.", old, new, changes)
+        case T.ArrayType(), T.ArrayType():
+            return T.ArrayType(_merged_type(f"{path}.element", old.elementType, new.elementType, changes))
+        case T.MapType(), T.MapType():
+            key = _merged_type(f"{path}.key", old.keyType, new.keyType, changes)
+            return T.MapType(key, _merged_type(f"{path}.value", old.valueType, new.valueType, changes))
+    if holds(old, new):
+        return old
+    changes.append(ColumnChange(path, WIDENED if holds(new, old) else REFUSED, old, new))
+    return new
+
+
+def _merged_fields(prefix: str, old: T.StructType, new: T.StructType, changes: list[ColumnChange]) -> T.StructType:
+    arriving, merged = {field.name.lower(): field for field in new}, T.StructType()
+    for field in old:
+        path, kind = prefix + field.name, field.dataType
+        if counterpart := arriving.pop(field.name.lower(), None):
+            kind = _merged_type(path, kind, counterpart.dataType, changes)
+        else:
+            changes.append(ColumnChange(path, DROPPED, kind, None))
+        merged.add(field.name, kind)
     for field in arriving.values():
-        types[field.name] = field.dataType
-        changes.append(ColumnChange(field.name, ADDED, None, field.dataType))
-    return Evolution(T.StructType([T.StructField(name, kind) for name, kind in types.items()]).toNullable(), changes)
+        changes.append(ColumnChange(prefix + field.name, ADDED, None, field.dataType))
+        merged.add(field.name, field.dataType)
+    return merged
+
+
+def evolve(stored: T.StructType, delivered: T.StructType) -> Evolution:
+    """Match columns by name, in any order and case, at any depth. Stored ones keep their place; added ones follow."""
+    changes = []
+    return Evolution(_merged_fields("", stored, delivered, changes).toNullable(), changes)

@@ -36,7 +36,6 @@ def load(spark, tmp_path, warehouse):
         ("decimal(18,0)", "bigint"),
         ("decimal(15,2)", "decimal(17,4)"),
         ("date", "timestamp_ntz"),
-        ("array<struct<a: int>>", "array<struct<a: bigint>>"),
     ],
 )
 def test_a_wider_type_holds_a_narrower_one(spark, narrow, wide):
@@ -54,7 +53,7 @@ def test_a_wider_type_holds_a_narrower_one(spark, narrow, wide):
         ("bigint", "decimal(20,2)"),
         ("int", "string"),
         ("timestamp", "timestamp_ntz"),
-        ("struct<a: int, b: int>", "struct<b: int, a: int>"),
+        ("struct<a: int>", "array<int>"),
     ],
 )
 def test_neither_of_two_types_may_hold_the_other(spark, one, other):
@@ -90,6 +89,41 @@ def test_columns_are_added_dropped_and_widened_without_rewriting_earlier_rows(wa
     assert first_files < set(bronze.inputFiles())
 
 
+def test_members_of_nested_columns_change_like_columns(warehouse, deliver, load):
+    def nested(site, phone, limits):
+        return f"c_custkey long, c_site struct<{site}>, c_phones array<struct<{phone}>>, c_limits map<{limits}>"
+
+    first = nested("zip: int, floor: int", "line: int", "string, int")
+    deliver("a", first, (1, (10, 2), [(3,), None], [("day", 4)]), (2,))
+    load()
+    first_files = set(BRONZE.read(warehouse.snapshot()).inputFiles())
+    reordered = nested("FLOOR: int, `a.b`: string, zip: long", "fax: boolean", "string, long")
+    deliver("b", reordered, (3, (5, "x", 2**40), [(True,)], [("week", 2**41)]))
+    deliver("c", nested("zip: string, floor: int, `a.b`: string", "line: int, fax: boolean", "string, int"), (4,))
+    assert_rows(
+        load().where("delivery > 1").drop("row_count"),
+        [
+            (2, "loaded", "site.zip", "widened", "int", "bigint"),
+            (2, "loaded", "site.a.b", "added", None, "string"),
+            (2, "loaded", "phones.element.line", "dropped", "int", None),
+            (2, "loaded", "phones.element.fax", "added", None, "boolean"),
+            (2, "loaded", "limits.value", "widened", "int", "bigint"),
+            (3, "quarantined", "site.zip", "refused", "bigint", "string"),
+        ],
+    )
+    expected = [
+        (1, 1, (10, 2, None), [(3, None), None], {"day": 4}),
+        (1, 2, None, None, None),
+        (2, 3, (2**40, 5, "x"), [(None, True)], {"week": 2**41}),
+    ]
+    assert sorted(BRONZE.read(warehouse.snapshot()).collect()) == expected
+    assert first_files < set(BRONZE.read(warehouse.snapshot()).inputFiles())
+
+    deliver("d", "c_custkey long, c_site struct<floor: double>", (5, (0.5,)))
+    load()
+    assert sorted(BRONZE.read(warehouse.snapshot()).collect()) == [*expected, (4, 5, (None, 0.5, None), None, None)]
+
+
 def test_files_that_disagree_or_lack_their_key_are_taken_apart(warehouse, deliver, load):
     deliver("", "c_custkey long, c_since date", (2**63 - 1, date(2024, 3, 10)))
     load()
