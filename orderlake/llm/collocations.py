@@ -65,7 +65,7 @@ def _add_up_pairs(rows: pa.Table) -> pa.Table:
 
 
 # The key of a word is the word, a space and its language. That of a pair is its address.
-_WORDS = KeyKind("string", _word_hashes, _add_up_words)
+_WORDS = KeyKind("string", _word_hashes, _add_up_words, is_long=True)
 _PAIRS = KeyKind("long", _tile_row_hashes, _add_up_pairs)
 
 
@@ -88,7 +88,9 @@ def _read_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     languages = pc.dictionary_encode(batch["lang"])
     language_of_word = np.repeat(languages.indices.to_numpy(), np.diff(np.searchsorted(starts, text_offsets)))
     entries = pc.dictionary_encode(pa.array(words.indices.to_numpy().astype(np.int64) << 32 | language_of_word))
-    codes, places = entries.dictionary.to_numpy(), entries.indices.to_numpy()
+    # With the most frequent words first, most places are small numbers and compress well.
+    by_count = np.argsort(-np.bincount(entries.indices.to_numpy()), kind="stable")
+    codes, places = entries.dictionary.to_numpy()[by_count], np.argsort(by_count)[entries.indices.to_numpy()]
     spellings = words.dictionary.cast(pa.string()).take(codes >> 32)
     keys = pc.binary_join_element_wise(spellings, languages.dictionary.take(codes & 0xFFFFFFFF), " ")
 
@@ -112,14 +114,11 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return stage(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _ids_of(keys: pa.Array, ids: pa.Table) -> np.ndarray:
-    found = pc.index_in(keys, ids["key"].combine_chunks())
-    return ids["id"].take(found).fill_null(0).to_numpy().astype(np.uint32)
-
-
 def _word_ids(block: pa.Table, ids: pa.Table) -> np.ndarray:
-    of_entries = _ids_of(opened(block["tally"][0])["key"].combine_chunks(), ids)
-    return np.insert(of_entries, 0, 0)[opened(block["sequence"][0])["number"].to_numpy()]
+    numbers = opened(block["sequence"][0])["number"].to_numpy()
+    of_numbers = np.zeros(numbers.max() + 1, np.uint32)
+    of_numbers[ids["slot"].to_numpy() + 1] = ids["id"].to_numpy()
+    return of_numbers[numbers]
 
 
 def _neighbours(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +131,8 @@ def _pair_ids(block: pa.Table, ids: pa.Table) -> np.ndarray:
     shorter = opened(block["sequence"][0])["number"].to_numpy()
     starts, addresses = _neighbours(shorter)
     sequence = np.zeros_like(shorter)
-    sequence[starts] = _ids_of(pa.array(addresses), ids)
+    found = pc.index_in(pa.array(addresses), ids["key"].combine_chunks())
+    sequence[starts] = ids["id"].take(found).fill_null(0).to_numpy()
     return sequence
 
 
@@ -190,12 +190,11 @@ def frequent_phrases(
     word_blocks = _word_blocks(docs, block_bytes)
     ranking = rank_by_frequency(word_blocks, _WORDS, min_count)
     by_length = {1: _spelled_words(ranking.frequent)}
-    blocks, ids_in = word_blocks.select("block", "sequence", "tally"), _word_ids
+    blocks, ids_in = word_blocks, _word_ids
     for length in range(2, max_words + 1):
-        blocks = _pair_blocks(blocks, ranking, ids_in)
+        blocks, ids_in = _pair_blocks(blocks.select("block", "sequence"), ranking, ids_in), _pair_ids
         ranking = rank_by_frequency(blocks, _PAIRS, min_count)
         by_length[length] = _spelled_pairs(ranking.frequent, by_length[length - 1])
-        blocks, ids_in = blocks.select("block", "sequence"), _pair_ids
 
     phrases = union_all(by_length[length].withColumn("words", F.lit(length)) for length in range(2, max_words + 1))
     parts = phrases.where("words > 2").selectExpr("words - 1 AS words", "explode(array(left, right)) AS id", "count")

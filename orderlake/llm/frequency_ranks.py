@@ -32,16 +32,20 @@ _ADDRESSED = "node long, parcel binary"
 
 @dataclass(frozen=True)
 class KeyKind:
-    """A type of key: the 64-bit `hashes` by which keys are dealt, and how to `add_up` rows of `key` and `count`."""
+    """A type of key: the 64-bit `hashes` by which keys are dealt, and how to `add_up` rows of `key` and `count`.
+
+    A key that `is_long` travels one way only. What comes back with its id is its `slot`, its row in the sender's tally.
+    """
 
     sql_type: str
     hashes: Callable[[ArrowColumn], np.ndarray]
     add_up: Callable[[pa.Table], pa.Table]
+    is_long: bool = False
 
 
 @dataclass(frozen=True)
 class Ranking:
-    """The `frequent` rows of `key`, `count` and `id`, and `by_block`, parcels of `key` and `id` for each `block`."""
+    """The `frequent` rows of `key`, `count` and `id`, and `by_block`, parcels of `key` or `slot`, and `id`."""
 
     frequent: DataFrame
     by_block: DataFrame
@@ -54,6 +58,10 @@ def _parcels_by_node(table: pa.Table, nodes: np.ndarray) -> dict[str, pa.Array]:
     return {"node": pa.array(nodes[order[offsets[:-1]]], pa.int64()), "parcel": pa.array(parcels, pa.binary())}
 
 
+def _with_slots(tally: pa.Table) -> pa.Table:
+    return tally.append_column("slot", pa.array(np.arange(len(tally), dtype=np.int32)))
+
+
 def _sent_on(tallies: DataFrame, kind: KeyKind, span: int) -> DataFrame:
     """Cut each `tally` up among the `span` nodes around its own."""
 
@@ -61,7 +69,7 @@ def _sent_on(tallies: DataFrame, kind: KeyKind, span: int) -> DataFrame:
         reuse_freed_memory()
         for batch in batches:
             for sender, node, packed in zip(batch["sender"], batch["node"].to_pylist(), batch["tally"]):
-                tally = opened(packed)
+                tally = _with_slots(opened(packed)) if kind.is_long else opened(packed)
                 places = (kind.hashes(tally["key"]) % np.uint64(span)).astype(np.int32)
                 parcels = _parcels_by_node(tally, node - node % span + places)
                 yield pa.record_batch({**parcels, "sender": pa.repeat(sender, len(parcels["node"]))})
@@ -79,6 +87,8 @@ def _gathered(sent: DataFrame, kind: KeyKind, nodes: int, min_count: int) -> Dat
         tally = totals.filter(pc.greater_equal(totals["count"], min_count))
         senders = np.repeat(received["sender"].to_numpy(), list(map(len, parcels)))
         asked = pa.table({"sender": senders, "place": pc.index_in(entries["key"], tally["key"].combine_chunks())})
+        if kind.is_long:
+            asked = asked.append_column("slot", entries["slot"])
         return pa.table({"node": received["node"][:1], "tally": [parcel(tally)], "asked": [parcel(asked.drop_null())]})
 
     groups = dealt_evenly(sent.withColumn("group", F.col("node").cast("int")), "group", nodes)
@@ -101,9 +111,13 @@ def _answer(gathered: pa.Table, known: pa.Table) -> pa.Table:
     if not known.num_rows:
         return known
     ids, tally, asked = all_opened(known["parcel"]), opened(gathered["tally"][0]), opened(gathered["asked"][0])
-    rows = pc.index_in(tally["key"], ids["key"].combine_chunks()).take(asked["place"])
-    owed = pa.table({"sender": asked["sender"], "row": rows}).drop_null()
-    return pa.table(_parcels_by_node(ids.take(owed["row"]), owed["sender"].to_numpy()))
+    known_by = "slot" if "slot" in ids.column_names else "key"
+    rows = pc.index_in(_with_slots(tally)[known_by], ids[known_by].combine_chunks()).take(asked["place"])
+    owed = asked.append_column("row", rows).drop_null()
+    answers = ids.take(owed["row"])
+    if "slot" in owed.column_names:
+        answers = pa.table({"slot": owed["slot"], "id": answers["id"]})
+    return pa.table(_parcels_by_node(answers, owed["sender"].to_numpy()))
 
 
 def rank_by_frequency(blocks: DataFrame, kind: KeyKind, min_count: int) -> Ranking:
