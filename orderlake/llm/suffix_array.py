@@ -7,15 +7,18 @@ final ranks and leaves the loop. See Larsson and Sadakane, "Faster Suffix Sortin
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
 from orderlake.operators.ordered import SumBefore, scan_in_order
+from orderlake.operators.sizes import shuffle_partitions
 from orderlake.sources.scratch import stage
 
 # Scans along ranks sort at most two to this power of them in one place.
 SLICE_BITS = 14
+# A rank is counted instead of sorted if it outweighs a slice or a whole partition, unless it has only so many rows.
+_FEW_TIES = 256
 # Common prefixes are measured in digits of this base, a power of two, with one join for each digit.
 _RADIX = 16
 
@@ -50,7 +53,7 @@ def _split_by_counting(rows: DataFrame) -> DataFrame:
 
 
 def _split_by_sorting(rows: DataFrame) -> DataFrame:
-    """The same in a single shuffle, for ranks whose rows fit in a slice."""
+    """The same in a single shuffle, for ranks that are too small to hold up a task."""
     ties = Window.partitionBy("rank").orderBy("next")
     return rows.withColumns({"smaller": F.rank().over(ties) - 1, "same": F.count("*").over(ties.rangeBetween(0, 0))})
 
@@ -61,10 +64,10 @@ def _store_level(split: DataFrame) -> DataFrame:
     return stage(split.selectExpr("sequence", "position", "length", "stretch", *ranked))
 
 
-def _double(level: DataFrame, depth: int, has_large_ties: bool) -> DataFrame:
+def _double(level: DataFrame, depth: int, is_large: Column, has_large_ties: bool) -> DataFrame:
     ahead = F.lead("rank", depth).over(Window.partitionBy("sequence").orderBy("position"))
     further = F.when(F.col("length") > depth, ahead).otherwise(-1)
-    rows, is_large = level.where(F.col("stretch") >= depth).withColumn("next", further), F.col("tied") > 2**SLICE_BITS
+    rows = level.where(F.col("stretch") >= depth).withColumn("next", further)
     split = _split_by_sorting(rows.where(~is_large))
     if has_large_ties:
         split = split.unionByName(_split_by_counting(rows.where(is_large)))
@@ -102,10 +105,12 @@ def suffix_array(symbols: DataFrame) -> SuffixArray:
     """
     unranked = _stretches(symbols).withColumns({"rank": F.lit(0), "next": F.col("symbol"), "leads": F.lit(True)})
     levels = {1: _store_level(_split_by_counting(stage(unranked)))}
-    longest, has_large_ties = levels[1].agg(F.max("stretch")).first()[0] or 0, True
+    count, longest = levels[1].agg(F.count("*"), F.coalesce(F.max("stretch"), F.lit(0))).first()
+    partition_rows = max(count // shuffle_partitions(symbols.sparkSession), _FEW_TIES)
+    is_large, has_large_ties = F.col("tied") > min(2**SLICE_BITS, partition_rows), True
     while (depth := max(levels)) < longest:
-        has_large_ties = has_large_ties and not levels[depth].where(F.col("tied") > 2**SLICE_BITS).isEmpty()
-        levels[2 * depth] = _double(levels[depth], depth, has_large_ties)
+        has_large_ties = has_large_ties and not levels[depth].where(is_large).isEmpty()
+        levels[2 * depth] = _double(levels[depth], depth, is_large, has_large_ties)
     suffixes = union_all(level.where(F.lit(own == depth) | (F.col("stretch") < own)) for own, level in levels.items())
 
     alike = [F.min(name).alias(name) for name in ("length", "leads")]
