@@ -38,6 +38,22 @@ def _range_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(RANGE_ROWS_SETTING, str(_DEFAULT_RANGE_ROWS)))
 
 
+def _place(starts: list[int], key: Column) -> Column:
+    """Which of some sorted ranges a key lies in, by binary search. The first also takes null and all lesser keys."""
+    listed = _constant_array(starts, "long")
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(listed, place + step) <= key, place + step).otherwise(place)
+
+    steps = F.lit([2**bit for bit in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), advance) if len(starts) > 1 else F.lit(0)
+
+
+def _label(labels: Iterable[str], key: Column) -> Column:
+    starts = sorted(map(int, labels))
+    return _constant_array(starts, "long")[_place(starts, key)].cast("string")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A warehouse table with at most one row per whole-numbered `key`. The key may be null, except in a change feed."""
@@ -62,6 +78,21 @@ class KeyedTable:
         labels = sizes if len(sizes) == 1 else [row[0] for row in keys.select(self._range(sizes)).distinct().collect()]
         return snapshot.read(self.name, labels)
 
+    def read_spans(self, snapshot: Snapshot, spans: DataFrame) -> DataFrame:
+        """`read_versions` of only the ranges that overlap some spans of keys, each from `least` to `greatest`."""
+        starts = sorted(map(int, snapshot.note(self._layout)))
+        places = F.sequence(_place(starts, F.col("least")), _place(starts, F.col("greatest")))
+        overlapped = spans.select(F.explode(places)).distinct().collect()
+        return snapshot.read(self.name, [str(starts[place]) for (place,) in overlapped])
+
+    def is_cut(self, snapshot: Snapshot) -> bool:
+        """Whether the table has more than one range."""
+        return len(snapshot.note(self._layout)) > 1
+
+    def range_of(self, snapshot: Snapshot, key: Column) -> Column:
+        """The label of the range in which a key lies."""
+        return _label(snapshot.note(self._layout), key)
+
     def load(self, draft: Draft, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Start the table from rows that are older than any change, unless it exists already.
 
@@ -128,15 +159,7 @@ class KeyedTable:
         return f"{self.name}.ranges"
 
     def _range(self, labels: Iterable[str]) -> Column:
-        """The label of a row's range, by binary search. The first range also takes null and all lesser keys."""
-        starts = sorted(map(int, labels))
-        listed = _constant_array(starts, "long")
-
-        def advance(place: Column, step: Column) -> Column:
-            return F.when(F.get(listed, place + step) <= F.col(self.key), place + step).otherwise(place)
-
-        steps = F.lit([2**bit for bit in reversed(range(len(starts).bit_length()))])
-        return listed[F.aggregate(steps, F.lit(0), advance) if len(starts) > 1 else 0].cast("string")
+        return _label(labels, F.col(self.key))
 
     def _cut(self, keys: DataFrame, start: int = 0) -> dict[str, int]:
         """The labels and sizes of ranges for some keys. The first begins at `start` or before."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.changes.feeds import DEFAULT_BATCHES, apply_in_batches, winning_changes
+from orderlake.changes.references import ReferenceIndex
 from orderlake.changes.tables import KeyedTable
 from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import balanced_join
@@ -17,6 +18,7 @@ DIM_CUSTOMER = KeyedTable("current_dim_customer", "customer_key")
 WIDE_ORDERS = KeyedTable("current_wide_orders", "order_key")
 # The wide table keeps its own dimension, so that the two always stand at the same batch.
 WIDE_CUSTOMERS = KeyedTable("current_wide_orders_customers", "customer_key")
+ORDERS_BY_CUSTOMER = ReferenceIndex(WIDE_ORDERS, KeyedTable("current_wide_orders_by_customer", "customer_key"))
 
 
 def fct_orders_upsert(
@@ -56,17 +58,19 @@ def dim_customer_upsert(
 def _rewiden_orders(draft: Draft, order_changes: DataFrame, changed_customers: DataFrame) -> None:
     """Give the changed orders, and all orders of changed customers, their customer's current attributes.
 
-    Only the orders' own columns are read and shuffled; the many customer columns are added last.
+    Those are looked for only in the ranges that the index names. Only the orders' own columns are read and shuffled;
+    the many customer columns are added last.
     """
     changed_orders = WIDE_ORDERS.effective_changes(draft, order_changes).drop("landed_at")
     customer_keys = changed_customers.select("customer_key")
-    stored = WIDE_ORDERS.read_versions(draft)
+    stored = ORDERS_BY_CUSTOMER.read_around(draft, customer_keys)
     reached = balanced_join(stored, customer_keys, "customer_key", "semi")
     orders = winning_changes(reached.select(*changed_orders.columns).unionByName(changed_orders), "order_key")
     probe = stored.select("customer_key").union(order_changes.select("customer_key"))
     needed = customer_keys.union(order_changes.select("customer_key"))
     customers = narrowed_to_batch(WIDE_CUSTOMERS.read(draft), needed, "customer_key")
     WIDE_ORDERS.put(draft, gold.wide_orders(orders, customers, probe))
+    ORDERS_BY_CUSTOMER.add(draft, order_changes)
 
 
 def wide_orders_upsert(
@@ -84,6 +88,7 @@ def wide_orders_upsert(
             lambda: WIDE_CUSTOMERS.load(first, model.dim_customer, keys=model.bronze("customer")),
             lambda: WIDE_ORDERS.load(first, model.wide_orders, keys=model.fct_orders),
         )
+        ORDERS_BY_CUSTOMER.load(first)
 
     def merge(draft: Draft, order_changes: DataFrame, customer_changes: DataFrame) -> None:
         _rewiden_orders(draft, order_changes, _merge_customers(draft, WIDE_CUSTOMERS, customer_changes, model))
