@@ -4,48 +4,23 @@ A delivery is the Parquet files that have newly arrived in one folder and agree
 report and the names of its files are one commit, so a stopped load loses nothing and a repeated one adds nothing.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from orderlake.operators.columns import ColumnError
+from orderlake.jobs.deliveries import DeliveryLog, agreeing_files, append_evolved, compare_delivery
 from orderlake.operators.frames import small_frame
-from orderlake.plans.bronze import standard_names
 from orderlake.session import run_concurrently
 from orderlake.sources.catalog import SourceLike, as_source
-from orderlake.sources.evolution import REFUSED, ColumnChange, Evolution, evolve
 from orderlake.sources.files import Folder
 from orderlake.sources.warehouse import MAX_FOLDERS, Draft, Snapshot, Warehouse
 
 # The column in which bronze and the quarantine keep each row's delivery.
 DELIVERY = "_delivery"
-LOADED, QUARANTINED = "loaded", "quarantined"
 
 _FILES = "file string, delivery int"
-_REPORT = (
-    "delivery int, status string, row_count long, column_name string, change string, old_type string, new_type string"
-)
-
-
-def _agreeing_files(spark: SparkSession, root: str, files: list[str]) -> Iterator[tuple[list[str], DataFrame]]:
-    """Read files with all the columns that any of them has. Those that disagree on a type are read apart."""
-    try:
-        rows = spark.read.option("mergeSchema", True).parquet(*[f"{root}/{file}" for file in files])
-    except Py4JJavaError as error:
-        if len(files) == 1 or "CANNOT_MERGE" not in str(error.java_exception):
-            raise
-        for half in (files[: len(files) // 2], files[len(files) // 2 :]):
-            yield from _agreeing_files(spark, root, half)
-    else:
-        yield files, rows
-
-
-def _type_name(kind: DataType | None) -> str | None:
-    return None if kind is None else kind.simpleString()
 
 
 @dataclass(frozen=True)
@@ -64,19 +39,19 @@ class EvolvingBronze:
 
     def report(self, snapshot: Snapshot) -> DataFrame:
         """One row for each changed column of each delivery, or one without a column if none changed."""
-        return snapshot.read_or_empty(f"{self.table}_report", _REPORT)
+        return DeliveryLog(self.table).report(snapshot)
 
     def quarantine(self, snapshot: Snapshot) -> list[DataFrame]:
         """Each refused delivery, whole and with its own types."""
-        return [snapshot.read(name) for name in snapshot.tables() if name.startswith(f"{self.table}_refused_")]
+        return DeliveryLog(self.table).quarantine(snapshot)
 
     def load(self, warehouse: Warehouse, landing: str) -> None:
         """Take in the new files under `<landing>/<role>`, in the order in which their deliveries were complete."""
         root = Folder(warehouse.spark, f"{landing}/{self.role}").uri()
         for arrived in self._new_files(warehouse.snapshot(), root):
-            for files, rows in _agreeing_files(warehouse.spark, root, arrived):
+            for paths, rows in agreeing_files(warehouse.spark, [f"{root}/{file}" for file in arrived]):
                 with warehouse.change() as draft:
-                    self._take(draft, files, rows)
+                    self._take(draft, [path.removeprefix(f"{root}/") for path in paths], rows)
 
     def _new_files(self, snapshot: Snapshot, root: str) -> list[list[str]]:
         reader = snapshot.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
@@ -86,38 +61,20 @@ class EvolvingBronze:
         folders = by_folder.agg(F.max("modificationTime"), F.collect_list("file"))
         return [sorted(files) for _, _, files in sorted(folders.collect(), key=lambda row: (row[1], row[0]))]
 
-    def _compare(self, draft: Draft, raw: DataFrame) -> tuple[DataFrame, Evolution]:
-        """A delivery under standard names and what it changes. Without its keys, all its columns are refused."""
-        stored = draft.read(self.table).drop(DELIVERY).schema if self.table in draft else StructType()
-        try:
-            rows = standard_names(raw, self.role)
-        except ColumnError:
-            return raw, Evolution(stored, [ColumnChange(one.name, REFUSED, None, one.dataType) for one in raw.schema])
-        return rows, evolve(stored, rows.schema)
-
-    def _append(self, draft: Draft, rows: DataFrame, evolution: Evolution) -> DataFrame:
-        schema = StructType([rows.schema[DELIVERY], *evolution.schema]).toNullable()
-        if any(change.needs_rewrite() for change in evolution.changes):
-            draft.replace(self.table, draft.read(self.table).to(schema))
-        return draft.append(self.table, rows.to(schema), new_columns_ok=True)
-
     def _take(self, draft: Draft, files: list[str], raw: DataFrame) -> None:
-        number = draft.note(f"{self.table}.deliveries", 0) + 1
-        rows, evolution = self._compare(draft, raw)
+        deliveries = DeliveryLog(self.table)
+        number = deliveries.count(draft) + 1
+        stored = draft.read(self.table).drop(DELIVERY).schema if self.table in draft else StructType()
+        rows, evolution = compare_delivery(stored, raw, self.role)
         rows = rows.select(F.lit(number).alias(DELIVERY), "*")
         if evolution.is_lossless:
-            outcome = number, LOADED, self._append(draft, rows, evolution).count()
-        else:
-            outcome = number, QUARANTINED, draft.replace(f"{self.table}_refused_{number:09d}", rows).count()
-        findings = [(name, change, *map(_type_name, types)) for name, change, *types in evolution.changes]
-        report = small_frame(draft.spark, _REPORT, [outcome + finding for finding in findings or [(None,) * 4]])
+            rows = append_evolved(draft, self.table, rows)
         taken = small_frame(draft.spark, _FILES, [(file, number) for file in files])
         run_concurrently(
             draft.spark,
-            lambda: draft.append(f"{self.table}_report", report),
+            lambda: deliveries.enter(draft, rows, evolution),
             lambda: draft.append(f"{self.table}_files", taken),
         )
-        draft.set_note(f"{self.table}.deliveries", number)
 
 
 def load_evolving_bronze(

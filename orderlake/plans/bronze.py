@@ -22,11 +22,11 @@ _REQUIRED_KEYS = {
 }
 
 
-def standard_names(raw: DataFrame, role: str) -> DataFrame:
-    """Drop the table prefix from each column name and standardize the keys. A missing key is an error."""
+def standard_names(raw: DataFrame, role: str, missing_ok: bool = False) -> DataFrame:
+    """Drop the table prefix from each column name and standardize the keys, which must be there unless `missing_ok`."""
     prefix_length = len("ps_") if role == "partsupp" else len("o_")
     stripped = strip_prefix(raw, prefix_length, keep=CHANGE_HEADER.names if role.endswith("_feed") else ())
-    return rename_columns(stripped, {key: KEY_NAMES[key] for key in _REQUIRED_KEYS.get(role, [])})
+    return rename_columns(stripped, {key: KEY_NAMES[key] for key in _REQUIRED_KEYS.get(role, [])}, missing_ok)
 
 
 def _standard_schema(raw: StructType) -> StructType:

@@ -12,13 +12,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.jobs.deliveries import DeliveryLog, agreeing_files, compare_delivery
 from orderlake.operators.columns import column
-from orderlake.operators.frames import count_up
+from orderlake.operators.frames import count_up, empty_frame
 from orderlake.operators.incremental import in_periods, time_cuts, time_span
 from orderlake.operators.joins import balanced_join
 from orderlake.plans.bronze import standard_names
@@ -104,6 +106,31 @@ def take_in(
     writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoints.path}/{stream}").awaitTermination()
 
 
+def take_in_all_columns(
+    warehouse: Warehouse, job: str, role: str, landing: str, table: str, apply: Callable[[Draft, DataFrame], None]
+) -> None:
+    """`take_in` for a bronze `table` that keeps whatever columns its files have. `apply` uses `append_evolved` on it.
+
+    The stream reads just the keys, to learn which files are new, and these are then read with their own columns.
+    Added, dropped and widened ones are entered in the table's `DeliveryLog`. Files whose types would lose data go to
+    its quarantine instead of to `apply`. Only the key must stay a whole number of at most 64 bits.
+    """
+    declared = standard_names(empty_frame(warehouse.spark, ARRIVING[role].schema), role).schema
+
+    def read_whole(draft: Draft, keys: DataFrame) -> None:
+        if table not in draft:
+            draft.create(table, declared)
+        paths = sorted(unquote(path) for (path,) in keys.select("file_path").distinct().collect())
+        for _, raw in agreeing_files(draft.spark, paths):
+            rows, evolution = compare_delivery(draft.schema(table), raw, role, missing_ok=True)
+            if evolution.changes:
+                DeliveryLog(table).enter(draft, rows, evolution)
+            if evolution.is_lossless:
+                apply(draft, rows.to(evolution.schema))
+
+    take_in(warehouse, job, role, landing, read_whole, [declared.names[0], "_metadata.file_path"])
+
+
 def _row_digest(rows: DataFrame) -> Column:
     """128 bits of a whole row. The hash skips nulls, so each value is preceded by whether it is one."""
     values = [part for name in rows.columns for part in (column(name).isNull(), column(name))]

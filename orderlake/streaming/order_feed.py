@@ -16,6 +16,7 @@ from orderlake.changes.mart import ORDER_VALUE_COLUMNS
 from orderlake.changes.tables import KeyedTable
 from orderlake.changes.totals import CustomerTotals
 from orderlake.functions.times import floor_to_seconds, seconds_between
+from orderlake.jobs.deliveries import append_evolved
 from orderlake.operators.incremental import narrowed_to_batch, unseen_rows
 from orderlake.plans import gold
 from orderlake.plans.model import Model
@@ -24,7 +25,7 @@ from orderlake.quality.checks import MAX_AGE_HOURS
 from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.warehouse import MAX_FOLDERS, Draft, Snapshot, Warehouse
-from orderlake.streaming.intake import backfill, take_in
+from orderlake.streaming.intake import backfill, take_in, take_in_all_columns
 
 BRONZE_TABLE = "bronze_order_feed"
 NEW_ORDERS_TABLE = "new_wide_orders"
@@ -45,12 +46,12 @@ def _first_deliveries(draft: Draft, table: str, changes: DataFrame) -> DataFrame
 
 
 def update_bronze_feed(warehouse: Warehouse, landing: str) -> None:
-    """Append each change to the bronze table exactly once, however long after it a copy is delivered."""
+    """Append each change to bronze with all its columns, and exactly once however late a copy is delivered."""
 
     def apply(draft: Draft, changes: DataFrame) -> None:
-        draft.append(BRONZE_TABLE, _first_deliveries(draft, BRONZE_TABLE, changes))
+        append_evolved(draft, BRONZE_TABLE, _first_deliveries(draft, BRONZE_TABLE, changes))
 
-    take_in(warehouse, BRONZE_TABLE, "order_feed", landing, apply)
+    take_in_all_columns(warehouse, BRONZE_TABLE, "order_feed", landing, BRONZE_TABLE, apply)
 
 
 def update_new_orders(warehouse: Warehouse, landing: str, dim_customer: DataFrame) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.times import run_id_at
 from orderlake.history.metrics import DRIFT_THRESHOLD
+from orderlake.jobs.deliveries import append_evolved
 from orderlake.jobs.publish import PUBLISHED_RUN, PUBLISHED_TABLE, publish_mart
 from orderlake.operators.frames import empty_frame
 from orderlake.operators.incremental import narrowed_to_batch
@@ -29,7 +30,7 @@ from orderlake.plans.outreach import (
 from orderlake.quality.audit import UNIQUE_KEY_ONLY
 from orderlake.sources.catalog import SourceLike
 from orderlake.sources.warehouse import MAX_FOLDERS, Draft, Warehouse
-from orderlake.streaming.intake import backfill, take_in
+from orderlake.streaming.intake import backfill, take_in_all_columns
 
 JOB = "refresh_outreach"
 ORDERS_TABLE = "arrived_orders"
@@ -51,13 +52,13 @@ def _create_tables(draft: Draft) -> None:
 
 def _add_to_totals(draft: Draft, added: DataFrame) -> None:
     all_columns = empty_frame(draft.spark, draft.schema(TOTALS_TABLE))
-    draft.append(TOTALS_TABLE, all_columns.unionByName(added, allowMissingColumns=True))
+    append_evolved(draft, TOTALS_TABLE, all_columns.unionByName(added, allowMissingColumns=True))
     draft.set_note(_IS_PUBLISHED, False)
 
 
 def _add_lines(draft: Draft, batch: DataFrame) -> None:
     earlier_counts = draft.read(_ITEM_COUNTS_TABLE)
-    lines = draft.append(LINES_TABLE, batch)
+    lines = append_evolved(draft, LINES_TABLE, batch)
     counts = draft.append(_ITEM_COUNTS_TABLE, item_counts(lines).select("order_key", "num_lineitems"))
     if not draft.partitions(ORDERS_TABLE):
         return
@@ -72,7 +73,7 @@ def _add_lines(draft: Draft, batch: DataFrame) -> None:
 
 
 def _add_orders(draft: Draft, batch: DataFrame) -> None:
-    orders = draft.append(ORDERS_TABLE, batch)
+    orders = append_evolved(draft, ORDERS_TABLE, batch)
     batch_counts = narrowed_to_batch(draft.read(_ITEM_COUNTS_TABLE), orders, "order_key")
     counts = batch_counts.groupBy("order_key").agg(F.sum("num_lineitems").alias("num_lineitems"))
     _add_to_totals(draft, order_totals(join_on_keys(orders, counts, "order_key", "left"), "customer_key"))
@@ -83,8 +84,8 @@ def take_in_files(warehouse: Warehouse, landing: str) -> bool:
     with warehouse.change() as draft:
         if TOTALS_TABLE not in draft:
             _create_tables(draft)
-    take_in(warehouse, JOB, "lineitem", landing, _add_lines)
-    take_in(warehouse, JOB, "orders", landing, _add_orders)
+    take_in_all_columns(warehouse, JOB, "lineitem", landing, LINES_TABLE, _add_lines)
+    take_in_all_columns(warehouse, JOB, "orders", landing, ORDERS_TABLE, _add_orders)
     return not warehouse.snapshot().note(_IS_PUBLISHED)
 
 
@@ -112,6 +113,9 @@ def scheduled_refresh(
     a finished run changes nothing. If the audit fails, the new rows stay in bronze, readers keep the earlier mart, and
     `CheckFailed` is raised. A minute has only one run, so new files in the minute of the last publication raise
     `RunRefused`, and the next run publishes them. Returns the published mart.
+
+    Bronze follows the files' columns. A delivery that it cannot hold without loss is quarantined, and is missing from
+    the mart until it is sent again; `check_deliveries` reports it.
     """
     warehouse = Warehouse(spark, warehouse_root)
     if take_in_files(warehouse, landing) or run_id_at(run_time) != warehouse.snapshot().note(PUBLISHED_RUN):
