@@ -22,6 +22,8 @@ from orderlake.jobs import (
     accounting,
     analyst,
     current,
+    deliveries,
+    erasure,
     evolving,
     handover,
     ingest,
@@ -42,7 +44,8 @@ from orderlake.sources.warehouse import MAX_FOLDERS, Warehouse
 from orderlake.streaming import order_feed, refresh, shipments, silences
 
 _JOB_MODULES = [
-    *(outreach, analyst, ingest, evolving, layers, stored_facts, publish, accounting, current, handover),
+    *(outreach, analyst, ingest, evolving, deliveries, layers, stored_facts, erasure),
+    *(publish, accounting, current, handover),
     *(audit, inputs, quarantine, reconcile, distribution, near_repeats),
     *(metrics, recording, monitoring, replay),
     *(upserts, mart, restatement, timeline, capture),
