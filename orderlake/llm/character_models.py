@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.expressions import once
+
 # The characters that the chains know, by class. Symbol 0 is any other character, and also the state at the start.
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
 _ALPHABET = "".join(_CLASSES)
@@ -20,17 +22,23 @@ _CLASS_OF = [-1, *(number for number, members in enumerate(_CLASSES) for _ in me
 _SYMBOLS = len(_CLASS_OF)
 # The share of a transition's probability that comes from the classes of its characters, for pairs that samples lack.
 _CLASS_SHARE = 0.15
+# A string is split into characters so many at a time, since an embedded file can be one string of many megabytes.
+_STRETCH = 1024
+
+
+def _stretches(text: Column) -> Column:
+    """A string in short pieces, each led by the character before it, and the first by a space."""
+    overlapping = f"(?s)(?=(.{{2,{_STRETCH + 1}}}+)).{{1,{_STRETCH}}}+"
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(overlapping), 1)
 
 
-def _transitions(text: Column) -> Column:
-    """For each character, the number of the cell of its predecessor and itself."""
+def _transitions(stretch: Column) -> Column:
+    """For each character but the first, the number of the cell of its predecessor and itself."""
 
-    def symbol(character: Column) -> Column:
-        return F.instr(F.lit(_ALPHABET), character)
+    def cells(symbols: Column) -> Column:
+        return F.transform(F.slice(symbols, 2, _STRETCH), lambda own, at: symbols[at] * _SYMBOLS + own)
 
-    before = F.split(F.left(F.concat(F.lit(" "), text), F.length(text)), "")
-    cells = F.zip_with(before, F.split(text, ""), lambda one, other: symbol(one) * _SYMBOLS + symbol(other))
-    return F.slice(cells, 1, F.length(text))
+    return once(F.transform(F.split(stretch, ""), lambda character: F.instr(F.lit(_ALPHABET), character)), cells)
 
 
 def _log_chances(counts: Mapping[int, int]) -> list[float]:
@@ -61,12 +69,17 @@ class RandomnessModel:
     def score(self, text: Column) -> Column:
         """The natural log of the likelihood ratio of a whole string; 0 for an empty one and null for null."""
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        return F.aggregate(_transitions(text), F.lit(0.0), lambda total, cell: total + table[cell])
+
+        def add_up(so_far: Column, stretch: Column) -> Column:
+            return F.aggregate(_transitions(stretch), so_far, lambda total, cell: total + table[cell])
+
+        return F.aggregate(_stretches(text), F.lit(0.0), add_up)
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both chains to all rows of `sample` and `is_random`. Rows with a null are skipped; no rows score all as 0."""
-    steps = samples.dropna(subset="is_random").select("is_random", F.explode(_transitions(F.col("sample"))))
+    cut = samples.dropna(subset="is_random").select("is_random", F.explode(_stretches(F.col("sample"))).alias("piece"))
+    steps = cut.select("is_random", F.explode(_transitions(F.col("piece"))))
     counts = {True: {}, False: {}}
     for is_random, cell, count in steps.groupBy(*steps.columns).count().collect():
         counts[is_random][cell] = count

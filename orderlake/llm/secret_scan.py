@@ -3,7 +3,6 @@
 Everything is a column expression over one row, so a scan is one pass without a shuffle and without Python.
 """
 
-from collections.abc import Callable
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.character_models import RandomnessModel
 from orderlake.llm.documents import text_or_empty, texts_of
+from orderlake.llm.expressions import once, running
 
 # For each kind of secret: its pattern, the group at the pattern's end that holds the secret, and its least length.
 RULES = {
@@ -31,24 +31,6 @@ _PART = r"[A-Za-z0-9]{16,}"
 _CHUNK = 1024
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Spark would otherwise compute `value` again wherever `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each of some natural numbers combined with all before it, in passes that double their reach."""
-
-    def widen(so_far: Column, reach: Column) -> Column:
-        return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
-
-    def scan(listed: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.log2(F.size(listed) + 1).cast("int"))
-        return F.aggregate(F.transform(passes, lambda number: F.pow(F.lit(2), number).cast("int")), listed, widen)
-
-    return _once(numbers, scan)
-
-
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """The `value` of a group that ends the pattern, and its `end`, for each leftmost match that overlaps no other.
 
@@ -60,10 +42,10 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
 
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-        ends = _running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), add)
+        ends = running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), add)
         return F.when(F.size(found) > 0, F.zip_with(found, ends, described)).otherwise(F.array())
 
-    return _once(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return once(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _scored_spans(matches: Column, kind: str, model: RandomnessModel | None = None) -> Column:
@@ -94,17 +76,17 @@ def _random_spans(text: Column, model: RandomnessModel, min_log_ratio: float) ->
         def moved(start: Column) -> Column:
             return F.transform(_matches(match["value"], _PART), lambda part: part.withField("end", start + part["end"]))
 
-        return believed(_once(match["end"] - F.length(match["value"]), moved))
+        return believed(once(match["end"] - F.length(match["value"]), moved))
 
     def whole_or_parts(match: Column) -> Column:
-        return _once(believed(F.array(match)), lambda whole: F.when(F.size(whole) > 0, whole).otherwise(parts(match)))
+        return once(believed(F.array(match)), lambda whole: F.when(F.size(whole) > 0, whole).otherwise(parts(match)))
 
     return F.flatten(F.transform(_matches(text, _CANDIDATE), whole_or_parts))
 
 
 def _reached(spans: Column) -> Column:
     """Before each of some ordered spans, and after the last, the greatest end so far."""
-    return F.array_prepend(_running(spans["end"], F.greatest), 0)
+    return F.array_prepend(running(spans["end"], F.greatest), 0)
 
 
 def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
@@ -117,7 +99,7 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = MI
 
         return F.filter(F.zip_with(spans, _reached(spans), if_new), lambda span: span.isNotNull())
 
-    return _once(F.sort_array(F.concat(*[_rule_spans(text, kind) for kind in RULES], believed)), without_repeats)
+    return once(F.sort_array(F.concat(*[_rule_spans(text, kind) for kind in RULES], believed)), without_repeats)
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -158,7 +140,7 @@ def redact_secrets(
 
     def without(spans: Column) -> Column:
         chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
-        return F.when(F.size(spans) > 0, _once(chunks, lambda cut: blanked(spans, cut))).otherwise(text)
+        return F.when(F.size(spans) > 0, once(chunks, lambda cut: blanked(spans, cut))).otherwise(text)
 
-    redacted = _once(secret_spans(text, model, min_log_ratio), without)
+    redacted = once(secret_spans(text, model, min_log_ratio), without)
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))

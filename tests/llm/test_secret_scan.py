@@ -6,12 +6,13 @@ import random
 import re
 import string
 import unittest
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.character_models import _SYMBOLS, _log_chances, train_randomness_model
+from orderlake.llm.character_models import _ALPHABET, _SYMBOLS, _log_chances, train_randomness_model
 from orderlake.llm.documents import read_table
 from orderlake.llm.queries import secret_findings
 from orderlake.llm.secret_samples import labelled_samples
@@ -77,6 +78,17 @@ def test_scores_are_log_ratios_of_two_chains(spark):
     assert list(scores) == [pytest.approx(expected, abs=1e-3), 0, None]
 
 
+def test_strings_of_any_length_score_the_sum_of_all_their_transitions(spark, model):
+    def brute_force(text):
+        symbols = [0, *(_ALPHABET.find(character) + 1 for character in text)]
+        return sum(model.log_ratios[one * _SYMBOLS + other] for one, other in pairwise(symbols))
+
+    rng, characters = random.Random(4), _ALPHABET + "é\U0001f9ea\r\n"
+    texts = ["".join(rng.choices(characters, k=size)) for size in (1, 2, 1023, 1024, 1025, 2048, 2049, 300_000)]
+    scores = corpus(spark, enumerate(texts)).select("doc_id", model.score(F.col("text")))
+    assert_rows(scores, enumerate(map(brute_force, texts)))
+
+
 def test_the_model_adds_only_what_no_rule_covers_and_all_is_blanked_out(spark, model):
     texts = {
         f"é {KEY}, getDefaultConnectionTimeout": ([("random", 2, 28)], "é #, getDefaultConnectionTimeout"),
