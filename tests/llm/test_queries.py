@@ -6,7 +6,9 @@ from orderlake.definitions import sql_definition
 from orderlake.llm import queries
 from tests.support import assert_matches_sql
 
+DEFINED = [queries.exact_duplicates, queries.near_duplicates, queries.repeated_passages, queries.phrase_collocations]
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.near_duplicates, queries.repeated_passages])
+
+@pytest.mark.parametrize("query", DEFINED)
 def test_query_matches_its_definition(spark_at_scale, sample, query):
     assert_matches_sql(query(spark_at_scale, sample), sql_definition(query), sample)
