@@ -23,7 +23,7 @@ _FIGURES = ["open_lines", "open_orders", "waiting_customers", "overdue_lines", "
 def _line_steps(orders: DataFrame, lines: DataFrame, first_day: date, end_day: date) -> DataFrame:
     dated = orders.dropna(subset="orderdate").select("order_key", "customer_key", "orderdate")
     needed = lines.select("order_key", "linenumber", "shipdate", "commitdate", "extendedprice")
-    joined = balanced_join(needed, dated, "order_key", "inner")
+    joined = balanced_join(needed, dated, "order_key", "inner", left_rows=lines.count())
     opens, closes = F.greatest("orderdate", F.lit(first_day)), F.least("shipdate", F.lit(end_day))
     falls_due = F.when(F.col("commitdate") < closes, F.greatest(opens, F.date_add("commitdate", 1))).otherwise(closes)
     value = F.coalesce("extendedprice", F.lit(0))

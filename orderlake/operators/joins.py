@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from orderlake.operators.columns import column, rename_columns, require_columns
-from orderlake.operators.sizes import input_bytes, is_small, shuffle_partitions, will_be_broadcast
+from orderlake.operators.sizes import input_bytes, is_small, rows_per_task, shuffle_partitions, will_be_broadcast
 from orderlake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -89,6 +89,19 @@ def _salt(left: DataFrame, right: DataFrame, keys: list[str], hot: dict[int, int
     )
 
 
+def in_bounded_tasks(df: DataFrame, keys: Keys, rows: int) -> DataFrame:
+    """Partition a frame of up to `rows` rows by some keys, so that more rows make more tasks rather than larger ones.
+
+    Adaptive execution sizes tasks by their compressed bytes. Those can be millions of narrow rows, which each sort and
+    aggregate of the task then holds once more. It leaves a stated number of partitions alone.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil(rows / rows_per_task(spark))
+    if tasks <= 1:
+        return df
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *map(column, key_list(keys)))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_match: bool = False) -> DataFrame:
     """Join on equally named keys, keeping the left columns in their order and then the other right columns."""
     keys = key_list(on)
@@ -111,11 +124,12 @@ def balanced_join(
     how: str = "left",
     nulls_match: bool = False,
     probe: DataFrame | None = None,
+    left_rows: int = 0,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `left` over several tasks.
 
     `probe` is a frame with the same spread of keys as `left` that is cheaper to sample, such as the fact
-    table before earlier lookups.
+    table before earlier lookups. With `left_rows`, the join and what follows it by its keys run `in_bounded_tasks`.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be balanced by copying its right side")
@@ -123,9 +137,11 @@ def balanced_join(
     probe = left if probe is None else probe
     hot = {} if is_small(probe) or will_be_broadcast(right) else hot_key_pieces(probe, keys)
     if not hot:
-        return join_on_keys(left, right, keys, how, nulls_match)
+        return join_on_keys(in_bounded_tasks(left, keys, left_rows), right, keys, how, nulls_match)
     log.info("cutting %d hot values of %s into %d pieces", len(hot), ", ".join(keys), sum(hot.values()))
-    return join_on_keys(*_salt(left, right, keys, hot), [*keys, "_salt"], how, nulls_match).drop("_salt")
+    left, right = _salt(left, right, keys, hot)
+    salted = [*keys, "_salt"]
+    return join_on_keys(in_bounded_tasks(left, salted, left_rows), right, salted, how, nulls_match).drop("_salt")
 
 
 def lookup(

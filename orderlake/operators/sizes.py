@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The session setting for how many rows a task should get in steps that hold all their rows in memory.
+TASK_ROWS_SETTING = "spark.orderlake.rowsPerTask"
+_DEFAULT_TASK_ROWS = 250_000
+
 
 def input_bytes(df: DataFrame) -> int | None:
     """The stored size of everything that `df` reads, from file statistics. None where Spark cannot tell."""
@@ -25,3 +29,8 @@ def will_be_broadcast(df: DataFrame) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jconf.numShufflePartitions()
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should hold in memory at once."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
