@@ -62,7 +62,7 @@ def brand_margin_metrics(spark: SparkSession, source: SourceLike) -> DataFrame:
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per customer and product bought: the value at list price and the number of orders."""
     buyers = orders.select("order_key", "customer_key").dropna()
-    bought = balanced_join(lines.dropna(subset=["partkey"]), buyers, "order_key", "inner")
+    bought = balanced_join(lines.dropna(subset=["partkey"]), buyers, "order_key", "inner", left_rows=lines.count())
     return bought.groupBy("customer_key", "partkey").agg(
         F.sum("extendedprice").alias("list_value"), F.count_distinct("order_key").alias("order_count")
     )

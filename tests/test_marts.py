@@ -1,11 +1,14 @@
 """Boundaries of the marts that sample data does not happen to hit."""
 
+import re
 from datetime import timedelta
 from decimal import Decimal
 
+from orderlake.definitions import sql_definition
 from orderlake.marts.call_lists import outreach_call_lists
 from orderlake.marts.loyalty import EXTRACT_DAY, lapsed_customers
-from tests.support import assert_rows
+from orderlake.marts.products import customer_top_products
+from tests.support import assert_matches_sql, assert_rows, physical_plan, settings
 
 
 def test_a_customer_has_lapsed_only_beyond_three_median_gaps(spark, source_of):
@@ -35,3 +38,15 @@ def test_call_lists_tell_apart_means_that_are_the_same_double(spark, source_of):
     first, second = outreach_call_lists(spark, source).orderBy("call_rank").collect()
     assert first.avg_order_value == second.avg_order_value
     assert (first.customer_name, second.customer_name) == ("Bo", "Ada")
+
+
+def test_more_purchases_are_added_up_in_more_tasks(spark_at_scale, source_of):
+    source = source_of(
+        src_orders=[(order, order % 7) for order in range(200)],
+        src_lineitem=[(line % 200, line % 6, 1, 1, 1, line % 11) for line in range(1000)],
+    )
+    with settings(spark_at_scale, {"spark.orderlake.rowsPerTask": "50"}):
+        top = customer_top_products(spark_at_scale, source)
+    tasks = re.findall(r"hashpartitioning\(order_key.*, (\d+)\), REPARTITION_BY_NUM", physical_plan(top))
+    assert tasks and int(tasks[0]) >= 20
+    assert_matches_sql(top, sql_definition(customer_top_products), source)
