@@ -19,7 +19,7 @@ from orderlake.llm.packing import pack_documents
 from orderlake.llm.quality_model import train_quality_model
 from orderlake.llm.quality_rules import assess_quality
 from orderlake.llm.secret_samples import labelled_samples
-from orderlake.llm.secret_scan import RULES, scan_secrets
+from orderlake.llm.secret_scan import KINDS, RULES, scan_secrets
 from orderlake.llm.substring_dedup import remove_repeated_passages
 from orderlake.llm.token_alignment import align_tokenizers
 from orderlake.llm.token_counts import count_tokens
@@ -110,14 +110,21 @@ def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of those that the rules find, and the spans of all."""
+    """The secrets in each document: counts and a digest of those that the rules find, and the spans of all.
+
+    A span is that of the whole match, so an assignment begins with its name.
+    """
     docs = read_table(spark, folder, "documents")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        label = F.concat_ws(":", span.kind, span.match_start, span.end)
+        return F.struct(span.match_start, F.array_position(F.lit(KINDS), span.kind), label.alias("label"))
+
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+        return F.concat_ws(",", F.sort_array(F.transform(spans, placed))["label"])
 
     return scan_secrets(docs, train_randomness_model(labelled_samples(docs))).select(
         "doc_id",

@@ -32,13 +32,14 @@ _CHUNK = 1024
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The `value` of a group that ends the pattern, and its `end`, for each leftmost match that overlaps no other.
+    """The `length` and `end` of each leftmost match that overlaps no other, and the `value` of a group that ends it.
 
     The ends add up the lengths of the matches and of the gaps between them, so the text is searched only twice.
     """
 
     def described(match: Column, end: Column) -> Column:
-        return F.struct((F.regexp_extract(match, pattern, group) if group else match).alias("value"), end.alias("end"))
+        value = F.regexp_extract(match, pattern, group) if group else match
+        return F.struct(value.alias("value"), F.length(match).alias("length"), end.alias("end"))
 
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
@@ -57,6 +58,7 @@ def _scored_spans(matches: Column, kind: str, model: RandomnessModel | None = No
             match["end"].alias("end"),
             F.lit(kind).alias("kind"),
             score.alias("log_ratio"),
+            (match["end"] - match["length"]).alias("match_start"),
         )
 
     return F.transform(matches, span)
@@ -108,6 +110,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     Every match of the `RULES` is a span, also where kinds overlap. The model adds, as the kind "random" and with its
     `log_ratio`, each run of 16 or more key characters that reaches `min_log_ratio` and lies within no other span.
     Of a run that falls short, such as a path with a key in it, each part of 16 letters and digits is judged by itself.
+    `match_start` is where the whole match begins: at the name that a secret is assigned to, and otherwise at `start`.
 
     A null or empty text has no spans, and texts of any length are scanned whole. A repeated row is returned again. Ids
     are only handed on, null or not, and other columns are ignored. An empty corpus gives no rows.

@@ -23,11 +23,11 @@ from tests.support import assert_rows, frame, physical_plan, query
 KEY = "q8Zr3LmX0vTb7KwJd2YhN5sPe9"
 
 
-def rule_spans(text):
+def rule_spans(text, whole_matches=False):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -135,7 +135,20 @@ def test_the_sample_corpus_is_scanned_without_python_and_its_prose_left_alone(sp
     texts, found = dict(query(sample, "SELECT doc_id, text FROM documents")), findings.collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        spans = rule_spans(texts[row.doc_id])
+        spans = rule_spans(texts[row.doc_id], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans == listed
+
+
+def test_findings_list_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    listed = {
+        "\U0001f9ea Token = '12345678'": "assign:2:19",
+        "0" * 31 + "apikey=12345678": "hex:0:32,assign:31:46",
+        "secret:AKIA000000000000": "assign:0:23,access:7:23",
+        "token=1234567": "",
+        None: "",
+    }
+    corpus(spark, enumerate(listed)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256")
+    assert found.collect() == [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listed.values()]
