@@ -1,13 +1,12 @@
 """Stored tables with one row per key, into which batches of changes are merged.
 
 Such a table is partitioned by ranges of its key, cut at quantiles so that they hold about equally many rows however the
-keys are spread. A batch reads and rewrites the ranges that it touches, with an anti join and a union, and leaves the
-files of all others alone. Readers just scan.
+keys are spread. A batch reads and rewrites the ranges that it touches, and leaves the files of all others alone. Only
+keys are shuffled for that; the rows of a large table go straight from file to file. Readers just scan.
 """
 
 import math
-from collections import ChainMap
-from collections.abc import Iterable
+from collections.abc import Iterable, Sized
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 from orderlake.changes.feeds import is_delete, live_rows, newer_changes, unversioned
 from orderlake.operators.incremental import narrowed_to_batch
 from orderlake.operators.joins import join_on_keys
+from orderlake.operators.sizes import is_small
 from orderlake.session import map_concurrently
 from orderlake.sources.scratch import stage
-from orderlake.sources.warehouse import Draft, Snapshot
+from orderlake.sources.warehouse import MAX_OPEN_PARTITIONS, Draft, Snapshot
 
 # The session setting for how many rows a range should hold. Fewer make merges cheaper and files smaller.
 RANGE_ROWS_SETTING = "spark.orderlake.rowsPerRange"
@@ -54,6 +54,29 @@ def _label(labels: Iterable[str], key: Column) -> Column:
     return _constant_array(starts, "long")[_place(starts, key)].cast("string")
 
 
+def _needs_gathering(rows: DataFrame, labels: Sized) -> bool:
+    """Whether rows would end up in tiny files if each task wrote its own share of each range."""
+    return is_small(rows) or len(labels) > MAX_OPEN_PARTITIONS
+
+
+def _without_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An anti join that does not shuffle `stored`, a plain scan of a few ranges, even if the keys are many.
+
+    They are then joined to the key column alone. That gives each file a mask with one bit per row, which is broadcast.
+    """
+    if is_small(keys) or not stored.inputFiles():
+        return join_on_keys(stored, keys, key, "anti", nulls_match=True)
+    row = F.col("_metadata.row_index")
+    place = {"_file": F.col("_metadata.file_path"), "_word": F.shiftright(row, 6), "_bit": (row % 64).cast("int")}
+    placed = stored.withColumns(place)
+    named = keys.withColumn("_is_named", F.lit(1).cast("long"))
+    marked = join_on_keys(placed.select(key, *place), named, key, "left", nulls_match=True)
+    words = marked.groupBy("_file", "_word").agg(F.expr("bit_or(shiftleft(coalesce(_is_named, 0), _bit)) AS bits"))
+    masks = words.groupBy("_file").agg(F.sort_array(F.collect_list(F.struct("_word", "bits")))["bits"].alias("_mask"))
+    is_kept = F.bit_get(F.get("_mask", F.col("_word").cast("int")), "_bit") == 0
+    return placed.join(F.broadcast(stage(masks)), "_file").where(is_kept).select(*stored.columns)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A warehouse table with at most one row per whole-numbered `key`. The key may be null, except in a change feed."""
@@ -100,7 +123,7 @@ class KeyedTable:
         """
         if not self.exists(draft):
             sizes = self._cut(rows if keys is None else keys)
-            draft.replace(self.name, unversioned(rows), self._range(sizes))
+            draft.replace(self.name, unversioned(rows), self._range(sizes), _needs_gathering(rows, sizes))
             draft.set_note(self._layout, sizes)
 
     def create(self, draft: Draft, like: DataFrame) -> None:
@@ -145,11 +168,19 @@ class KeyedTable:
             return self._cut(keys.distinct(), int(label))
 
         overgrown = [label for label, size in touched.items() if size > _MAX_GROWTH * _range_rows(draft.spark)]
-        pieces = dict(ChainMap(*map_concurrently(draft.spark, cut_up, overgrown)))
-        sizes = {label: size for label, size in (sizes | touched).items() if label not in overgrown} | pieces
-        kept = join_on_keys(draft.read(self.name, touched), rows.select(self.key), self.key, "anti", nulls_match=True)
+        pieces = {label: {label: size} for label, size in (sizes | touched).items()}
+        pieces.update(zip(overgrown, map_concurrently(draft.spark, cut_up, overgrown)))
+        sizes = {piece: size for cut in pieces.values() for piece, size in cut.items()}
         worth_storing = rows.where(~is_delete() | F.col("changed_at").isNotNull())
-        draft.replace_partitions(self.name, kept.union(worth_storing), self._range(sizes), touched | pieces)
+        in_order = sorted(touched, key=int)
+        # Taking a few ranges at a time bounds both the masks and the files that a task has open.
+        for first in range(0, len(in_order), MAX_OPEN_PARTITIONS):
+            old = in_order[first : first + MAX_OPEN_PARTITIONS]
+            new = [piece for label in old for piece in pieces[label]]
+            is_here = own_range.isin(old) if old != in_order else F.lit(True)
+            kept = _without_keys(draft.read(self.name, old), rows.where(is_here).select(self.key), self.key)
+            merged = kept.union(worth_storing.where(is_here))
+            draft.replace_partitions(self.name, merged, self._range(sizes), new, _needs_gathering(merged, new))
         draft.set_note(self._layout, sizes)
         return rows
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.operators.frames import Schema, empty_frame
+from orderlake.session import moved_to, side_session
 from orderlake.sources.files import Folder
 from orderlake.sources.scratch import scratch_folder
 
@@ -31,6 +32,8 @@ _COMMIT_LOCK = threading.Lock()
 _HINT = "recent-version"
 # Scheduled jobs compact a table's latest appends once these have made more folders than this.
 MAX_FOLDERS = 64
+# A task can write to so many partitions at once without sorting its rows.
+MAX_OPEN_PARTITIONS = 16
 
 
 def _commit_name(version: int) -> str:
@@ -108,13 +111,17 @@ class Draft(Snapshot):
         super().__init__(base.spark, base.root, dict(base.entries))
         self.base = base
 
-    def _write(self, name: str, df: DataFrame, partition: Column | None) -> dict[str, list[str]]:
+    def _write(self, name: str, df: DataFrame, partition: Column | None, gather: bool = True) -> dict[str, list[str]]:
         folder = _new_folder(name)
         if partition is None:
             df.write.parquet(self._path(folder))
             return {_UNPARTITIONED: [folder]}
-        # Rebalancing gives each partition few files, and still spreads a large partition over many tasks.
-        return self._write_labelled(folder, df.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION))
+        labelled = df.withColumn(_PARTITION, partition)
+        if gather:
+            # Rebalancing gives each partition few files, and still spreads a large partition over many tasks.
+            return self._write_labelled(folder, labelled.hint("rebalance", _PARTITION))
+        unsorted = side_session(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_PARTITIONS + 1)})
+        return self._write_labelled(folder, moved_to(unsorted, labelled))
 
     def _write_labelled(self, folder: str, df: DataFrame) -> dict[str, list[str]]:
         df.write.partitionBy(_PARTITION).parquet(self._path(folder))
@@ -137,12 +144,13 @@ class Draft(Snapshot):
         """Start a table without rows."""
         self.entries[name] = {"schema": schema.jsonValue(), "partitions": {}}
 
-    def replace(self, name: str, df: DataFrame, partition: Column | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition: Column | None = None, gather: bool = True) -> DataFrame:
         """Write a new version of a table and return it as stored.
 
-        `partition` labels each row, in letters, digits and hyphens, for later `replace_partitions` calls.
+        `partition` labels each row, in letters, digits and hyphens, for later `replace_partitions` calls. Without
+        `gather` the rows are not shuffled first, so each task writes its own file for each partition that it meets.
         """
-        self.entries[name] = {"schema": df.schema.jsonValue(), "partitions": self._write(name, df, partition)}
+        self.entries[name] = {"schema": df.schema.jsonValue(), "partitions": self._write(name, df, partition, gather)}
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, new_columns_ok: bool = False) -> DataFrame:
@@ -165,11 +173,13 @@ class Draft(Snapshot):
         for name, folders in written.items():
             self._add_folders(name, folders)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition: Column, labels: Iterable[str]) -> DataFrame:
+    def replace_partitions(
+        self, name: str, df: DataFrame, partition: Column, labels: Iterable[str], gather: bool = True
+    ) -> DataFrame:
         """Swap the partitions in `labels` for the rows of `df`. Those left without rows are dropped."""
         self._require_same_columns(name, df)
         labels = set(labels)
-        written = self._write(name, df, partition)
+        written = self._write(name, df, partition, gather)
         if stray := written.keys() - labels:
             raise ValueError(f"rows of {name} fall outside the replaced partitions: {sorted(stray)}")
         kept = {label: folders for label, folders in self.partitions(name).items() if label not in labels}

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import datetime
 from functools import partial
 from unittest.mock import create_autospec
@@ -6,7 +7,7 @@ from unittest.mock import create_autospec
 import pytest
 
 from orderlake.changes import capture, mart, restatement, totals, upserts
-from orderlake.changes.tables import KeyedTable
+from orderlake.changes.tables import RANGE_ROWS_SETTING, KeyedTable
 from orderlake.changes.totals import CustomerTotals
 from orderlake.definitions import sql_definition
 from orderlake.plans.model import Model
@@ -18,6 +19,7 @@ from tests.support import (
     frame,
     nth_call,
     physical_plan,
+    settings,
     started_together,
     stop_on_call,
 )
@@ -66,6 +68,28 @@ def test_a_batch_rewrites_only_its_key_ranges_and_readers_just_scan(spark_at_sca
     assert_rows(TABLE.read(draft), [(key, "extract") for key in range(200) if key != 1])
 
 
+def test_the_rows_of_a_large_table_are_loaded_and_merged_without_a_shuffle(spark_at_scale, tmp_path, monkeypatch):
+    spark, columns = spark_at_scale, "key long, value string"
+    write = create_autospec(Draft._write_labelled, side_effect=Draft._write_labelled)
+    monkeypatch.setattr(Draft, "_write_labelled", write)
+    old, new = dict.fromkeys([None, *range(900)], "old"), dict.fromkeys([None, *range(0, 1000, 3)], "new")
+    gone = range(1, 900, 3)
+    with settings(spark, {RANGE_ROWS_SETTING: "300"}), Warehouse(spark, str(tmp_path)).change() as draft:
+        TABLE.load(draft, frame(spark, columns, old.items()).coalesce(2))
+        TABLE.replace_keys(draft, frame(spark, "key long", zip([*new, *gone])), frame(spark, columns, new.items()))
+    assert_rows(TABLE.read(draft), [row for row in (old | new).items() if row[0] not in gone])
+    plans = [physical_plan(call.args[2]) for call in write.call_args_list]
+    assert len(plans) == 2 and not any(re.search(r"\bExchange", plan) for plan in plans)
+
+
+def test_a_batch_may_touch_more_ranges_than_are_rewritten_at_once(spark_at_scale, tmp_path):
+    spark, changed = spark_at_scale, [*range(0, 1000, 7), *range(1000, 1200)]
+    with Warehouse(spark, str(tmp_path)).change() as draft:
+        TABLE.load(draft, frame(spark, "key long, value string", zip(range(1000))))
+        TABLE.merge(draft, frame(spark, CHANGES, [(key, "U", at(1), key, "new") for key in changed]))
+    assert_rows(TABLE.read(draft), (dict.fromkeys(range(1000)) | dict.fromkeys(changed, "new")).items())
+
+
 def test_scattered_new_keys_do_not_get_a_range_each(spark, warehouse):
     far_apart = [(number, "I", at(1), number * 2**58, "new") for number in range(-31, 32)]
     with warehouse.change() as draft:
