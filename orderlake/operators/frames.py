@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from orderlake.operators.sizes import shuffle_partitions
 
 _RUN_LENGTH = 10_000
+_BUCKETS_PER_TASK = 4
 
 Schema = StructType | str
 
@@ -53,3 +54,14 @@ def count_up(df: DataFrame, last: Column, name: str) -> DataFrame:
     numbers = F.sequence("_first", F.least(last, F.col("_first") + _RUN_LENGTH - 1))
     spread = starts.repartition(shuffle_partitions(df.sparkSession), *starts.columns)
     return spread.withColumn(name, F.explode(numbers)).drop("_first")
+
+
+def bucket_of(buckets: int, *keys: Column | str) -> Column:
+    """A number below `buckets` that rows with equal keys share."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def in_buckets(df: DataFrame, buckets: int, *keys: Column | str) -> GroupedData:
+    """Group rows by their `bucket_of` some keys, in the column `bucket`, and deal the buckets evenly to tasks."""
+    tasks = min(buckets, max(shuffle_partitions(df.sparkSession), buckets // _BUCKETS_PER_TASK))
+    return df.withColumn("bucket", bucket_of(buckets, *keys)).repartitionById(tasks, F.col("bucket")).groupBy("bucket")

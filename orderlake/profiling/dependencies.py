@@ -1,20 +1,29 @@
 """Finding which columns nearly determine others, which shows where a table mixes several grains.
 
 A set of columns partitions the rows into classes of equal values. It determines another column as far as adding that
-column leaves its classes whole. Sets are tried by size, all of one size in one pass, and only those whose subsets all
-failed. A row that is alone in its class stays alone however the class is refined, so it is left out of all larger
-sets. See Huhtala et al., "TANE" (1999).
+column leaves its classes whole. Sets are tried by size, and only those whose subsets all failed count. See Huhtala et
+al., "TANE" (1999).
+
+Rows are not shuffled for each set. Once they are bucketed by a column, each class of a set with that column lies in one
+bucket, so a single shuffle serves all those sets. The column with the most values goes first and is then summed out,
+which leaves fewer rows for the next.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import lru_cache, partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.operators.columns import column
-from orderlake.operators.frames import labelled, small_frame, union_all
+from orderlake.operators.frames import bucket_of, in_buckets, labelled, small_frame, union_all
+from orderlake.operators.sizes import rows_per_task
 from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike, as_source
 from orderlake.sources.scratch import stage
@@ -29,6 +38,14 @@ CANDIDATES = {
 _RESULT = (
     "determinant_columns string, dependent_column string, group_count long, violating_rows long, row_count long"
 )
+# Sets of several sizes share a pass over the rows while they make no more tests than this.
+_TESTS_PER_PASS = 256
+# A bucket with more than so many times its share of the rows holds a frequent value, and is not given to one task.
+_MAX_FILL = 3
+# How many sets' classes a task remembers.
+_REMEMBERED_SETS = 32
+# Besides numbers, the types whose values are equal in Arrow just when they are in Spark.
+_PLAIN_TYPES = (T.StringType(), T.BinaryType(), T.BooleanType(), T.DateType(), T.TimestampType(), T.TimestampNTZType())
 
 
 class _Test(NamedTuple):
@@ -42,36 +59,125 @@ class _Test(NamedTuple):
         return self.determinant | self.dependent
 
 
-def _within(columns: Column, bits: list[int]) -> list[Column]:
-    """The values of a row, with null for all outside a set of columns."""
-    return [F.when(columns.bitwiseAND(bit) != 0, F.col(f"value_{bit}")).alias(f"value_{bit}") for bit in bits]
+class _Projection(NamedTuple):
+    """The distinct values of some columns with their number of `rows`, to be bucketed by the first of the columns."""
 
+    rows: DataFrame
+    bits: list[int]
+    buckets: int
+    unfit_buckets: list[int]
 
-def _open_sets(tests: list[_Test]) -> Column:
-    """Those refined sets in which a row is not known to be alone."""
-    sets = F.lit(sorted({test.refined for test in tests})).cast("array<long>")
-    return F.filter(sets, lambda whole: ~F.exists("alone_in", lambda part: part.bitwiseAND(whole) == part))
 
+def _value(bit: int) -> str:
+    return f"value_{bit}"
 
-def _classes(rows: DataFrame, tests: list[_Test], bits: list[int]) -> DataFrame:
-    members = rows.withColumn("set", F.explode(_open_sets(tests))).groupBy("set", *_within(F.col("set"), bits))
-    return stage(members.agg(F.sum("rows").alias("rows"), F.min("row").alias("row")))
 
+def _within(columns: Column, bits: list[int]) -> list[Column]:
+    """The values of a row, with null for all outside a set of columns."""
+    return [F.when(columns.bitwiseAND(bit) != 0, F.col(_value(bit))).alias(_value(bit)) for bit in bits]
+
+
+def _projections(rows: DataFrame, bits: list[int]) -> Iterator[_Projection]:
+    """The rows with all columns, then without the one with about the most values, and so on. Any order would do."""
+    spread = dict(zip(bits, rows.agg(*[F.approx_count_distinct(_value(bit)) for bit in bits]).first()))
+    bits, share = sorted(bits, key=spread.get, reverse=True), rows_per_task(rows.sparkSession)
+    for first, bit in enumerate(bits):
+        if first:
+            rows = stage(rows.groupBy(*map(_value, bits[first:])).agg(F.sum("rows").alias("rows")))
+        buckets, unfit = math.ceil(rows.count() / share), []
+        if not all(isinstance(one.dataType, T.NumericType) or one.dataType in _PLAIN_TYPES for one in rows.schema):
+            unfit = list(range(buckets))
+        elif buckets > _MAX_FILL:
+            sizes = rows.groupBy(bucket_of(buckets, _value(bit))).count()
+            unfit = [bucket for bucket, _ in sizes.where(F.col("count") > _MAX_FILL * share).collect()]
+        yield _Projection(rows, bits[first:], buckets, unfit)
+
+
+def _classes_by_grouping(rows: DataFrame, tests: list[_Test], bits: list[int]) -> DataFrame:
+    """By test, each refined class of several rows, with its determinant's values and its rows beyond the first."""
+    sets = F.lit(sorted({test.refined for test in tests})).cast("array<long>")
+    members = rows.withColumn("set", F.explode(sets)).groupBy("set", *_within(F.col("set"), bits))
+    classes = members.agg((F.sum("rows") - 1).alias("repeats")).where("repeats > 0")
+    listed = F.expr(f"array({', '.join(f'struct({test.determinant}L, {test.dependent}L)' for test in tests)})")
+    own = F.filter(listed, lambda test: test["col1"].bitwiseOR(test["col2"]) == F.col("set"))
+    parts = classes.select("*", F.inline(own).alias(*_Test._fields), F.lit(None).cast("int").alias("bucket"))
+    return parts.select(*_Test._fields, "bucket", "repeats", *_within(F.col("determinant"), bits))
 
-def _with_class_counts(tests: list[_Test], known: Iterable[_Test]) -> list[_Test]:
-    """Add a test without a dependent, which counts a set's classes, for each set of the tests that has had none."""
-    counts = {_Test(columns, 0) for test in tests for columns in (test.determinant, test.refined)}
-    return [*tests, *counts.difference(known)]
 
+def _classes_by_bucket(rows: DataFrame, tests: list[_Test], bits: list[int], buckets: int) -> DataFrame:
+    """`_classes_by_grouping`, but only the largest that a bucket has for each value of the determinant.
 
-def _agreeing_rows(classes: DataFrame, tests: list[_Test], bits: list[int]) -> dict[_Test, int]:
-    """By test, over the determinant's classes: the rows of each one's largest refined class, beyond its first."""
-    listed = F.expr(f"array({', '.join(f'struct({test.determinant}L, {test.dependent}L)' for test in tests)})")
-    own = F.filter(listed, lambda test: test["col1"].bitwiseOR(test["col2"]) == F.col("set"))
-    parts = classes.where("rows > 1").select("*", F.inline(own).alias(*_Test._fields))
-    largest = parts.groupBy(*_Test._fields, *_within(F.col("determinant"), bits)).agg(F.max("rows").alias("rows"))
-    totals = largest.groupBy(*_Test._fields).agg(F.sum(F.col("rows") - 1)).collect()
-    return dict.fromkeys(tests, 0) | {_Test(determinant, dependent): rows for determinant, dependent, rows in totals}
+    If the determinant has the column that is bucketed by, no other bucket has these values. Its classes are then added
+    up to one row, which names the `bucket`.
+    """
+    names, pairs = {bit: _value(bit) for bit in bits}, sorted(map(tuple, tests), key=sum)
+
+    def largest_classes(bucket: pa.Table) -> pa.Table:
+        size, weights, parts = len(bucket), bucket["rows"].to_numpy(), []
+        values = {bit: bucket[name].combine_chunks() for bit, name in names.items()}
+
+        @lru_cache(_REMEMBERED_SETS)
+        def class_of(columns: int) -> np.ndarray:
+            if not columns:
+                return np.zeros(size, np.int32)
+            if columns in values:
+                return values[columns].dictionary_encode("encode").indices.to_numpy()
+            lowest = columns & -columns
+            both = class_of(columns ^ lowest).astype(np.int64) * size + class_of(lowest)
+            return pa.array(both).dictionary_encode().indices.to_numpy()
+
+        @lru_cache(1)
+        def repeated_classes(columns: int) -> tuple[np.ndarray, np.ndarray]:
+            repeats = np.bincount(class_of(columns), weights).astype(np.int64) - 1
+            member = np.empty(len(repeats), np.int64)
+            member[class_of(columns)] = np.arange(size)
+            return member[repeats > 0], repeats[repeats > 0]
+
+        for determinant, dependent in pairs:
+            members, repeats = repeated_classes(determinant | dependent)
+            parents = class_of(determinant)[members]
+            largest, member = np.zeros((2, parents.max(initial=0) + 1), np.int64)
+            np.maximum.at(largest, parents, repeats)
+            member[parents] = members
+            if determinant & bits[0]:
+                number, shown, member, largest = bucket["bucket"][0].as_py(), 0, [0], [largest.sum()]
+            else:
+                number, shown, member, largest = None, determinant, member[largest > 0], largest[largest > 0]
+            labels = {"determinant": determinant, "dependent": dependent, "bucket": pa.scalar(number, pa.int32())}
+            part = {name: pa.repeat(label, len(member)) for name, label in labels.items()} | {"repeats": largest}
+            for bit, own in values.items():
+                part[names[bit]] = own.take(member) if shown & bit else pa.nulls(len(member), own.type)
+            parts.append(pa.table(part))
+        # A recursive function refers to itself, so what it holds would outlast this bucket.
+        class_of.cache_clear()
+        values.clear()
+        return pa.concat_tables(parts).combine_chunks()
+
+    head = T.StructType.fromDDL("determinant long, dependent long, bucket int, repeats long")
+    schema = T.StructType([*head, *[T.StructField(name, rows.schema[name].dataType) for name in names.values()]])
+    return in_buckets(rows, buckets, names[bits[0]]).applyInArrow(largest_classes, schema)
+
+
+def _agreeing_rows(projection: _Projection, tests: list[_Test]) -> dict[_Test, int]:
+    """By test, over the determinant's classes: the rows of each one's largest refined class, beyond its first.
+
+    Only those tests are answered that have the projection's first column and none that it lacks.
+    """
+    rows, bits, buckets, unfit = projection
+    tests = [test for test in tests if test.refined & bits[0] and not test.refined & ~sum(bits)]
+    if not tests:
+        return {}
+    if len(unfit) == buckets:
+        parts = _classes_by_grouping(rows, tests, bits)
+    elif unfit:
+        is_unfit = bucket_of(buckets, _value(bits[0])).isin(unfit)
+        parts = _classes_by_bucket(rows.where(~is_unfit), tests, bits, buckets)
+        parts = parts.unionByName(_classes_by_grouping(rows.where(is_unfit), tests, bits))
+    else:
+        parts = _classes_by_bucket(rows, tests, bits, buckets)
+    largest = parts.groupBy(*_Test._fields, "bucket", *map(_value, bits)).agg(F.max("repeats").alias("repeats"))
+    totals = largest.groupBy(*_Test._fields).agg(F.sum("repeats")).collect()
+    return dict.fromkeys(tests, 0) | {_Test(*test): total for *test, total in totals}
 
 
 def _larger_tests(failed: set[_Test], bits: list[int]) -> list[_Test]:
@@ -82,11 +188,12 @@ def _larger_tests(failed: set[_Test], bits: list[int]) -> list[_Test]:
     return sorted(filter(is_open, larger))
 
 
-def _stripped(rows: DataFrame, classes: DataFrame, tests: list[_Test]) -> DataFrame:
-    """Note on each row the sets in which it has turned out to be alone, and drop the rows that no test needs."""
-    lonely = classes.where("rows = 1").groupBy("row").agg(F.collect_list("set").alias("sets"))
-    noted = rows.join(lonely, "row", "left").withColumn("alone_in", F.concat("alone_in", F.coalesce("sets", F.array())))
-    return stage(noted.drop("sets").where(F.size(_open_sets(tests)) > 0))
+def _next_pass(tests: list[_Test], bits: list[int]) -> list[_Test]:
+    """The tests, some that would follow if they failed, and for each determinant one that just counts its classes."""
+    planned = list(tests)
+    while (tests := _larger_tests(set(tests), bits)) and len(planned) + len(tests) <= _TESTS_PER_PASS:
+        planned += tests
+    return [*planned, *{_Test(test.determinant, 0) for test in planned}]
 
 
 def approximate_dependencies(df: DataFrame, columns: Sequence[str], max_percent: float = MAX_PERCENT) -> DataFrame:
@@ -98,16 +205,18 @@ def approximate_dependencies(df: DataFrame, columns: Sequence[str], max_percent:
     """
     names = {1 << number: name for number, name in enumerate(columns)}
     bits = list(names)
-    distinct = df.groupBy(*[column(name).alias(f"value_{bit}") for bit, name in names.items()])
-    fresh = {"row": F.monotonically_increasing_id(), "alone_in": F.array().cast("array<long>")}
-    rows = stage(distinct.agg(F.count("*").alias("rows")).withColumns(fresh))
+    distinct = df.groupBy(*[column(name).alias(_value(bit)) for bit, name in names.items()])
+    rows = stage(distinct.agg(F.count("*").alias("rows")))
     total = rows.agg(F.sum("rows")).first()[0] or 0
     agreeing, found = {_Test(0, 0): total - 1}, []
     tests = [_Test(0, bit) for bit in bits] if total else []
+    projections = list(_projections(rows, bits)) if tests else []
     while tests:
-        measured = _with_class_counts(tests, agreeing)
-        classes, failed = _classes(rows, measured, bits), set()
-        agreeing |= _agreeing_rows(classes, measured, bits)
+        if not agreeing.keys() >= set(tests):
+            count = partial(_agreeing_rows, tests=_next_pass(tests, bits))
+            for counted in map_concurrently(df.sparkSession, count, projections):
+                agreeing |= counted
+        failed = set()
         for test in tests:
             repeats = agreeing[_Test(test.determinant, 0)]
             if 100 * (violating := repeats - agreeing[test]) > Fraction(str(max_percent)) * total:
@@ -115,8 +224,7 @@ def approximate_dependencies(df: DataFrame, columns: Sequence[str], max_percent:
             else:
                 determinant = ",".join(names[bit] for bit in bits if test.determinant & bit)
                 found.append((determinant, names[test.dependent], total - repeats, violating, total))
-        if tests := _larger_tests(failed, bits):
-            rows = _stripped(rows, classes, _with_class_counts(tests, agreeing))
+        tests = _larger_tests(failed, bits)
     return small_frame(df.sparkSession, _RESULT, found)
 
 

@@ -1,11 +1,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
+from orderlake.profiling import dependencies
 from orderlake.profiling.dependencies import approximate_dependencies, discover_dependencies
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 def brute_force(rows, names, max_percent):
@@ -46,3 +48,22 @@ def test_constant_columns_together_determine_nothing(spark):
 def test_any_table_and_columns_can_be_named(spark, tiny):
     found = discover_dependencies(spark, tiny, 0, "src_nation:n_name,n_regionkey")
     assert_rows(found, [("src_nation", "n_name", "n_regionkey", 25, 0, 25)])
+
+
+@pytest.mark.parametrize("tests_per_pass", [1, 256])
+def test_rows_are_not_stored_per_set_and_a_frequent_value_is_counted_exactly(spark, monkeypatch, tests_per_pass):
+    rng = random.Random(1)
+    keys = [rng.randrange(300) if number % 3 else None for number in range(900)]
+    rows = [(key, rng.randrange(40), rng.randrange(30), rng.randrange(3), (key or 0) % 7) for key in keys]
+    table, stage = frame(spark, "a int, b int, c int, d int, e int", rows), Mock(wraps=dependencies.stage)
+    monkeypatch.setattr(dependencies, "stage", stage)
+    monkeypatch.setattr(dependencies, "_TESTS_PER_PASS", tests_per_pass)
+    with settings(spark, {"spark.orderlake.rowsPerTask": "60"}):
+        assert_rows(approximate_dependencies(table, table.columns, 30), brute_force(rows, table.columns, 30))
+    assert sum(call.args[0].count() for call in stage.call_args_list) <= len(table.columns) * len(rows)
+
+
+def test_nested_values_and_special_numbers_compare_as_they_do_in_a_grouping(spark):
+    rows = [([1], 0.0), ([1], -0.0), ([2], float("nan")), (None, -float("nan")), ([], None)]
+    found = approximate_dependencies(frame(spark, "a array<int>, b double", rows), ["a", "b"], 20)
+    assert_rows(found, [("a", "b", 4, 0, 5), ("b", "a", 3, 1, 5)])
