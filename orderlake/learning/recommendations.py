@@ -8,17 +8,20 @@ rankings only until nothing further down could beat them (Fagin's threshold algo
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.learning.outlook import DEFAULT_CUTOFF
 from orderlake.marts.products import purchases
 from orderlake.operators.frames import count_up, union_all
-from orderlake.operators.joins import balanced_join
+from orderlake.operators.joins import balanced_join, in_bounded_tasks
 from orderlake.operators.ordered import SumBefore, scan_in_order, top_per_group
+from orderlake.operators.sizes import rows_per_task
+from orderlake.operators.weighted_lists import best_candidates
 from orderlake.plans.model import Model
+from orderlake.session import map_concurrently
 from orderlake.sources.catalog import SourceLike
-from orderlake.sources.scratch import stage
+from orderlake.sources.scratch import stage, with_true_size
 from orderlake.sources.warehouse import Warehouse
 
 RANKINGS_TABLE = "circle_product_rankings"
@@ -32,6 +35,8 @@ _TIE_SLICES = 256
 _PAGE_SIZE = 32
 # Customers whose offers are not yet certain read this many times as deep in the next pass.
 _DEEPENING = 4
+# A row holds no more than about so many pages of a ranking or of a customer's purchases.
+_PAGES_PER_ROW = 64
 
 
 def circles(bought: DataFrame, favourites: int = FAVOURITES) -> DataFrame:
@@ -45,38 +50,75 @@ def circles(bought: DataFrame, favourites: int = FAVOURITES) -> DataFrame:
     return counted.select("customer_key", "products_bought", circle.alias("circle"))
 
 
-def learn_rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
-    """Per circle, the products that its members bought, with their `affinity` and their `position` from 1."""
-    sizes = members.groupBy("circle").agg(F.count("*").alias("size"))
-    sized = balanced_join(members, sizes, "circle", nulls_match=True)
-    counted = balanced_join(bought, sized, "customer_key", "inner").groupBy("circle", "size", "partkey").count()
-    scored = counted.select(
+def _affinities(purchased: DataFrame) -> DataFrame:
+    counted = purchased.groupBy("circle", "size", "partkey").count()
+    return counted.select(
         "circle",
         "partkey",
         # The extra member keeps a circle of one or two from being too sure of itself.
         (F.col("count") / (F.col("size") + 1) * _AFFINITY_UNITS).cast("long").alias("affinity"),
         (F.pmod(F.xxhash64("partkey"), F.lit(_TIE_SLICES)) - F.col("count") * _TIE_SLICES).alias("tier"),
     )
-    ranked = scan_in_order(scored, "circle", ["tier", "partkey"], F.col("tier"), ahead=SumBefore(F.lit(1)))
-    return ranked.select("circle", (F.col("ahead") + 1).alias("position"), "partkey", "affinity")
 
 
-def _best_on_pages(rankings: DataFrame, bought: DataFrame, readers: DataFrame, offers: int) -> DataFrame:
+def learn_rankings(bought: DataFrame, members: DataFrame) -> DataFrame:
+    """Per circle, the products that its members bought, with their `affinity` and their `position` from 1.
+
+    A circle whose purchases fit into a task is counted and ranked after a single shuffle. The others rank in slices.
+    """
+    sizes = members.groupBy("circle").agg(F.count("*").alias("size"), F.sum("products_bought").alias("purchases"))
+    sized = stage(balanced_join(members, sizes, "circle", nulls_match=True))
+    fits, order = F.col("purchases") <= rows_per_task(bought.sparkSession), ["tier", "partkey"]
+    small, large = (balanced_join(bought, sized.where(own), "customer_key", "inner") for own in (fits, ~fits))
+    small = in_bounded_tasks(small, "circle", sized.where(fits).agg(F.sum("products_bought")).first()[0] or 0)
+    whole = _affinities(small).withColumn("ahead", F.row_number().over(Window.partitionBy("circle").orderBy(order)) - 1)
+    sliced = scan_in_order(stage(_affinities(large)), "circle", order, F.col("tier"), ahead=SumBefore(F.lit(1)))
+    return whole.unionByName(sliced).select("circle", (F.col("ahead") + 1).alias("position"), "partkey", "affinity")
+
+
+def _list_of(owner: str) -> Column:
+    """The name of a circle's ranking or of a customer's purchases."""
+    return F.concat_ws(":", F.lit(owner), F.col(owner).cast("string"))
+
+
+def _entries(weight: Column) -> Column:
+    return F.collect_list(F.struct(F.col("partkey").alias("item"), weight.alias("weight"))).alias("entries")
+
+
+def _pages(rankings: DataFrame) -> DataFrame:
+    """One row per circle and `page` of its ranking, with the page's `entries` and its greatest `affinity`."""
+    paged = rankings.groupBy("circle", F.ceil(F.col("position") / _PAGE_SIZE).alias("page"))
+    return paged.agg(_entries(F.col("affinity")), F.max("affinity").alias("affinity"))
+
+
+def _barred(bought: DataFrame, members: DataFrame) -> DataFrame:
+    """Each customer's purchases as a list without weights, which keeps them from being offered."""
+    row_items = _PAGES_PER_ROW * _PAGE_SIZE
+    heavy = members.where(F.col("products_bought") > row_items).select("customer_key", "products_bought").distinct()
+    row = F.pmod(F.xxhash64("partkey"), F.ceil(F.col("products_bought") / row_items))
+    rows = balanced_join(bought, with_true_size(heavy), "customer_key").groupBy("customer_key", row)
+    return rows.agg(_entries(F.lit(None).cast("long"))).select(_list_of("customer_key").alias("list"), "entries")
+
+
+def _best_on_pages(pages: DataFrame, barred: DataFrame, readers: DataFrame, offers: int) -> DataFrame:
     """The best new products on the first `pages` of each reader's rankings, scored over all the reader's circles."""
-    paged = rankings.withColumn("page", F.ceil(F.col("position") / _PAGE_SIZE))
     wanted = count_up(readers, F.col("pages"), "page")
-    seen = balanced_join(wanted, paged, ["circle", "page"], "inner", nulls_match=True)
-    candidates = seen.select("customer_key", "partkey").distinct().join(bought, ["customer_key", "partkey"], "anti")
-    asked = stage(candidates.join(readers.select("customer_key", "circle"), "customer_key"))
-    rated = balanced_join(asked, rankings, ["circle", "partkey"], "inner", nulls_match=True)
-    scores = rated.groupBy("customer_key", "partkey").agg(F.sum("affinity").alias("score"))
+    products = pages.select("circle", "page", F.col("entries.item").alias("items"))
+    seen = balanced_join(wanted, products, ["circle", "page"], "inner", nulls_match=True)
+    rows = seen.groupBy("customer_key", F.ceil(F.col("page") / _PAGES_PER_ROW))
+    candidates = rows.agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    names = F.array_append(F.collect_list(_list_of("circle")), _list_of("customer_key")).alias("lists")
+    requests = candidates.join(readers.groupBy("customer_key").agg(names), "customer_key")
+    lists = pages.select(_list_of("circle").alias("list"), "entries").unionByName(barred)
+    best = best_candidates(requests.select("customer_key", "items", "lists"), lists, "customer_key", offers)
+    scores = best.withColumnRenamed("item", "partkey").distinct()
     return top_per_group(scores, "customer_key", [F.desc("score"), "partkey"], offers, "offer_rank")
 
 
-def _uncertain(rankings: DataFrame, readers: DataFrame, best: DataFrame) -> DataFrame:
+def _uncertain(pages: DataFrame, readers: DataFrame, best: DataFrame) -> DataFrame:
     """The customers for whom a product that comes next in all their rankings would beat one of the `best`."""
-    next_places = readers.withColumn("position", F.col("pages") * _PAGE_SIZE + 1)
-    unread = balanced_join(next_places, rankings, ["circle", "position"], "inner", nulls_match=True)
+    next_pages = readers.withColumn("page", F.col("pages") + 1)
+    unread = balanced_join(next_pages, pages.drop("entries"), ["circle", "page"], "inner", nulls_match=True)
     ceilings = unread.groupBy("customer_key").agg(F.sum("affinity").alias("ceiling"))
     weakest = best.groupBy("customer_key").agg(F.min("score").alias("score"))
     return ceilings.join(weakest, "customer_key").where("ceiling > score").select("customer_key")
@@ -89,10 +131,11 @@ def recommend(rankings: DataFrame, bought: DataFrame, members: DataFrame, offers
     all products, so that is sure to yield a full set of offers, or every product that is left to offer.
     """
     readers = members.withColumn("pages", F.ceil((F.col("products_bought") + offers) / _PAGE_SIZE))
+    pages, barred = map_concurrently(bought.sparkSession, stage, [_pages(rankings), _barred(bought, members)])
     settled = []
     while not settled or not readers.isEmpty():
-        best = stage(_best_on_pages(rankings, bought, readers, offers))
-        going_on = readers.join(_uncertain(rankings, readers, best), "customer_key", "semi")
+        best = stage(_best_on_pages(pages, barred, readers, offers))
+        going_on = readers.join(_uncertain(pages, readers, best), "customer_key", "semi")
         readers = stage(going_on.withColumn("pages", F.col("pages") * _DEEPENING))
         settled.append(best.join(readers, "customer_key", "anti"))
     return union_all(settled).select("customer_key", "offer_rank", "partkey")
