erase_customers: read each stored dataset once for the report

Symptom: The report scanned, grouped and staged all five datasets twice, and joined each to the secrets by itself, ten joins in all.
Evidence: On 0.06 GB the job read 7,568,487 rows in 59 scans and 117 stages, shuffled 373 MB and took 50 to 57 CPU seconds; 230 MB of the shuffle were the report's.
Fix: An erasure changes only the secrets, so the datasets are grouped together once, with copies of a sealed value in one row, and that result is decrypted under the old and the new secrets.
Effect: at 1 GB of input CPU 1115 -> 993 s, shuffle 3.60 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.95 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 3841 -> 3167 s, shuffle 23.36 -> 16.42 GB, spill 0.00 -> 0.00 GB, read 18.43 -> 11.68 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1239 -> 824 s, shuffle 3.57 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.94 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -20,7 +20,7 @@ from orderlake.session import map_concurrently, run_concurrently
 from orderlake.sources.catalog import SourceLike, as_source
 from orderlake.sources.scratch import stage, with_true_size
 from orderlake.sources.sealing import KeyRing, new_master_key
-from orderlake.sources.warehouse import Snapshot, Warehouse
+from orderlake.sources.warehouse import Draft, Snapshot, Warehouse
 
 RING = KeyRing("sealed_customer_secrets", "customer_key")
 
@@ -69,31 +69,49 @@ def read_sealed(snapshot: Snapshot, dataset: str, master: bytes) -> DataFrame:
     return RING.unseal(snapshot, master, snapshot.read(sealed_table(dataset)), PERSONAL_FIELDS[dataset].values())
 
 
-def _readable_values(snapshot: Snapshot, master: bytes, customers: DataFrame) -> DataFrame:
-    """Per dataset and field, the rows and the values that can be read, in all and for some customers."""
+def _sealed_values(snapshot: Snapshot) -> DataFrame:
+    """Each customer's distinct sets of sealed fields, with a column per dataset that counts the rows that hold them.
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+    The layers above bronze copy its sealed values, which so are decrypted once however many rows repeat them.
+    """
+
+    def personal(dataset: str) -> DataFrame:
+        held = {field: F.col(name) for field, name in PERSONAL_FIELDS[dataset].items()}
+        fields = [held.get(field, F.lit(None).cast("binary")).alias(field) for field in _CONTACT_FIELDS]
+        return labelled(snapshot.read(sealed_table(dataset)).select(RING.key, *fields), dataset=dataset)
+
+    rows = union_all(map_concurrently(snapshot.spark, personal, PERSONAL_FIELDS))
+    counts = [F.count_if(F.col("dataset") == dataset).alias(dataset) for dataset in PERSONAL_FIELDS]
+    return with_true_size(rows.groupBy(RING.key, *_CONTACT_FIELDS).agg(*counts))
+
+
+def _readable_values(erasure: Draft, master: bytes, new_master: bytes, customers: DataFrame) -> DataFrame:
+    """Per dataset and field, the values of some customers that could be read before an erasure, and all that still can.
+
+    An erasure changes only the ring, so the datasets are read once and opened with both the old and the new ring.
+    """
+    named = customers.withColumn("is_matched", F.lit(True))
+    marked = balanced_join(_sealed_values(erasure), named, RING.key, nulls_match=True)
+    before = RING.unseal(erasure.base, master, marked, _CONTACT_FIELDS)
+    after = RING.unseal(erasure, new_master, marked, _CONTACT_FIELDS)
+    opened = union_all([labelled(before, ring="old"), labelled(after, ring="new")])
+    is_before = F.col("ring") == "old"
+
+    def figures(dataset: str, field: str) -> Column:
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col(dataset))), F.lit(0))
 
-    def figures(field: str, name: str) -> Column:
         return F.struct(
+            F.lit(dataset).alias("dataset"),
             F.lit(field).alias("field"),
-            rows_where(F.lit(True)).alias("row_count"),
-            rows_where(F.col("is_matched")).alias("matched_rows"),
-            rows_where(F.col("is_matched") & F.isnotnull(name)).alias("matched_values"),
-            rows_where(F.isnotnull(name)).alias("all_values"),
+            rows_where(is_before).alias("row_count"),
+            rows_where(is_before & F.col("is_matched")).alias("matched_rows"),
+            rows_where(is_before & F.col("is_matched") & F.isnotnull(field)).alias("erased_values"),
+            rows_where(~is_before & F.isnotnull(field)).alias("remaining_values"),
         )
 
-    def count(dataset: str) -> DataFrame:
-        fields = PERSONAL_FIELDS[dataset]
-        # All orders of a customer carry the same sealed values, which so are decrypted only once.
-        alike = with_true_size(snapshot.read(sealed_table(dataset)).groupBy(RING.key, *fields.values()).count())
-        marked = balanced_join(alike, customers.withColumn("is_matched", F.lit(True)), RING.key, nulls_match=True)
-        opened = RING.unseal(snapshot, master, marked, fields.values())
-        listed = opened.agg(F.array(*map(figures, fields, fields.values())).alias("figures"))
-        return labelled(listed.select(F.inline("figures")), dataset=dataset)
-
-    return union_all(map_concurrently(snapshot.spark, count, PERSONAL_FIELDS))
+    listed = [figures(dataset, field) for dataset, fields in PERSONAL_FIELDS.items() for field in fields]
+    return opened.agg(F.array(*listed).alias("figures")).select(F.inline("figures"))
 
 
 def erase_sealed(warehouse: Warehouse, customers: DataFrame, master: bytes, new_master: bytes) -> DataFrame:
@@ -105,12 +123,9 @@ def erase_sealed(warehouse: Warehouse, customers: DataFrame, master: bytes, new_
     customers = stage(customers.select(RING.key).distinct())
     with warehouse.change() as draft:
         RING.erase(draft, master, new_master, customers)
-    before = _readable_values(draft.base, new_master if RING.opens_with(draft.base, new_master) else master, customers)
-    after = _readable_values(draft, new_master, customers.limit(0))
-    remaining = after.selectExpr("dataset", "field", "all_values AS remaining_values")
-    erased = before.withColumnRenamed("matched_values", "erased_values").drop("all_values")
+    former_master = new_master if RING.opens_with(draft.base, new_master) else master
     # Once stored, the report no longer holds on to the old key.
-    return stage(erased.join(remaining, ["dataset", "field"]))
+    return stage(_readable_values(draft, former_master, new_master, customers))
 
 
 def closed_accounts(customer_feed: DataFrame) -> DataFrame:

@@ -1,18 +1,21 @@
 """An erasure leaves no way to the erased values, and all else as it was."""
 
 import re
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.definitions import sql_definition
 from orderlake.jobs import erasure
 from orderlake.jobs.erasure import PERSONAL_FIELDS, RING, read_sealed, sealed_table
 from orderlake.plans.model import Model
 from orderlake.sources.sealing import KeyRing, WrongKey, new_master_key
-from orderlake.sources.warehouse import Draft
-from tests.support import Stop, assert_rows, frame, physical_plan, stop_on_call
+from orderlake.sources.warehouse import Draft, Snapshot
+from tests.support import Stop, assert_matches_sql, assert_rows, frame, physical_plan, stop_on_call
 
 PEOPLE = KeyRing("secrets", "person")
 # These names are made up for the tests.
@@ -84,6 +87,24 @@ def test_no_file_holds_a_plain_value_and_neither_old_versions_nor_reloads_bring_
         erasure.sealed_dataset(spark, warehouse.root, "dim_customer", key_files[0])
 
 
+def test_the_report_reads_each_dataset_once_and_counts_odd_rows(spark_at_scale, source_of, monkeypatch):
+    # Made-up customers, with repeated and null keys, null and empty fields, and one who has most of the changes.
+    customers = [(key, name, "a lane", 0, None, 5, "FLEET", name) for key, name in NAMES]
+    noon = datetime(2024, 1, 1, 12)
+    feed = [(number, "U", noon, noon, 2, f"name {number}") for number in range(30)]
+    feed += [(31, "D", noon, noon, 1, "Ada")] * 2 + [(32, "D", noon, noon, 4), (33, "D", noon, noon, 99)]
+    orders = [(number, key, "F", 3) for number, key in enumerate([2, 2, 3, 4, 99, None])]
+    source = source_of(src_customer=customers, customer_feed=feed, src_orders=orders)
+    read = create_autospec(Snapshot.read, side_effect=Snapshot.read)
+    monkeypatch.setattr(Snapshot, "read", read)
+
+    report = erasure.erase_customers(spark_at_scale, source)
+    assert_matches_sql(report, sql_definition(erasure.erase_customers), source)
+    tables = [call.args[1] for call in read.call_args_list if call.args[1] != RING.name]
+    when_stored, for_report = tables[: len(PERSONAL_FIELDS)], tables[len(PERSONAL_FIELDS) :]
+    assert sorted(when_stored) == sorted(for_report) == sorted(map(sealed_table, PERSONAL_FIELDS))
+
+
 def test_a_stopped_erasure_loses_nothing_and_can_be_run_again(warehouse, first_key, monkeypatch):
     second_key = new_master_key()
     stop_on_call(monkeypatch, Draft, "replace", lambda *_: True)
