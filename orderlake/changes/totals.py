@@ -50,14 +50,16 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
 def _combined(parts: DataFrame) -> DataFrame:
     """One row of totals for each customer who is left with an order."""
     summed = [F.sum(name).cast(parts.schema[name].dataType).alias(name) for name in _SUMS]
-    sums = parts.groupBy("customer_key").agg(*summed).where("order_count > 0")
+    sums = parts.groupBy("customer_key").agg(*summed)
     by_price = parts.select("customer_key", F.inline("ends")).groupBy("customer_key", "side", "value")
     prices = by_price.agg(F.sum("orders").alias("orders"), F.max("is_fence").alias("is_fence"))
     left = prices.where("orders > 0 OR is_fence")
     outermost = top_per_group(left, ["customer_key", "side"], ["value"], _KEPT_PRICES + 1, "place")
     entry = F.struct("side", "value", "orders", F.expr(f"is_fence OR place > {_KEPT_PRICES}").alias("is_fence"))
-    ends = outermost.groupBy("customer_key").agg(F.sort_array(F.collect_list(entry)).alias("ends"))
-    return join_on_keys(sums, ends, "customer_key", "left", nulls_match=True)
+    # The sums go along to where the prices are collected. Joining them afterwards would shuffle every list once more.
+    both = sums.unionByName(outermost.select("customer_key", entry.alias("entry")), allowMissingColumns=True)
+    totals = both.groupBy("customer_key").agg(*summed, F.sort_array(F.collect_list("entry")).alias("ends"))
+    return totals.where("order_count > 0").withColumn("ends", F.when(F.size("ends") > 0, F.col("ends")))
 
 
 def _outermost(side: int) -> Column:

@@ -1,6 +1,7 @@
 import random
 import re
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from unittest.mock import create_autospec
 
@@ -184,6 +185,23 @@ def test_a_batch_reads_only_the_ranges_of_its_own_orders(spark_at_scale, source_
     assert scans and all(ranges and list(ranges[0]) == ["0"] for ranges in scans)
 
 
+def test_totals_are_combined_without_a_join_whatever_is_null_repeated_or_gone(spark):
+    def contributions(rows, sign):
+        return totals._contributions(frame(spark, "customer_key long, totalprice decimal(15,2)", rows), sign)
+
+    five, seven = Decimal(5), Decimal(7)
+    added = contributions([(None, five), (None, five), (1, None), (2, five), (3, five), (3, seven)], 1)
+    combined = totals._combined(added.union(contributions([(2, five), (3, five)], -1)))
+    assert "Join" not in physical_plan(combined)
+    expected = [
+        (None, 2, 10, [(-1, -5, 2, False), (1, 5, 2, False)]),
+        (1, 1, None, None),
+        (3, 1, 7, [(-1, -7, 1, False), (1, 7, 1, False)]),
+    ]
+    assert_rows(combined.select("customer_key", "order_count", "price_sum", "ends"), expected)
+    assert totals._combined(contributions([], 1)).isEmpty()
+
+
 def test_extremes_are_found_again_once_all_kept_prices_are_gone(spark, source_of, monkeypatch):
     monkeypatch.setattr(totals, "_KEPT_PRICES", 1)
     recounted = create_autospec(CustomerTotals.recounted, side_effect=CustomerTotals.recounted)
